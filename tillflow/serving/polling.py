@@ -1,0 +1,63 @@
+"""Refreshing the dashboard at a fixed interval while the jobs run."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from datetime import date
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tillflow.schemas import DOUBLE, FLAG, INT, TEXT, record
+from tillflow.serving.dashboard import BREAKDOWNS, Dashboard
+
+POLL_SECONDS = 5.0
+POLLS = record(poll=INT, caught_up=FLAG, panel=TEXT, name=TEXT, value=DOUBLE)
+
+
+def panels(dashboard: Dashboard, day: date, item_name: str) -> list[tuple[str, str, float]]:
+    """The few dozen figures that one refresh shows, as (panel, name, value)."""
+    hours = dashboard.active_devices(day).collect()
+    figures = [("active_devices", "total", hours[0].dau_total)]
+    figures += [("active_devices", hour.hr, hour.dau_today) for hour in hours]
+    for breakdown in BREAKDOWNS:
+        slices = dashboard.spend(day, item_name, breakdown).collect()
+        figures += [(f"spend_by_{breakdown}", part.name, part.value) for part in slices]
+    page = dashboard.order_lines(day, item_name)
+    figures += [("order_lines", "total", page.total), ("order_lines", "shown", page.rows.count())]
+    return [(panel, name, float(value)) for panel, name, value in figures]
+
+
+def poll_until_drained(
+    dashboard: Dashboard,
+    queries: Sequence[StreamingQuery],
+    day: date,
+    item_name: str,
+    every_seconds: float = POLL_SECONDS,
+) -> DataFrame:
+    """Poll until the running jobs, given upstream first, have nothing left to process.
+
+    Returns the figures of every poll. The last poll, marked `caught_up`, reflects all the input.
+    """
+
+    def drain() -> None:
+        for query in queries:
+            query.processAllAvailable()
+
+    watcher = ThreadPoolExecutor(1)
+    drained = watcher.submit(drain)
+    watcher.shutdown(wait=False)
+
+    shown = []
+    for poll in count(1):
+        due, caught_up = time.monotonic() + every_seconds, drained.done()
+        if caught_up:
+            drained.result()
+        shown += [(poll, caught_up, *figure) for figure in panels(dashboard, day, item_name)]
+        if caught_up:
+            break
+        wait([drained], timeout=max(0.0, due - time.monotonic()))
+    return dashboard.spark.createDataFrame(shown, POLLS)

@@ -1,0 +1,45 @@
+"""Folders on whichever file system the cluster uses, through Hadoop's FileSystem API."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches exactly `path`."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A folder and the entries below it, which are named relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def names(self, below: str = "") -> list[str]:
+        """The names in this folder or in a subfolder; none if it doesn't exist."""
+        folder = self._hadoop_path(self / below)
+        if not self._files.exists(folder):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(folder)]
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        source, target = self._hadoop_path(self / old), self._hadoop_path(self / new)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"could not publish {self / new}; is another writer using {self.path}?")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that this run created."""
+        self._files.delete(self._hadoop_path(self / name), True)
+
+    def remove_at_exit(self, name: str) -> None:
+        """Remove an entry that this run created once the application ends."""
+        self._files.deleteOnExit(self._hadoop_path(self / name))

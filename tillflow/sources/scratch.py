@@ -1,0 +1,54 @@
+"""Working space that every executor can reach and that outlives the loss of any of them."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillflow.sources.folders import Folder, literal_glob
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder. Only a single-machine session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+    return context.getCheckpointDir()
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a new Parquet table, optionally filed by one column, and return the stored rows."""
+    if partition_by:
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, through a table that lasts for this application."""
+    folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = f"step-{uuid4().hex}"
+    stored = write_table(rows, folder / name)
+    folder.remove_at_exit(name)
+    return stored
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows, which comes from the files' footers."""
+    stored = materialize(rows)
+    return stored, stored.count()

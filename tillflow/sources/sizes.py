@@ -1,0 +1,34 @@
+"""Decisions that depend on how large a DataFrame is, taken from Spark's own size estimates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+_BYTES_PER_CORE_WORTH_SPREADING = 32 * 1024 * 1024
+_LEAST_BYTES_PER_TASK = 128 * 1024
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which starts from file sizes and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input that is too small to occupy the cluster, ahead of costly per-row work.
+
+    A large input already has enough splits and is returned as it is, without a shuffle.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    if tasks < 2 or size > cores * _BYTES_PER_CORE_WORTH_SPREADING:
+        return rows
+    return rows.repartition(tasks)
