@@ -70,10 +70,10 @@ def _inserts(spark: SparkSession, data_dir: str, table: str, fields: dict) -> Da
     return changes.decode(inserts, record(**fields)).select("seq", *fields)
 
 
-def user_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_dim_upsert(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stream the user changes into the stored user dimension, and return it."""
     inputs = input_path(data_dir, "db_changes"), input_path(data_dir, "user_info")
-    return UserDimension(spark, *inputs, *job_locations(spark, "users")).catch_up().result()
+    return UserDimension(spark, *inputs, *job_locations(spark, workspace)).catch_up().result()
 
 
 _USER_STATES = f"""{sql.CHANGES},
@@ -110,10 +110,12 @@ FROM opening WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST)
 """
 
 
-def stream_dim_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dim_refresh(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the changes, enriching each new order with its user as the user stood then."""
     inputs = input_path(data_dir, "db_changes"), input_path(data_dir, "user_info")
-    job = OrdersWithUserThen(spark, *inputs, *job_locations(spark, "orders-with-user"))
+    job = OrdersWithUserThen(spark, *inputs, *job_locations(spark, workspace))
     return job.catch_up().result()
 
 
@@ -130,9 +132,11 @@ QUALIFY row_number() OVER (PARTITION BY o.seq ORDER BY u.seq DESC NULLS LAST) =
 """
 
 
-def order_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_state_merge(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the changes into the current state of orders and lines, and list the orders."""
-    job = OrderState(spark, input_path(data_dir, "db_changes"), *job_locations(spark, "order-state"))
+    job = OrderState(spark, input_path(data_dir, "db_changes"), *job_locations(spark, workspace))
     header = ["id", "user_id", "province_id", "order_status", "total_amount", "operate_time"]
     return job.catch_up().result().select(*header, "last_seq", "line_count", "units")
 
@@ -190,10 +194,12 @@ FROM counted c, LATERAL json_each(c.data) m GROUP BY ALL
 """
 
 
-def stream_config_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_config_reload(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the changes, routing each by the lists that were in force when it arrived."""
     inputs = input_path(data_dir, "db_changes"), input_path(data_dir, "route_config")
-    job = RoutingOnArrival(spark, *inputs, *job_locations(spark, "routing-on-arrival")).catch_up()
+    job = RoutingOnArrival(spark, *inputs, *job_locations(spark, workspace)).catch_up()
     return job.routed.read().select("seq", "kind", "table_name", "op", "row_id")
 
 
@@ -205,9 +211,11 @@ WHERE kind IN ('fact', 'dim') AND added_at <= arrived_at
 """
 
 
-def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unpaid_orders(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the changes, and list the orders that expired without being paid in time."""
-    job = UnpaidOrders(spark, input_path(data_dir, "db_changes"), *job_locations(spark, "unpaid"))
+    job = UnpaidOrders(spark, input_path(data_dir, "db_changes"), *job_locations(spark, workspace))
     return job.catch_up().result()
 
 

@@ -14,7 +14,7 @@ ITEM_NAME = "Pro 手机"
 SHOP_ZONE = "+08:00"
 
 
-def job_locations(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A new output location and a new progress location for one run of a job."""
-    root = new_location(spark, name)
-    return f"{root}/output", f"{root}/progress"
+def job_locations(spark: SparkSession, workspace: str | None) -> tuple[str, str]:
+    """A job's output and progress locations in `workspace`, or else in a new folder."""
+    workspace = workspace or new_location(spark, "job")
+    return f"{workspace}/output", f"{workspace}/progress"

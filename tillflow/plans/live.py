@@ -17,18 +17,22 @@ from tillflow.streaming.views import (
 )
 
 
-def stream_view_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_view_dedup(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the page views, keeping each resent view once."""
     views = input_path(data_dir, "page_log")
-    return DistinctViews(spark, views, *job_locations(spark, "distinct-views")).catch_up().result()
+    return DistinctViews(spark, views, *job_locations(spark, workspace)).catch_up().result()
 
 
 STREAM_VIEW_DEDUP_SQL = "SELECT DISTINCT * EXCLUDE (seq, arrived_at) FROM page_log"
 
 
-def stream_first_visit_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_visit_expiry(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the page views, passing on first visits; a date is forgotten after 24 quiet hours."""
-    views, locations = input_path(data_dir, "page_log"), job_locations(spark, "first-visits")
+    views, locations = input_path(data_dir, "page_log"), job_locations(spark, workspace)
     return ExpiringFirstVisits(spark, views, *locations).catch_up().result()
 
 
@@ -46,9 +50,11 @@ FROM memories QUALIFY row_number() OVER (PARTITION BY dt, memory, mid ORDER BY a
 """
 
 
-def stream_late_first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_first_visit(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the page views into each device's earliest visit of a day by event time."""
-    views, locations = input_path(data_dir, "page_log"), job_locations(spark, "earliest-visits")
+    views, locations = input_path(data_dir, "page_log"), job_locations(spark, workspace)
     return EarliestVisits(spark, views, *locations).catch_up().result()
 
 
@@ -60,10 +66,12 @@ FROM entries QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY ts, seq) =
 """
 
 
-def stream_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_idle_sessions(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the page views into sessions that end after 30 idle minutes."""
     views = input_path(data_dir, "page_log")
-    return IdleSessions(spark, views, *job_locations(spark, "idle-sessions")).catch_up().result()
+    return IdleSessions(spark, views, *job_locations(spark, workspace)).catch_up().result()
 
 
 STREAM_IDLE_SESSIONS_SQL = """
@@ -79,9 +87,11 @@ FROM numbered GROUP BY mid, session_no
 """
 
 
-def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_traffic_windows(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the page views into views, visitors and visits per channel over a sliding hour."""
-    views, locations = input_path(data_dir, "page_log"), job_locations(spark, "traffic-windows")
+    views, locations = input_path(data_dir, "page_log"), job_locations(spark, workspace)
     return TrafficWindows(spark, views, *locations).catch_up().result()
 
 
@@ -92,10 +102,10 @@ FROM (SELECT *, unnest(range(4)) AS back FROM page_log WHERE ts IS NOT NULL) GRO
 """
 
 
-def stream_hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hot_items(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stream the page views into an hourly ranking of the most viewed items."""
     inputs = input_path(data_dir, "page_log"), input_path(data_dir, "sku_info")
-    return HotItems(spark, *inputs, *job_locations(spark, "hot-items")).catch_up().result()
+    return HotItems(spark, *inputs, *job_locations(spark, workspace)).catch_up().result()
 
 
 STREAM_HOT_ITEMS_SQL = f"""
@@ -109,10 +119,12 @@ FROM counts LEFT JOIN sku_info ON page_item = CAST(id AS VARCHAR) QUALIFY rank <
 """
 
 
-def stream_province_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_province_revenue(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the order headers into hourly orders, buyers and revenue per province."""
     inputs = input_path(data_dir, "order_info"), input_path(data_dir, "base_province")
-    return ProvinceRevenue(spark, *inputs, *job_locations(spark, "revenue")).catch_up().result()
+    return ProvinceRevenue(spark, *inputs, *job_locations(spark, workspace)).catch_up().result()
 
 
 STREAM_PROVINCE_REVENUE_SQL = f"""
@@ -124,10 +136,12 @@ FROM placed LEFT JOIN base_province p ON p.id = province_id GROUP BY ALL
 """
 
 
-def stream_join_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_join_expiry(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream both order topics to their end, and list the rows that found no partner in time."""
     topics = input_path(data_dir, "order_info"), input_path(data_dir, "order_detail")
-    job = UnmatchedOrderRows(spark, *topics, *job_locations(spark, "unmatched"))
+    job = UnmatchedOrderRows(spark, *topics, *job_locations(spark, workspace))
     return job.catch_up().release().result()
 
 

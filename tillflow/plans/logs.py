@@ -116,9 +116,11 @@ FROM builds
 """
 
 
-def stream_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_rates(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Stream the raw logs into hourly error rates per app version, with spikes flagged."""
-    job = ErrorRates(spark, input_path(data_dir, "app_log"), *job_locations(spark, "error-rates"))
+    job = ErrorRates(spark, input_path(data_dir, "app_log"), *job_locations(spark, workspace))
     return job.catch_up().result()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tillflow.schemas import DOUBLE, HEADER, LINE, LONG, TEXT
+
 
 def integer(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
@@ -135,23 +137,13 @@ changes AS (
 """
 
 
-def _members(integers: str, amounts: str, texts: str) -> str:
-    readers = {integers: integer_member, amounts: money_member, texts: member}
-    columns = [(read, name) for names, read in readers.items() for name in names.split()]
-    return ", ".join(f"{read('data', name)} AS {name}" for read, name in columns)
+def _members(fields: dict) -> str:
+    readers = {LONG: integer_member, DOUBLE: money_member, TEXT: member}
+    return ", ".join(f"{readers[kind]('data', name)} AS {name}" for name, kind in fields.items())
 
 
-HEADER_MEMBERS = _members(
-    integers="id user_id province_id",
-    amounts="""total_amount activity_reduce_amount coupon_reduce_amount original_total_amount
-               feight_fee feight_fee_reduce""",
-    texts="order_status create_time operate_time expire_time refundable_time",
-)
-LINE_MEMBERS = _members(
-    integers="id order_id sku_id sku_num",
-    amounts="order_price split_total_amount split_activity_amount split_coupon_amount",
-    texts="sku_name create_time",
-)
+HEADER_MEMBERS = _members(HEADER)
+LINE_MEMBERS = _members(LINE)
 
 ROUTED_CHANGES = f"""{CHANGES},
 routed AS (

@@ -21,9 +21,9 @@ from tillflow.streaming.order_wide import OrderWide
 from tillflow.streaming.warehouse import Warehouse, WarehouseInputs
 
 
-def log_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_split_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Split the raw logs, and list every record written with its destination and a short label."""
-    job = LogSplit(spark, input_path(data_dir, "app_log"), *job_locations(spark, "log-split"))
+    job = LogSplit(spark, input_path(data_dir, "app_log"), *job_locations(spark, workspace))
     job.catch_up()
     outputs = {
         "error": (job.errors, "mid", "ts", "CAST(error_code AS string) AS label"),
@@ -54,10 +54,12 @@ UNION ALL SELECT seq, 'display', position, mid, ts, display_item FROM display_lo
 """
 
 
-def change_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_routing_job(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """Route the database changes, and list every fact written and every dimension row stored."""
     inputs = input_path(data_dir, "db_changes"), input_path(data_dir, "route_config")
-    job = ChangeRouting(spark, *inputs, *job_locations(spark, "change-routing")).catch_up()
+    job = ChangeRouting(spark, *inputs, *job_locations(spark, workspace)).catch_up()
     facts = job.facts.read().withColumn("kind", F.lit("fact"))
     stored = {"kind": F.lit("dim"), "destination": dimension_destination()}
     routed = union_all([facts, job.dimensions.read().withColumns(stored)])
@@ -71,28 +73,30 @@ FROM (SELECT * FROM facts UNION ALL SELECT * FROM dimension_rows)
 """
 
 
-def daily_active_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stream the page views into the daily-active table, and return it."""
     inputs = input_path(data_dir, "page_log"), _stored_dimensions(data_dir)
-    return DailyActive(spark, *inputs, *job_locations(spark, "daily-active")).catch_up().result()
+    return DailyActive(spark, *inputs, *job_locations(spark, workspace)).catch_up().result()
 
 
 DAILY_ACTIVE_JOB_SQL = f"WITH {sql.daily_active()} SELECT * FROM daily_active"
 
 
-def order_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_wide_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stream the order headers and lines into the wide order table, and return it."""
     topics = input_path(data_dir, "order_info"), input_path(data_dir, "order_detail")
-    locations = job_locations(spark, "order-wide")
+    locations = job_locations(spark, workspace)
     return OrderWide(spark, *topics, _stored_dimensions(data_dir), *locations).catch_up().result()
 
 
 ORDER_WIDE_JOB_SQL = f"WITH {sql.order_wide()} SELECT * FROM wide"
 
 
-def raw_logs_to_daily_actives(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_logs_to_daily_actives(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The daily-active table from the two raw topics, through routing and the log split."""
-    return _warehouse(spark, data_dir).catch_up_traffic()
+    return _warehouse(spark, data_dir, workspace).catch_up_traffic()
 
 
 _CURRENT_DIMENSIONS = f"""{sql.ROUTED_CHANGES},
@@ -122,9 +126,11 @@ SELECT * FROM daily_active
 """
 
 
-def raw_changes_to_order_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_changes_to_order_wide(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
     """The wide order table from the raw change topic, through routing and the fact topics."""
-    return _warehouse(spark, data_dir).catch_up_orders()
+    return _warehouse(spark, data_dir, workspace).catch_up_orders()
 
 
 RAW_CHANGES_TO_ORDER_WIDE_SQL = f"""
@@ -141,10 +147,14 @@ SELECT * FROM wide
 
 
 def live_warehouse_serving(
-    spark: SparkSession, data_dir: str, day: date = date(2025, 3, 14), item_name: str = ITEM_NAME
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    day: date = date(2025, 3, 14),
+    item_name: str = ITEM_NAME,
 ) -> DataFrame:
     """Run all four jobs side by side while the dashboard polls, and return what each poll showed."""
-    warehouse = _warehouse(spark, data_dir)
+    warehouse = _warehouse(spark, data_dir, workspace)
     with warehouse.running(interval="1 second") as queries:
         return poll_until_drained(warehouse.dashboard, queries, day, item_name)
 
@@ -153,5 +163,5 @@ def _stored_dimensions(data_dir: str) -> Dimensions:
     return Dimensions(input_path(data_dir, "user_info"), input_path(data_dir, "base_province"))
 
 
-def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse(spark, WarehouseInputs.in_folder(data_dir), *job_locations(spark, "warehouse"))
+def _warehouse(spark: SparkSession, data_dir: str, workspace: str | None) -> Warehouse:
+    return Warehouse(spark, WarehouseInputs.in_folder(data_dir), *job_locations(spark, workspace))
