@@ -8,6 +8,7 @@ import json
 import random
 
 from tests.support import at, millis, time_text
+from tillflow.schemas import ROUTE_CONFIG, SAVED_OFFSETS
 
 PAGES = ["home", "good_detail", "good_detail", "cart", "trade", "payment", "search", "Home", None]
 CHANNELS = ["web", "web", "app", "Web", "app ", "", None]
@@ -268,7 +269,7 @@ class _MessyShop(random.Random):
             ("gift cards/ä", "fact", at(hours=72), None),
             ("cart", "fact", at(hours=12), at(hours=48)),
         ]
-        return [dict(zip(("table_name", "kind", "added_at", "removed_at"), row)) for row in entries]
+        return [dict(zip(ROUTE_CONFIG.names, row)) for row in entries]
 
     def offsets(self):
         entries = [
@@ -279,4 +280,4 @@ class _MessyShop(random.Random):
             ("db_changes", "archiver", 1, 999_999),
             ("elsewhere", "router", 0, 1),
         ]
-        return [dict(zip(("topic", "group_id", "partition_id", "next_seq"), row)) for row in entries]
+        return [dict(zip(SAVED_OFFSETS.names, row)) for row in entries]

@@ -49,7 +49,9 @@ def add_file(data_dir, name, rows):
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(name, rows), folder / f"part-{number}.parquet")
+    # The file stays hidden until it is complete, as a running stream may be watching.
+    pq.write_table(arrow_table(name, rows), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"part-{number}.parquet")
     return str(folder)
 
 

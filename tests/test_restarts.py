@@ -15,7 +15,11 @@ JOBS = {
     if query.sql and "workspace" in query.parameters
 }
 TOPICS = ("app_log", "db_changes", "page_log", "order_info", "order_detail")
-NEED_ARRIVAL_ORDER = {"stream_first_visit_expiry"}
+NEED_ARRIVAL_ORDER = {
+    "stream_first_visit_expiry",
+    "stream_active_counter",
+    "stream_topic_throughput",
+}
 BATCHES = 3
 
 
@@ -50,7 +54,8 @@ def test_batches_in_any_order_with_crashes(spark, tmp_path, monkeypatch, as_if_h
     inputs = messy_tables()
     topics = {topic: inputs.pop(topic) for topic in TOPICS}
     if name in NEED_ARRIVAL_ORDER:
-        topics["page_log"].sort(key=lambda view: (view["arrived_at"], view["seq"]))
+        for rows in topics.values():
+            rows.sort(key=lambda row: (row["arrived_at"], row["seq"]))
     data_dir = write_inputs(tmp_path / "data", inputs)
 
     def run():

@@ -21,5 +21,19 @@ def holds_all(held: ColumnOrName, wanted: ColumnOrName) -> Column:
 
 
 def matches(name: ColumnOrName, phrase: str) -> Column:
-    """Whether a name has every token of a search phrase, in any order."""
-    return holds_all(tokens(name), tokens(F.lit(phrase)))
+    """Whether a name has every token of a search phrase, in any order.
+
+    Only names that have them all as substrings are tokenised, which is the costly step.
+    """
+    wanted = tokens(F.lit(phrase))
+    possible = F.forall(wanted, lambda token: F.lower(name).contains(token))
+    return possible & holds_all(tokens(name), wanted)
+
+
+def token_bits(token_array: ColumnOrName) -> Column:
+    """A word with one bit set per token. An array that holds another has all of that one's bits."""
+
+    def with_token(bits: Column, token: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(token)))
+
+    return F.aggregate(token_array, F.lit(0).cast("long"), with_token)

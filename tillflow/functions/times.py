@@ -14,8 +14,10 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 DAY_MICROS = 1000 * DAY_MS
 
-_DATE_TEXT = r"\A\d{4}-\d\d-\d\d\z"
-_TIME_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+# A cast alone accepts other layouts and is slow to fail. These leave it only leap years to judge.
+_MONTH_AND_DAY = r"(0[1-9]|1[0-2])-(0[1-9]|[12]\d)|(0[13-9]|1[0-2])-30|(0[13578]|1[02])-31"
+_DATE_TEXT = rf"\A\d{{4}}-({_MONTH_AND_DAY})\z"
+_TIME_TEXT = rf"\A\d{{4}}-({_MONTH_AND_DAY}) ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def midnight_millis(day: date) -> int:
@@ -52,7 +54,8 @@ def text_millis(text: ColumnOrName) -> Column:
 
 def text_date(text: ColumnOrName) -> Column:
     """The date of a real `yyyy-MM-dd HH:mm:ss`; null for any other text."""
-    return event_date(text_millis(text))
+    text = column(text)
+    return F.when(text.rlike(_TIME_TEXT), text.try_cast("date"))
 
 
 def birth_date(text: ColumnOrName) -> Column:

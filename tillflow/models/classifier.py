@@ -25,7 +25,8 @@ def fit_classifier(
     """
     label = F.col(outcome).cast("double").alias("label")
     weighted = examples.groupBy(*features, label).agg(F.count("*").cast("double").alias("weight"))
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "0.5 AS weight")
+    outcomes = examples.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.selectExpr("id AS label", "0.5 AS weight")
     training = materialize(weighted.union(conform(prior, weighted.schema).fillna(0)))
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, family="binomial")
     model = Pipeline(stages=[encoder, regression]).fit(training)

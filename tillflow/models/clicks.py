@@ -32,6 +32,6 @@ def predict_clicks(impressions: DataFrame, cutoff: date, output: str) -> DataFra
     model = fit_classifier(dated.where(earlier), FEATURES, "clicked", encoder, f"{output}/model")
 
     scored = with_probability(dated.where(~earlier), model)
-    scores = write_table(scored.select("seq", "position", "clicked", "probability"), f"{output}/scores")
+    scores = write_table(scored.drop("ts", *FEATURES), f"{output}/scores")
     write_table(quality(scores, "clicked"), f"{output}/quality")
     return scores

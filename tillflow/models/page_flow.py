@@ -1,4 +1,4 @@
-"""The page flow as a Markov chain: the chance of going on to pay, from each page of each channel."""
+"""The page flow as a Markov chain: the chance of going on to pay from each page."""
 
 from __future__ import annotations
 

@@ -44,9 +44,11 @@ def recommend(
 
     scores = candidates.groupBy("user_id", "sku_id").agg(F.sum("score").alias("score"))
     ranked = top_ranked(scores, ["user_id"], [F.desc("score"), "sku_id"], count)
-    lists = write_table(ranked.select("user_id", "rank", "sku_id", "score"), f"{output}/recommendations")
+    lists = ranked.select("user_id", "rank", "sku_id", "score")
+    lists = write_table(lists, f"{output}/recommendations")
 
-    best_sellers = top_ranked(candidates.where(F.col("shelf") == WHOLE_SHOP), ["user_id"], ["place"], count)
+    from_whole_shop = candidates.where(F.col("shelf") == WHOLE_SHOP)
+    best_sellers = top_ranked(from_whole_shop, ["user_id"], ["place"], count)
     later = purchases.where(F.col("create_date") >= cutoff)
     write_table(_hits(owned, later, lists, best_sellers), f"{output}/quality")
     return lists
@@ -54,7 +56,7 @@ def recommend(
 
 def _purchases(headers: DataFrame, lines: DataFrame) -> DataFrame:
     orders = current_orders(headers).selectExpr("id AS order_id", "user_id", "create_date").dropna()
-    items = latest_per_id(lines).select("order_id", "sku_id", "sku_name").where("sku_id IS NOT NULL")
+    items = latest_per_id(lines).select("order_id", "sku_id", "sku_name").dropna(subset="sku_id")
     return materialize(spread_join(items, orders, ["order_id"], hot=HotKeys(lines, ["order_id"])))
 
 
@@ -65,7 +67,8 @@ def _shelves(purchases: DataFrame, owned: DataFrame, all_owned: int) -> DataFram
     words = F.explode_outer(F.array_distinct(tokens("sku_name"))).alias("shelf")
     item_tokens = materialize(names.select("sku_id", words))
 
-    sized = spread_join(owned, owned.groupBy("user_id").agg(F.count("*").alias("items")), ["user_id"])
+    sizes = owned.groupBy("user_id").agg(F.count("*").alias("items"))
+    sized = spread_join(owned, sizes, ["user_id"])
     with_token = spread_join(
         sized.where("items > 1"), item_tokens, ["sku_id"], hot=HotKeys(owned, ["sku_id"])
     )
@@ -86,12 +89,13 @@ def _shelves(purchases: DataFrame, owned: DataFrame, all_owned: int) -> DataFram
 def _candidates(owned: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
     """On each of a buyer's shelves, the best-selling items that they lack, at least `count`."""
     shelved = spread_join(owned, shelves, ["sku_id"])
-    sales = materialize(shelved.groupBy("shelf", "sku_id").agg((-F.count("*")).alias("minus_buyers")))
+    sales = materialize(shelved.groupBy("shelf", "sku_id").agg(F.expr("-count(*) AS minus_buyers")))
     totals = sales.groupBy("shelf").agg(F.sum("minus_buyers").alias("minus_all"))
     charts = Timeline(sales, ["shelf"], ["minus_buyers", "sku_id"]).scan(
         spread_join(sales, totals, ["shelf"]), place=running_sum(F.lit(1))
     )
-    charts = materialize(charts.selectExpr("shelf", "place", "sku_id", "minus_buyers / minus_all AS share"))
+    share = F.expr("minus_buyers / minus_all AS share")
+    charts = materialize(charts.select("shelf", "place", "sku_id", share))
 
     # A buyer with n items of a shelf lacks at least `count` of its first n + `count`.
     habits = materialize(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("held")))
@@ -106,11 +110,12 @@ def _candidates(owned: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
     return lacking.selectExpr("user_id", "sku_id", "shelf", "place", "weight * share AS score")
 
 
-def _hits(owned: DataFrame, later: DataFrame, lists: DataFrame, best_sellers: DataFrame) -> DataFrame:
+def _hits(
+    owned: DataFrame, later: DataFrame, lists: DataFrame, best_sellers: DataFrame
+) -> DataFrame:
     sources = {"owned": owned, "later": later, "listed": lists, "best_seller": best_sellers}
-    marks = [rows.select("user_id", "sku_id", F.lit(name).alias("mark")) for name, rows in sources.items()]
     items = (
-        union_all(marks)
+        union_all(rows.withColumn("mark", F.lit(name)) for name, rows in sources.items())
         .groupBy("user_id", "sku_id")
         .agg(*(F.bool_or(F.col("mark") == name).alias(name) for name in sources))
     )

@@ -16,7 +16,7 @@ from tillflow.sources.scratch import materialize, write_table
 HORIZON_DAYS = 7
 MEMORY_DAYS = 21
 
-# Each is an aggregate over a device's earlier active days; `age` is 1 for the day before the cutoff.
+# Aggregates over a device's earlier active days; `age` is 1 for the day before the cutoff.
 _FEATURES = {
     "days_away": f"ln(least(min(age), {2 * MEMORY_DAYS}))",
     "days_known": f"ln(least(max(age), {MEMORY_DAYS}))",

@@ -26,13 +26,13 @@ def segment_buyers(orders: DataFrame, as_of: date, output: str, segments: int =
     The scaling and the centres are saved as the one-row table `model` under `output`, with which
     `assign_segments` can place other buyers later.
     """
-    buyers, count = materialize_counted(buyer_measures(orders, as_of))
+    buyers = materialize(buyer_measures(orders, as_of))
     logs = [_logarithm(name) for name in MEASURES]
     means, deviations = buyers.agg(
         F.array(*(F.coalesce(F.avg(value), F.lit(0.0)) for value in logs)),
         F.array(*(F.coalesce(F.stddev_pop(value), F.lit(0.0)) for value in logs)),
     ).first()
-    centres = _centres(buyers, _point(means, deviations), segments) if count else [means]
+    centres = _centres(buyers, _point(means, deviations), segments)
     model = orders.sparkSession.range(1, numPartitions=1).select(
         F.lit(means).alias("means"),
         F.lit(deviations).alias("deviations"),
@@ -76,14 +76,17 @@ def _point(means: list[float], deviations: list[float]) -> list[Column]:
 
 def _centres(buyers: DataFrame, point: list[Column], segments: int) -> list[list[float]]:
     middle = array_to_vector(F.array(*map(F.avg, point)))
-    cells = materialize(
+    cells, count = materialize_counted(
         buyers.groupBy(F.array(*(F.floor(axis / CELL_WIDTH) for axis in point)).alias("cell"))
         .agg(middle.alias("features"), F.count("*").alias("weight"))
         .sortWithinPartitions("cell")
     )
+    if count <= segments:
+        return [cell.features.tolist() for cell in cells.collect()] or [[0.0] * len(point)]
     attempts = [
         KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="weight").fit(cells)
         for seed in SEEDS
     ]
     best = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[-1])
+    by_spend = sorted(best.clusterCenters(), key=lambda centre: centre[-1])
+    return [centre.tolist() for centre in by_spend]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import age_on, birth_date
 from tillflow.operators.skew import HotKeys, spread_join
+from tillflow.sources.sizes import fits_broadcast
 
 
 def look_up(
@@ -18,11 +19,14 @@ def look_up(
 ) -> DataFrame:
     """Add the other columns of the dimension row whose `id` is the fact's `key`.
 
-    A dimension that is too large to broadcast is joined with its hot keys salted. They are looked
-    for in `skewed_like`, if that is cheaper to read than the facts.
+    A dimension that is too large to broadcast is first cut down to the facts' keys, if the facts
+    are few, as those of a micro-batch are. Hot keys are salted; they are looked for in
+    `skewed_like`, if that is cheaper to read than the facts.
     """
     fact_key = F.col(key).cast("string").alias("_key")
     details = dimension.withColumn("_key", F.col("id").cast("string")).drop("id")
+    if not fits_broadcast(details) and fits_broadcast(facts):
+        details = details.join(F.broadcast(facts.select(fact_key)), "_key", "left_semi")
     hot = HotKeys((facts if skewed_like is None else skewed_like).select(fact_key), ["_key"])
     return spread_join(facts.select("*", fact_key), details, ["_key"], "left", hot).drop("_key")
 

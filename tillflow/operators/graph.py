@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.skew import HotKeys, spread_join
 from tillflow.sources.scratch import materialize, materialize_counted
+from tillflow.sources.sizes import fits_broadcast
+
+STEPS_PER_CHECKPOINT = 5
+_EVEN_SHARE = "even share"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,28 +57,49 @@ def _relabel(rows: DataFrame, name: str, labels: DataFrame, skewed_like: DataFra
 def page_rank(
     nodes: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """The `score` of each `node` under weighted links (`source`, `target`, `weight`).
+    """The `score` of each text `node` under weighted links (`source`, `target`, `weight`).
 
-    A node without links shares its score evenly over all nodes, so the scores sum to 1.
+    Whatever a node doesn't pass over links is shared evenly by all nodes, so the scores sum to 1.
+    That even share is held by one extra vertex. An iteration is then just a join and a sum, with no
+    stop for a total over all nodes.
     """
-    nodes, size = materialize_counted(nodes.select("node"))
+    nodes, size = materialize_counted(nodes.select("node", _vertex("node").alias("vertex")))
     if not size:
-        return nodes.withColumn("score", F.lit(0.0))
-    links = links.withColumnRenamed("source", "node")
-    hubs = HotKeys(links, ["node"])
-    weights = links.groupBy("node").agg(F.sum("weight").alias("all_weight"))
-    shares = spread_join(links, weights, ["node"], hot=hubs)
-    shares = materialize(shares.selectExpr("node", "target", "weight / all_weight AS share"))
-
-    # A score is what a node receives over links plus a floor that is the same for every node.
-    nothing = nodes.withColumn("received", F.lit(0.0))
-    received, floor = nothing, 1 / size
-    for _ in range(iterations):
-        sent = spread_join(shares, received, ["node"], hot=hubs).select(
-            F.col("target").alias("node"),
-            (damping * F.col("share") * (F.col("received") + floor)).alias("received"),
-        )
-        totals = sent.unionByName(nothing).groupBy("node").agg(F.sum("received").alias("received"))
-        received = materialize(totals)
-        floor = (1 - received.agg(F.sum("received")).first()[0]) / size
-    return received.select("node", (F.col("received") + floor).alias("score"))
+        return nodes.selectExpr("node", "0D AS score")
+    flows = materialize(_flows(nodes, links, size, damping))
+    small, hubs = fits_broadcast(flows), HotKeys(flows, ["vertex"])
+
+    held = nodes.limit(1).select(F.lit(_EVEN_SHARE).alias("vertex"), F.lit(1 / size).alias("held"))
+    for step in range(1, iterations + 1):
+        if small:
+            sent = held.join(F.broadcast(flows), "vertex")
+        else:
+            sent = spread_join(flows, held, ["vertex"], hot=hubs)
+        held = sent.groupBy(F.expr("target AS vertex")).agg(F.expr("sum(share * held) AS held"))
+        if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
+            held = materialize(held)
+
+    even_share = held.where(F.col("vertex") == _EVEN_SHARE).first().held
+    score = F.coalesce("held", F.lit(0.0)) + even_share
+    return nodes.join(held, "vertex", "left").select("node", score.alias("score"))
+
+
+def _vertex(node: str) -> Column:
+    return F.concat(F.lit("node "), node)
+
+
+def _flows(nodes: DataFrame, links: DataFrame, size: int, damping: float) -> DataFrame:
+    """The `share` of what each `vertex` holds that goes to each `target` in one iteration."""
+    weights = links.groupBy("source").agg(F.sum("weight").alias("all_weight"))
+    passed = spread_join(links, weights, ["source"]).select(
+        _vertex("source").alias("vertex"),
+        _vertex("target").alias("target"),
+        (damping * F.col("weight") / F.col("all_weight")).alias("share"),
+    )
+    passed = materialize(passed)
+    everything = nodes.select("vertex", F.lit(_EVEN_SHARE), F.lit(1 / size))
+    less_passed = passed.select("vertex", F.lit(_EVEN_SHARE), -F.col("share") / size)
+    # Every node also has the even share, so each flow from a node is one from that vertex too.
+    origin = F.explode(F.array("vertex", F.lit(_EVEN_SHARE)))
+    flows = passed.union(everything).union(less_passed).withColumn("vertex", origin)
+    return flows.groupBy("vertex", "target").agg(F.sum("share").alias("share"))

@@ -47,7 +47,8 @@ def parse_logs(raw: DataFrame, sections: Collection[str] = SECTIONS) -> DataFram
 
     A record that cannot be split has a `reason` and keeps its `payload`.
     """
-    wanted = [field for field in APP_LOG_JSON if field.name in sections or field.name not in SECTIONS]
+    skipped = set(SECTIONS).difference(sections)
+    wanted = [field for field in APP_LOG_JSON if field.name not in skipped]
     return (
         with_document(across_cores(raw), StructType(wanted))
         .withColumns({"err": object_member("err"), "ts": integer("doc.ts")})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import DAY_MICROS, event_date, event_hour, text_date, text_millis
+from tillflow.functions.times import DAY_MICROS, text_date
 from tillflow.operators.enrich import with_province, with_user
 from tillflow.operators.ranking import first_per_key, latest_per_id
 from tillflow.operators.skew import HotKeys, spread_join
@@ -21,13 +21,14 @@ FEW_VERSIONS = 8
 
 PAIR_VERSION = ["line_seq", "header_seq"]
 
+_RISING, _AT_START, _FALLING = 1, 0, -1
+
 
 def with_order_time(headers: DataFrame) -> DataFrame:
     """Add `create_date` and `create_hour`, both null unless `create_time` is valid."""
-    created = text_millis("create_time")
-    return headers.withColumns(
-        {"create_date": event_date(created), "create_hour": event_hour(created)}
-    )
+    hour = F.expr("IF(create_date IS NULL, NULL, substring(create_time, 12, 2))")
+    dated = headers.withColumn("create_date", text_date("create_time"))
+    return dated.withColumn("create_hour", hour)
 
 
 def current_orders(headers: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def newest_pairs(pairs: DataFrame) -> DataFrame:
     """Reduce header and line pairs to the one that counts for each line."""
     newest = first_per_key(pairs, ["detail_id"], [F.desc(name) for name in PAIR_VERSION])
     money = [field.name for field in newest.schema if field.dataType == DOUBLE]
-    return newest.drop("header_at", "line_at").fillna(0.0, money)
+    filled = {name: F.expr(f"coalesce({name}, 0D)") for name in money}
+    return newest.drop("header_at", "line_at").withColumns(filled)
 
 
 def _pair_directly(headers: DataFrame, lines: DataFrame, hot: HotKeys) -> DataFrame:
@@ -111,21 +113,22 @@ def _pair_by_sweep(headers: DataFrame, lines: DataFrame) -> DataFrame:
     on. The first two sets are a running maximum by rising offset, the third by falling offset.
     """
 
-    def stops(arrival: str, *placements: tuple[int, int | None]) -> Column:
+    def stops(arrival: str, *placements: tuple[int, int]) -> Column:
         micros = F.unix_micros(arrival)
         period, offset = F.floor(micros / MATCH_MICROS), F.pmod(micros, F.lit(MATCH_MICROS))
         placed = (
             F.struct(
                 (period + shift).alias("period"),
-                F.lit(direction == -1).alias("falling"),
-                (offset * direction if direction else F.lit(0).cast("long")).alias("offset"),
+                F.lit(direction == _FALLING).alias("falling"),
+                (offset * direction).alias("offset"),
             )
             for shift, direction in placements
         )
         return F.inline(F.array(*placed))
 
-    offers = headers.select("order_id", "header_seq", stops("header_at", (0, None), (-1, 1), (1, -1)))
-    asks = lines.select("order_id", "line_seq", stops("line_at", (0, 1), (0, -1)))
+    header_stops = stops("header_at", (0, _AT_START), (-1, _RISING), (+1, _FALLING))
+    offers = headers.select("order_id", "header_seq", header_stops)
+    asks = lines.select("order_id", "line_seq", stops("line_at", (0, _RISING), (0, _FALLING)))
     events = materialize(offers.unionByName(asks, allowMissingColumns=True))
 
     # Headers have no line_seq, and so sort before the lines at the same offset.

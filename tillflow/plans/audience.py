@@ -27,6 +27,20 @@ FROM daily_active GROUP BY ALL
 """
 
 
+def dau_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each date's page views have a device, open a visit, and are its first."""
+    return audience.visit_screening(read_input(spark, data_dir, "page_log"))
+
+
+DAU_SCREENING_SQL = f"""
+WITH {sql.DATED_VIEWS}, {sql.entries()}
+SELECT v.dt, count(*) AS views, count(v.mid) AS with_device, count(e.seq) AS entries,
+       count(f.seq) AS active_devices
+FROM views v LEFT JOIN entries e ON e.seq = v.seq LEFT JOIN first_visits f ON f.seq = v.seq
+GROUP BY v.dt
+"""
+
+
 def dau_zone_backfill(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
     """Rebuild the table of daily first visits with days cut in the shop's zone, and return it."""
     views = read_input(spark, data_dir, "page_log")
@@ -34,7 +48,8 @@ def dau_zone_backfill(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE)
 
 
 DAU_ZONE_BACKFILL_SQL = f"""
-SELECT {sql.day("ts + 28800000")} AS dt, mid, {sql.hour("ts + 28800000")} AS hr, ts, user_id, channel
+SELECT {sql.day("ts + 28800000")} AS dt, mid, {sql.hour("ts + 28800000")} AS hr,
+       ts, user_id, channel
 FROM page_log WHERE mid IS NOT NULL AND ts IS NOT NULL AND last_page_id IS NULL
 QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY seq) = 1
 """

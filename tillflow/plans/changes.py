@@ -34,7 +34,8 @@ listed AS (
 SELECT table_name, change_type,
        CASE WHEN j IS NULL THEN 'malformed' WHEN op IS NULL THEN 'ignored_type'
             WHEN NOT has_data THEN 'no_data' WHEN list_has_all(kinds, ['fact', 'dim']) THEN 'both'
-            WHEN list_contains(kinds, 'fact') THEN 'fact' WHEN list_contains(kinds, 'dim') THEN 'dim'
+            WHEN list_contains(kinds, 'fact') THEN 'fact'
+            WHEN list_contains(kinds, 'dim') THEN 'dim'
             ELSE 'unlisted' END AS outcome,
        count(*) AS deliveries, count(DISTINCT seq) AS records
 FROM deliveries LEFT JOIN listed USING (table_name) GROUP BY ALL
@@ -78,7 +79,8 @@ def user_dim_upsert(spark: SparkSession, data_dir: str, workspace: str | None =
 
 _USER_STATES = f"""{sql.CHANGES},
 user_states AS (
-    SELECT id, {sql.member("data", "gender")} AS gender, {sql.member("data", "birthday")} AS birthday,
+    SELECT id, {sql.member("data", "gender")} AS gender,
+           {sql.member("data", "birthday")} AS birthday,
            {sql.member("data", "create_time")} AS create_time, seq, op = 'D' AS deleted
     FROM changes WHERE table_name = 'user_info' AND id IS NOT NULL
     UNION ALL SELECT id, gender, birthday, create_time, NULL, false FROM user_info)

@@ -1,4 +1,4 @@
-"""The stateful jobs on the decoded topics, run over all records of a data folder."""
+"""The jobs that keep live figures and side outputs, run over all records of a data folder."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tillflow.streaming.views import (
     ExpiringFirstVisits,
     IdleSessions,
 )
+from tillflow.streaming.watermarked import ActiveDeviceCounter, TopicThroughput
 
 
 def stream_view_dedup(
@@ -96,8 +97,8 @@ def stream_traffic_windows(
 
 
 STREAM_TRAFFIC_WINDOWS_SQL = """
-SELECT (CAST(floor(ts / 900000) AS BIGINT) - back) * 900000 AS window_start, channel, count(*) AS pv,
-       count(DISTINCT mid) AS uv, count(*) FILTER (last_page_id IS NULL) AS entries
+SELECT (CAST(floor(ts / 900000) AS BIGINT) - back) * 900000 AS window_start, channel,
+       count(*) AS pv, count(DISTINCT mid) AS uv, count(*) FILTER (last_page_id IS NULL) AS entries
 FROM (SELECT *, unnest(range(4)) AS back FROM page_log WHERE ts IS NOT NULL) GROUP BY ALL
 """
 
@@ -155,3 +156,32 @@ FROM sides a LEFT JOIN sides b ON b.order_id = a.order_id AND b.side != a.side
 GROUP BY a.side, a.seq, a.id, a.order_id
 HAVING count(*) FILTER (abs(a.micros - b.micros) <= 86400000000) = 0
 """
+
+
+def stream_active_counter(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Stream the page views into each date's number of active devices, with bounded state."""
+    views = input_path(data_dir, "page_log")
+    return ActiveDeviceCounter(spark, views, *job_locations(spark, workspace)).catch_up().result()
+
+
+STREAM_ACTIVE_COUNTER_SQL = f"""
+WITH {sql.entries()} SELECT dt, count(*) AS devices FROM first_visits GROUP BY dt
+"""
+
+
+def stream_topic_throughput(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Stream the raw changes into records and bytes per partition and hour, to show stalls."""
+    raw = input_path(data_dir, "db_changes")
+    return TopicThroughput(spark, raw, *job_locations(spark, workspace)).catch_up().result()
+
+
+STREAM_TOPIC_THROUGHPUT_SQL = """
+SELECT epoch_us(arrived_at) // 3600000000 * 3600000 AS window_start, partition_id,
+       count(*) AS records, CAST(coalesce(sum(strlen(payload)), 0) AS BIGINT) AS payload_bytes,
+       max(seq) AS last_seq
+FROM db_changes GROUP BY ALL
+"""

@@ -39,7 +39,9 @@ LEFT JOIN counts y ON y.dt = td - 1 AND y.hr = g.hr
 """
 
 
-def stats_by_item_gender(spark: SparkSession, data_dir: str, item_name: str = ITEM_NAME) -> DataFrame:
+def stats_by_item_gender(
+    spark: SparkSession, data_dir: str, item_name: str = ITEM_NAME
+) -> DataFrame:
     """Each date's spend on matching items, by the buyer's gender."""
     return answers.spend_by_gender(read_wide_orders(spark, data_dir, provinces=False), item_name)
 
@@ -59,7 +61,8 @@ def stats_by_item_age(spark: SparkSession, data_dir: str, item_name: str = ITEM_
 
 STATS_BY_ITEM_AGE_SQL = f"""
 WITH {_MATCHES},
-grid AS (SELECT DISTINCT create_date, unnest(['20岁以下', '20岁至29岁', '30岁以上']) AS name FROM wide)
+grid AS (
+    SELECT DISTINCT create_date, unnest(['20岁以下', '20岁至29岁', '30岁以上']) AS name FROM wide)
 SELECT g.create_date, name, {sql.total("split_total_amount")} AS value
 FROM grid g LEFT JOIN found f ON f.create_date = g.create_date AND {sql.age_band("user_age")} = name
 GROUP BY ALL
@@ -119,7 +122,9 @@ GROUP BY ALL
 """
 
 
-def item_search_relevance(spark: SparkSession, data_dir: str, item_name: str = ITEM_NAME) -> DataFrame:
+def item_search_relevance(
+    spark: SparkSession, data_dir: str, item_name: str = ITEM_NAME
+) -> DataFrame:
     """The first page of each date's matching order lines, in order of relevance."""
     lines = orders.current_lines(read_input(spark, data_dir, "order_detail"))
     return search.most_relevant(lines, item_name)

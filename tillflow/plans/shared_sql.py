@@ -88,7 +88,8 @@ device_logs AS (
 page_logs AS (
     SELECT *, {member("j", "page.page_id")} AS page_id,
            {member("j", "page.last_page_id")} AS last_page_id,
-           {member("j", "page.item")} AS page_item, {member("j", "page.item_type")} AS page_item_type,
+           {member("j", "page.item")} AS page_item,
+           {member("j", "page.item_type")} AS page_item_type,
            {integer_member("j", "page.during_time")} AS during_time
     FROM device_logs WHERE {is_object("j", "page")}),
 start_logs AS (
@@ -201,7 +202,8 @@ wide AS (
            coalesce(activity_reduce_amount, 0) AS activity_reduce_amount,
            coalesce(coupon_reduce_amount, 0) AS coupon_reduce_amount,
            coalesce(original_total_amount, 0) AS original_total_amount,
-           coalesce(feight_fee, 0) AS feight_fee, coalesce(feight_fee_reduce, 0) AS feight_fee_reduce,
+           coalesce(feight_fee, 0) AS feight_fee,
+           coalesce(feight_fee_reduce, 0) AS feight_fee_reduce,
            expire_time, refundable_time, l.create_time, operate_time, create_date,
            substr(h.create_time, 12, 2) AS create_hour, p.name AS province_name,
            p.area_code AS province_area_code, p.iso_3166_2 AS province_3166_2_code,
@@ -238,7 +240,9 @@ DATED_VIEWS = f"views AS (SELECT *, {day('ts')} AS dt FROM page_log WHERE ts IS
 
 SESSIONS = f"""
 marked AS (
-    SELECT *, last_page_id IS NULL OR row_number() OVER (PARTITION BY mid ORDER BY ts, seq) = 1 AS opens
+    SELECT *,
+           last_page_id IS NULL OR row_number() OVER (PARTITION BY mid ORDER BY ts, seq) = 1
+               AS opens
     FROM page_log WHERE mid IS NOT NULL AND ts IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY mid ORDER BY ts, seq) AS session_no

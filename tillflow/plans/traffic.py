@@ -97,7 +97,8 @@ def page_paths(spark: SparkSession, data_dir: str, periods: Periods = PERIODS) -
 
 PAGE_PATHS_SQL = f"""
 WITH {sql.RANGES}, {sql.SESSIONS}
-SELECT days, CAST(a.step AS INT) AS step, a.page_id AS source, b.page_id AS target, count(*) AS value
+SELECT days, CAST(a.step AS INT) AS step, a.page_id AS source, b.page_id AS target,
+       count(*) AS value
 FROM ranges JOIN sessions s USING (dt)
 JOIN steps a ON a.mid = s.mid AND a.session_no = s.session_no
 JOIN steps b ON b.mid = s.mid AND b.session_no = s.session_no AND b.step = a.step + 1

@@ -108,7 +108,8 @@ changed_provinces AS (
     SELECT row_id AS id, {sql.member("data", "name")} AS name,
            {sql.member("data", "iso_code")} AS iso_code,
            {sql.member("data", "area_code")} AS area_code,
-           coalesce({sql.member("data", "iso_3166_2")}, {sql.member("data", "3166_2")}) AS iso_3166_2
+           coalesce({sql.member("data", "iso_3166_2")},
+                    {sql.member("data", "3166_2")}) AS iso_3166_2
     FROM dimension_rows WHERE upper(table_name) = 'BASE_PROVINCE'),
 users AS (
     SELECT * FROM changed_users UNION ALL
@@ -153,7 +154,7 @@ def live_warehouse_serving(
     day: date = date(2025, 3, 14),
     item_name: str = ITEM_NAME,
 ) -> DataFrame:
-    """Run all four jobs side by side while the dashboard polls, and return what each poll showed."""
+    """Run all four jobs side by side while the dashboard polls, and list each poll's figures."""
     warehouse = _warehouse(spark, data_dir, workspace)
     with warehouse.running(interval="1 second") as queries:
         return poll_until_drained(warehouse.dashboard, queries, day, item_name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.labels import age_band
-from tillflow.functions.times import DAY_MS, midnight_millis
+from tillflow.functions.times import DAY_MS, event_date, midnight_millis
 from tillflow.operators import visits
 from tillflow.operators.enrich import look_up
 from tillflow.operators.graph import connected_components
@@ -32,6 +32,18 @@ def actives_by_segment(daily_active: DataFrame) -> DataFrame:
     )
 
 
+def visit_screening(views: DataFrame) -> DataFrame:
+    """Per date, what is left after each step from page views to active devices."""
+    dated = views.where("ts IS NOT NULL").withColumn("dt", event_date("ts"))
+    entry_of = F.expr("IF(last_page_id IS NULL, mid, NULL)")
+    return dated.groupBy("dt").agg(
+        F.count("*").alias("views"),
+        F.count("mid").alias("with_device"),
+        F.count(entry_of).alias("entries"),
+        F.count_distinct(entry_of).alias("active_devices"),
+    )
+
+
 def first_visit_history(spark: SparkSession, path: str) -> KeyedTable:
     """The table of daily first visits that `backfill_first_visits` rebuilds."""
     schema = record(dt=DATE, mid=TEXT, hr=TEXT, ts=LONG, user_id=TEXT, channel=TEXT)

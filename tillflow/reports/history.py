@@ -17,7 +17,8 @@ def user_history(raw_changes: DataFrame, users: DataFrame) -> DataFrame:
     A user's stored row is the first version and has no `from_seq`. A change that alters neither
     field, nor whether the user is deleted, opens no version.
     """
-    edits = decode(changes_of(raw_changes, "user_info"), record(id=LONG, gender=TEXT, birthday=TEXT))
+    tracked = record(id=LONG, gender=TEXT, birthday=TEXT)
+    edits = decode(changes_of(raw_changes, "user_info"), tracked)
     edits = edits.where("id IS NOT NULL").selectExpr(
         "id", "seq", "struct(gender, birthday, op = 'D' AS deleted) AS state"
     )

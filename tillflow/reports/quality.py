@@ -132,7 +132,7 @@ def dimension_misses(
         return keys.withColumn("fact_table", F.lit(name))
 
     def ids_of(key: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(key).alias("key_column"), F.expr("CAST(id AS string) AS key_value"))
+        return rows.selectExpr(f"'{key}' AS key_column", "CAST(id AS string) AS key_value")
 
     used = (
         union_all(keys_of(*fact) for fact in facts.items())

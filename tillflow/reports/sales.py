@@ -41,7 +41,10 @@ def paying_share(users: DataFrame, orders: DataFrame, periods: Periods) -> DataF
     counts = (
         padded(registered, periods.blanks(users.sparkSession))
         .groupBy("days")
-        .agg(F.count("id").alias("everyone"), F.count_if(periods.holds("last_order")).alias("paying"))
+        .agg(
+            F.count("id").alias("everyone"),
+            F.count_if(periods.holds("last_order")).alias("paying"),
+        )
     )
     both = f"stack(2, '{PAYING}', paying, '{NOT_PAYING}', everyone - paying) AS (name, value)"
     return counts.selectExpr("days", both)
@@ -84,23 +87,18 @@ def best_sellers(
 
 def category_share(lines: DataFrame, skus: DataFrame, periods: Periods, top: int = 7) -> DataFrame:
     """Order lines of the largest categories in each period, with all the rest as one slice."""
-    size_order = [F.col("category").isNull(), F.desc("lines"), "category"]
-    place = F.row_number().over(Window.partitionBy("days").orderBy(*size_order))
-    named = F.col("category").isNotNull() & (F.col("place") <= top)
-    return (
-        _sold_by(lines, skus, "category", periods)
-        .withColumn("place", place)
-        .groupBy(
-            "days",
-            F.when(named, F.col("place")).otherwise(top + 1).alias("rank"),
-            F.when(named, F.col("category")).otherwise(OTHER).alias("name"),
-        )
-        .agg(F.sum("lines").alias("value"))
-    )
+    sold = _sold_by(lines, skus, "category", periods)
+    largest = top_ranked(sold, ["days"], [F.isnull("category"), F.desc("lines"), "category"], top)
+    slices = F.expr("IF(category IS NULL, NULL, struct(rank, category AS name, lines AS value))")
+    rest = f"""named_struct('rank', {top + 1}, 'name', '{OTHER}',
+                            'value', total - aggregate(slices.value, 0L, (a, b) -> a + b))"""
+    named = largest.groupBy("days").agg(F.collect_list(slices).alias("slices"))
+    with_rest = f"inline(array_append(slices, {rest}))"
+    return periods.with_total(named, sold, "lines").selectExpr("days", with_rest).where("value > 0")
 
 
 def _sold_by(lines: DataFrame, skus: DataFrame, by: str, periods: Periods) -> DataFrame:
-    """Lines and amount per period and attribute. Summing per SKU first leaves no hot key to join."""
+    """Sales per period and attribute. Summing per SKU first leaves no hot key to join."""
     per_sku = (
         periods.assign(lines, "create_date")
         .groupBy("days", "sku_id")

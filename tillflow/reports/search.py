@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from tillflow.functions import money
 from tillflow.functions.columns import all_of, evaluated_once
-from tillflow.functions.text import holds_all, matches, tokens
+from tillflow.functions.text import holds_all, matches, token_bits, tokens
 from tillflow.operators.ranking import first_per_key, latest_per_id, top_ranked
 from tillflow.operators.skew import spread_join
 from tillflow.sources.scratch import materialize
@@ -19,7 +19,9 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 
-def top_buckets(wide: DataFrame, item_name: str, fields: Sequence[str], top: int = 100) -> DataFrame:
+def top_buckets(
+    wide: DataFrame, item_name: str, fields: Sequence[str], top: int = 100
+) -> DataFrame:
     """Per date and field, the values with the most matching lines, and their spend.
 
     Ties go to the lower value; numbers compare as numbers. Nulls form no bucket.
@@ -52,13 +54,14 @@ def phrase_totals(views: DataFrame, lines: DataFrame) -> DataFrame:
     only against the names that hold its rarest token, since no other name can match.
     """
     searches = views.where("page_item_type = 'keyword' AND page_item IS NOT NULL")
-    phrases = searches.groupBy(F.col("page_item").alias("phrase")).agg(F.expr("count(*) AS searches"))
+    phrases = searches.groupBy(F.expr("page_item AS phrase")).agg(F.count("*").alias("searches"))
     phrases = materialize(phrases.withColumn("wanted", _token_set("phrase")))
     names = materialize(
         latest_per_id(lines)
         .groupBy("sku_name")
         .agg(F.count("*").alias("lines"), F.sum(money.exact("split_total_amount")).alias("sold"))
         .select(_token_set("sku_name").alias("held"), "lines", "sold")
+        .withColumn("held_bits", token_bits("held"))
     )
     postings = names.withColumn("token", F.explode("held"))
     rarity = postings.groupBy("token").agg(F.count("*").alias("names"))
@@ -66,9 +69,10 @@ def phrase_totals(views: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = phrases.select("wanted").distinct().withColumn("token", F.explode("wanted"))
     rated = spread_join(wanted, rarity, ["token"], "left")
     anchors = first_per_key(rated, ["wanted"], [F.asc_nulls_first("names"), "token"])
+    anchors = anchors.select("token", "wanted", token_bits("wanted").alias("wanted_bits"))
     totals = (
-        spread_join(postings, anchors.select("token", "wanted"), ["token"])
-        .where(holds_all("held", "wanted"))
+        spread_join(postings, anchors, ["token"])
+        .where(F.expr("wanted_bits & ~held_bits = 0") & holds_all("held", "wanted"))
         .groupBy("wanted")
         .agg(F.sum("lines").alias("total"), F.sum("sold").cast("double").alias("amount"))
     )
@@ -106,7 +110,8 @@ def most_relevant(lines: DataFrame, item_name: str, top: int = 20) -> DataFrame:
         length = 1 - BM25_B + BM25_B * F.col("length") / F.col("mean_length")
         return rarity * (BM25_K1 + 1) * F.col(times) / (F.col(times) + BM25_K1 * length)
 
-    found = measured.where(all_of([F.lit(bool(wanted)), *(F.col(times) > 0 for times in frequencies)]))
-    scored = spread_join(found, corpus, ["dt"]).withColumn("score", sum(map(weight, frequencies), F.lit(0.0)))
+    holds_every = all_of(F.col(times) > 0 for times in frequencies) if wanted else F.lit(False)
+    found = spread_join(measured.where(holds_every), corpus, ["dt"])
+    scored = found.withColumn("score", sum(map(weight, frequencies), F.lit(0.0)))
     ranked = top_ranked(scored, ["dt"], [F.round("score", 6).desc(), "detail_id"], top)
     return ranked.select("dt", "rank", "detail_id", "score")

@@ -32,7 +32,8 @@ def visitor_summaries(views: DataFrame) -> DataFrame:
 
 def estimated_visitors(summaries: DataFrame, periods: Periods) -> DataFrame:
     """Views and estimated devices in each period, per channel and for all channels together."""
-    levels = periods.assign(summaries).groupingSets([("days", "channel"), ("days",)], "days", "channel")
+    per_channel = ("days", "channel")
+    levels = periods.assign(summaries).groupingSets([per_channel, ("days",)], *per_channel)
     return levels.agg(
         (F.grouping("channel") == 1).alias("all_channels"),
         F.sum("pv").alias("pv"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.labels import FUNNEL, funnel_stage
@@ -57,8 +57,9 @@ def new_vs_returning(sessions: DataFrame, periods: Periods) -> DataFrame:
 def channel_views(views: DataFrame, periods: Periods) -> DataFrame:
     """Each channel's page views and its share of all views, in each period."""
     channels = periods.assign(periods.clip(views)).groupBy("days", "channel")
-    share = 100 * F.col("pv") / F.sum("pv").over(Window.partitionBy("days"))
-    return channels.agg(F.count("*").alias("pv")).withColumn("share_pct", share)
+    counts = channels.agg(F.count("*").alias("pv"))
+    shares = periods.with_total(counts, counts, "pv")
+    return shares.selectExpr("days", "channel", "pv", "100 * pv / total AS share_pct")
 
 
 def channel_bounces(sessions: DataFrame, periods: Periods) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -28,7 +30,11 @@ class Folder:
         folder = self._hadoop_path(self / below)
         if not self._files.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(folder)]
+        # Joined in the JVM, a listing takes one call rather than several per entry.
+        statuses = self._files.listStatus(folder)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not taken yet."""

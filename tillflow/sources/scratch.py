@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from tillflow.sources.folders import Folder, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a single-machine session may do without the setting."""
@@ -40,14 +45,28 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, through a table that lasts for this application."""
+    """Compute rows once and cut their lineage, through a table in the shared folder.
+
+    The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
     folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
     name = f"step-{uuid4().hex}"
     stored = write_table(rows, folder / name)
-    folder.remove_at_exit(name)
+    if scope := _scope.get():
+        scope.callback(folder.remove, name)
+    else:
+        folder.remove_at_exit(name)
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block at whose end the tables that `materialize` made within it are removed."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, with the number of rows, which comes from the files' footers."""
     stored = materialize(rows)

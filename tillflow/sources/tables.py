@@ -6,9 +6,9 @@ nothing, and a write that stops halfway leaves the table as it was:
     daily_active/commit=0_7_7/dt=2025-03-01/part-...parquet      writes 0 to 7, up to batch 7
     daily_active/commit=8_8_8/dt=2025-03-01/part-...parquet      write 8, of batch 8
 
-The folder name records the stream batch, which makes a replayed batch a no-op. An upsert writes only
-the batch's own rows, and Spark picks the winner per key when the table is read. Every few writes
-are folded into one folder, so that a reader never has many to combine. As for Spark's own streaming
+The folder name records the stream batch, which makes a replayed batch a no-op. An upsert writes
+only the batch's own rows, and Spark picks the winner per key when the table is read. Every few
+writes are folded into one folder, so that a reader never has many to combine. As for Spark's own
 checkpoints, the file system must rename folders atomically, and a table has one writer at a time.
 """
 
@@ -31,13 +31,12 @@ from tillflow.operators.ranking import first_per_key
 from tillflow.operators.skew import null_safe_join
 from tillflow.schemas import FLAG, LONG, extended
 from tillflow.sources.folders import Folder, literal_glob
+from tillflow.sources.pruning import partitions_of, ranges_around
+from tillflow.sources.sizes import fits_broadcast
 
 FOLD_EVERY = 8
 READER_GRACE_SECONDS = 15 * 60
 
-# A batch that touches more partitions than this reads them all rather than naming each.
-MAX_NAMED_PARTITIONS = 1_000
-
 _COMMIT_NAME = re.compile(r"commit=(\d+)_(\d+)_(-?\d+)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -109,10 +108,7 @@ class Table:
         return self._resolve(self._scan(commits, partitions), commits)
 
     def near(self, probe: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows in the partitions, and within the range of the sort column, of `probe`.
-
-        Either restriction applies only if `probe` has that column.
-        """
+        """The rows that may share their partition and sort value with a row of `probe`."""
         commits = self._commits(before)
         return self._resolve(self._scan_near(commits, probe), commits)
 
@@ -141,17 +137,32 @@ class Table:
         if commit := self._next_commit(batch_id, fold=False):
             self._publish(conform(rows, self._stored_schema), commit._replace(first=0))
 
+    def superseded(self) -> list[str]:
+        """The folders that are no longer part of the table.
+
+        A job removes only those that it wrote itself since it started. The ones that earlier runs
+        left are listed here for the operator's own clean-up.
+        """
+        unused = set(self._all_commits()) - self._needed()
+        return [self.folder / commit.name for commit in sorted(unused)]
+
+    def _all_commits(self) -> list[Commit]:
+        names = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
+        return [Commit(*map(int, name.groups())) for name in names]
+
     def _commits(self, before: int | None = None) -> list[Commit]:
         """The folders that make up the table, oldest first, without those folded into others."""
-        names = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        found = [Commit(*map(int, name.groups())) for name in names]
         live: list[Commit] = []
-        for commit in sorted(found, key=lambda commit: (commit.first, -commit.last)):
+        for commit in sorted(self._all_commits(), key=lambda commit: (commit.first, -commit.last)):
             in_time = before is None or commit.batch_id < before
             if in_time and (not live or commit.last > live[-1].last):
                 live.append(commit)
         return live
 
+    def _needed(self) -> set[Commit]:
+        """The folders that a reader needs, and those that a replay of the last batch would."""
+        return {*self._commits(), *self._commits(before=self.last_batch_id)}
+
     def _newest(self) -> Commit:
         return max(self._commits(), default=_NOTHING_WRITTEN)
 
@@ -175,19 +186,10 @@ class Table:
     def _scan_near(self, commits: list[Commit], probe: DataFrame) -> DataFrame:
         if not commits:
             return self._scan(commits)
-        filed, ordered = self.partition_by in probe.columns, self.sort_by in probe.columns
-        part = F.col(self.partition_by).cast("string") if filed else F.lit("")
-        value = F.col(self.sort_by) if ordered else F.lit(0)
-        extents = probe.groupBy(part).agg(F.min(value), F.max(value))
-        extents = extents.limit(MAX_NAMED_PARTITIONS + 1).collect()
-        if not extents:
-            return self._scan([])
-        if len(extents) > MAX_NAMED_PARTITIONS:
-            return self._scan(commits)
-        rows = self._scan(commits, [extent[0] for extent in extents] if filed else None)
-        bounds = [bound for extent in extents for bound in extent[1:] if bound is not None]
-        if ordered and bounds:
-            rows = rows.where(value.between(min(bounds), max(bounds)) | value.isNull())
+        filed = self.partition_by in probe.columns
+        rows = self._scan(commits, partitions_of(probe, self.partition_by) if filed else None)
+        if self.sort_by in probe.columns and not fits_broadcast(rows):
+            rows = rows.where(ranges_around(probe, self.sort_by))
         return rows
 
     def _resolve(self, stored: DataFrame, commits: list[Commit]) -> DataFrame:
@@ -205,19 +207,26 @@ class Table:
                 f"{self.folder.path} holds batch {newest.batch_id} but was given batch {batch_id}; "
                 "it belongs to a stream with another progress location"
             )
-        if fold and not self._topic:
-            self._fold()
-        self._remove_superseded()
+        if not self._topic:
+            self._remove_superseded()
+            if fold:
+                self._fold()
         return Commit(newest.last + 1, newest.last + 1, batch_id)
 
-    def _publish(self, rows: DataFrame, commit: Commit) -> None:
+    def _publish(self, rows: DataFrame, commit: Commit, folding: bool = False) -> None:
         filed = [self.partition_by] if self.partition_by else []
-        rows = self._merge(rows).hint("rebalance", *filed)
+        rows = self._merge(rows)
+        if filed or folding:
+            # This gathers each partition into few files, yet splits a large one over many tasks.
+            rows = rows.hint("rebalance", *filed)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*filed, self.sort_by)
         staging = f"_staging-{uuid4().hex}"
-        rows.write.partitionBy(*filed).parquet(self.folder / staging)
-        self.folder.rename(staging, commit.name)
+        try:
+            rows.write.partitionBy(*filed).parquet(self.folder / staging)
+            self.folder.rename(staging, commit.name)
+        finally:
+            self.folder.remove(staging)
         if not self._topic:
             self._own_commits.add(commit)
 
@@ -227,12 +236,12 @@ class Table:
             tail = self._commits()[-FOLD_EVERY:]
             if len(tail) < FOLD_EVERY or len({commit.last - commit.first for commit in tail}) > 1:
                 return
-            self._publish(self._scan(tail), tail[-1]._replace(first=tail[0].first))
+            self._publish(self._scan(tail), tail[-1]._replace(first=tail[0].first), folding=True)
 
     def _remove_superseded(self) -> None:
         """Remove folders that this object wrote, once readers have had time to finish with them."""
         now = time.monotonic()
-        for commit in self._own_commits.difference(self._commits()):
+        for commit in self._own_commits - self._needed():
             if now - self._superseded_at.setdefault(commit, now) >= READER_GRACE_SECONDS:
                 self.folder.remove(commit.name)
                 self._own_commits.remove(commit)

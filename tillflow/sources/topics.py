@@ -22,7 +22,10 @@ MAX_KAFKA_PARTITIONS = 1 << 16
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept as Parquet files: a folder that files are added to, a glob, or a single file."""
+    """A topic kept as Parquet files: a folder that files are added to, a glob, or a single file.
+
+    A batch takes all new files, or the oldest `max_files_per_batch` of them.
+    """
 
     path: str
     max_files_per_batch: int | None = None
@@ -64,9 +67,8 @@ class KafkaTopic:
         return from_kafka_records(records, schema)
 
     def publish(self, messages: DataFrame) -> None:
-        """Send the result of `to_messages`. A `topic` column, if any, overrides the topic's name."""
-        topic = F.col("topic") if "topic" in messages.columns else F.lit(self.name)
-        writer = messages.select("key", "value", topic.alias("topic")).write.format("kafka")
+        """Send the result of `to_messages`."""
+        writer = messages.select("key", "value").write.format("kafka").option("topic", self.name)
         writer.option("kafka.bootstrap.servers", self.servers).save()
 
 

@@ -25,7 +25,7 @@ class _Routing(StreamJob):
         super().__init__(spark, output, progress)
         self.raw_changes = raw_changes
         self.config_path = config_path
-        self.seen = Table(spark, f"{output}/seen", record(seq=LONG), sort_by="seq")
+        self.seen = Table(spark, f"{output}/seen_changes", record(seq=LONG), sort_by="seq")
 
     def stream(self) -> DataFrame:
         return open_stream(self.spark, self.raw_changes, RAW_TOPIC)
@@ -49,7 +49,7 @@ class ChangeRouting(_Routing):
         fact = record(**POSITION, op=TEXT, row_id=TEXT, data=TEXT, destination=TEXT)
         self.facts = Table(spark, f"{output}/facts", fact, partition_by="destination", topic=True)
         self.dimensions = dimension_store(spark, f"{output}/dimensions")
-        self.quarantine = quarantine_table(spark, output)
+        self.quarantine = quarantine_table(spark, output, "changes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         routed = changes.with_routes(changes.parse_changes(batch), self.config())

@@ -73,7 +73,7 @@ class UserDimension(_ChangeJob):
         super().__init__(spark, raw_changes, output, progress)
         self.users_path = users_path
         self.users = self._latest_rows("users", USER)
-        self.quarantine = quarantine_table(spark, output)
+        self.quarantine = quarantine_table(spark, output, "users")
 
     def prepare(self) -> None:
         self._load_users(self.users, self.users_path)
@@ -230,7 +230,7 @@ class UnpaidOrders(_ChangeJob):
         untouched = self.waiting.read(before=batch_id).join(news, "order_id", "left_anti")
 
         # Valid times are of fixed width, so they compare correctly as text.
-        unpaid = touched.where("paid_time IS NULL OR paid_time > expire_time").unionByName(untouched)
+        unpaid = touched.where("paid_time IS NULL OR paid_time > expire_time").union(untouched)
         expired = text_millis("expire_time") * 1000 < F.lit(now_micros)
         raised = self.alerts.matching(news, ["order_id"], before=batch_id)
         self.write(

@@ -39,7 +39,7 @@ class DailyActive(StreamJob):
         self.views = views
         self.dimensions = dimensions
         self.table = daily_active_table(spark, output)
-        self.quarantine = quarantine_table(spark, output)
+        self.quarantine = quarantine_table(spark, output, "views")
 
     def stream(self) -> DataFrame:
         views = open_stream(self.spark, self.views, PAGE_LOG)

@@ -4,9 +4,9 @@ Spark saves a stream's progress only after its batch function has returned, and
 again after a failure. A job is safe against that if it follows two rules: it reads its own tables
 as they were `before` the batch, and it writes each of them once, under the batch's id.
 
-State lives in those tables rather than in Spark's state store. There it needs no watermark, so no
-record is dropped for being late, and each batch is reduced before it is shuffled, so a hot key is
-harmless.
+Most jobs keep their state in those tables rather than in Spark's state store. There it needs no
+watermark, so no record is dropped for being late, and each batch is reduced before it is shuffled,
+so a hot key is harmless.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Self
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.columns import ColumnOrName, column
 from tillflow.schemas import LONG, TEXT, record
 from tillflow.sources.folders import Folder
+from tillflow.sources.scratch import scratch_scope
 from tillflow.sources.tables import KeyedTable, Table
 
 BATCH_INTERVAL = "5 seconds"
@@ -33,6 +35,8 @@ QUARANTINED = record(seq=LONG, reason=TEXT, payload=TEXT)
 class StreamJob(ABC):
     """A job that keeps its tables under `output` and its position in the input under `progress`."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, output: str, progress: str):
         self.spark = spark
         self.output = output
@@ -80,12 +84,19 @@ class StreamJob(ABC):
                 f"{self.output} was written by a stream whose progress is not in {self.progress}"
             )
         self.prepare()
-        writer = self.stream().writeStream.foreachBatch(self._run_batch)
-        return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
+        return (
+            self.stream()
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._run_batch)
+            .option("checkpointLocation", self.progress)
+            .trigger(**trigger)
+            .start()
+        )
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            self.process(batch, batch_id)
+            with scratch_scope():
+                self.process(batch, batch_id)
         finally:
             while self._cached:
                 self._cached.pop().unpersist()
@@ -94,13 +105,14 @@ class StreamJob(ABC):
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps in threads of the caller's job group, wait for all, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]
 
 
-def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
+def quarantine_table(spark: SparkSession, output: str, name: str) -> KeyedTable:
     """Where a job sets aside the records it cannot use, each once, with the reason."""
-    return KeyedTable(spark, f"{output}/quarantine", QUARANTINED, keys=["seq"])
+    return KeyedTable(spark, f"{output}/quarantine/{name}", QUARANTINED, keys=["seq"])
 
 
 def quarantined(records: DataFrame, reason: ColumnOrName) -> DataFrame:

@@ -25,7 +25,7 @@ class LogSplit(StreamJob):
         self.actions = Table(spark, f"{output}/actions", ACTION_LOG, topic=True)
         self.displays = Table(spark, f"{output}/displays", DISPLAY_LOG, topic=True)
         self.starts = Table(spark, f"{output}/starts", START_LOG, topic=True)
-        self.quarantine = quarantine_table(spark, output)
+        self.quarantine = quarantine_table(spark, output, "logs")
 
     def stream(self) -> DataFrame:
         return open_stream(self.spark, self.raw_logs, RAW_TOPIC)

@@ -33,7 +33,7 @@ class ProvinceRevenue(StreamJob):
     """Keeps hourly orders, buyers and revenue per province, counting each order once.
 
     A newer row of an order takes back what the older one added, even under another hour or
-    province. Additions and take-backs are summed per buyer, from which the touched hours are redone.
+    province. Both are summed per buyer, and the touched hours are redone from those sums.
     """
 
     _GROUP = dict(create_date=DATE, create_hour=TEXT, province_id=LONG)

@@ -60,7 +60,7 @@ class OrderWide(StreamJob):
         self.lines = lines
         self.dimensions = dimensions
         self.table = order_wide_table(spark, output)
-        self.quarantine = quarantine_table(spark, output)
+        self.quarantine = quarantine_table(spark, output, "headers")
         self.waiting_headers = self._waiting("waiting_headers", _ENRICHED_HEADER, "id")
         self.waiting_lines = self._waiting("waiting_lines", ORDER_DETAIL, "order_id")
         self.placements = KeyedTable(
@@ -86,20 +86,9 @@ class OrderWide(StreamJob):
         lines = batch.where("NOT is_header AND order_id IS NOT NULL").select(*ORDER_DETAIL.names)
         users, provinces = self.dimensions.users(self.spark), self.dimensions.provinces(self.spark)
         headers = self.cached(orders.enriched_headers(arrived, users, provinces))
-
-        earlier_headers = _partners(self.waiting_headers, lines, "order_id", batch_id)
-        earlier_lines = _partners(self.waiting_lines, headers, "id", batch_id)
-        pairs = orders.wide_orders(
-            headers.unionByName(earlier_headers), lines.unionByName(earlier_lines)
-        )
-        pairs = self.cached(pairs)
-        placed = self.placements.matching(pairs, ["detail_id"], before=batch_id)
-        winners = newer_than_stored(pairs, placed, "detail_id", orders.PAIR_VERSION)
-
         undated = orders.with_order_time(arrived).where("create_date IS NULL")
         self.write(
-            lambda: self.table.upsert(winners, batch_id, replacing=displaced_rows(winners)),
-            lambda: self.placements.upsert(winners, batch_id),
+            lambda: self._pair(headers, lines, batch_id),
             lambda: self.waiting_headers.append(_with_period(headers), batch_id),
             lambda: self.waiting_lines.append(_with_period(lines), batch_id),
             lambda: self.quarantine.upsert(quarantined(undated, F.lit("no_valid_time")), batch_id),
@@ -109,6 +98,18 @@ class OrderWide(StreamJob):
         """The wide order table as it stands."""
         return self.table.read()
 
+    def _pair(self, headers: DataFrame, lines: DataFrame, batch_id: int) -> None:
+        earlier_headers = _partners(self.waiting_headers, lines, "order_id", batch_id)
+        earlier_lines = _partners(self.waiting_lines, headers, "id", batch_id)
+        sides = headers.unionByName(earlier_headers), lines.unionByName(earlier_lines)
+        pairs = self.cached(orders.wide_orders(*sides))
+        placed = self.placements.matching(pairs, ["detail_id"], before=batch_id)
+        winners = newer_than_stored(pairs, placed, "detail_id", orders.PAIR_VERSION)
+        self.write(
+            lambda: self.table.upsert(winners, batch_id, replacing=displaced_rows(winners)),
+            lambda: self.placements.upsert(winners, batch_id),
+        )
+
     def _waiting(self, name: str, schema: StructType, order_id: str) -> Table:
         path, filed = f"{self.output}/{name}", extended(schema, period=LONG)
         return Table(self.spark, path, filed, partition_by="period", sort_by=order_id)

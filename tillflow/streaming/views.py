@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import DAY_MICROS, DAY_MS, event_date
 from tillflow.operators import sessions, visits
 from tillflow.operators.ranking import first_per_key
-from tillflow.operators.skew import HotKeys, spread_join
+from tillflow.operators.skew import HotKeys, null_safe_join, spread_join
 from tillflow.schemas import DATE, FLAG, LONG, PAGE_LOG, TEXT, VIEW, record
 from tillflow.sources.tables import KeyedTable, Table
 from tillflow.sources.topics import Topic, open_stream
@@ -42,8 +42,9 @@ class DistinctViews(PageViewJob):
         return super().stream().select(*VIEW, event_date("ts").alias("dt"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        views = self.cached(batch.distinct())
-        self.table.append(self.table.unseen(views, list(VIEW), before=batch_id), batch_id)
+        stored = self.table.near(batch, before=batch_id)
+        unseen = null_safe_join(batch.distinct(), stored, list(VIEW), "left_anti")
+        self.table.append(unseen, batch_id)
 
     def result(self) -> DataFrame:
         """The distinct views so far."""

@@ -62,7 +62,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, inputs: WarehouseInputs, output: str, progress: str):
         def places(job: str) -> tuple[str, str]:
-            return f"{output}/{job}", f"{progress}/{job}"
+            return output, f"{progress}/{job}"
 
         self.spark = spark
         self.routing = ChangeRouting(
