@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.messy_shop import messy_tables
-from tests.support import settings, write_inputs
-from tillflow.operators.skew import PIECE_ROWS_SETTING
+from tests.support import AS_IF_HUGE, settings, write_inputs
 from tillflow.session import build_session
 
 
@@ -38,6 +37,5 @@ def messy_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the routes meant for large data: nothing is broadcast and a few rows make a key hot."""
-    with settings(spark, {PIECE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_HUGE):
         yield

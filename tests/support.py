@@ -2,6 +2,8 @@
 
 import json
 import math
+import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -11,10 +13,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillflow.operators.skew import PIECE_ROWS_SETTING
 from tillflow.schemas import INPUT_TABLES
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
+# The routes meant for large data: nothing is broadcast, and a few rows make a key hot.
+AS_IF_HUGE = {PIECE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # These columns hold JSON, which is specified by its value and not by the order of its members.
 JSON_COLUMNS = ("data", "err")
 
@@ -105,6 +111,18 @@ def _close(left, right):
     return left == right
 
 
+def side_by_side(request, check):
+    """From a fixture, run `check` for the `name` of every selected test that uses the fixture.
+
+    Small queries spend their time planning on one core, so running them together is much faster.
+    Each test then takes its own outcome from the returned futures.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(min(8, os.cpu_count())) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -1,6 +1,7 @@
 """What the jobs do from one batch to the next, in small stories."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from itertools import count
 
@@ -13,6 +14,7 @@ from tillflow.sources.topics import FileTopic
 from tillflow.streaming.change_routing import ChangeRouting
 from tillflow.streaming.change_state import OrdersWithUserThen, UnpaidOrders, UserDimension
 from tillflow.streaming.daily_active import DailyActive
+from tillflow.streaming.job import drain
 from tillflow.streaming.log_split import LogSplit
 from tillflow.streaming.order_watch import UnmatchedOrderRows
 from tillflow.streaming.order_wide import OrderWide
@@ -58,6 +60,14 @@ def test_a_job_runs_every_five_seconds_by_default(spark, shop):
         query.stop()
 
 
+def test_a_job_leaves_no_settings_or_cached_rows_behind(spark, shop):
+    shop.send("app_log", {"payload": "{}"})
+    before = spark.conf.getAll
+    LogSplit(spark, shop["app_log"], *shop.locations).catch_up()
+    assert spark.conf.getAll == before
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_a_job_refuses_an_output_whose_progress_is_lost(spark, shop, tmp_path):
     shop.send("page_log", {"mid": "m", "ts": 1})
     output, progress = shop.locations
@@ -72,12 +82,12 @@ def test_edited_routing_lists_apply_to_the_running_job_and_not_backwards(spark,
     query = job.start("0 seconds")
     try:
         shop.send("db_changes", early)
-        query.processAllAvailable()
+        drain(query)
         shop.list_table("cart", "fact")
         shop.list_table("cart", "dim")
         # The cut-off payload is made up.
         shop.send("db_changes", early, change("cart", id=2), change("cart"), {"payload": "{"})
-        query.processAllAvailable()
+        drain(query)
     finally:
         query.stop()
     facts = tuples(job.facts.read(), "destination", "row_id")
@@ -100,6 +110,7 @@ def test_a_first_visit_keeps_the_user_of_its_own_batch(spark, shop):
     shop.send("app_log", log("a", 8), log("b", 9))
     actives = tuples(warehouse.catch_up_traffic(), "mid", "hr", "user_gender", "user_age")
     assert actives == [("a", "10", "F", 24), ("b", "09", "M", None)]
+    assert replace(warehouse.daily_active.dimensions, apply_deletes=True).users(spark).isEmpty()
 
 
 def test_a_batch_that_spans_midnight_lands_in_both_days(spark, shop):
@@ -111,6 +122,12 @@ def test_a_batch_that_spans_midnight_lands_in_both_days(spark, shop):
     assert tuples(job.quarantine.read(), "seq", "reason") == [(3, "no_ts"), (4, "no_mid")]
 
 
+def test_days_can_be_cut_in_the_shops_zone(spark, shop):
+    shop.send("page_log", {"mid": "m", "ts": millis() - 1}, {"mid": "m", "ts": millis()})
+    job = DailyActive(spark, shop["page_log"], shop.dimensions, *shop.locations, zone="+08:00")
+    assert tuples(job.catch_up().result(), "dt", "hr") == [(date(2025, 3, 1), "07")]
+
+
 def test_lines_wait_for_their_header_and_follow_it_to_another_date(spark, shop):
     def restarted():
         topics = shop["order_info"], shop["order_detail"]

@@ -70,6 +70,8 @@ def test_each_log_is_parsed_once_whatever_filters_follow(spark):
 def test_one_bad_field_never_spoils_a_decoded_row(spark):
     data = {"id": "5", "user_id": [1], "total_amount": "n/a", "feight_fee": "2.50", "extra": 1}
     records = raw(spark, {"table": "order_info", "type": "bootstrap-insert", "data": data})
-    decoded = changes.decode(changes.changes_of(records, "order_info"), record(**HEADER))
+    directly = changes.typed_changes(records, ["order_info"], record(**HEADER))
+    from_topic = changes.decode(changes.parse_changes(records), record(**HEADER))
     columns = ["op", "id", "user_id", "total_amount", "feight_fee", "create_time"]
-    assert tuples(decoded, *columns) == [("I", 5, None, 0.0, 2.5, None)]
+    for decoded in (directly, from_topic):
+        assert tuples(decoded, *columns) == [("I", 5, None, 0.0, 2.5, None)]

@@ -4,7 +4,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.messy_shop import messy_tables
-from tests.support import add_file, assert_same_rows, run_sql, write_inputs
+from tests.support import (
+    AS_IF_HUGE,
+    add_file,
+    assert_same_rows,
+    run_sql,
+    settings,
+    side_by_side,
+    write_inputs,
+)
 from tillflow.plans.index import all_queries
 from tillflow.sources import tables
 from tillflow.sources.folders import Folder
@@ -24,7 +32,7 @@ BATCHES = 3
 
 
 class Outage:
-    """Lets the writes to every other table fail just before they would be published."""
+    """Lets the writes to every other table of a job fail just before they would be published."""
 
     def __init__(self, monkeypatch):
         self.folders = set()
@@ -39,18 +47,30 @@ class Outage:
 
         monkeypatch.setattr(Folder, "rename", unreliable)
 
-    def interrupt(self, run, parity):
-        self.failing = set(sorted(self.folders)[parity::2])
-        if self.failing:
-            with pytest.raises((StreamingQueryException, OSError), match="made-up outage"):
-                run()
-        self.failing = set()
+    def interrupt(self, run, root, parity):
+        own = sorted(path for path in list(self.folders) if path.startswith(f"{root}/"))
+        failing = own[parity::2] or own
+        self.failing.update(failing)
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            run()
+        self.failing.difference_update(failing)
+
+
+@pytest.fixture(scope="module")
+def with_crashes(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("restarts")
+    with pytest.MonkeyPatch.context() as monkeypatch, settings(spark, AS_IF_HUGE):
+        monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+        outage = Outage(monkeypatch)
+        return side_by_side(request, lambda name: check(spark, name, root / name, outage))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_in_any_order_with_crashes(spark, tmp_path, monkeypatch, as_if_huge, name):
-    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
-    outage = Outage(monkeypatch)
+def test_batches_in_any_order_with_crashes(with_crashes, name):
+    with_crashes[name].result()
+
+
+def check(spark, name, tmp_path, outage):
     inputs = messy_tables()
     topics = {topic: inputs.pop(topic) for topic in TOPICS}
     if name in NEED_ARRIVAL_ORDER:
@@ -66,7 +86,7 @@ def test_batches_in_any_order_with_crashes(spark, tmp_path, monkeypatch, as_if_h
             first, end = (len(rows) * cut // BATCHES for cut in (batch, batch + 1))
             add_file(data_dir, topic, rows[first:end])
         if batch:
-            outage.interrupt(run, parity=batch % 2)
+            outage.interrupt(run, tmp_path, parity=batch % 2)
         result = run()
 
     expected = run_sql(JOBS[name].sql, data_dir)

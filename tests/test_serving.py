@@ -1,5 +1,6 @@
 """The dashboard's requests against stored tables, also through the command line."""
 
+import json
 from datetime import date
 
 import pytest
@@ -112,8 +113,10 @@ def test_requests_from_the_command_line(dashboard, output, capsys):
     main(["order-lines", *request, "--item", "widget", "--size", "1"])
     main(["spend", *request, "--item", "widget", "--by", "age"])
     main(["active-devices", *request])
-    shown = capsys.readouterr().out
-    assert "4 matching lines" in shown and AGE_BANDS[0] in shown and "dau_yesterday" in shown
+    page, spend, actives = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (page["total"], [line["detail_id"] for line in page["detail"]]) == (4, [4])
+    assert spend[0] == {"name": AGE_BANDS[0], "value": 1.5}
+    assert actives == {"dauTotal": 2, "dauTd": {"08": 1, "09": 1}, "dauYd": {"08": 1}}
 
 
 def test_a_job_and_a_query_from_the_command_line(spark, messy_dir, tmp_path):

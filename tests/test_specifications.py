@@ -1,40 +1,69 @@
 """Every ready-made query returns what its SQL specification states."""
 
+import re
+
 import pytest
 
-from tests.support import assert_same_rows, run_sql, write_inputs
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    physical_plan,
+    run_sql,
+    settings,
+    side_by_side,
+    write_inputs,
+)
 from tillflow.plans.index import all_queries
 
 QUERIES = all_queries()
 SPECIFIED = [name for name, query in QUERIES.items() if query.sql]
 BATCH_ONLY = [name for name in SPECIFIED if "workspace" not in QUERIES[name].parameters]
+SLOW_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 def check(spark, name, data_dir):
     query = QUERIES[name]
-    assert_same_rows(query.run(spark, str(data_dir)).toArrow(), run_sql(query.sql, data_dir))
+    result = query.run(spark, str(data_dir))
+    assert_same_rows(result.toArrow(), run_sql(query.sql, data_dir))
+    assert not SLOW_OPERATORS.search(physical_plan(result))
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"), {})
+def on_sample(request, spark, data_root):
+    return side_by_side(request, lambda name: check(spark, name, data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_messy_rows(request, spark, messy_dir):
+    with settings(spark, AS_IF_HUGE):
+        return side_by_side(request, lambda name: check(spark, name, messy_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    empty_dir = write_inputs(tmp_path_factory.mktemp("empty"), {})
+
+    def check_empty(name):
+        if name in SPECIFIED:
+            check(spark, name, empty_dir)
+        elif name == "live_warehouse_serving":
+            assert QUERIES[name].run(spark, empty_dir).where("value != 0").isEmpty()
+        else:
+            assert QUERIES[name].run(spark, empty_dir).collect() == []
+
+    return side_by_side(request, check_empty)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_the_sample_shop(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+def test_on_the_sample_shop(on_sample, name):
+    on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", BATCH_ONLY)
-def test_on_messy_rows_with_hot_keys_split(spark, messy_dir, as_if_huge, name):
-    check(spark, name, messy_dir)
+def test_on_messy_rows_with_hot_keys_split(on_messy_rows, name):
+    on_messy_rows[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in SPECIFIED:
-        check(spark, name, empty_dir)
-    elif name == "live_warehouse_serving":
-        assert QUERIES[name].run(spark, empty_dir).where("value != 0").isEmpty()
-    else:
-        assert QUERIES[name].run(spark, empty_dir).collect() == []
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -12,6 +12,7 @@ from tillflow.schemas import PAGE_LOG, RAW_TOPIC, VIEW
 from tillflow.sources import topics
 from tillflow.sources.inputs import read_input
 from tillflow.sources.offsets import ConsumerGroups
+from tillflow.streaming.job import drain
 from tillflow.streaming.relay import relay
 
 
@@ -79,6 +80,6 @@ def test_a_relay_sends_each_row_on_as_json(spark, tmp_path):
     for mid in ("a", ""):
         views = add_file(tmp_path, "page_log", [{"mid": mid}])
         query = relay(spark, views, PAGE_LOG, sink, f"{tmp_path}/progress", interval="0 seconds")
-        query.processAllAvailable()
+        drain(query)
         query.stop()
     assert sent == [(None, '{"mid":"a"}'), (None, '{"mid":""}')]

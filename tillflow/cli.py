@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillflow.plans.index import all_queries
 from tillflow.reports.audience import backfill_first_visits
 from tillflow.reports.periods import Periods
 from tillflow.schemas import PAGE_LOG
+from tillflow.serving import responses
 from tillflow.serving.dashboard import BREAKDOWNS, Dashboard
 from tillflow.session import build_session
 from tillflow.sources.dimensions import Dimensions
@@ -65,7 +68,7 @@ def _route_changes(options: argparse.Namespace) -> None:
 def _daily_active(options: argparse.Namespace) -> None:
     """Keep the daily-active table from the page view topic."""
     dimensions = Dimensions(options.users, options.provinces, options.dimension_store)
-    _run(DailyActive, options, options.views, dimensions)
+    _run(partial(DailyActive, zone=options.zone), options, options.views, dimensions)
 
 
 def _order_wide(options: argparse.Namespace) -> None:
@@ -74,7 +77,7 @@ def _order_wide(options: argparse.Namespace) -> None:
     _run(OrderWide, options, options.headers, options.lines, dimensions)
 
 
-def _run(job_type: type[StreamJob], options: argparse.Namespace, *inputs: object) -> None:
+def _run(job_type: Callable[..., StreamJob], options: argparse.Namespace, *inputs: object) -> None:
     _run_job(job_type(_session(), *inputs, options.output, options.progress), options)
 
 
@@ -91,7 +94,7 @@ def _warehouse(options: argparse.Namespace) -> None:
     inputs = WarehouseInputs(
         options.logs, options.changes, options.routes, options.users, options.provinces
     )
-    warehouse = Warehouse(spark, inputs, options.output, options.progress)
+    warehouse = Warehouse(spark, inputs, options.output, options.progress, options.zone)
     if options.only:
         _run_job(getattr(warehouse, options.only), options)
     elif options.catch_up:
@@ -109,19 +112,22 @@ def _dashboard(options: argparse.Namespace) -> Dashboard:
 
 def _active_devices(options: argparse.Namespace) -> None:
     """Show a day's active devices by hour, beside those of the day before."""
-    _show(_dashboard(options).active_devices(options.date))
+    _print(responses.active_devices(_dashboard(options), options.date))
 
 
 def _spend(options: argparse.Namespace) -> None:
     """Show a day's spend on matching items by gender or age band."""
-    _show(_dashboard(options).spend(options.date, options.item, options.by))
+    _print(responses.spend(_dashboard(options), options.date, options.item, options.by))
 
 
 def _order_lines(options: argparse.Namespace) -> None:
     """Show one page of a day's matching order lines."""
-    page = _dashboard(options).order_lines(options.date, options.item, options.page, options.size)
-    print(f"{page.total} matching lines")
-    page.rows.show(options.size, truncate=False)
+    request = options.date, options.item, options.page, options.size
+    _print(responses.order_lines(_dashboard(options), *request))
+
+
+def _print(response: object) -> None:
+    print(json.dumps(response, ensure_ascii=False))
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -144,11 +150,7 @@ def _query(options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
-        _show(result)
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=60)
+        result.show(SHOWN_ROWS, truncate=60)
 
 
 def _needed(help_text: str, kind: Callable[[str], object] = str) -> dict:
@@ -179,7 +181,7 @@ _OPTIONS = {
     "--page": {"type": int, "default": 1},
     "--size": {"type": int, "default": 20},
     "--page-log": _needed("the table of page views"),
-    "--zone": _needed("a zone such as Asia/Shanghai or +08:00"),
+    "--zone": {"help": "where days are cut, such as Asia/Shanghai or +08:00; UTC by default"},
     "--first-day": {"type": date.fromisoformat},
     "--last-day": {"type": date.fromisoformat},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see `queries`"},
@@ -188,12 +190,13 @@ _OPTIONS = {
     "--save": {"help": "write the result to this new Parquet folder"},
 }
 _JOB = "--output --progress --interval --catch-up"
+_RAW_INPUTS = "--logs --changes --routes --users --provinces"
 _DIMENSIONS = "--users --provinces --dimension-store"
 _COMMANDS = {
-    "warehouse": (_warehouse, f"--logs --changes --routes --users --provinces {_JOB} --only"),
+    "warehouse": (_warehouse, f"{_RAW_INPUTS} {_JOB} --zone --only"),
     "split-logs": (_split_logs, f"--logs {_JOB}"),
     "route-changes": (_route_changes, f"--changes --routes {_JOB}"),
-    "daily-active": (_daily_active, f"--views {_DIMENSIONS} {_JOB}"),
+    "daily-active": (_daily_active, f"--views {_DIMENSIONS} {_JOB} --zone"),
     "order-wide": (_order_wide, f"--headers --lines {_DIMENSIONS} {_JOB}"),
     "active-devices": (_active_devices, "--output --date"),
     "spend": (_spend, "--output --date --item --by"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.columns import evaluated_once
+from tillflow.functions.columns import any_of, evaluated_once
 from tillflow.functions.payloads import (
     integer,
     may_mention,
@@ -17,7 +19,7 @@ from tillflow.functions.payloads import (
 )
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.skew import spread_join
-from tillflow.schemas import CHANGE_JSON, TEXT, record
+from tillflow.schemas import CHANGE_JSON, TEXT, extended, record
 from tillflow.sources.sizes import across_cores
 
 # The change types that carry a row, by the letter under which each is routed. Case matters.
@@ -31,19 +33,13 @@ _PROBLEM = """
 
 
 def parse_changes(raw: DataFrame) -> DataFrame:
-    """One row per raw record, with its `table_name`, `op`, commit time `ts` and `data` as JSON.
+    """One row per raw record, with its `table_name`, its `op` and its `data` as JSON of any shape.
 
     A record that is not a row change has a `problem` and keeps its `payload`.
     """
-    letters = F.create_map(*(F.lit(text) for pair in OPERATIONS.items() for text in pair))
-    derived = {
-        "op": F.try_element_at(letters, "doc.type"),
-        "data": object_member("data"),
-        "ts": integer("doc.ts"),
-    }
     return (
         with_document(across_cores(raw), CHANGE_JSON)
-        .withColumns(derived)
+        .withColumns({"op": _operation(), "data": object_member("data")})
         .withColumn("problem", F.expr(_PROBLEM))
         .selectExpr(
             "seq",
@@ -51,7 +47,6 @@ def parse_changes(raw: DataFrame) -> DataFrame:
             "doc.`table` AS table_name",
             "doc.type AS change_type",
             "op",
-            "ts",
             "data",
             "problem",
             "IF(problem IS NULL, NULL, payload) AS payload",
@@ -59,10 +54,31 @@ def parse_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def row_changes(parsed: DataFrame) -> DataFrame:
-    """The inserts, updates and deletes among parsed records, each replayed `seq` once."""
-    changes = parsed.where("problem IS NULL").drop("change_type", "problem", "payload")
-    return first_per_key(changes, ["seq"], ["arrived_at"])
+def typed_changes(raw: DataFrame, tables: Sequence[str], schema: StructType) -> DataFrame:
+    """The row changes of some tables, replays included, with the columns of `schema` from `data`.
+
+    Each also has its `table_name`, `op`, commit time `ts` and `payload`. Unreadable money is 0 and
+    any other unreadable value null. Payloads that cannot name one of the tables are not parsed.
+    """
+    candidates = raw.where(any_of(map(may_mention, tables)))
+    envelope = StructType([field for field in CHANGE_JSON if field.name != "data"])
+    parsed = with_document(across_cores(candidates), extended(envelope, data=schema))
+    table = F.col("doc.table")
+    of_tables = parsed.where(table.isin(*tables) & F.col("doc.data").isNotNull())
+    return of_tables.select(
+        "seq",
+        "arrived_at",
+        table.alias("table_name"),
+        _operation().alias("op"),
+        integer("doc.ts").alias("ts"),
+        "payload",
+        *typed("doc.data", schema),
+    ).where("op IS NOT NULL")
+
+
+def once_each(changes: DataFrame) -> DataFrame:
+    """One row per `seq`. The capture tool may replay a change, always as an exact copy."""
+    return first_per_key(changes, ["seq"], ["seq"])
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
@@ -71,24 +87,10 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return broken.selectExpr("seq", "problem AS reason", "payload")
 
 
-def without_id(changes: DataFrame, id_column: str) -> DataFrame:
-    """The changes to quarantine because they name no row."""
-    nameless = changes.where(F.col(id_column).isNull())
-    return nameless.selectExpr("seq", "'no_id' AS reason", "data AS payload")
-
-
-def changes_of(raw: DataFrame, *tables: str) -> DataFrame:
-    """The row changes of the given tables. Payloads that cannot name one are not parsed."""
-    mentioned = F.lit(False)
-    for table in tables:
-        mentioned |= may_mention(table)
-    return row_changes(parse_changes(raw.where(mentioned)).where(F.col("table_name").isin(*tables)))
-
-
 def decode(changes: DataFrame, schema: StructType) -> DataFrame:
-    """Add the typed columns of `schema` from `data`. Unreadable money is 0, anything else null."""
-    texts = changes.withColumn("_row", evaluated_once(members("data", schema)))
-    return texts.select(*changes.columns, *typed("_row", schema))
+    """Replace the JSON in `data` by the columns of `schema`, read as `typed_changes` reads them."""
+    texts = changes.withColumn("data", evaluated_once(members("data", schema)))
+    return texts.select("*", *typed("data", schema)).drop("data")
 
 
 def with_row_id(changes: DataFrame) -> DataFrame:
@@ -132,3 +134,8 @@ def fact_destination() -> Column:
 def dimension_destination() -> Column:
     """The full name of a stored dimension row."""
     return F.concat_ws(":", F.lit("DIM"), "dimension", "row_id")
+
+
+def _operation() -> Column:
+    letters = F.create_map(*(F.lit(text) for pair in OPERATIONS.items() for text in pair))
+    return F.try_element_at(letters, "doc.type")

@@ -67,8 +67,9 @@ SELECT seq, {sql.LINE_MEMBERS} FROM changes WHERE table_name = 'order_detail' AN
 
 
 def _inserts(spark: SparkSession, data_dir: str, table: str, fields: dict) -> DataFrame:
-    inserts = changes.changes_of(read_input(spark, data_dir, "db_changes"), table).where("op = 'I'")
-    return changes.decode(inserts, record(**fields)).select("seq", *fields)
+    raw = read_input(spark, data_dir, "db_changes")
+    inserts = changes.typed_changes(raw, [table], record(**fields)).where("op = 'I'")
+    return changes.once_each(inserts).select("seq", *fields)
 
 
 def user_dim_upsert(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

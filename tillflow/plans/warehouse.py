@@ -156,7 +156,7 @@ def live_warehouse_serving(
 ) -> DataFrame:
     """Run all four jobs side by side while the dashboard polls, and list each poll's figures."""
     warehouse = _warehouse(spark, data_dir, workspace)
-    with warehouse.running(interval="1 second") as queries:
+    with warehouse.running(interval="250 milliseconds") as queries:
         return poll_until_drained(warehouse.dashboard, queries, day, item_name)
 
 

@@ -53,7 +53,7 @@ def first_visit_history(spark: SparkSession, path: str) -> KeyedTable:
 def backfill_first_visits(
     views: DataFrame,
     path: str,
-    zone: str,
+    zone: str | None,
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:

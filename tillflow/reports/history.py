@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.changes import changes_of, decode
+from tillflow.operators.changes import once_each, typed_changes
 from tillflow.operators.timeline import Timeline, last_known, running_sum
 from tillflow.schemas import LONG, TEXT, record
 from tillflow.sources.scratch import materialize
@@ -18,7 +18,7 @@ def user_history(raw_changes: DataFrame, users: DataFrame) -> DataFrame:
     field, nor whether the user is deleted, opens no version.
     """
     tracked = record(id=LONG, gender=TEXT, birthday=TEXT)
-    edits = decode(changes_of(raw_changes, "user_info"), tracked)
+    edits = once_each(typed_changes(raw_changes, ["user_info"], tracked))
     edits = edits.where("id IS NOT NULL").selectExpr(
         "id", "seq", "struct(gender, birthday, op = 'D' AS deleted) AS state"
     )
@@ -36,9 +36,9 @@ def user_history(raw_changes: DataFrame, users: DataFrame) -> DataFrame:
 
 def status_transitions(raw_changes: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how many seconds they take to."""
-    orders = decode(changes_of(raw_changes, "order_info"), record(id=LONG, order_status=TEXT))
+    orders = typed_changes(raw_changes, ["order_info"], record(id=LONG, order_status=TEXT))
     known = orders.where("op != 'D' AND id IS NOT NULL AND order_status IS NOT NULL")
-    statuses = materialize(known.select("id", "seq", "ts", "order_status"))
+    statuses = materialize(once_each(known).select("id", "seq", "ts", "order_status"))
 
     timeline = Timeline(statuses, ["id"], ["seq"])
     stays = _where_changed(timeline, statuses, "order_status")

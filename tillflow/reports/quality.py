@@ -55,7 +55,8 @@ def routing_audit(raw_changes: DataFrame, config: DataFrame) -> DataFrame:
 
 def schema_drift(raw_changes: DataFrame) -> DataFrame:
     """Which top-level fields each source table sends, in which JSON types, how often and when."""
-    rows = changes.row_changes(changes.parse_changes(raw_changes)).where("table_name IS NOT NULL")
+    parsed = changes.parse_changes(raw_changes)
+    rows = changes.once_each(parsed.where("problem IS NULL AND table_name IS NOT NULL"))
     fields = F.posexplode_outer(F.from_json("data", "map<string, variant>"))
     profile = (
         rows.select("table_name", "seq", fields.alias("place", "field", "value"))

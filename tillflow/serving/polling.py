@@ -8,11 +8,14 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import DOUBLE, FLAG, INT, TEXT, record
+from tillflow.serving import responses
 from tillflow.serving.dashboard import BREAKDOWNS, Dashboard
+from tillflow.streaming.job import drain
 
 POLL_SECONDS = 5.0
 POLLS = record(poll=INT, caught_up=FLAG, panel=TEXT, name=TEXT, value=DOUBLE)
@@ -20,15 +23,20 @@ POLLS = record(poll=INT, caught_up=FLAG, panel=TEXT, name=TEXT, value=DOUBLE)
 
 def panels(dashboard: Dashboard, day: date, item_name: str) -> list[tuple[str, str, float]]:
     """The few dozen figures that one refresh shows, as (panel, name, value)."""
-    hours = dashboard.active_devices(day).collect()
-    figures = [("active_devices", "total", hours[0].dau_total)]
-    figures += [("active_devices", hour.hr, hour.dau_today) for hour in hours]
+    actives = responses.active_devices(dashboard, day)
+    page = responses.order_lines(dashboard, day, item_name)
+    figures = {
+        "active_devices": {"total": actives["dauTotal"], **actives["dauTd"]},
+        "order_lines": {"total": page["total"], "shown": len(page["detail"])},
+    }
     for breakdown in BREAKDOWNS:
-        slices = dashboard.spend(day, item_name, breakdown).collect()
-        figures += [(f"spend_by_{breakdown}", part.name, part.value) for part in slices]
-    page = dashboard.order_lines(day, item_name)
-    figures += [("order_lines", "total", page.total), ("order_lines", "shown", page.rows.count())]
-    return [(panel, name, float(value)) for panel, name, value in figures]
+        slices = responses.spend(dashboard, day, item_name, breakdown)
+        figures[f"spend_by_{breakdown}"] = {part["name"]: part["value"] for part in slices}
+    return [
+        (panel, name, float(value))
+        for panel, values in figures.items()
+        for name, value in values.items()
+    ]
 
 
 def poll_until_drained(
@@ -43,12 +51,12 @@ def poll_until_drained(
     Returns the figures of every poll. The last poll, marked `caught_up`, reflects all the input.
     """
 
-    def drain() -> None:
+    def drain_all() -> None:
         for query in queries:
-            query.processAllAvailable()
+            drain(query)
 
     watcher = ThreadPoolExecutor(1)
-    drained = watcher.submit(drain)
+    drained = watcher.submit(drain_all)
     watcher.shutdown(wait=False)
 
     shown = []
@@ -60,4 +68,4 @@ def poll_until_drained(
         if caught_up:
             break
         wait([drained], timeout=max(0.0, due - time.monotonic()))
-    return dashboard.spark.createDataFrame(shown, POLLS)
+    return dashboard.spark.createDataFrame(pa.table(list(zip(*shown)), names=POLLS.names), POLLS)

@@ -10,11 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A micro-batch is small but fans out into many dates; keep its writes on several cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A cached batch lives for seconds, which doesn't repay compressing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Jobs that run side by side need more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the planning of each micro-batch.

@@ -17,10 +17,7 @@ _SHORT_3166_2 = "3166_2"
 
 
 def dimension_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The latest whole row of every dimension table by id, as JSON. An older change never wins.
-
-    A delete is stored like any other change, so that late facts still find the row.
-    """
+    """The latest whole row of every dimension table by id, as JSON. An older change never wins."""
     return KeyedTable(
         spark,
         path,
@@ -37,17 +34,19 @@ class Dimensions:
     """Where the user and province snapshots lie and, optionally, the store of later changes.
 
     Every call lists the files anew, so a job that calls once per batch sees the current rows.
+    Deleted rows still count, so that late facts find them, unless `apply_deletes` is set.
     """
 
     users_path: str
     provinces_path: str
     store_path: str | None = None
+    apply_deletes: bool = False
 
     def users(self, spark: SparkSession) -> DataFrame:
         snapshot = spark.read.schema(USER_INFO).parquet(self.users_path)
         if not self.store_path:
             return snapshot
-        return _overlay(snapshot, self._changed(spark, "USER_INFO", USER_INFO))
+        return self._overlay(snapshot, self._changed(spark, "USER_INFO", USER_INFO))
 
     def provinces(self, spark: SparkSession) -> DataFrame:
         snapshot = spark.read.schema(BASE_PROVINCE).parquet(self.provinces_path)
@@ -56,15 +55,15 @@ class Dimensions:
         schema = extended(BASE_PROVINCE, **{_SHORT_3166_2: TEXT})
         code = F.coalesce("iso_3166_2", _SHORT_3166_2)
         changed = self._changed(spark, "BASE_PROVINCE", schema).withColumn("iso_3166_2", code)
-        return _overlay(snapshot, changed)
+        return self._overlay(snapshot, changed)
 
     def _changed(self, spark: SparkSession, dimension: str, schema: StructType) -> DataFrame:
         stored = dimension_store(spark, self.store_path).read([dimension])
-        rows = stored.select("row_id", F.inline(F.array(members("data", schema))))
+        rows = stored.select("row_id", "op", F.inline(F.array(members("data", schema))))
         return rows.withColumn("id", F.col("row_id"))
 
-
-def _overlay(snapshot: DataFrame, changed: DataFrame) -> DataFrame:
-    as_text = snapshot.withColumn("id", F.col("id").cast("string"))
-    unchanged = as_text.join(changed.select("id"), "id", "left_anti")
-    return unchanged.unionByName(changed.select(*snapshot.columns))
+    def _overlay(self, snapshot: DataFrame, changed: DataFrame) -> DataFrame:
+        as_text = snapshot.withColumn("id", F.col("id").cast("string"))
+        unchanged = as_text.join(changed.select("id"), "id", "left_anti")
+        kept = changed.where("op != 'D'") if self.apply_deletes else changed
+        return unchanged.unionByName(kept.select(*snapshot.columns))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.columns import any_of
+
 # A batch that touches more partitions than this reads them all rather than naming each.
 MAX_NAMED_PARTITIONS = 1_000
 
@@ -30,4 +29,4 @@ def ranges_around(probe: DataFrame, name: str) -> Column:
     distance = number - F.lit(median)
     ring = F.signum(distance) * F.floor(F.log2(F.abs(distance) + 1))
     extents = probe.where(value.isNotNull()).groupBy(ring).agg(F.min(value), F.max(value)).collect()
-    return reduce(or_, (value.between(low, high) for _, low, high in extents), value.isNull())
+    return any_of([value.isNull(), *(value.between(low, high) for _, low, high in extents)])

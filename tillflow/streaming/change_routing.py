@@ -56,10 +56,11 @@ class ChangeRouting(_Routing):
         parsed = self.cached(changes.with_row_id(routed))
         fresh = self.seen.unseen(parsed.where("problem IS NULL"), ["seq"], before=batch_id)
 
-        facts = changes.row_changes(fresh.where("is_fact"))
+        facts = changes.once_each(fresh.where("is_fact"))
         facts = facts.withColumn("destination", changes.fact_destination())
         dimension_rows = fresh.where("is_dim").withColumn("dimension", F.upper("table_name"))
-        refused = changes.unreadable(parsed).union(changes.without_id(dimension_rows, "row_id"))
+        nameless = dimension_rows.where("row_id IS NULL").select("seq", F.lit("no_id"), "data")
+        refused = changes.unreadable(parsed).union(nameless)
 
         def publish() -> None:
             # Dimensions go first, so that whoever reads a fact finds the rows it refers to.
@@ -89,7 +90,8 @@ class RoutingOnArrival(_Routing):
         self.routed = Table(spark, f"{output}/routed", change, partition_by="route", topic=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.cached(changes.row_changes(changes.parse_changes(batch)))
+        row_changes = changes.parse_changes(batch).where("problem IS NULL")
+        arrived = self.cached(changes.once_each(row_changes))
         fresh = self.seen.unseen(arrived, ["seq"], before=batch_id)
         routed = changes.with_row_id(changes.routed_on_arrival(fresh, self.config()))
         routed = routed.withColumn("route", F.concat_ws("-", "kind", "table_name"))

@@ -30,10 +30,15 @@ from tillflow.streaming.job import StreamJob, quarantine_table
 _USER_VERSION = record(**USER, last_seq=LONG, deleted=FLAG)
 
 
-def _versions(row_changes: DataFrame, table: str, fields: dict) -> DataFrame:
-    """A table's changes as typed rows, with their position `last_seq` and whether they delete."""
-    decoded = changes.decode(row_changes.where(F.col("table_name") == table), record(**fields))
-    return decoded.selectExpr("*", "seq AS last_seq", "op = 'D' AS deleted")
+def _versions(raw: DataFrame, **fields_by_table: dict) -> DataFrame:
+    """Typed changes of the named tables, with their position `last_seq` and whether they delete."""
+    fields = {name: kind for table in fields_by_table.values() for name, kind in table.items()}
+    typed = changes.typed_changes(raw, list(fields_by_table), record(**fields))
+    return typed.selectExpr("*", "seq AS last_seq", "op = 'D' AS deleted")
+
+
+def _rows_of(versions: DataFrame, table: str) -> DataFrame:
+    return versions.where((F.col("table_name") == table) & F.col("id").isNotNull())
 
 
 class _ChangeJob(StreamJob):
@@ -79,10 +84,11 @@ class UserDimension(_ChangeJob):
         self._load_users(self.users, self.users_path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        users = self.cached(_versions(changes.changes_of(batch, "user_info"), "user_info", USER))
+        users = self.cached(_versions(batch, user_info=USER))
+        nameless = users.where("id IS NULL").withColumn("reason", F.lit("no_id"))
         self.write(
             lambda: self.users.upsert(users.where("id IS NOT NULL"), batch_id),
-            lambda: self.quarantine.upsert(changes.without_id(users, "id"), batch_id),
+            lambda: self.quarantine.upsert(nameless, batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -99,12 +105,11 @@ class OrderState(_ChangeJob):
         self.lines = self._latest_rows("lines", LINE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.cached(changes.changes_of(batch, "order_info", "order_detail"))
-        orders = _versions(arrived, "order_info", HEADER).where("id IS NOT NULL")
-        lines = _versions(arrived, "order_detail", LINE).where("id IS NOT NULL")
+        versions = _versions(batch, order_info=HEADER, order_detail=LINE)
+        versions = self.cached(versions.drop("payload"))
         self.write(
-            lambda: self.orders.upsert(orders, batch_id),
-            lambda: self.lines.upsert(lines, batch_id),
+            lambda: self.orders.upsert(_rows_of(versions, "order_info"), batch_id),
+            lambda: self.lines.upsert(_rows_of(versions, "order_detail"), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -146,11 +151,11 @@ class OrdersWithUserThen(_ChangeJob):
         self._load_users(self.user_versions, self.users_path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.cached(changes.changes_of(batch, "order_info", "user_info"))
-        edits = _versions(arrived, "user_info", USER).where("id IS NOT NULL")
-        edits = edits.select(*_USER_VERSION.names)
-        fields = dict(id=LONG, user_id=LONG, create_time=TEXT)
-        orders = _versions(arrived.where("op = 'I'"), "order_info", fields).select(
+        header = dict(id=LONG, user_id=LONG, create_time=TEXT)
+        arrived = _versions(batch, user_info=USER, order_info=header)
+        arrived = self.cached(changes.once_each(arrived.drop("payload")))
+        edits = _rows_of(arrived, "user_info").select(*_USER_VERSION.names)
+        orders = arrived.where("table_name = 'order_info' AND op = 'I'").select(
             "seq",
             F.col("id").alias("order_id"),
             "user_id",
@@ -159,7 +164,7 @@ class OrdersWithUserThen(_ChangeJob):
         orders = self.cached(orders.unionByName(self._overtaken(edits, batch_id)))
 
         buyers = orders.selectExpr("user_id AS id")
-        versions = edits.unionByName(self.user_versions.matching(buyers, ["id"], before=batch_id))
+        versions = edits.unionByName(self.recall(self.user_versions, buyers, ["id"], batch_id))
         self.write(
             lambda: self.orders.upsert(_with_user_then(orders, versions), batch_id),
             lambda: self.user_versions.append(edits, batch_id),
@@ -246,7 +251,7 @@ class UnpaidOrders(_ChangeJob):
 
 def _payment_news(raw: DataFrame) -> DataFrame:
     fields = dict(id=LONG, user_id=LONG, order_status=TEXT, operate_time=TEXT, expire_time=TEXT)
-    orders = changes.decode(changes.changes_of(raw, "order_info"), record(**fields))
+    orders = changes.typed_changes(raw, ["order_info"], record(**fields))
     paid = (F.col("order_status") == "paid") & text_millis("operate_time").isNotNull()
     return orders.where("id IS NOT NULL").select(
         F.col("id").alias("order_id"),

@@ -28,16 +28,23 @@ def daily_active_table(spark: SparkSession, output: str) -> KeyedTable:
 class DailyActive(StreamJob):
     """Keeps each device's first visit of a day, with its user and province as they were then.
 
-    The first visit is the one that arrived first. A view counts under its own date however late it
-    is; one without a device or a time goes to the quarantine.
+    The first visit is the one that arrived first. A view counts under its own date, in `zone` or
+    else in UTC, however late it is. One without a device or a time goes to the quarantine.
     """
 
     def __init__(
-        self, spark: SparkSession, views: Topic, dimensions: Dimensions, output: str, progress: str
+        self,
+        spark: SparkSession,
+        views: Topic,
+        dimensions: Dimensions,
+        output: str,
+        progress: str,
+        zone: str | None = None,
     ):
         super().__init__(spark, output, progress)
         self.views = views
         self.dimensions = dimensions
+        self.zone = zone
         self.table = daily_active_table(spark, output)
         self.quarantine = quarantine_table(spark, output, "views")
 
@@ -47,7 +54,7 @@ class DailyActive(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.cached(batch)
-        entries = visits.entries(batch)
+        entries = visits.entries(batch, self.zone)
         stored = self.table.near(entries, before=batch_id)
         stored = stored.selectExpr("mid AS known_mid", "dt AS known_dt", "seq AS known_seq")
         beaten = F.expr("mid = known_mid AND dt = known_dt AND known_seq <= seq")

@@ -12,7 +12,7 @@ so a hot key is harmless.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Self
@@ -31,6 +31,16 @@ from tillflow.sources.tables import KeyedTable, Table
 BATCH_INTERVAL = "5 seconds"
 QUARANTINED = record(seq=LONG, reason=TEXT, payload=TEXT)
 
+# These apply to a stream's own copy of the session, and leave the caller's as it is.
+_BATCH_SETTINGS = {
+    # A batch is small but fans out into many dates; keep its writes on several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A cached batch should have as many partitions as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # It lives for seconds, which doesn't repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its tables under `output` and its position in the input under `progress`."""
@@ -73,6 +83,11 @@ class StreamJob(ABC):
         rows.count()
         return rows
 
+    def recall(self, table: Table, probe: DataFrame, on: Sequence[str], batch_id: int) -> DataFrame:
+        """What earlier batches stored for the keys of `probe`, read once for repeated use."""
+        rows = table.matching(probe, on, before=batch_id)
+        return rows if table.is_new(before=batch_id) else self.cached(rows)
+
     def write(self, *writes: Callable[[], object]) -> None:
         """Carry out a batch's writes side by side, which shortens the batch."""
         run_together(self.spark, *writes)
@@ -94,6 +109,8 @@ class StreamJob(ABC):
         )
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        for key, value in _BATCH_SETTINGS.items():
+            batch.sparkSession.conf.set(key, value)
         try:
             with scratch_scope():
                 self.process(batch, batch_id)
@@ -102,6 +119,13 @@ class StreamJob(ABC):
                 self._cached.pop().unpersist()
 
 
+def drain(query: StreamingQuery) -> None:
+    """Wait until a running job has processed every record that was written before this call."""
+    # The first wait may be ended by a look at the input that began before the call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps in threads of the caller's job group, wait for all, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -75,7 +75,7 @@ class ProvinceRevenue(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         group = list(self._GROUP)
         arrived = self.cached(latest_per_id(batch))
-        known = self.orders.matching(arrived, ["id"], before=batch_id)
+        known = self.recall(self.orders, arrived, ["id"], batch_id)
         winners = newer_than_stored(arrived, known, "id", ["seq"])
         entries = self._booked(winners, +1).union(self._booked(displaced_rows(winners), -1))
         moves = self.cached(self._per_buyer(entries))
@@ -162,7 +162,7 @@ class UnmatchedOrderRows(StreamJob):
             "micros AS first",
             "micros AS last",
         )
-        reported = self.unmatched.matching(sighted, ["order_id"], before=batch_id)
+        reported = self.recall(self.unmatched, sighted, ["order_id"], batch_id)
         earlier = self.waiting.read(before=batch_id).union(reported)
         open_rows = batch.select(*self._ROW).union(earlier.select(*self._ROW))
         known = self.sightings.matching(open_rows, ["order_id"], before=batch_id)

@@ -12,7 +12,7 @@ from tillflow.schemas import DATE, LONG, ORDER_DETAIL, ORDER_INFO, ORDER_WIDE, e
 from tillflow.sources.dimensions import Dimensions
 from tillflow.sources.tables import KeyedTable, Table
 from tillflow.sources.topics import Topic, open_stream
-from tillflow.streaming.job import StreamJob, quarantine_table, quarantined
+from tillflow.streaming.job import StreamJob, quarantine_table, quarantined, run_together
 
 _ADDED_TO_HEADERS = [
     field
@@ -99,17 +99,27 @@ class OrderWide(StreamJob):
         return self.table.read()
 
     def _pair(self, headers: DataFrame, lines: DataFrame, batch_id: int) -> None:
-        earlier_headers = _partners(self.waiting_headers, lines, "order_id", batch_id)
-        earlier_lines = _partners(self.waiting_lines, headers, "id", batch_id)
+        earlier_headers, earlier_lines = run_together(
+            self.spark,
+            lambda: self._partners(self.waiting_headers, lines, "order_id", batch_id),
+            lambda: self._partners(self.waiting_lines, headers, "id", batch_id),
+        )
         sides = headers.unionByName(earlier_headers), lines.unionByName(earlier_lines)
         pairs = self.cached(orders.wide_orders(*sides))
-        placed = self.placements.matching(pairs, ["detail_id"], before=batch_id)
+        placed = self.recall(self.placements, pairs, ["detail_id"], batch_id)
         winners = newer_than_stored(pairs, placed, "detail_id", orders.PAIR_VERSION)
         self.write(
             lambda: self.table.upsert(winners, batch_id, replacing=displaced_rows(winners)),
             lambda: self.placements.upsert(winners, batch_id),
         )
 
+    def _partners(self, waiting: Table, rows: DataFrame, order_id: str, batch_id: int) -> DataFrame:
+        """The waiting rows of the same orders as `rows` that came near enough in time to match."""
+        earliest = F.floor((F.unix_micros("arrived_at") - orders.MATCH_MICROS) / _PERIOD_MICROS)
+        periods = F.explode(F.array(earliest, earliest + 1)).alias("period")
+        probe = rows.select(F.col(order_id).alias(waiting.sort_by), periods)
+        return self.recall(waiting, probe, probe.columns, batch_id).drop("period")
+
     def _waiting(self, name: str, schema: StructType, order_id: str) -> Table:
         path, filed = f"{self.output}/{name}", extended(schema, period=LONG)
         return Table(self.spark, path, filed, partition_by="period", sort_by=order_id)
@@ -117,11 +127,3 @@ class OrderWide(StreamJob):
 
 def _with_period(rows: DataFrame) -> DataFrame:
     return rows.withColumn("period", F.floor(F.unix_micros("arrived_at") / _PERIOD_MICROS))
-
-
-def _partners(waiting: Table, arrivals: DataFrame, order_id: str, batch_id: int) -> DataFrame:
-    """The waiting rows of the same orders as `arrivals` that came near enough in time to match."""
-    earliest = F.floor((F.unix_micros("arrived_at") - orders.MATCH_MICROS) / _PERIOD_MICROS)
-    periods = F.explode(F.array(earliest, earliest + 1)).alias("period")
-    probe = arrivals.select(F.col(order_id).alias(waiting.sort_by), periods)
-    return waiting.matching(probe, probe.columns, before=batch_id).drop("period")

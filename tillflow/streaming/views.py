@@ -180,7 +180,7 @@ class IdleSessions(PageViewJob):
             event_date(F.col("end_ts") + sessions.IDLE_MS),
         )
         reach = F.explode(F.array_append(dates, F.lit(None).cast("date"))).alias("dt")
-        nearby = self.table.matching(spans.select("mid", reach), ["mid", "dt"], before=batch_id)
+        nearby = self.recall(self.table, spans.select("mid", reach), ["mid", "dt"], batch_id)
 
         merged = sessions.idle_sessions(spans.unionByName(nearby.drop("dt")))
         short = F.col("end_ts") - F.col("start_ts") <= DAY_MS

@@ -54,31 +54,38 @@ class FactTopic:
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         facts = open_stream(spark, self.path, record(**POSITION, data=TEXT))
-        return decode(facts, content_of(schema)).drop("data")
+        return decode(facts, content_of(schema))
 
 
 class Warehouse:
     """The jobs hand rows on through written topics, and each resumes from its own progress."""
 
-    def __init__(self, spark: SparkSession, inputs: WarehouseInputs, output: str, progress: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inputs: WarehouseInputs,
+        output: str,
+        progress: str,
+        zone: str | None = None,
+    ):
         def places(job: str) -> tuple[str, str]:
             return output, f"{progress}/{job}"
 
         self.spark = spark
         self.routing = ChangeRouting(
-            spark, inputs.raw_changes, inputs.route_config, *places("changes")
+            spark, inputs.raw_changes, inputs.route_config, *places("routing")
         )
-        self.log_split = LogSplit(spark, inputs.raw_logs, *places("logs"))
+        self.log_split = LogSplit(spark, inputs.raw_logs, *places("log_split"))
         dimensions = Dimensions(inputs.users, inputs.provinces, self.routing.dimensions.folder.path)
         self.daily_active = DailyActive(
-            spark, self.log_split.pages.location(), dimensions, *places("traffic")
+            spark, self.log_split.pages.location(), dimensions, *places("daily_active"), zone
         )
         self.order_wide = OrderWide(
             spark,
             FactTopic(self.routing.facts.location("DWD_ORDER_INFO_I")),
             FactTopic(self.routing.facts.location("DWD_ORDER_DETAIL_I")),
             dimensions,
-            *places("orders"),
+            *places("order_wide"),
         )
         self.dashboard = Dashboard(self.daily_active.table, self.order_wide.table)
 
