@@ -6,7 +6,7 @@ from itertools import permutations
 
 import pytest
 
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 from tillflow.operators import baskets
 from tillflow.operators.graph import connected_components
 from tillflow.operators.sessions import VisitSessions
@@ -14,12 +14,15 @@ from tillflow.reports.audience import identity_groups
 from tillflow.sources.scratch import materialize
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("edges_per_batch", ["16", "10000"])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_batch):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, leaf) for leaf in range(1001, 1200)]
     edges = spark.createDataFrame([*chain, *star, (-1, -2), (-2, -1), (-1, -1)], "a long, b long")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        labels = connected_components(edges)
     members = {}
-    for node, component in connected_components(edges).select("node", "component").collect():
+    for node, component in labels.select("node", "component").collect():
         members.setdefault(component, set()).add(node)
     assert sorted(members.values(), key=min) == [{-2, -1}, set(range(301)), set(range(1000, 1200))]
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,23 +20,19 @@ _EVEN_SHARE = "even share"
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with a `component`, one of its nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
-    neighbour with the lowest hash. A constant share of the nodes vanishes each time, so that even
-    a long chain takes a logarithmic number of steps, on ever fewer edges.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    node with the lowest hash that it is known to be connected to. A constant share of the nodes
+    vanishes each time, so even a long chain takes only a logarithmic number of steps.
     """
-    mergers = []
-    edges, remaining = materialize_counted(_simple(edges))
-    for step in count():
-        if not remaining:
-            break
-        ends = F.explode(F.array("a", "b")).alias("node")
-        lower = F.when(F.xxhash64("a", F.lit(step)) < F.xxhash64("b", F.lit(step)), F.col("a"))
-        offers = edges.select(ends, lower.otherwise(F.col("b")).alias("component"))
-        choice = F.min_by("component", F.xxhash64("component", F.lit(step)))
-        merger = materialize(offers.groupBy("node").agg(choice.alias("component")))
+    mergers: list[DataFrame] = []
+    edges = materialize(_simple(edges))
+    while not edges.isEmpty():
+        seed = F.lit(len(mergers))
+        choice = F.min_by("component", F.xxhash64("component", seed)).alias("component")
+        merger = materialize(_known_connections(edges, seed).groupBy("node").agg(choice))
         mergers.append(merger)
         merged = _relabel(_relabel(edges, "a", merger, edges), "b", merger, edges)
-        edges, remaining = materialize_counted(_simple(merged))
+        edges = materialize(_simple(merged))
 
     if not mergers:
         return edges.selectExpr("a AS node", "b AS component")
@@ -44,6 +42,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _known_connections(edges: DataFrame, seed: Column) -> DataFrame:
+    """Each node with the lowest-hash node that it reaches within one Arrow batch of edges."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, hashes = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
+            by_hash, numbers = np.unique(np.c_[hashes, ends], axis=0, return_inverse=True)
+            nodes, links, root = by_hash[:, 1], numbers.reshape(2, -1), np.arange(len(by_hash))
+            while (root[links[0]] != root[links[1]]).any():
+                np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "component": nodes[root]})
+
+    hashed = edges.select("a", "b", F.xxhash64("a", seed), F.xxhash64("b", seed))
+    return hashed.mapInArrow(connect, "node long, component long")
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
