@@ -7,11 +7,11 @@ from itertools import permutations
 import pytest
 
 from tests.support import frame, settings, tuples
+from tillflow.cluster.scratch import materialize
 from tillflow.operators import baskets
 from tillflow.operators.graph import connected_components
 from tillflow.operators.sessions import VisitSessions
 from tillflow.reports.audience import identity_groups
-from tillflow.sources.scratch import materialize
 
 
 @pytest.mark.parametrize("edges_per_batch", ["16", "10000"])

@@ -13,9 +13,9 @@ from tests.support import (
     side_by_side,
     write_inputs,
 )
+from tillflow.cluster.folders import Folder
 from tillflow.plans.index import all_queries
 from tillflow.sources import tables
-from tillflow.sources.folders import Folder
 
 JOBS = {
     name: query

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, tuples
+from tillflow.cluster.scratch import materialize, scratch_scope, shared_folder
 from tillflow.schemas import DATE, LONG, TEXT, record
 from tillflow.sources import tables
 from tillflow.sources.pruning import ranges_around
-from tillflow.sources.scratch import materialize, scratch_scope, shared_folder
 from tillflow.sources.tables import KeyedTable, Table
 
 SCHEMA = record(dt=DATE, id=LONG, seq=LONG, note=TEXT)

@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.sources.folders import Folder, literal_glob
+from tillflow.cluster.folders import Folder, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -11,8 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.functions.columns import conform
-from tillflow.sources.scratch import materialize
 
 
 def fit_classifier(

@@ -8,9 +8,9 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize, write_table
 from tillflow.functions.times import midnight_millis
 from tillflow.models.classifier import fit_classifier, quality, with_probability
-from tillflow.sources.scratch import materialize, write_table
 
 FEATURES = ["page_id", "display_type", "display_item_type", "display_order", "display_pos_id"]
 HASH_BUCKETS = 4_096

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize, write_table
 from tillflow.functions.times import HOUR_MS, event_date, event_hour, midnight_millis
-from tillflow.sources.scratch import materialize, write_table
 
 WEEK_HOURS = 7 * 24
 HISTORY_WEEKS = 4

@@ -7,10 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.operators.sessions import VisitSessions
 from tillflow.operators.skew import HotKeys, spread_join
 from tillflow.operators.timeline import first_known, last_known, running_max
-from tillflow.sources.scratch import materialize
 
 GOAL = "payment"
 

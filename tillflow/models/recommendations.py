@@ -13,13 +13,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize, materialize_counted, write_table
 from tillflow.functions.columns import union_all
 from tillflow.functions.text import tokens
 from tillflow.operators.orders import current_orders
 from tillflow.operators.ranking import first_per_key, latest_per_id, top_ranked
 from tillflow.operators.skew import HotKeys, spread_join
 from tillflow.operators.timeline import Timeline, running_sum
-from tillflow.sources.scratch import materialize, materialize_counted, write_table
 
 # The shelf that holds every item. It counts like one purchase, and fills any list that runs short.
 WHOLE_SHOP = ""

@@ -8,10 +8,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize, write_table
 from tillflow.functions.times import DAY_MS, event_date, midnight_millis
 from tillflow.models.classifier import fit_classifier, quality, with_probability
 from tillflow.operators.visits import HAS_DEVICE_AND_TIME
-from tillflow.sources.scratch import materialize, write_table
 
 HORIZON_DAYS = 7
 MEMORY_DAYS = 21

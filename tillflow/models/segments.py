@@ -9,8 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize, materialize_counted, write_table
 from tillflow.functions import money
-from tillflow.sources.scratch import materialize, materialize_counted, write_table
 
 MEASURES = ("recency_days", "orders", "amount")
 

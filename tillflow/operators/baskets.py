@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize, materialize_counted
 from tillflow.operators.ranking import top_ranked
 from tillflow.operators.skew import HotKeys, spread_join
-from tillflow.sources.scratch import materialize, materialize_counted
 
 SMALL_BASKET = 32
 CLASSES_PER_BLOCK = 512

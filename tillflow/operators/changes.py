@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.cluster.sizes import across_cores
 from tillflow.functions.columns import any_of, evaluated_once
 from tillflow.functions.payloads import (
     integer,
@@ -20,7 +21,6 @@ from tillflow.functions.payloads import (
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.skew import spread_join
 from tillflow.schemas import CHANGE_JSON, TEXT, extended, record
-from tillflow.sources.sizes import across_cores
 
 # The change types that carry a row, by the letter under which each is routed. Case matters.
 OPERATIONS = {"insert": "I", "bootstrap-insert": "I", "update": "U", "delete": "D"}

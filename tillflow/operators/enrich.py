@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.sizes import fits_broadcast
 from tillflow.functions.times import age_on, birth_date
 from tillflow.operators.skew import HotKeys, spread_join
-from tillflow.sources.sizes import fits_broadcast
 
 
 def look_up(

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize, materialize_counted
+from tillflow.cluster.sizes import fits_broadcast
 from tillflow.operators.skew import HotKeys, spread_join
-from tillflow.sources.scratch import materialize, materialize_counted
-from tillflow.sources.sizes import fits_broadcast
 
 STEPS_PER_CHECKPOINT = 5
 _EVEN_SHARE = "even share"

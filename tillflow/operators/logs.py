@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.cluster.sizes import across_cores
 from tillflow.functions.payloads import (
     integer,
     may_mention,
@@ -21,7 +22,6 @@ from tillflow.functions.payloads import (
     with_document,
 )
 from tillflow.schemas import APP_LOG_JSON, DEVICE, ERROR_JSON, PAGE
-from tillflow.sources.sizes import across_cores
 
 SECTIONS = ("page", "actions", "displays", "start")
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.functions.times import DAY_MICROS, text_date
 from tillflow.operators.enrich import with_province, with_user
 from tillflow.operators.ranking import first_per_key, latest_per_id
 from tillflow.operators.skew import HotKeys, spread_join
 from tillflow.operators.timeline import Timeline, running_max
 from tillflow.schemas import DOUBLE
-from tillflow.sources.scratch import materialize
 
 # A header and a line are partners if they arrive within this time of each other.
 MATCH_MICROS = DAY_MICROS
@@ -54,45 +54,46 @@ def enriched_headers(
     return enriched.withColumnRenamed("province_3166_2", "province_3166_2_code")
 
 
-def header_side(headers: DataFrame) -> DataFrame:
-    """Header rows under their names in the wide table, where `create_time` is the line's."""
-    names = {"id": "order_id", "seq": "header_seq", "arrived_at": "header_at"}
-    return headers.drop("create_time").withColumnsRenamed(names)
-
-
-def line_side(lines: DataFrame) -> DataFrame:
-    """Line rows under their names in the wide table."""
-    return lines.withColumnsRenamed({"id": "detail_id", "seq": "line_seq", "arrived_at": "line_at"})
-
-
-def wide_orders(headers: DataFrame, lines: DataFrame) -> DataFrame:
+def wide_orders(
+    headers: DataFrame, lines: DataFrame, plain_headers: DataFrame | None = None
+) -> DataFrame:
     """One row per line that has a partner, with the columns of both and 0 for missing money.
 
     Where a line or its header was sent more than once, the pair with the newest line, and then the
     newest header, counts. An order whose header was resent very often takes a route that never
-    compares every line with every header row.
+    compares every line with every header row. Such orders are looked for in `plain_headers`, the
+    rows before their enrichment, if given.
     """
-    headers, lines = header_side(headers), line_side(lines).where("order_id IS NOT NULL")
-    hot = HotKeys(lines, ["order_id"])
-    versions = headers.groupBy("order_id").count()
-    busy = versions.where(F.col("count") > FEW_VERSIONS).select("order_id")
+    header_ids = (headers if plain_headers is None else plain_headers).selectExpr("id AS order_id")
+    headers, lines = _header_side(headers), _line_side(lines).where("order_id IS NOT NULL")
+    hot_headers, hot_lines = HotKeys(header_ids, ["order_id"]), HotKeys(lines, ["order_id"])
+    busy = header_ids.groupBy("order_id").count().where(F.col("count") > FEW_VERSIONS)
     if busy.isEmpty():
-        return newest_pairs(_pair_directly(headers, lines, hot))
+        return _newest_pairs(_pair_directly(headers, lines, hot_lines))
 
-    busy = materialize(busy)
-    hot_headers = HotKeys(headers, ["order_id"])
+    busy = materialize(busy.select("order_id"))
 
-    def both_sides(how: str) -> tuple[DataFrame, DataFrame]:
+    def sides(how: str) -> tuple[DataFrame, DataFrame]:
         return (
             spread_join(headers, busy, ["order_id"], how, hot_headers),
-            spread_join(lines, busy, ["order_id"], how, hot),
+            spread_join(lines, busy, ["order_id"], how, hot_lines),
         )
 
-    calm_pairs = _pair_directly(*both_sides("left_anti"), hot)
-    return newest_pairs(calm_pairs.unionByName(_pair_by_sweep(*both_sides("left_semi"))))
+    calm_pairs = _pair_directly(*sides("left_anti"), hot_lines)
+    return _newest_pairs(calm_pairs.unionByName(_pair_by_sweep(*sides("left_semi"))))
+
+
+def _header_side(headers: DataFrame) -> DataFrame:
+    """Header rows under their names in the wide table, where `create_time` is the line's."""
+    names = {"id": "order_id", "seq": "header_seq", "arrived_at": "header_at"}
+    return headers.drop("create_time").withColumnsRenamed(names)
+
+
+def _line_side(lines: DataFrame) -> DataFrame:
+    return lines.withColumnsRenamed({"id": "detail_id", "seq": "line_seq", "arrived_at": "line_at"})
 
 
-def newest_pairs(pairs: DataFrame) -> DataFrame:
+def _newest_pairs(pairs: DataFrame) -> DataFrame:
     """Reduce header and line pairs to the one that counts for each line."""
     newest = first_per_key(pairs, ["detail_id"], [F.desc(name) for name in PAIR_VERSION])
     money = [field.name for field in newest.schema if field.dataType == DOUBLE]
@@ -126,6 +127,7 @@ def _pair_by_sweep(headers: DataFrame, lines: DataFrame) -> DataFrame:
         )
         return F.inline(F.array(*placed))
 
+    headers = materialize(headers)
     header_stops = stops("header_at", (0, _AT_START), (-1, _RISING), (+1, _FALLING))
     offers = headers.select("order_id", "header_seq", header_stops)
     asks = lines.select("order_id", "line_seq", stops("line_at", (0, _RISING), (0, _FALLING)))

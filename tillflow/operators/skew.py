@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.sizes import fits_broadcast
 from tillflow.functions.columns import all_of
-from tillflow.sources.sizes import fits_broadcast
 
 PIECE_ROWS_SETTING = "spark.tillflow.pieceRows"
 DEFAULT_PIECE_ROWS = 25_000

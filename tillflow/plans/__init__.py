@@ -1,7 +1,8 @@
 """Ready-made queries over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
 A query that runs a job or stores a table does so in a new location of the cluster's shared folder.
-A job can be given a `workspace` instead; it then resumes from where it last stopped there.
+To choose the place, give it an `output` or, for a job, a `workspace`, in which the job resumes from
+where it last stopped.
 
 Where plain SQL can state a query's result, that SQL stands beside it, in DuckDB's dialect, as its
 specification. The tests compare the two.

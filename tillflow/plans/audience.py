@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.cluster.scratch import new_location
 from tillflow.operators import visits
 from tillflow.plans import shared_sql as sql
 from tillflow.plans.defaults import SHOP_ZONE
 from tillflow.reports import audience
 from tillflow.sources.inputs import read_input
-from tillflow.sources.scratch import new_location
 
 
 def dau_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +41,13 @@ GROUP BY v.dt
 """
 
 
-def dau_zone_backfill(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
+def dau_zone_backfill(
+    spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE, output: str | None = None
+) -> DataFrame:
     """Rebuild the table of daily first visits with days cut in the shop's zone, and return it."""
+    output = output or new_location(spark, "first-visits")
     views = read_input(spark, data_dir, "page_log")
-    return audience.backfill_first_visits(views, new_location(spark, "first-visits"), zone)
+    return audience.backfill_first_visits(views, output, zone)
 
 
 DAU_ZONE_BACKFILL_SQL = f"""

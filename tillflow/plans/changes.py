@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.cluster.scratch import new_location, write_table
 from tillflow.operators import changes
 from tillflow.operators.orders import with_order_time
 from tillflow.plans import shared_sql as sql
@@ -11,7 +12,6 @@ from tillflow.plans.defaults import job_locations
 from tillflow.reports import history, quality
 from tillflow.schemas import HEADER, LINE, record
 from tillflow.sources.inputs import input_path, read_input
-from tillflow.sources.scratch import new_location, write_table
 from tillflow.streaming.change_routing import RoutingOnArrival
 from tillflow.streaming.change_state import (
     OrderState,
@@ -94,10 +94,11 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC NULLS LAST) = 1
 """
 
 
-def user_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_dim_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every version of each user's gender and birthday to a table, and return it."""
+    output = output or new_location(spark, "user-history")
     raw, users = (read_input(spark, data_dir, name) for name in ("db_changes", "user_info"))
-    return write_table(history.user_history(raw, users), new_location(spark, "user-history"))
+    return write_table(history.user_history(raw, users), output)
 
 
 USER_DIM_HISTORY_SQL = f"""

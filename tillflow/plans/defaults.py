@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tillflow.cluster.scratch import new_location
 from tillflow.reports.periods import Periods
-from tillflow.sources.scratch import new_location
 
 PERIODS = Periods(last_day=date(2025, 3, 7))
 ITEM_NAME = "Pro 手机"

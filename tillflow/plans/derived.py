@@ -26,9 +26,10 @@ def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_wide_orders(spark: SparkSession, data_dir: str, provinces: bool = True) -> DataFrame:
     """The wide order table, with or without its province details."""
+    plain = read_input(spark, data_dir, "order_info")
     headers = orders.enriched_headers(
-        read_input(spark, data_dir, "order_info"),
+        plain,
         read_input(spark, data_dir, "user_info"),
         read_input(spark, data_dir, "base_province") if provinces else None,
     )
-    return orders.wide_orders(headers, read_input(spark, data_dir, "order_detail"))
+    return orders.wide_orders(headers, read_input(spark, data_dir, "order_detail"), plain)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.cluster.scratch import new_location, write_table
 from tillflow.operators import logs
 from tillflow.plans import shared_sql as sql
 from tillflow.plans.defaults import job_locations
 from tillflow.reports import app
 from tillflow.sources.inputs import input_path, read_input
-from tillflow.sources.scratch import new_location, write_table
 from tillflow.streaming.live_counts import ErrorRates
 
 
@@ -67,10 +67,11 @@ FROM logs WHERE has_err
 """
 
 
-def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the raw logs that cannot be split to a quarantine table, and return it."""
+    output = output or new_location(spark, "log-quarantine")
     parsed = logs.parse_logs(read_input(spark, data_dir, "app_log"), sections=[])
-    return write_table(logs.rejects(parsed), new_location(spark, "log-quarantine"))
+    return write_table(logs.rejects(parsed), output)
 
 
 LOG_REJECTS_SQL = f"""

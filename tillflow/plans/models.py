@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.cluster.scratch import new_location
 from tillflow.models.clicks import predict_clicks
 from tillflow.models.forecast import forecast_traffic
 from tillflow.models.page_flow import payment_chances
@@ -15,7 +16,6 @@ from tillflow.models.segments import segment_buyers
 from tillflow.operators.logs import displays_with_clicks
 from tillflow.plans.derived import read_orders
 from tillflow.sources.inputs import read_input
-from tillflow.sources.scratch import new_location
 
 HELD_OUT_WEEK = date(2025, 3, 1)
 
@@ -26,37 +26,44 @@ def page_payment_chance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_WEEK
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_WEEK, output: str | None = None
 ) -> DataFrame:
     """Ten items to recommend to each buyer."""
+    output = output or new_location(spark, "recommendations")
     headers, lines = (read_input(spark, data_dir, name) for name in ("order_info", "order_detail"))
-    return recommend(headers, lines, cutoff, new_location(spark, "recommendations"))
+    return recommend(headers, lines, cutoff, output)
 
 
 def device_return_model(
-    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_WEEK
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_WEEK, output: str | None = None
 ) -> DataFrame:
     """The probability that each device comes back in the next week, and whether it did."""
+    output = output or new_location(spark, "return-model")
     views = read_input(spark, data_dir, "page_log")
-    return predict_returns(views, cutoff, new_location(spark, "return-model"))
+    return predict_returns(views, cutoff, output)
 
 
 def impression_click_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 13)
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 13), output: str | None = None
 ) -> DataFrame:
     """The probability that each held-out impression is clicked, and whether it was."""
+    output = output or new_location(spark, "click-model")
     impressions = displays_with_clicks(read_input(spark, data_dir, "app_log"))
-    return predict_clicks(impressions, cutoff, new_location(spark, "click-model"))
+    return predict_clicks(impressions, cutoff, output)
 
 
-def buyer_segments(spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 8)) -> DataFrame:
+def buyer_segments(
+    spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 8), output: str | None = None
+) -> DataFrame:
     """Buyers in five segments by how recently, how often and how much they order."""
-    return segment_buyers(read_orders(spark, data_dir), as_of, new_location(spark, "segments"))
+    output = output or new_location(spark, "segments")
+    return segment_buyers(read_orders(spark, data_dir), as_of, output)
 
 
 def hourly_traffic_forecast(
-    spark: SparkSession, data_dir: str, start: date = HELD_OUT_WEEK
+    spark: SparkSession, data_dir: str, start: date = HELD_OUT_WEEK, output: str | None = None
 ) -> DataFrame:
     """A week's hourly page views per channel as forecast, and as they were."""
+    output = output or new_location(spark, "forecast")
     views = read_input(spark, data_dir, "page_log")
-    return forecast_traffic(views, start, new_location(spark, "forecast"))
+    return forecast_traffic(views, start, output)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.cluster.scratch import new_location, write_table
 from tillflow.plans import shared_sql as sql
 from tillflow.plans.defaults import PERIODS
 from tillflow.plans.derived import read_lines, read_orders, read_wide_orders
 from tillflow.reports import sales
 from tillflow.reports.periods import Periods
 from tillflow.sources.inputs import read_input
-from tillflow.sources.scratch import new_location, write_table
 
 _REGISTERED = f"""
 registered AS (
@@ -133,10 +133,11 @@ FROM ranges JOIN placed USING (dt) LEFT JOIN base_province p ON p.id = province_
 """
 
 
-def order_wide_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_wide_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write spend by date, province, gender and age band, with all subtotals, and return it."""
+    output = output or new_location(spark, "spend-cube")
     cube = sales.spend_cube(read_wide_orders(spark, data_dir))
-    return write_table(cube, new_location(spark, "spend-cube"))
+    return write_table(cube, output)
 
 
 ORDER_WIDE_CUBE_SQL = f"""

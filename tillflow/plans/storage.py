@@ -7,20 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import new_location
 from tillflow.functions import money
 from tillflow.plans import shared_sql as sql
 from tillflow.schemas import VIEW, record
 from tillflow.sources import archive, topics
 from tillflow.sources.inputs import read_input
 from tillflow.sources.offsets import ConsumerGroups
-from tillflow.sources.scratch import new_location
 
 
-def topic_resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_resume_from_offsets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Deliver the raw topics to their consumer groups, and report where each group now stands."""
+    output = output or new_location(spark, "consumers")
     saved = read_input(spark, data_dir, "saved_offsets")
     raw_topics = {name: read_input(spark, data_dir, name) for name in ("app_log", "db_changes")}
-    return ConsumerGroups(spark, new_location(spark, "consumers"), saved).deliver(raw_topics)
+    return ConsumerGroups(spark, output, saved).deliver(raw_topics)
 
 
 TOPIC_RESUME_FROM_OFFSETS_SQL = """
@@ -43,12 +46,14 @@ GROUP BY ALL
 """
 
 
-def topic_publish_keyed(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
+def topic_publish_keyed(
+    spark: SparkSession, data_dir: str, partitions: int = 4, output: str | None = None
+) -> DataFrame:
     """Publish the page views as JSON messages keyed by device, and read the topic back."""
-    path = new_location(spark, "page-view-topic")
+    output = output or new_location(spark, "page-view-topic")
     messages = topics.to_messages(read_input(spark, data_dir, "page_log"), list(VIEW), key="mid")
-    topics.write_messages(messages, path, partitions)
-    return topics.read_messages(spark, path, record(**VIEW)).selectExpr(
+    topics.write_messages(messages, output, partitions)
+    return topics.read_messages(spark, output, record(**VIEW)).selectExpr(
         "seq",
         "key AS message_key",
         "partition_id",
@@ -58,10 +63,11 @@ def topic_publish_keyed(spark: SparkSession, data_dir: str, partitions: int = 4)
 
 
 def daily_append_and_scan(
-    spark: SparkSession, data_dir: str, day: date = date(2025, 1, 1)
+    spark: SparkSession, data_dir: str, day: date = date(2025, 1, 1), output: str | None = None
 ) -> DataFrame:
     """Archive all order lines by date, then total `day` on its own and every other stored date."""
-    stored = archive.LineArchive(spark, new_location(spark, "line-archive"))
+    output = output or new_location(spark, "line-archive")
+    stored = archive.LineArchive(spark, output)
     for lines in archive.in_batches(read_input(spark, data_dir, "order_detail"), 2):
         stored.add(lines)
     totals = [

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.cluster.scratch import new_location, write_table
 from tillflow.plans import shared_sql as sql
 from tillflow.plans.defaults import PERIODS
 from tillflow.plans.derived import read_sessions
 from tillflow.reports import sketches, traffic
 from tillflow.reports.periods import Periods
 from tillflow.sources.inputs import read_input
-from tillflow.sources.scratch import new_location, write_table
 
 
 def pv_trend(spark: SparkSession, data_dir: str, periods: Periods = PERIODS) -> DataFrame:
@@ -123,10 +123,11 @@ FROM stages LEFT JOIN views USING (dt, page_id) GROUP BY ALL
 """
 
 
-def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the session table, filed by date, and return it."""
+    output = output or new_location(spark, "sessions")
     sessions = read_sessions(spark, data_dir)
-    return write_table(sessions, new_location(spark, "sessions"), partition_by="dt").drop("is_new")
+    return write_table(sessions, output, partition_by="dt").drop("is_new")
 
 
 VISIT_SESSIONS_SQL = f"WITH {sql.SESSIONS} SELECT * EXCLUDE (is_new) FROM sessions"
@@ -156,11 +157,12 @@ FROM reached
 
 
 def approx_unique_visitors(
-    spark: SparkSession, data_dir: str, periods: Periods = PERIODS
+    spark: SparkSession, data_dir: str, periods: Periods = PERIODS, output: str | None = None
 ) -> DataFrame:
     """Store a small summary per date and channel, and estimate each period's visitors from them."""
+    output = output or new_location(spark, "visitor-summaries")
     summaries = sketches.visitor_summaries(read_input(spark, data_dir, "page_log"))
-    stored = write_table(summaries, new_location(spark, "visitor-summaries"))
+    stored = write_table(summaries, output)
     return sketches.estimated_visitors(stored, periods)
 
 

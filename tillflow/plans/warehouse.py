@@ -11,13 +11,13 @@ from tillflow.functions.columns import union_all
 from tillflow.operators.changes import dimension_destination
 from tillflow.plans import shared_sql as sql
 from tillflow.plans.defaults import ITEM_NAME, job_locations
-from tillflow.serving.polling import poll_until_drained
 from tillflow.sources.dimensions import Dimensions
 from tillflow.sources.inputs import input_path
 from tillflow.streaming.change_routing import ChangeRouting
 from tillflow.streaming.daily_active import DailyActive
 from tillflow.streaming.log_split import LogSplit
 from tillflow.streaming.order_wide import OrderWide
+from tillflow.streaming.polling import poll_until_drained
 from tillflow.streaming.warehouse import Warehouse, WarehouseInputs
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.operators.skew import spread_join
 from tillflow.operators.timeline import Timeline, running_sum
-from tillflow.sources.scratch import materialize
 
 LOADING_PERCENTILES = (50, 95)
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.functions.labels import age_band
 from tillflow.functions.times import DAY_MS, event_date, midnight_millis
 from tillflow.operators import visits
@@ -15,7 +16,6 @@ from tillflow.operators.graph import connected_components
 from tillflow.operators.ranking import top_ranked
 from tillflow.operators.skew import spread_join
 from tillflow.schemas import DATE, LONG, TEXT, record
-from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import KeyedTable
 
 ROLLING_DAYS = {"dau": 1, "wau": 7, "mau": 30}

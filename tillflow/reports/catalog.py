@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize, materialize_counted
 from tillflow.functions import money
 from tillflow.operators.baskets import top_partners
 from tillflow.operators.enrich import look_up
@@ -17,7 +18,6 @@ from tillflow.operators.ranking import latest_per_id
 from tillflow.operators.sessions import VisitSessions
 from tillflow.operators.skew import HotKeys, spread_join
 from tillflow.operators.timeline import last_known
-from tillflow.sources.scratch import materialize, materialize_counted
 
 ITEM_PAGE = "good_detail"
 

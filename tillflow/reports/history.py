@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.operators.changes import once_each, typed_changes
 from tillflow.operators.timeline import Timeline, last_known, running_sum
 from tillflow.schemas import LONG, TEXT, record
-from tillflow.sources.scratch import materialize
 
 
 def user_history(raw_changes: DataFrame, users: DataFrame) -> DataFrame:

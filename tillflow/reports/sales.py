@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.functions import money
 from tillflow.functions.columns import union_all
 from tillflow.functions.labels import NOT_PAYING, OTHER, PAYING, age_band
@@ -14,7 +15,6 @@ from tillflow.operators.ranking import latest_per_id, top_ranked
 from tillflow.operators.skew import spread_join
 from tillflow.operators.timeline import Timeline, last_known, running_sum
 from tillflow.reports.periods import Periods, padded
-from tillflow.sources.scratch import materialize
 
 ATTRIBUTION_MS = DAY_MS
 CUBE_DIMENSIONS = ["create_date", "province_name", "user_gender", "age_band"]

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tillflow.cluster.scratch import materialize
 from tillflow.functions import money
 from tillflow.functions.columns import all_of, evaluated_once
 from tillflow.functions.text import holds_all, matches, token_bits, tokens
 from tillflow.operators.ranking import first_per_key, latest_per_id, top_ranked
 from tillflow.operators.skew import spread_join
-from tillflow.sources.scratch import materialize
 
 BM25_K1 = 1.2
 BM25_B = 0.75

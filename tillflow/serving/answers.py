@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.functions import money
 from tillflow.functions.labels import AGE_BANDS, age_band, gender_label
 from tillflow.functions.text import matches
 from tillflow.functions.times import hours_of_day
 from tillflow.operators.ranking import top_ranked
-from tillflow.sources.scratch import materialize
 
 LISTED_COLUMNS = (
     "create_time",

@@ -1 +1 @@
-"""Where rows come from and go to: input tables, topics, stored tables and scratch space."""
+"""Where rows come from and go to: input tables, topics and stored tables."""

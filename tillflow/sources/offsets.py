@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.functions.columns import union_all
 from tillflow.operators.skew import spread_join
 from tillflow.schemas import RAW_TOPIC, SAVED_OFFSETS, TEXT, extended
-from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import KeyedTable, Table
 
 PARTITION = ["topic", "partition_id"]

@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.cluster.folders import Folder, literal_glob
+from tillflow.cluster.sizes import fits_broadcast
 from tillflow.functions.columns import ColumnOrName, conform
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.skew import null_safe_join
 from tillflow.schemas import FLAG, LONG, extended
-from tillflow.sources.folders import Folder, literal_glob
 from tillflow.sources.pruning import partitions_of, ranges_around
-from tillflow.sources.sizes import fits_broadcast
 
 FOLD_EVERY = 8
 READER_GRACE_SECONDS = 15 * 60

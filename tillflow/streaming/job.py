@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.cluster.folders import Folder
+from tillflow.cluster.scratch import scratch_scope
 from tillflow.functions.columns import ColumnOrName, column
 from tillflow.schemas import LONG, TEXT, record
-from tillflow.sources.folders import Folder
-from tillflow.sources.scratch import scratch_scope
 from tillflow.sources.tables import KeyedTable, Table
 
 BATCH_INTERVAL = "5 seconds"

@@ -104,9 +104,13 @@ class OrderWide(StreamJob):
             lambda: self._partners(self.waiting_headers, lines, "order_id", batch_id),
             lambda: self._partners(self.waiting_lines, headers, "id", batch_id),
         )
-        sides = headers.unionByName(earlier_headers), lines.unionByName(earlier_lines)
-        pairs = self.cached(orders.wide_orders(*sides))
-        placed = self.recall(self.placements, pairs, ["detail_id"], batch_id)
+        headers, lines = headers.unionByName(earlier_headers), lines.unionByName(earlier_lines)
+        line_ids = lines.selectExpr("id AS detail_id")
+        pairs, placed = run_together(
+            self.spark,
+            lambda: self.cached(orders.wide_orders(headers, lines)),
+            lambda: self.recall(self.placements, line_ids, ["detail_id"], batch_id),
+        )
         winners = newer_than_stored(pairs, placed, "detail_id", orders.PAIR_VERSION)
         self.write(
             lambda: self.table.upsert(winners, batch_id, replacing=displaced_rows(winners)),

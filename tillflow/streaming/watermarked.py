@@ -21,6 +21,13 @@ from tillflow.streaming.job import StreamJob
 MEMORY = "7 days"
 
 
+def _state_session(spark: SparkSession) -> SparkSession:
+    """A session with one state partition per core. Each of them writes files in every batch."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 class ActiveDeviceCounter(StreamJob):
     """Counts each date's active devices. One that resurfaces after `memory` counts again."""
 
@@ -40,7 +47,7 @@ class ActiveDeviceCounter(StreamJob):
     def stream(self) -> DataFrame:
         salt = F.pmod(F.hash("seq"), F.lit(self.SALTS)).alias("salt")
         return (
-            visits.entries(open_stream(self.spark, self.views, PAGE_LOG))
+            visits.entries(open_stream(_state_session(self.spark), self.views, PAGE_LOG))
             .select("dt", "mid", salt, "arrived_at")
             .withWatermark("arrived_at", self.memory)
             .dropDuplicatesWithinWatermark(["dt", "mid", "salt"])
@@ -73,7 +80,7 @@ class TopicThroughput(StreamJob):
 
     def stream(self) -> DataFrame:
         return (
-            open_stream(self.spark, self.raw, RAW_TOPIC)
+            open_stream(_state_session(self.spark), self.raw, RAW_TOPIC)
             .withWatermark("arrived_at", self.memory)
             .groupBy(F.window("arrived_at", "1 hour"), "partition_id")
             .agg(
