@@ -1 +1 @@
-"""What the library needs from the cluster: its file system, scratch space and size estimates."""
+"""What the library needs from the cluster: folders, scratch space, size estimates and threads."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.cluster.scratch import materialize, materialize_counted, write_table
+from tillflow.cluster.threads import run_together
 from tillflow.functions.columns import union_all
 from tillflow.functions.text import tokens
 from tillflow.operators.orders import current_orders
@@ -27,6 +28,8 @@ WHOLE_SHOP = ""
 # A token's loyalty is judged as if it had this many more purchases that were never repeated.
 LOYALTY_PRIOR = 20
 
+PLACES_PER_BLOCK = 16
+
 
 def recommend(
     headers: DataFrame, lines: DataFrame, cutoff: date, output: str, count: int = 10
@@ -89,25 +92,37 @@ def _shelves(purchases: DataFrame, owned: DataFrame, all_owned: int) -> DataFram
 def _candidates(owned: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
     """On each of a buyer's shelves, the best-selling items that they lack, at least `count`."""
     shelved = spread_join(owned, shelves, ["sku_id"])
+    charts, wishes = run_together(
+        owned.sparkSession, lambda: _charts(shelved), lambda: _places_to_try(shelved, count)
+    )
+    offered = spread_join(wishes, charts, ["shelf", "place"])
+    lacking = offered.join(owned, ["user_id", "sku_id"], "left_anti")
+    return lacking.selectExpr("user_id", "sku_id", "shelf", "place", "weight * share AS score")
+
+
+def _charts(shelved: DataFrame) -> DataFrame:
+    """Each shelf's items by falling number of buyers, with their `place` and `share` in it."""
     sales = materialize(shelved.groupBy("shelf", "sku_id").agg(F.expr("-count(*) AS minus_buyers")))
     totals = sales.groupBy("shelf").agg(F.sum("minus_buyers").alias("minus_all"))
-    charts = Timeline(sales, ["shelf"], ["minus_buyers", "sku_id"]).scan(
+    placed = Timeline(sales, ["shelf"], ["minus_buyers", "sku_id"]).scan(
         spread_join(sales, totals, ["shelf"]), place=running_sum(F.lit(1))
     )
     share = F.expr("minus_buyers / minus_all AS share")
-    charts = materialize(charts.select("shelf", "place", "sku_id", share))
-
-    # A buyer with n items of a shelf lacks at least `count` of its first n + `count`.
-    habits = materialize(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("held")))
-    wishes = habits.select(
-        "user_id",
-        "shelf",
-        F.when(F.col("shelf") == WHOLE_SHOP, 1).otherwise(F.col("held")).alias("weight"),
-        F.explode(F.sequence(F.lit(1), F.col("held") + count)).alias("place"),
+    return materialize(placed.select("shelf", "place", "sku_id", share))
+
+
+def _places_to_try(shelved: DataFrame, count: int) -> DataFrame:
+    """A buyer with n items of a shelf lacks at least `count` of its first n + `count` places.
+
+    A reseller may have most of the catalogue, so the places are listed in blocks, by many tasks.
+    """
+    habits = shelved.groupBy("user_id", "shelf").agg(
+        F.when(F.col("shelf") == WHOLE_SHOP, 1).otherwise(F.count("*")).alias("weight"),
+        (F.count("*") + count).alias("last"),
     )
-    offered = spread_join(wishes, charts, ["shelf", "place"])
-    lacking = offered.join(owned, ["user_id", "sku_id"], "left_anti")
-    return lacking.selectExpr("user_id", "sku_id", "shelf", "place", "weight * share AS score")
+    blocks = habits.selectExpr("*", f"explode(sequence(1, last, {PLACES_PER_BLOCK})) AS first")
+    places = f"explode(sequence(first, least(first + {PLACES_PER_BLOCK - 1}, last))) AS place"
+    return materialize(blocks.hint("rebalance").selectExpr("user_id", "shelf", "weight", places))
 
 
 def _hits(

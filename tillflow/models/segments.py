@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.cluster.scratch import materialize, materialize_counted, write_table
+from tillflow.cluster.threads import run_together
 from tillflow.functions import money
 
 MEASURES = ("recency_days", "orders", "amount")
@@ -17,6 +19,8 @@ MEASURES = ("recency_days", "orders", "amount")
 # Buyers are clustered as weighted cells of this width, in standard deviations. The number of cells,
 # and with it the cost of k-means, then hardly grows with the number of buyers.
 CELL_WIDTH = 0.1
+
+# K-means can settle on a poor solution, so it is started twice and the tighter result is kept.
 SEEDS = (1, 2)
 
 
@@ -83,10 +87,9 @@ def _centres(buyers: DataFrame, point: list[Column], segments: int) -> list[list
     )
     if count <= segments:
         return [cell.features.tolist() for cell in cells.collect()] or [[0.0] * len(point)]
-    attempts = [
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="weight").fit(cells)
-        for seed in SEEDS
-    ]
+    k_means = KMeans(k=segments, maxIter=50, tol=0.01, weightCol="weight")
+    fits = (partial(k_means.fit, cells, {k_means.seed: seed}) for seed in SEEDS)
+    attempts = run_together(cells.sparkSession, *fits)
     best = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
     by_spend = sorted(best.clusterCenters(), key=lambda centre: centre[-1])
     return [centre.tolist() for centre in by_spend]

@@ -249,7 +249,7 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key. The key must determine the partition of its row.
+    """A table with one row per key. The key must determine a row's partition and sort value.
 
     Of the rows written for a key, the first in the order `prefer` counts, whenever it was written.
     Among equals, and without `prefer`, the one written last counts.

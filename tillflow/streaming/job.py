@@ -13,17 +13,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
 from typing import Self
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.cluster.folders import Folder
 from tillflow.cluster.scratch import scratch_scope
+from tillflow.cluster.threads import run_together
 from tillflow.functions.columns import ColumnOrName, column
 from tillflow.schemas import LONG, TEXT, record
 from tillflow.sources.tables import KeyedTable, Table
@@ -126,14 +124,6 @@ def drain(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run steps in threads of the caller's job group, wait for all, and return their results."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
-        futures = [pool.submit(copy_context().run, step) for step in inheriting]
-    return [future.result() for future in futures]
-
-
 def quarantine_table(spark: SparkSession, output: str, name: str) -> KeyedTable:
     """Where a job sets aside the records it cannot use, each once, with the reason."""
     return KeyedTable(spark, f"{output}/quarantine/{name}", QUARANTINED, keys=["seq"])

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.cluster.threads import run_together
 from tillflow.operators import orders
 from tillflow.operators.ranking import displaced_rows, newer_than_stored
 from tillflow.schemas import DATE, LONG, ORDER_DETAIL, ORDER_INFO, ORDER_WIDE, extended, record
 from tillflow.sources.dimensions import Dimensions
 from tillflow.sources.tables import KeyedTable, Table
 from tillflow.sources.topics import Topic, open_stream
-from tillflow.streaming.job import StreamJob, quarantine_table, quarantined, run_together
+from tillflow.streaming.job import StreamJob, quarantine_table, quarantined
 
 _ADDED_TO_HEADERS = [
     field

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillflow.cluster.threads import run_together
 from tillflow.operators.changes import decode
 from tillflow.schemas import POSITION, TEXT, content_of, record
 from tillflow.serving.dashboard import Dashboard
@@ -24,7 +25,7 @@ from tillflow.sources.inputs import input_path
 from tillflow.sources.topics import Topic, open_stream
 from tillflow.streaming.change_routing import ChangeRouting
 from tillflow.streaming.daily_active import DailyActive
-from tillflow.streaming.job import BATCH_INTERVAL, run_together
+from tillflow.streaming.job import BATCH_INTERVAL
 from tillflow.streaming.log_split import LogSplit
 from tillflow.streaming.order_wide import OrderWide
 
