@@ -1,5 +1,6 @@
 """Every ready-made query returns what its SQL specification states."""
 
+import json
 import re
 
 import pytest
@@ -7,10 +8,12 @@ import pytest
 from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
+    millis,
     physical_plan,
     run_sql,
     settings,
     side_by_side,
+    time_text,
     write_inputs,
 )
 from tillflow.plans.index import all_queries
@@ -54,6 +57,23 @@ def on_empty_tables(request, spark, tmp_path_factory):
     return side_by_side(request, check_empty)
 
 
+@pytest.fixture(scope="module")
+def on_absurd_values(request, spark, tmp_path_factory):
+    """Made-up sentinel times and amounts. One such record must not stop a job for good."""
+    times = [-(2**63), millis(hours=-1), millis() * 1000, 2**63 - 1]
+    view = {"mid": "m", "user_id": "1", "channel": "", "page_id": "good_detail", "page_item": "1"}
+    logs = [json.dumps({"common": {"mid": "m"}, "page": {}, "ts": ts}) for ts in times]
+    amounts = enumerate([float("nan"), float("inf"), 9e17, 1.0])
+    header = {"user_id": 1, "create_time": time_text(days=-1)}
+    tables = {
+        "page_log": [{**view, "ts": ts} for ts in times],
+        "app_log": [{"payload": log} for log in [*logs, "[" * 5_000, '{"ts":1e999,"ts":2}']],
+        "order_info": [{**header, "id": order, "total_amount": paid} for order, paid in amounts],
+    }
+    data_dir = write_inputs(tmp_path_factory.mktemp("absurd"), tables)
+    return side_by_side(request, lambda name: QUERIES[name].run(spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_on_the_sample_shop(on_sample, name):
     on_sample[name].result()
@@ -67,3 +87,8 @@ def test_on_messy_rows_with_hot_keys_split(on_messy_rows, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(on_empty_tables, name):
     on_empty_tables[name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_absurd_values_cause_no_failure(on_absurd_values, name):
+    on_absurd_values[name].result()

@@ -32,7 +32,7 @@ SHOWN_ROWS = 100
 # How the text of a ready-made query's parameter is read, where it isn't text itself.
 _PARAMETER_TYPES: dict[str, Callable[[str], object]] = {
     "periods": lambda last_day: Periods(date.fromisoformat(last_day)),
-    "partitions": int,
+    **dict.fromkeys(["partitions", "top"], int),
     **dict.fromkeys(["day", "cutoff", "start", "as_of"], date.fromisoformat),
 }
 

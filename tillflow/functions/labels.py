@@ -13,13 +13,16 @@ AGE_BANDS = ("20岁以下", "20岁至29岁", "30岁以上")
 PAYING, NOT_PAYING = "消费用户", "非消费用户"
 OTHER = "其他"
 
+ITEM_PAGE = "good_detail"
+PAYMENT_PAGE = "payment"
+
 # The pages of the purchase funnel, in order, with their captions.
 FUNNEL = {
     "home": "首页",
-    "good_detail": "商品详情",
+    ITEM_PAGE: "商品详情",
     "cart": "加购物车",
     "trade": "订单",
-    "payment": "支付",
+    PAYMENT_PAGE: "支付",
 }
 
 

@@ -9,8 +9,8 @@ from tillflow.functions.columns import ColumnOrName, column
 
 
 def exact(amount: ColumnOrName) -> Column:
-    """An amount as a decimal; a missing one is 0."""
-    return F.coalesce(column(amount).try_cast("decimal(24,6)"), F.lit(0))
+    """An amount as a decimal. It is 0 if missing, not a number, or 16 or more digits long."""
+    return F.coalesce(column(amount).try_cast("decimal(21,6)"), F.lit(0))
 
 
 def total(amount: ColumnOrName) -> Column:

@@ -35,6 +35,12 @@ def event_hour(millis: ColumnOrName) -> Column:
     return _two_digits(F.floor(F.pmod(column(millis), F.lit(DAY_MS)) / HOUR_MS))
 
 
+def slot_start(millis: ColumnOrName, slot_ms: int) -> Column:
+    """The start of an instant's slot on the UTC clock; null for one too remote to have a date."""
+    millis = column(millis)
+    return F.when(event_date(millis).isNotNull(), millis - F.pmod(millis, F.lit(slot_ms)))
+
+
 def hours_of_day() -> Column:
     """The array of the hours '00' to '23'."""
     return F.transform(F.sequence(F.lit(0), F.lit(23)), _two_digits)
@@ -42,7 +48,8 @@ def hours_of_day() -> Column:
 
 def wall_clock_millis(millis: ColumnOrName, zone: str) -> Column:
     """Shift an instant so that its UTC date and hour are those on the clocks of `zone`."""
-    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(column(millis)), zone))
+    instant = F.timestamp_micros(F.try_multiply(millis, F.lit(1000)))
+    return F.coalesce(F.unix_millis(F.from_utc_timestamp(instant, zone)), millis)
 
 
 def text_millis(text: ColumnOrName) -> Column:

@@ -24,7 +24,7 @@ def forecast_traffic(views: DataFrame, start: date, output: str) -> DataFrame:
     """
     origin = midnight_millis(start)
     known = views.where(f"channel IS NOT NULL AND ts < {origin + WEEK_HOURS * HOUR_MS}")
-    hour = F.floor((F.col("ts") - origin) / HOUR_MS).alias("hour")
+    hour = (F.floor(F.col("ts") / HOUR_MS) - origin // HOUR_MS).alias("hour")
     counts = materialize(known.groupBy("channel", hour).agg(F.count("*").alias("views")))
     history = counts.where("hour < 0")
 

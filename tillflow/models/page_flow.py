@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.cluster.scratch import materialize
+from tillflow.functions.labels import PAYMENT_PAGE
 from tillflow.operators.sessions import VisitSessions
 from tillflow.operators.skew import HotKeys, spread_join
 from tillflow.operators.timeline import first_known, last_known, running_max
 
-GOAL = "payment"
-
 # A channel's equations are solved directly, in one task, if no channel has more pages than this.
 MAX_PAGES_PER_TASK = 2_000
 TOLERANCE = 1e-14
@@ -32,7 +31,7 @@ def _moves(views: DataFrame) -> DataFrame:
     steps = VisitSessions(views).views(
         opening=first_known(F.struct("channel")),
         source=last_known("page_id").before(),
-        paid=running_max(F.col("page_id") == GOAL).before(),
+        paid=running_max(F.col("page_id") == PAYMENT_PAGE).before(),
     )
     kept = steps.where("page_id IS NOT NULL AND paid IS NOT TRUE")
     return kept.groupBy("opening.channel", "source", "page_id").agg(F.count("*").alias("moves"))
@@ -46,7 +45,7 @@ def _solve_directly(moves: DataFrame) -> DataFrame:
         step = np.zeros((len(views), len(views)))
         step[source, target] = links["moves"] / views.to_numpy()[source]
 
-        is_goal = np.asarray(views.index == GOAL)
+        is_goal = np.asarray(views.index == PAYMENT_PAGE)
         leads, frontier = is_goal.copy(), is_goal
         while frontier.any():
             frontier = step[:, frontier].any(axis=1) & ~leads
@@ -71,7 +70,7 @@ def _solve_iteratively(moves: DataFrame, pages: DataFrame) -> DataFrame:
         spread_join(links, states, ["state"]).selectExpr("state", "next", "moves / views AS share")
     )
     hubs = HotKeys(links, ["next"])
-    at_goal = F.when(F.col("state.page_id") == GOAL, 1.0).otherwise(0.0)
+    at_goal = F.when(F.col("state.page_id") == PAYMENT_PAGE, 1.0).otherwise(0.0)
     current, largest_gain = states.withColumns({"chance": at_goal, "gain": at_goal}), 1.0
     while largest_gain > TOLERANCE:
         gains = current.where("gain > 0").selectExpr("state AS next", "gain")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.labels import FUNNEL, funnel_stage
+from tillflow.functions.labels import FUNNEL, PAYMENT_PAGE, funnel_stage
 from tillflow.functions.times import MINUTE_MS, event_date
 from tillflow.operators.timeline import Running, Timeline
 from tillflow.operators.visits import HAS_DEVICE_AND_TIME
@@ -87,7 +87,7 @@ def activity_spans(views: DataFrame) -> DataFrame:
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count("*").alias("views"),
-        F.expr("bool_or(page_id <=> 'payment') AS reached_payment"),
+        F.bool_or(F.col("page_id").eqNullSafe(PAYMENT_PAGE)).alias("reached_payment"),
     ).drop("half_hour")
 
 
@@ -98,7 +98,7 @@ def idle_sessions(spans: DataFrame) -> DataFrame:
     """
     by_start = Window.partitionBy("mid").orderBy("start_ts", "end_ts")
     busy_until = F.max("end_ts").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.coalesce(F.col("start_ts") - busy_until > IDLE_MS, F.lit(True))
+    after_gap = F.coalesce(F.try_subtract("start_ts", busy_until) > IDLE_MS, F.lit(True))
     return (
         spans.withColumn("opens", after_gap.cast("int"))
         .withColumn("session_no", F.sum("opens").over(by_start))

@@ -69,16 +69,20 @@ FROM ranges LEFT JOIN placed USING (dt) GROUP BY days
 """
 
 
-def top_products(spark: SparkSession, data_dir: str, periods: Periods = PERIODS) -> DataFrame:
-    """The seven best-selling products of each period."""
+def top_products(
+    spark: SparkSession, data_dir: str, periods: Periods = PERIODS, top: int = 7
+) -> DataFrame:
+    """The best-selling products of each period."""
     skus = read_input(spark, data_dir, "sku_info")
-    return sales.best_sellers(read_lines(spark, data_dir), skus, "spu_name", periods)
+    return sales.best_sellers(read_lines(spark, data_dir), skus, "spu_name", periods, top)
 
 
-def top_brands(spark: SparkSession, data_dir: str, periods: Periods = PERIODS) -> DataFrame:
-    """The seven best-selling brands of each period."""
+def top_brands(
+    spark: SparkSession, data_dir: str, periods: Periods = PERIODS, top: int = 7
+) -> DataFrame:
+    """The best-selling brands of each period."""
     skus = read_input(spark, data_dir, "sku_info")
-    return sales.best_sellers(read_lines(spark, data_dir), skus, "brand", periods)
+    return sales.best_sellers(read_lines(spark, data_dir), skus, "brand", periods, top)
 
 
 def _best_sellers_sql(by: str) -> str:
@@ -99,10 +103,12 @@ TOP_PRODUCTS_SQL = _best_sellers_sql("spu_name")
 TOP_BRANDS_SQL = _best_sellers_sql("brand")
 
 
-def category_share(spark: SparkSession, data_dir: str, periods: Periods = PERIODS) -> DataFrame:
-    """Order lines of the seven largest categories, with the rest as one slice."""
+def category_share(
+    spark: SparkSession, data_dir: str, periods: Periods = PERIODS, top: int = 7
+) -> DataFrame:
+    """Order lines of the largest categories, with the rest as one slice."""
     skus = read_input(spark, data_dir, "sku_info")
-    return sales.category_share(read_lines(spark, data_dir), skus, periods)
+    return sales.category_share(read_lines(spark, data_dir), skus, periods, top)
 
 
 CATEGORY_SHARE_SQL = f"""

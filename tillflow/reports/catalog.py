@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.cluster.scratch import materialize, materialize_counted
 from tillflow.functions import money
+from tillflow.functions.labels import ITEM_PAGE
 from tillflow.operators.baskets import top_partners
 from tillflow.operators.enrich import look_up
 from tillflow.operators.graph import page_rank
@@ -19,8 +20,6 @@ from tillflow.operators.sessions import VisitSessions
 from tillflow.operators.skew import HotKeys, spread_join
 from tillflow.operators.timeline import last_known
 
-ITEM_PAGE = "good_detail"
-
 
 def views_against_orders(views: DataFrame, lines: DataFrame, skus: DataFrame) -> DataFrame:
     """Every SKU's product page views and viewers beside its orders, units and sales."""

@@ -48,7 +48,7 @@ def status_transitions(raw_changes: DataFrame) -> DataFrame:
         .selectExpr(
             "origin.order_status AS from_status",
             "order_status AS to_status",
-            "ts - origin.ts AS seconds",
+            "try_subtract(ts, origin.ts) AS seconds",
         )
         .groupBy("from_status", "to_status")
         .agg(

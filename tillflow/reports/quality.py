@@ -153,7 +153,7 @@ def arrival_lateness(views: DataFrame) -> DataFrame:
     scanned = Timeline(views, ["mid"], ["seq"]).scan(views, latest_ts=running_max("ts"))
     arrival = F.unix_millis("arrived_at")
     return (
-        scanned.withColumn("lag_ms", arrival - F.col("ts"))
+        scanned.withColumn("lag_ms", F.try_subtract(arrival, "ts"))
         .groupBy(event_date(arrival).alias("arrival_date"), F.expr(_LATENESS).alias("band"))
         .agg(
             F.count("*").alias("views"),

@@ -185,7 +185,7 @@ def channel_attribution(headers: DataFrame, views: DataFrame) -> DataFrame:
     in_turn = ["ts", "order_id", "seq"]
     timeline = Timeline(union_all([entries, as_events(headers)]), ["user_id"], in_turn)
     events = union_all([entries, as_events(latest_per_id(headers))])
-    recent = F.expr(f"IF(ts - last_visit.ts <= {ATTRIBUTION_MS}, last_visit, NULL)")
+    recent = F.expr(f"IF(last_visit.ts >= ts - {ATTRIBUTION_MS}, last_visit, NULL)")
     return (
         timeline.scan(events, last_visit=last_known("visit"))
         .where("order_id IS NOT NULL")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import HOUR_MS, MINUTE_MS, event_date, event_hour
+from tillflow.functions.labels import ITEM_PAGE
+from tillflow.functions.times import HOUR_MS, MINUTE_MS, event_date, event_hour, slot_start
 from tillflow.operators.enrich import look_up
 from tillflow.operators.logs import parse_logs
 from tillflow.operators.ranking import top_ranked
@@ -17,7 +18,10 @@ from tillflow.sources.topics import Topic, open_stream
 from tillflow.streaming.job import StreamJob
 from tillflow.streaming.views import PageViewJob
 
-_HOUR_START = f"ts - pmod(ts, {HOUR_MS}) AS hour_start"
+
+def _in_slots(rows: DataFrame, name: str, slot_ms: int) -> DataFrame:
+    """The rows that have a time, with the start of its slot."""
+    return rows.withColumn(name, slot_start("ts", slot_ms)).dropna(subset=name)
 
 
 def _added_to(table: KeyedTable, additions: Sequence[DataFrame], batch_id: int) -> DataFrame:
@@ -58,9 +62,8 @@ class TrafficWindows(PageViewJob):
         )
 
     def stream(self) -> DataFrame:
-        slot = f"ts - pmod(ts, {self.SLIDE_MS}) AS slot"
-        views = super().stream().where("ts IS NOT NULL")
-        return views.selectExpr(slot, "channel", "mid", "last_page_id IS NULL AS opens_visit")
+        views = _in_slots(super().stream(), "slot", self.SLIDE_MS)
+        return views.selectExpr("slot", "channel", "mid", "last_page_id IS NULL AS opens_visit")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         visitor = self.visitors.schema.names
@@ -118,8 +121,9 @@ class HotItems(PageViewJob):
         )
 
     def stream(self) -> DataFrame:
-        of_item = "page_id = 'good_detail' AND page_item IS NOT NULL AND ts IS NOT NULL"
-        return super().stream().where(of_item).selectExpr(_HOUR_START, "page_item", "1L AS views")
+        views = _in_slots(super().stream(), "hour_start", HOUR_MS)
+        of_items = views.where(F.col("page_id") == ITEM_PAGE).where("page_item IS NOT NULL")
+        return of_items.selectExpr("hour_start", "page_item", "1L AS views")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = self.cached(self._per_item(batch))
@@ -163,9 +167,9 @@ class ErrorRates(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         device = self.devices.schema.names
-        logs = parse_logs(batch, sections=()).where("ts IS NOT NULL")
+        logs = _in_slots(parse_logs(batch, sections=()), "hour_start", HOUR_MS)
         tallies = logs.selectExpr(
-            _HOUR_START,
+            "hour_start",
             "version_code",
             "IF(err IS NULL, NULL, mid) AS mid",
             "1L AS logs",
