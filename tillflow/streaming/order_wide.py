@@ -85,11 +85,16 @@ class OrderWide(StreamJob):
         batch = self.cached(batch)
         arrived = batch.where("is_header").select(*ORDER_INFO.names)
         lines = batch.where("NOT is_header AND order_id IS NOT NULL").select(*ORDER_DETAIL.names)
-        users, provinces = self.dimensions.users(self.spark), self.dimensions.provinces(self.spark)
-        headers = self.cached(orders.enriched_headers(arrived, users, provinces))
+        headers, earlier_headers, earlier_lines = run_together(
+            self.spark,
+            lambda: self._enriched(arrived),
+            lambda: self._partners(self.waiting_headers, lines, "order_id", batch_id),
+            lambda: self._partners(self.waiting_lines, arrived, "id", batch_id),
+        )
+        sides = headers.unionByName(earlier_headers), lines.unionByName(earlier_lines)
         undated = orders.with_order_time(arrived).where("create_date IS NULL")
         self.write(
-            lambda: self._pair(headers, lines, batch_id),
+            lambda: self._upsert_pairs(*sides, batch_id),
             lambda: self.waiting_headers.append(_with_period(headers), batch_id),
             lambda: self.waiting_lines.append(_with_period(lines), batch_id),
             lambda: self.quarantine.upsert(quarantined(undated, F.lit("no_valid_time")), batch_id),
@@ -99,13 +104,11 @@ class OrderWide(StreamJob):
         """The wide order table as it stands."""
         return self.table.read()
 
-    def _pair(self, headers: DataFrame, lines: DataFrame, batch_id: int) -> None:
-        earlier_headers, earlier_lines = run_together(
-            self.spark,
-            lambda: self._partners(self.waiting_headers, lines, "order_id", batch_id),
-            lambda: self._partners(self.waiting_lines, headers, "id", batch_id),
-        )
-        headers, lines = headers.unionByName(earlier_headers), lines.unionByName(earlier_lines)
+    def _enriched(self, headers: DataFrame) -> DataFrame:
+        users, provinces = self.dimensions.users(self.spark), self.dimensions.provinces(self.spark)
+        return self.cached(orders.enriched_headers(headers, users, provinces))
+
+    def _upsert_pairs(self, headers: DataFrame, lines: DataFrame, batch_id: int) -> None:
         line_ids = lines.selectExpr("id AS detail_id")
         pairs, placed = run_together(
             self.spark,
