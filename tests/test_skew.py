@@ -65,6 +65,12 @@ def test_a_timeline_puts_no_hot_key_in_one_window(spark, events):
     assert pieces.agg(F.max("count")).first()[0] <= 100
 
 
+def test_a_key_can_be_cut_into_many_thousands_of_pieces(spark, as_if_huge):
+    rows = spark.range(90_000).selectExpr("0 AS key", "id AS seq")
+    counted = Timeline(rows, ["key"], ["seq"]).scan(rows, number=running_sum(F.lit(1)))
+    assert counted.where("number = seq + 1").count() == 90_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_a_plain_one_and_is_balanced(spark, events, as_if_huge, how):
     few = spark.range(600).selectExpr("id DIV 2 AS key", "id AS partner")

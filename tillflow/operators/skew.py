@@ -105,8 +105,10 @@ def spread_join(
     def with_pieces(side: DataFrame) -> DataFrame:
         return null_safe_join(side, F.broadcast(hot.pieces), on, "left").fillna({"_pieces": 1})
 
-    salt = F.pmod(F.xxhash64(*many.columns), F.col("_pieces"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    # The salt comes from the row's content, so that a retried task places the row as before.
+    pieces = F.col("_pieces")
+    salt = F.when(pieces > 1, F.pmod(F.xxhash64(*many.columns), pieces)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     salted = with_pieces(many).withColumn("_salt", salt).drop("_pieces")
     repeated = with_pieces(few).withColumn("_salt", every_salt).drop("_pieces")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import ColumnOrName, column
+from tillflow.functions.columns import ColumnOrName, column, evaluated_once
 from tillflow.operators.skew import SAMPLE_SEED, HotKeys, null_safe_join, sample_rate
 
 _HOT = "_hot"
@@ -25,7 +25,11 @@ _OPENS_WITH_RESTART = "_opens_with_restart"
 
 @dataclass(frozen=True)
 class Running:
-    """A running aggregate whose results over consecutive stretches of rows can be combined."""
+    """A running aggregate whose results over consecutive stretches of rows can be combined.
+
+    `aggregate` must also be able to reduce its own results. `combine` joins the result for earlier
+    rows, which is null if there are none, with the one for later rows.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -133,7 +137,9 @@ class Timeline:
         for bit in reversed(range(self._most_cuts.bit_length())):
             probe = F.col(_PIECE) + (1 << bit)
             passed = F.get("_cuts", probe - 1) < position
-            rows = rows.withColumn(_PIECE, F.when(passed, probe).otherwise(F.col(_PIECE)))
+            # A step uses the one before three times, so inlining them would take exponential time.
+            narrowed = evaluated_once(F.when(passed, probe).otherwise(F.col(_PIECE)))
+            rows = rows.withColumn(_PIECE, narrowed)
         return rows.drop("_cuts")
 
     def _within_piece(self, values: dict[str, Running], has_runs: bool) -> dict[str, Column]:

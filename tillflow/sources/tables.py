@@ -130,12 +130,12 @@ class Table:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. With a stream's `batch_id`, doing so a second time has no effect."""
         if commit := self._next_commit(batch_id):
-            self._publish(conform(rows, self.schema), commit)
+            self._publish(self._merge(conform(rows, self.schema)), commit)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make `rows` the whole content. This suits small state that is rewritten every batch."""
         if commit := self._next_commit(batch_id, fold=False):
-            self._publish(conform(rows, self._stored_schema), commit._replace(first=0))
+            self._publish(self._merge(conform(rows, self._stored_schema)), commit._replace(first=0))
 
     def superseded(self) -> list[str]:
         """The folders that are no longer part of the table.
@@ -215,7 +215,6 @@ class Table:
 
     def _publish(self, rows: DataFrame, commit: Commit, folding: bool = False) -> None:
         filed = [self.partition_by] if self.partition_by else []
-        rows = self._merge(rows)
         if filed or folding:
             # This gathers each partition into few files, yet splits a large one over many tasks.
             rows = rows.hint("rebalance", *filed)
@@ -236,7 +235,8 @@ class Table:
             tail = self._commits()[-FOLD_EVERY:]
             if len(tail) < FOLD_EVERY or len({commit.last - commit.first for commit in tail}) > 1:
                 return
-            self._publish(self._scan(tail), tail[-1]._replace(first=tail[0].first), folding=True)
+            folded = tail[-1]._replace(first=tail[0].first)
+            self._publish(self._merge(self._scan(tail)), folded, folding=True)
 
     def _remove_superseded(self) -> None:
         """Remove folders that this object wrote, once readers have had time to finish with them."""
@@ -274,11 +274,17 @@ class KeyedTable(Table):
         self._stored_schema = extended(schema, _write=LONG, _removed=FLAG)
 
     def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, replacing: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        *,
+        replacing: DataFrame | None = None,
+        unique: bool = False,
     ) -> None:
         """Insert or replace rows by key, and remove the stored rows `replacing` that `rows` lacks.
 
-        With a stream's `batch_id`, doing so a second time has no effect.
+        With a stream's `batch_id`, doing so a second time has no effect. `unique` promises that no
+        key occurs twice in `rows` and `replacing` together, which saves a shuffle.
         """
         commit = self._next_commit(batch_id)
         if not commit:
@@ -291,7 +297,7 @@ class KeyedTable(Table):
         written = stamped(rows, removed=False)
         if replacing is not None:
             written = written.unionByName(stamped(replacing, removed=True))
-        self._publish(written, commit)
+        self._publish(written if unique else self._merge(written), commit)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """On a keyed table, adding rows is upserting them."""

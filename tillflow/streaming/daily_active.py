@@ -65,7 +65,7 @@ class DailyActive(StreamJob):
         unplaced = batch.where(f"NOT ({visits.HAS_DEVICE_AND_TIME})")
         reason = F.expr("IF(mid IS NULL, 'no_mid', 'no_ts')")
         self.write(
-            lambda: self.table.upsert(rows, batch_id),
+            lambda: self.table.upsert(rows, batch_id, unique=True),
             lambda: self.quarantine.upsert(quarantined(unplaced, reason), batch_id),
         )
 

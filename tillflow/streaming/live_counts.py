@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.columns import union_all
 from tillflow.functions.labels import ITEM_PAGE
 from tillflow.functions.times import HOUR_MS, MINUTE_MS, event_date, event_hour, slot_start
 from tillflow.operators.enrich import look_up
@@ -25,11 +26,9 @@ def _in_slots(rows: DataFrame, name: str, slot_ms: int) -> DataFrame:
 
 
 def _added_to(table: KeyedTable, additions: Sequence[DataFrame], batch_id: int) -> DataFrame:
-    """The table's counters for the keys of `additions`, with those added."""
-    added, *more = additions
-    stored = table.matching(added, table.keys, before=batch_id)
-    for rows in more:
-        added = added.unionByName(rows, allowMissingColumns=True)
+    """The table's counters with `additions` added. The first of them names all keys concerned."""
+    stored = table.matching(additions[0], table.keys, before=batch_id)
+    added = union_all(additions)
     counters = [name for name in added.columns if name not in table.keys]
     return summing(table.keys)(added.union(stored.select(*added.columns))).fillna(0, counters)
 

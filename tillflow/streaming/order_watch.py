@@ -97,7 +97,7 @@ class ProvinceRevenue(StreamJob):
         self.write(
             lambda: self.revenue.upsert(named, batch_id, replacing=outdated),
             lambda: self.buyers.append(moves, batch_id),
-            lambda: self.orders.upsert(winners, batch_id),
+            lambda: self.orders.upsert(winners, batch_id, unique=True),
         )
 
     def result(self) -> DataFrame:

@@ -116,9 +116,10 @@ class OrderWide(StreamJob):
             lambda: self.recall(self.placements, line_ids, ["detail_id"], batch_id),
         )
         winners = newer_than_stored(pairs, placed, "detail_id", orders.PAIR_VERSION)
+        moved = displaced_rows(winners.where("displaced.create_date != create_date"))
         self.write(
-            lambda: self.table.upsert(winners, batch_id, replacing=displaced_rows(winners)),
-            lambda: self.placements.upsert(winners, batch_id),
+            lambda: self.table.upsert(winners, batch_id, replacing=moved, unique=True),
+            lambda: self.placements.upsert(winners, batch_id, unique=True),
         )
 
     def _partners(self, waiting: Table, rows: DataFrame, order_id: str, batch_id: int) -> DataFrame:
