@@ -130,4 +130,4 @@ def test_a_job_and_a_query_from_the_command_line(spark, messy_dir, tmp_path):
 
 def test_topic_locations():
     assert topic("kafka://one:9092,two:9092/logs") == KafkaTopic("one:9092,two:9092", "logs")
-    assert topic("hdfs:///topics/logs") == FileTopic("hdfs:///topics/logs")
+    assert topic("hdfs:///topics/logs", 50) == FileTopic("hdfs:///topics/logs", 50)

@@ -31,7 +31,7 @@ def test_published_views_come_back_exactly(spark, messy_dir):
 
 def test_a_hot_key_is_written_by_many_tasks_and_stays_in_order(spark, tmp_path):
     views = frame(spark, "page_log", [{"mid": "hot", "seq": n * 37 % 500} for n in range(500)])
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         topics.write_messages(topics.to_messages(views, ["mid"], "mid"), f"{tmp_path}/topic", 4)
     files = sorted(Path(tmp_path).glob("topic/*/*.parquet"))
     assert len(files) > 1 and len({file.parent for file in files}) == 1

@@ -29,6 +29,8 @@ from tillflow.streaming.warehouse import Warehouse, WarehouseInputs
 
 SHOWN_ROWS = 100
 
+_TOPIC_OPTIONS = {"logs", "changes", "views", "headers", "lines"}
+
 # How the text of a ready-made query's parameter is read, where it isn't text itself.
 _PARAMETER_TYPES: dict[str, Callable[[str], object]] = {
     "periods": lambda last_day: Periods(date.fromisoformat(last_day)),
@@ -40,15 +42,17 @@ _PARAMETER_TYPES: dict[str, Callable[[str], object]] = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     options = _parser().parse_args(arguments)
+    for name in _TOPIC_OPTIONS & vars(options).keys():
+        setattr(options, name, topic(getattr(options, name), options.batch_limit))
     options.command(options)
 
 
-def topic(location: str) -> Topic:
+def topic(location: str, batch_limit: int | None = None) -> Topic:
     """A topic from `kafka://host:port/name`, or from a path or glob of Parquet files."""
     address = urlsplit(location)
     if address.scheme == "kafka":
-        return KafkaTopic(address.netloc, address.path.lstrip("/"))
-    return FileTopic(location)
+        return KafkaTopic(address.netloc, address.path.lstrip("/"), None, batch_limit)
+    return FileTopic(location, batch_limit)
 
 
 def _session() -> SparkSession:
@@ -158,11 +162,11 @@ def _needed(help_text: str, kind: Callable[[str], object] = str) -> dict:
 
 
 _OPTIONS = {
-    "--logs": _needed("the raw log topic", topic),
-    "--changes": _needed("the raw database change topic", topic),
-    "--views": _needed("the page view topic", topic),
-    "--headers": _needed("the order header topic", topic),
-    "--lines": _needed("the order line topic", topic),
+    "--logs": _needed("the raw log topic"),
+    "--changes": _needed("the raw database change topic"),
+    "--views": _needed("the page view topic"),
+    "--headers": _needed("the order header topic"),
+    "--lines": _needed("the order line topic"),
     "--routes": _needed("the table of routing lists"),
     "--users": _needed("the user snapshot"),
     "--provinces": _needed("the province snapshot"),
@@ -170,6 +174,7 @@ _OPTIONS = {
     "--output": _needed("where the tables are kept"),
     "--progress": _needed("where the position in the input is kept"),
     "--interval": {"default": BATCH_INTERVAL, "help": "the time between batches"},
+    "--batch-limit": {"type": int, "help": "the most files or Kafka records to take in a batch"},
     "--catch-up": {"action": "store_true", "help": "process what is waiting, then stop"},
     "--only": {
         "choices": ["routing", "log_split", "daily_active", "order_wide"],
@@ -189,7 +194,7 @@ _OPTIONS = {
     "--set": {"action": "append", "default": [], "metavar": "PARAMETER=VALUE"},
     "--save": {"help": "write the result to this new Parquet folder"},
 }
-_JOB = "--output --progress --interval --catch-up"
+_JOB = "--output --progress --interval --batch-limit --catch-up"
 _RAW_INPUTS = "--logs --changes --routes --users --provinces"
 _DIMENSIONS = "--users --provinces --dimension-store"
 _COMMANDS = {

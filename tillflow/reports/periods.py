@@ -41,11 +41,6 @@ class Periods:
         """Each row once per period that holds its date."""
         return self.repeat(rows).where(self.holds(day))
 
-    def with_total(self, rows: DataFrame, every_row: DataFrame, value: str) -> DataFrame:
-        """Add the period's `total` of a column of `every_row`. One row per period is broadcast."""
-        totals = every_row.groupBy("days").agg(F.sum(value).alias("total"))
-        return rows.join(F.broadcast(totals), "days")
-
     def blanks(self, spark: SparkSession, **labels: list) -> DataFrame:
         """One row per period and label, to add to a report's input so that each gets a result."""
         rows = self.repeat(spark.range(1, numPartitions=1)).drop("id")

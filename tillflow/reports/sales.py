@@ -89,12 +89,14 @@ def category_share(lines: DataFrame, skus: DataFrame, periods: Periods, top: int
     """Order lines of the largest categories in each period, with all the rest as one slice."""
     sold = _sold_by(lines, skus, "category", periods)
     largest = top_ranked(sold, ["days"], [F.isnull("category"), F.desc("lines"), "category"], top)
-    slices = F.expr("IF(category IS NULL, NULL, struct(rank, category AS name, lines AS value))")
-    rest = f"""named_struct('rank', {top + 1}, 'name', '{OTHER}',
-                            'value', total - aggregate(slices.value, 0L, (a, b) -> a + b))"""
-    named = largest.groupBy("days").agg(F.collect_list(slices).alias("slices"))
-    with_rest = f"inline(array_append(slices, {rest}))"
-    return periods.with_total(named, sold, "lines").selectExpr("days", with_rest).where("value > 0")
+    # This is at most `top` rows per period, and so safe to broadcast.
+    named = largest.selectExpr("days", "category", "rank", "category AS name")
+    return (
+        sold.join(F.broadcast(named), ["days", "category"], "left")
+        .fillna({"rank": top + 1, "name": OTHER})
+        .groupBy("days", "rank", "name")
+        .agg(F.sum("lines").alias("value"))
+    )
 
 
 def _sold_by(lines: DataFrame, skus: DataFrame, by: str, periods: Periods) -> DataFrame:

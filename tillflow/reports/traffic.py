@@ -58,7 +58,8 @@ def channel_views(views: DataFrame, periods: Periods) -> DataFrame:
     """Each channel's page views and its share of all views, in each period."""
     channels = periods.assign(periods.clip(views)).groupBy("days", "channel")
     counts = channels.agg(F.count("*").alias("pv"))
-    shares = periods.with_total(counts, counts, "pv")
+    one_per_period = counts.groupBy("days").agg(F.sum("pv").alias("total"))
+    shares = counts.join(F.broadcast(one_per_period), "days")
     return shares.selectExpr("days", "channel", "pv", "100 * pv / total AS share_pct")
 
 
