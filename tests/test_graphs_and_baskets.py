@@ -39,7 +39,9 @@ def test_a_public_device_links_nobody(spark):
     ]
 
 
-@pytest.mark.parametrize("sizes", [[60, 60, 55] + [3] * 40, [25] * 12 + [2] * 30])
+@pytest.mark.parametrize(
+    "sizes", [[60, 60, 55] + [3] * 40, [25] * 12 + [2] * 30, [50, 40, 30] + [9] * 14 + [3] * 20]
+)
 def test_top_partners_equal_counting_every_pair(spark, monkeypatch, sizes):
     monkeypatch.setattr(baskets, "CLASSES_PER_BLOCK", 4)
     chance = random.Random(len(sizes))
@@ -63,6 +65,19 @@ def test_two_orders_of_a_whole_catalogue_need_no_list_of_its_pairs(spark):
     assert tuples(ranked, "item", "other") == [(1, 0), (1, 2), (99_999, 0), (99_999, 1)]
 
 
+def test_a_giant_order_stays_cheap_when_smaller_ones_tell_all_its_items_apart(spark):
+    side = 35
+    cells = spark.range(side**3).selectExpr("id AS item")
+    # Each item lies in the giant order and on three lines of a cube, which only it has in common.
+    lines = f"""array(-1, 3 * (item DIV {side}), 3 * (item % {side**2}) + 1,
+                      3 * (item DIV {side**2} * {side} + item % {side}) + 2)"""
+    contents = materialize(cells.selectExpr(f"explode({lines}) AS basket", "item"))
+    ranked = baskets.top_partners(contents, partners=2, least_shared=2)
+    item = side**2 + side + 1
+    best = tuples(ranked.where(f"item = {item}"), "other", "together")
+    assert best == [(side + 1, 2), (side**2 + 1, 2)]
+
+
 def test_a_funnel_is_followed_across_the_pieces_of_one_session(spark, as_if_huge):
     trails = {
         "paid": ["home", "good_detail", "cart", "trade", "payment"],

@@ -1,11 +1,22 @@
-"""Exact top partners of each item, without listing every pair of items in a large basket."""
+"""Exact top partners of each item, without listing every pair of items in a large basket.
+
+Pairs are counted directly only in small baskets, where a row yields a bounded number of them.
+Larger baskets are taken in tiers of size. Within a tier, items that lie in exactly the same baskets
+of that size or more are interchangeable and form a class. Sharing is counted between classes, and
+only the lowest few items of a class can win a tie. One order for the entire catalogue is thus a
+single class, and costs no more than its rows.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.cluster.scratch import materialize, materialize_counted
+from tillflow.cluster.scratch import materialize
+from tillflow.functions.columns import union_all
 from tillflow.operators.ranking import top_ranked
 from tillflow.operators.skew import HotKeys, spread_join
 
@@ -13,25 +24,44 @@ SMALL_BASKET = 32
 CLASSES_PER_BLOCK = 512
 
 
+class _Tier(NamedTuple):
+    """Each `item` with its `class`, the lowest item in it, and the baskets `shared` by classes."""
+
+    classes: DataFrame
+    shared: DataFrame
+
+
 def top_partners(
     contents: DataFrame, partners: int, least_shared: int, small_basket: int = SMALL_BASKET
 ) -> DataFrame:
     """Rank each `item`'s `other` items by `together`, the baskets they share; ties to the lower.
 
-    `contents` is a stored table of distinct (`basket`, `item`) rows.
-
-    Pairs are counted directly only in small baskets, where a row yields a bounded number of them.
-    In large baskets, items that lie in exactly the same ones are interchangeable and form a class.
-    Sharing is counted between classes, and only the lowest few items of a class can win a tie. One
-    order for the entire catalogue is thus a single class, and costs no more than its rows.
+    `contents` is a stored table of distinct (`basket`, `item`) rows. The sizes of each tier are
+    `small_basket` times those of the one below.
     """
-    hot_baskets = HotKeys(contents, ["basket"])
-    sizes = contents.groupBy("basket").count()
-    large, any_large = materialize_counted(sizes.where(F.col("count") > small_basket).drop("count"))
-    counted = _count_pairs(spread_join(contents, large, ["basket"], "left_anti", hot_baskets))
-    if any_large:
-        in_large = spread_join(contents, large, ["basket"], "left_semi", hot_baskets)
-        counted = _add_large_baskets(materialize(counted), in_large, partners, least_shared)
+    hot = HotKeys(contents, ["basket"])
+    sizes = contents.groupBy("basket").count().where(F.col("count") > small_basket)
+    large = materialize(sizes.selectExpr("basket", f"floor(log({small_basket}, count)) AS level"))
+
+    def rows_of(baskets: DataFrame, how: str = "left_semi") -> DataFrame:
+        return spread_join(contents, baskets, ["basket"], how, hot)
+
+    tiers: list[_Tier] = []
+    candidates = []
+    for (level,) in sorted(large.select("level").distinct().collect(), reverse=True):
+        classes = _classes(rows_of(large.where(F.col("level") >= level)))
+        members = spread_join(rows_of(large.where(F.col("level") == level)), classes, ["item"])
+        shared = materialize(_shared_by_classes(members))
+        class_pairs = _completed(shared.toDF("item", "other", "together"), tiers)
+        frequent = class_pairs.where(F.col("together") >= least_shared)
+        candidates.append(_best_of_classes(frequent, classes, partners))
+        tiers.append(_Tier(classes, shared))
+
+    counted = _count_pairs(rows_of(large, "left_anti"))
+    if tiers:
+        # A pair's count is complete in the lowest tier that it occurs in, and too low in others.
+        every = union_all([_completed(materialize(counted), tiers), *candidates])
+        counted = every.groupBy("item", "other").agg(F.max("together").alias("together"))
     frequent = counted.where(F.col("together") >= least_shared)
     return top_ranked(frequent, ["item"], [F.desc("together"), "other"], partners)
 
@@ -48,31 +78,12 @@ def _count_pairs(in_small: DataFrame) -> DataFrame:
     )
 
 
-def _add_large_baskets(
-    counted: DataFrame, in_large: DataFrame, partners: int, least_shared: int
-) -> DataFrame:
-    """Complete the small-basket counts, and add the best pairs that share only large baskets."""
-    # A class is named by a 128-bit fingerprint of its set of baskets, which needs no list of them.
+def _classes(rows: DataFrame) -> DataFrame:
+    """Group items by a 128-bit fingerprint of their set of baskets, which needs no list of them."""
     halves = (F.hex(F.bit_xor(F.xxhash64("basket", F.lit(half)))) for half in (1, 2))
-    classes = materialize(in_large.groupBy("item").agg(F.concat_ws("-", *halves).alias("class")))
-    others = classes.selectExpr("item AS other", "class AS other_class")
-    shared = materialize(_shared_by_classes(spread_join(in_large, classes, ["item"])))
-
-    # One more than needed is kept, because an item turns up among its own class's best.
-    leaders = top_ranked(others, ["other_class"], ["other"], partners + 1).drop("rank")
-    offers = spread_join(shared.where(F.col("shared") >= least_shared), leaders, ["other_class"])
-    best = top_ranked(offers, ["class"], [F.desc("shared"), "other"], partners + 1)
-    large_only = spread_join(classes, best, ["class"]).where("item != other")
-
-    classed = spread_join(counted, classes, ["item"], "left")
-    classed = spread_join(classed, others, ["other"], "left", HotKeys(counted, ["other"]))
-    completed = spread_join(classed, shared, ["class", "other_class"], "left")
-    return (
-        completed.selectExpr("item", "other", "together + coalesce(shared, 0) AS together")
-        .unionByName(large_only.selectExpr("item", "other", "shared AS together"))
-        .groupBy("item", "other")
-        .agg(F.max("together").alias("together"))
-    )
+    marked = materialize(rows.groupBy("item").agg(F.concat_ws("-", *halves).alias("mark")))
+    lowest = marked.groupBy("mark").agg(F.min("item").alias("class"))
+    return materialize(spread_join(marked, lowest, ["mark"]).select("item", "class"))
 
 
 def _shared_by_classes(classed: DataFrame) -> DataFrame:
@@ -88,3 +99,27 @@ def _shared_by_classes(classed: DataFrame) -> DataFrame:
     mirrored = tiled.selectExpr("basket", "class AS other_class", "col AS row", "row AS col")
     met = tiled.join(mirrored.hint("merge"), ["basket", "row", "col"])
     return met.groupBy("class", "other_class").agg(F.count("*").alias("shared"))
+
+
+def _completed(pairs: DataFrame, tiers: Sequence[_Tier]) -> DataFrame:
+    """Add to each pair's `together` the baskets that it shares in the given tiers."""
+    for tier in tiers:
+        others = tier.classes.toDF("other", "other_class")
+        classed = spread_join(pairs, tier.classes, ["item"], "left")
+        classed = spread_join(classed, others, ["other"], "left", HotKeys(pairs, ["other"]))
+        found = spread_join(classed, tier.shared, ["class", "other_class"], "left")
+        total = "together + coalesce(shared, 0) AS together"
+        pairs = materialize(found.selectExpr("item", "other", total))
+    return pairs
+
+
+def _best_of_classes(class_pairs: DataFrame, classes: DataFrame, partners: int) -> DataFrame:
+    """Each item's best partners by the counts of their classes."""
+    # One more than needed is kept, because an item turns up among its own class's best.
+    kept = partners + 1
+    leaders = top_ranked(classes.toDF("other", "other_class"), ["other_class"], ["other"], kept)
+    by_class = class_pairs.toDF("class", "other_class", "together")
+    offers = spread_join(by_class, leaders.drop("rank"), ["other_class"])
+    best = top_ranked(offers, ["class"], [F.desc("together"), "other"], kept)
+    chosen = spread_join(classes, best, ["class"]).where("item != other")
+    return chosen.select("item", "other", "together")
