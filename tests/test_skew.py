@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import physical_plan, settings, tuples
+from tillflow.operators import skew
 from tillflow.operators.ranking import latest_per_id
 from tillflow.operators.skew import PIECE_ROWS_SETTING, HotKeys, spread_join
 from tillflow.operators.timeline import Timeline, first_known, last_known, running_max, running_sum
@@ -71,6 +72,16 @@ def test_a_key_can_be_cut_into_many_thousands_of_pieces(spark, as_if_huge):
     assert counted.where("number = seq + 1").count() == 90_000
 
 
+def test_pieces_grow_rather_than_multiply_beyond_their_limit(events, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_PIECES", 10)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    timeline = Timeline(events, ["key"], ["seq"])
+    counted = timeline.scan(events, number=running_sum(F.lit(1))).where("key = 0")
+    assert 5 <= counted.select(timeline.piece_keys).distinct().count() <= 15
+    numbers = tuples(counted, "seq", "number")
+    assert [number for _, number in numbers] == list(range(1, len(numbers) + 1))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_a_plain_one_and_is_balanced(spark, events, as_if_huge, how):
     few = spark.range(600).selectExpr("id DIV 2 AS key", "id AS partner")

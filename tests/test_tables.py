@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import physical_plan, tuples
 from tillflow.cluster.scratch import materialize, scratch_scope, shared_folder
 from tillflow.schemas import DATE, LONG, TEXT, record
-from tillflow.sources import tables
+from tillflow.sources import pruning, tables
 from tillflow.sources.pruning import ranges_around
 from tillflow.sources.tables import KeyedTable, Table
 
@@ -114,6 +114,14 @@ def test_a_lookup_is_narrowed_to_the_probes_partitions_and_values(plain, rows, a
     assert "PushedFilters: [Or(" in physical_plan(plain.near(probe))
 
 
+def test_a_widely_scattered_probe_misses_nothing(plain, rows, as_if_huge, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_NAMED_PARTITIONS", 1)
+    ids = [sign * 2**bit for sign in (-1, 1) for bit in range(63)]
+    scattered = rows(*[(day, number, 0, None) for number in ids for day in (MONDAY, TUESDAY)])
+    plain.append(scattered)
+    assert plain.matching(scattered, ["dt", "id"]).count() == 2 * len(ids)
+
+
 def test_a_straggler_does_not_widen_a_lookup_to_all_history(spark):
     probe = spark.range(99_000, 100_000).union(spark.range(5, 6))
     assert spark.range(100_000).where(ranges_around(probe, "id")).count() == 1_001
