@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import date
 from itertools import count
+from threading import Event
 
 import pytest
 
@@ -14,7 +15,7 @@ from tillflow.sources.topics import FileTopic
 from tillflow.streaming.change_routing import ChangeRouting
 from tillflow.streaming.change_state import OrdersWithUserThen, UnpaidOrders, UserDimension
 from tillflow.streaming.daily_active import DailyActive
-from tillflow.streaming.job import drain
+from tillflow.streaming.job import drain, stop_between_batches
 from tillflow.streaming.log_split import LogSplit
 from tillflow.streaming.order_watch import UnmatchedOrderRows
 from tillflow.streaming.order_wide import OrderWide
@@ -60,6 +61,22 @@ def test_a_job_runs_every_five_seconds_by_default(spark, shop):
         query.stop()
 
 
+def test_stopping_lets_the_current_batch_finish(spark, shop):
+    begun = Event()
+
+    class WatchedSplit(LogSplit):
+        def process(self, batch, batch_id):
+            begun.set()
+            super().process(batch, batch_id)
+
+    shop.send("app_log", {"payload": "{}"})
+    job = WatchedSplit(spark, shop["app_log"], *shop.locations)
+    query = job.start()
+    assert begun.wait(60)
+    stop_between_batches(query)
+    assert not query.isActive and all(table.last_batch_id == 0 for table in job.tables())
+
+
 def test_a_job_leaves_no_settings_or_cached_rows_behind(spark, shop):
     shop.send("app_log", {"payload": "{}"})
     before = spark.conf.getAll

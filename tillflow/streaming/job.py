@@ -11,6 +11,7 @@ so a hot key is harmless.
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import Self
@@ -124,6 +125,14 @@ def drain(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
+def stop_between_batches(query: StreamingQuery, patience_seconds: float = 60) -> None:
+    """Stop a job once it is idle. If it stays busy, the interrupted batch is redone on restart."""
+    deadline = time.monotonic() + patience_seconds
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.05)
+    query.stop()
+
+
 def quarantine_table(spark: SparkSession, output: str, name: str) -> KeyedTable:
     """Where a job sets aside the records it cannot use, each once, with the reason."""
     return KeyedTable(spark, f"{output}/quarantine/{name}", QUARANTINED, keys=["seq"])

@@ -9,7 +9,7 @@ raw changes -> ChangeRouting -> dimensions ----------+          |
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from tillflow.sources.inputs import input_path
 from tillflow.sources.topics import Topic, open_stream
 from tillflow.streaming.change_routing import ChangeRouting
 from tillflow.streaming.daily_active import DailyActive
-from tillflow.streaming.job import BATCH_INTERVAL
+from tillflow.streaming.job import BATCH_INTERVAL, stop_between_batches
 from tillflow.streaming.log_split import LogSplit
 from tillflow.streaming.order_wide import OrderWide
 
@@ -107,9 +107,11 @@ class Warehouse:
         The backlog of changes is routed first, so that no fact meets an outdated dimension.
         """
         self.routing.catch_up()
-        with ExitStack() as stack:
-            queries = []
+        queries = []
+        try:
             for job in (self.routing, self.log_split, self.order_wide, self.daily_active):
                 queries.append(job.start(interval))
-                stack.callback(queries[-1].stop)
             yield queries
+        finally:
+            for query in queries:
+                stop_between_batches(query)
