@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -49,9 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table lasts until the enclosing `scratch_scope` ends, or else until the application does.
     """
-    folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    return materialize_steps(rows.sparkSession, lambda: rows)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and remove the tables that it made on the way."""
+    folder = Folder(spark, shared_folder(spark))
     name = f"step-{uuid4().hex}"
-    stored = write_table(rows, folder / name)
+    with scratch_scope():
+        stored = write_table(steps(), folder / name)
     if scope := _scope.get():
         scope.callback(folder.remove, name)
     else:

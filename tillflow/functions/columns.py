@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
 
@@ -42,6 +43,32 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once even where a lambda in the body refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant(value: object, kind: str) -> Column:
+    """Nested lists and dictionaries as one literal of the given SQL type."""
+    return F.from_json(F.lit(json.dumps(value)), kind, {"mode": "FAILFAST"})
+
+
+def fresh_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken, name = {name.lower() for name in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_fields(rows: DataFrame, record: Column) -> DataFrame:
+    """Compute a struct once per row and add its fields as columns, replacing any of their names."""
+    name = fresh_name(rows, "record")
+    rows = rows.withColumn(name, evaluated_once(record))
+    fields = rows.schema[name].dataType.names
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Fit rows to a schema by name: cast what is there, add nulls for the rest, drop extras."""
     present = {field.name: field.dataType for field in rows.schema}

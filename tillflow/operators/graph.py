@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.cluster.scratch import materialize, materialize_counted
 from tillflow.cluster.sizes import fits_broadcast
+from tillflow.cluster.workers import prepare_workers
 from tillflow.operators.skew import HotKeys, spread_join
 
 STEPS_PER_CHECKPOINT = 5
@@ -42,6 +43,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def lowest_connected(links: np.ndarray, size: int) -> np.ndarray:
+    """Within a task: for each of `size` nodes, the lowest that it reaches over two rows of ends."""
+    root = np.arange(size)
+    while (root[links[0]] != root[links[1]]).any():
+        np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _known_connections(edges: DataFrame, seed: Column) -> DataFrame:
     """Each node with the lowest-hash node that it reaches within one Arrow batch of edges."""
 
@@ -49,13 +60,11 @@ def _known_connections(edges: DataFrame, seed: Column) -> DataFrame:
         for batch in batches:
             ends, hashes = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
             by_hash, numbers = np.unique(np.c_[hashes, ends], axis=0, return_inverse=True)
-            nodes, links, root = by_hash[:, 1], numbers.reshape(2, -1), np.arange(len(by_hash))
-            while (root[links[0]] != root[links[1]]).any():
-                np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch({"node": nodes, "component": nodes[root]})
+            nodes = by_hash[:, 1]
+            roots = lowest_connected(numbers.reshape(2, -1), len(nodes))
+            yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
+    prepare_workers(edges.sparkSession)
     hashed = edges.select("a", "b", F.xxhash64("a", seed), F.xxhash64("b", seed))
     return hashed.mapInArrow(connect, "node long, component long")
 
