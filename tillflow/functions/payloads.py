@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillflow.functions.columns import ColumnOrName, column, evaluated_once
-from tillflow.schemas import DOUBLE, FLAG, LONG, TEXT, record
+from tillflow.functions.columns import ColumnOrName, column, evaluated_once, let
+from tillflow.schemas import DOUBLE, FLAG, LONG, TEXT, extended, record
 
 _INTEGER = r"\A-?\d+\z"
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][-+]?\d+)?\z"
@@ -18,6 +20,12 @@ _STRICT_SYNTAX = {
     "columnNameOfCorruptRecord": "mismatch",
 }
 
+# A name that no payload can know, and so cannot use to close or reopen what is wrapped around it.
+_SEAL = f"s{uuid4().hex}"
+
+_BEYOND_A_DOUBLE = r"\d(?:[\d.]{15}|[eE])"
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+
 
 def as_text(kind: T.DataType) -> T.DataType:
     """The same nesting with text for every number, so that quoted and bare numbers read alike."""
@@ -34,19 +42,37 @@ def with_document(records: DataFrame, schema: T.StructType) -> DataFrame:
     A member or array element of the wrong shape becomes null and spoils nothing else. `from_json`
     is the faster reader but drops the neighbours of such a member, so the few payloads that it
     flags are read again as variants. Both readers ignore whatever follows the first value; the
-    payload is therefore wrapped, and counts only if the wrapper is read to its end.
+    payload therefore counts only if a seal that is put behind it is read as the very next value.
     """
-    wrapped = F.concat(F.lit('{"values":['), "payload", F.lit('],"closed":true}'))
-    wrapper = record(values=T.ArrayType(as_text(schema)), closed=FLAG, mismatch=TEXT).simpleString()
-    fast = F.from_json(wrapped, wrapper, _STRICT_SYNTAX)
-    careful = F.try_variant_get(F.try_parse_json(wrapped), "$", wrapper)
-    either = F.when(F.expr("doc.mismatch IS NULL"), F.col("doc")).otherwise(careful)
-    only_value = F.expr("IF(doc.closed AND array_size(doc.values) = 1, get(doc.values, 0), NULL)")
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), "payload", F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+    def wrapper(content: T.StructType) -> str:
+        values = T.ArrayType(extended(content, **{_SEAL: FLAG}))
+        return record(**{_SEAL: values}, mismatch=TEXT).simpleString()
+
+    fast = F.from_json(wrapped, wrapper(as_text(schema)), _STRICT_SYNTAX)
+    careful = F.try_variant_get(F.try_parse_json(wrapped), "$", wrapper(as_text(schema)))
+    # A variant cannot have a key twice. Such a payload keeps what the fast reader made of it.
+    well_formed = F.from_json(wrapped, wrapper(record()), _STRICT_SYNTAX)["mismatch"].isNull()
+    reread = F.coalesce(careful, F.when(well_formed, F.col("doc")))
+    either = F.when(F.expr("doc.mismatch IS NULL"), F.col("doc")).otherwise(reread)
+    only_value = F.expr(f"IF(get(doc.{_SEAL}, 1).{_SEAL}, get(doc.{_SEAL}, 0), NULL)")
     for step in (fast, either, only_value):
         records = records.withColumn("doc", evaluated_once(step))
     return records
 
 
+def json_value(text: Column) -> Column:
+    """A text as a variant; null unless it is exactly one JSON value with no key twice."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+
+    def first_if_sealed(values: Column) -> Column:
+        sealed = F.try_variant_get(values, "$[1]", "string") == _SEAL
+        return F.when(sealed, F.try_variant_get(values, "$[0]", "variant"))
+
+    return let(pair, first_if_sealed)
+
+
 def members(json_object: ColumnOrName, schema: T.StructType) -> Column:
     """The flat members of a well-formed JSON object, as a struct of texts."""
     return F.from_json(json_object, as_text(schema).simpleString())
@@ -55,13 +81,17 @@ def members(json_object: ColumnOrName, schema: T.StructType) -> Column:
 def object_member(name: str) -> Column:
     """The top-level member `name` of `doc` as JSON text if it is an object, else null.
 
-    Read as text, an object looks like a string that opens with a brace. Only payloads that hold
-    such a string are read again to tell the two apart.
+    Read as text, an object looks like a string that opens with a brace, and its numbers have passed
+    through doubles. Only payloads with such a string, or with a number that a double may alter, are
+    read again. Their numbers then travel as marked strings, and so keep every digit.
     """
     payload, text = F.col("payload"), F.col(f"doc.{name}")
     plain, escaped = (payload.contains(opening) for opening in _STRING_OPENING_WITH_BRACE)
-    as_object = F.try_variant_get(F.try_parse_json(payload), f"$.{name}", "struct<>")
-    return F.when(text.startswith("{") & (~(plain | escaped) | as_object.isNotNull()), text)
+    as_object = F.from_json(payload, f"{name} struct<{_SEAL} boolean>")[name]
+    is_object = text.startswith("{") & (~(plain | escaped) | as_object.isNotNull())
+    quoted = F.regexp_replace(payload, _UP_TO_NEXT_NUMBER, f'$1"{_SEAL}$2"')
+    exact = F.regexp_replace(F.from_json(quoted, f"{name} string")[name], f'"{_SEAL}([^"]*)"', "$1")
+    return F.when(is_object, F.when(payload.rlike(_BEYOND_A_DOUBLE), exact).otherwise(text))
 
 
 def may_mention(word: str) -> Column:
