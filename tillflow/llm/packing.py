@@ -4,6 +4,9 @@ This is best-fit decreasing for bins of variable size and cost (Crainic et al.,
 longest first, into the open sequence that they fill most tightly. When none has room, the length
 with the least cost per token that holds the piece is opened. In the end each sequence shrinks to
 the cheapest length that holds its contents. Only a document beyond the greatest length is cut.
+
+The cheapest length per token is wasted on pieces that fill it badly. So each length is tried in turn
+as the shortest that may be opened, and the plan with the least total cost is kept.
 """
 
 from __future__ import annotations
@@ -41,9 +44,19 @@ def sequence_costs(
     return {length: overhead + length + length**2 / attention_span for length in lengths}
 
 
-def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> np.ndarray:
+def cheapest_plan(lengths: Sequence[int], costs: Mapping[int, float]) -> np.ndarray:
+    """The cheapest of the `best_fit` plans, one for each shortest length to open."""
+
+    def total_cost(places: np.ndarray) -> float:
+        return sum(costs[capacity] for capacity in places[places[:, 1] == 0, 2].tolist())
+
+    return min((best_fit(lengths, costs, shortest) for shortest in sorted(costs)), key=total_cost)
+
+
+def best_fit(lengths: Sequence[int], costs: Mapping[int, float], shortest: int = 0) -> np.ndarray:
     """The sequence number, offset and final capacity of each piece, placed in the given order."""
-    by_unit_cost = sorted(costs, key=lambda size: (costs[size] / size, -size))
+    openable = (size for size in costs if size >= shortest)
+    by_unit_cost = sorted(openable, key=lambda size: (costs[size] / size, -size))
     by_cost = sorted(costs, key=lambda size: (costs[size], size))
     rooms: list[tuple[int, int]] = []
     loads: list[int] = []
@@ -98,7 +111,7 @@ def pack_sequences(
     def pack_lot(key: tuple[pa.Scalar, ...], lot: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("id", "ascending"), ("start", "ascending")]
         lot = lot.drop_columns("lot").sort_by(order)
-        places = best_fit(lot["length"].to_pylist(), costs)
+        places = cheapest_plan(lot["length"].to_pylist(), costs)
         places[:, 0] += key[0].as_py() << 32
         return pa.table([*lot.columns, *places.T], [*lot.column_names, *_PLACEMENT])
 
