@@ -61,8 +61,8 @@ def test_payment_chances_equal_walking_the_chain(spark, messy_dir, as_if_huge):
         assert chance == pytest.approx(chances[channel, page], rel=1e-9, abs=0)
 
 
-@pytest.mark.parametrize("max_pages_per_task", [100, 1])
-def test_both_ways_of_solving_the_chain_agree(spark, max_pages_per_task):
+@pytest.mark.parametrize("block_pages", [100, 2, 1])
+def test_the_size_of_a_block_changes_no_chance(spark, block_pages):
     trails = [
         ["home", "cart", "payment", "home"],
         ["home", "help", "help"],
@@ -74,7 +74,7 @@ def test_both_ways_of_solving_the_chain_agree(spark, max_pages_per_task):
         for number, trail in enumerate(trails)
         for page in trail
     ]
-    chances = page_flow.payment_chances(frame(spark, "page_log", views), max_pages_per_task)
+    chances = page_flow.payment_chances(frame(spark, "page_log", views), block_pages)
     assert tuples(chances, "page_id", "views", "chance") == [
         ("cart", 2, 0.5),
         ("help", 2, 0.0),

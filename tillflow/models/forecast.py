@@ -11,16 +11,19 @@ from tillflow.cluster.scratch import materialize, write_table
 from tillflow.functions.times import HOUR_MS, event_date, event_hour, midnight_millis
 
 WEEK_HOURS = 7 * 24
-HISTORY_WEEKS = 4
+HALF_LIFE_WEEKS = 4.0
 
 
-def forecast_traffic(views: DataFrame, start: date, output: str) -> DataFrame:
+def forecast_traffic(
+    views: DataFrame, start: date, output: str, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast the week from `start` from earlier views, beside what actually happened.
 
     A forecast is the channel's views in the last week, times the share of a week that falls on its
     weekday, times the share of a day that falls in its hour. The shares are pooled over all
-    channels and four weeks, which removes most of the noise of simply repeating the last week. The
-    `forecast` and its `quality` against that repetition are saved under `output`.
+    channels and all earlier weeks, whose weight halves with every `half_life_weeks` of age. That
+    removes most of the noise of simply repeating the last week. The `forecast` and its `quality`
+    against that repetition are saved under `output`.
     """
     origin = midnight_millis(start)
     known = views.where(f"channel IS NOT NULL AND ts < {origin + WEEK_HOURS * HOUR_MS}")
@@ -29,7 +32,7 @@ def forecast_traffic(views: DataFrame, start: date, output: str) -> DataFrame:
     history = counts.where("hour < 0")
 
     last_week = F.expr(f"sum(IF(hour >= -{WEEK_HOURS}, views, 0)) AS level")
-    shares = F.posexplode(F.lit(_weekly_shape(history))).alias("hour", "share")
+    shares = F.posexplode(F.lit(_weekly_shape(history, half_life_weeks))).alias("hour", "share")
     grid = history.groupBy("channel").agg(last_week).select("*", shares)
     observed = (
         counts.where(f"hour >= -{WEEK_HOURS}")
@@ -59,12 +62,13 @@ def forecast_traffic(views: DataFrame, start: date, output: str) -> DataFrame:
     return week.drop("week_before")
 
 
-def _weekly_shape(history: DataFrame) -> list[float]:
+def _weekly_shape(history: DataFrame, half_life_weeks: float) -> list[float]:
     """The share of a week's views in each of its 168 hours."""
-    recent = history.where(F.col("hour") >= -HISTORY_WEEKS * WEEK_HOURS)
-    slots = recent.groupBy(F.pmod("hour", F.lit(WEEK_HOURS))).agg(F.sum("views")).collect()
+    weeks_back = F.floor((-1 - F.col("hour")) / WEEK_HOURS)
+    weighted = F.sum(F.col("views") * F.pow(0.5, weeks_back / half_life_weeks))
+    slots = history.groupBy(F.pmod("hour", F.lit(WEEK_HOURS))).agg(F.round(weighted, 6)).collect()
     by_day, by_hour = [1] * 7, [1] * 24
-    for slot, views in slots:
+    for slot, views in sorted(slots):
         by_day[slot // 24] += views
         by_hour[slot % 24] += views
     return [day / sum(by_day) * hour / sum(by_hour) for day in by_day for hour in by_hour]

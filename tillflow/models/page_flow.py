@@ -1,4 +1,10 @@
-"""The page flow as a Markov chain: the chance of going on to pay from each page."""
+"""The page flow as a Markov chain: the chance of going on to pay from each page.
+
+The equations are solved by block Jacobi iteration. A channel's pages are dealt into blocks of
+bounded size, the most viewed together. A step solves every block exactly, which settles its loops
+and dead ends at once, and passes on only what flows between blocks. Most channels are one block
+and need one step. A long tail of rare pages costs a few more, and only in the blocks it touches.
+"""
 
 from __future__ import annotations
 
@@ -8,22 +14,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.cluster.scratch import materialize
+from tillflow.cluster.workers import prepare_workers
 from tillflow.functions.labels import PAYMENT_PAGE
 from tillflow.operators.sessions import VisitSessions
 from tillflow.operators.skew import HotKeys, spread_join
-from tillflow.operators.timeline import first_known, last_known, running_max
+from tillflow.operators.timeline import (
+    Timeline,
+    first_known,
+    last_known,
+    running_max,
+    running_sum,
+)
+
+BLOCK_PAGES = 1_000
 
-# A channel's equations are solved directly, in one task, if no channel has more pages than this.
-MAX_PAGES_PER_TASK = 2_000
-TOLERANCE = 1e-14
+# Steps end when no page gains more than this share of the chance that it has.
+TOLERANCE = 1e-13
 
 
-def payment_chances(views: DataFrame, max_pages_per_task: int = MAX_PAGES_PER_TASK) -> DataFrame:
+def payment_chances(views: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
     """Per channel and page, its views and the chance that a visitor there reaches payment."""
+    prepare_workers(views.sparkSession)
     moves = materialize(_moves(views))
-    pages = moves.groupBy("channel", "page_id").agg(F.sum("moves").alias("views"))
-    crowded = pages.groupBy("channel").count().where(F.col("count") > max_pages_per_task)
-    return _solve_directly(moves) if crowded.isEmpty() else _solve_iteratively(moves, pages)
+    pages = materialize(_pages(moves, block_pages))
+    links = materialize(_links(moves, pages))
+    inner = links.where("state.block = next.block").selectExpr(
+        "state.*", "next.place AS next_place", "share"
+    )
+    crossing = links.where("state.block != next.block")
+    hubs = HotKeys(crossing, ["next"])
+
+    goals = pages.where(F.col("page.page_id") == PAYMENT_PAGE)
+    inflow, chances = goals.selectExpr(
+        "state", "1D AS inflow"
+    ), goals.selectExpr("state", "0D AS chance")
+    while not inflow.isEmpty():
+        active = inner.join(inflow.select("state.block").distinct(), "block", "left_semi")
+        equations = active.unionByName(inflow.select("state.*", "inflow"), allowMissingColumns=True)
+        solved = equations.select("block.*", "*").drop("block").groupBy("channel", "number")
+        gains = materialize(
+            solved.applyInPandas(_solve, "channel string, number long, place long, gain double")
+            .selectExpr("struct(struct(channel, number) AS block, place) AS state", "gain")
+        )
+        chances = materialize(
+            chances.union(gains).groupBy("state").agg(F.expr("sum(chance) AS chance"))
+        )
+        inflow = materialize(
+            spread_join(crossing, gains.withColumnRenamed("state", "next"), ["next"], hot=hubs)
+            .groupBy("state")
+            .agg(F.expr("sum(share * gain) AS inflow"))
+            .join(chances, "state", "left")
+            .where(f"inflow > {TOLERANCE} * coalesce(chance, 0)")
+        )
+    known = pages.join(chances, "state", "left")
+    return known.selectExpr("page.*", "views", "least(coalesce(chance, 0D), 1D) AS chance")
 
 
 def _moves(views: DataFrame) -> DataFrame:
@@ -37,46 +81,41 @@ def _moves(views: DataFrame) -> DataFrame:
     return kept.groupBy("opening.channel", "source", "page_id").agg(F.count("*").alias("moves"))
 
 
-def _solve_directly(moves: DataFrame) -> DataFrame:
-    def solve(flow: pd.DataFrame) -> pd.DataFrame:
-        views = flow.groupby("page_id")["moves"].sum()
-        links = flow.dropna(subset="source")
-        source, target = (views.index.get_indexer(links[end]) for end in ("source", "page_id"))
-        step = np.zeros((len(views), len(views)))
-        step[source, target] = links["moves"] / views.to_numpy()[source]
-
-        is_goal = np.asarray(views.index == PAYMENT_PAGE)
-        leads, frontier = is_goal.copy(), is_goal
-        while frontier.any():
-            frontier = step[:, frontier].any(axis=1) & ~leads
-            leads |= frontier
-        chance = np.zeros(len(views))
-        system = np.eye(leads.sum()) - step[np.ix_(leads, leads)]
-        chance[leads] = np.linalg.solve(system, is_goal[leads].astype(float))
-        result = views.rename("views").reset_index()
-        return result.assign(channel=flow["channel"].iloc[0], chance=chance.clip(0, 1))
-
-    schema = "channel string, page_id string, views long, chance double"
-    return moves.groupBy("channel").applyInPandas(solve, schema)
-
-
-def _solve_iteratively(moves: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add up the chances of paying in exactly 0, 1, 2, ... steps until nothing is left to add."""
-    states = materialize(pages.selectExpr("struct(channel, page_id) AS state", "views"))
-    links = moves.where("source IS NOT NULL").selectExpr(
-        "struct(channel, source AS page_id) AS state", "struct(channel, page_id) AS next", "moves"
+def _pages(moves: DataFrame, block_pages: int) -> DataFrame:
+    """Each channel's `page` with its `views` and its `state`: a block and a place in it."""
+    pages = moves.groupBy("channel", "page_id").agg((-F.sum("moves")).alias("rarity"))
+    timeline = Timeline(pages, ["channel"], ["rarity", "page_id"])
+    block = f"struct(channel, (rank - 1) div {block_pages} AS number)"
+    return timeline.scan(pages, rank=running_sum(F.lit(1))).selectExpr(
+        "struct(channel, page_id) AS page",
+        "-rarity AS views",
+        f"struct({block} AS block, (rank - 1) % {block_pages} AS place) AS state",
     )
-    links = materialize(
-        spread_join(links, states, ["state"]).selectExpr("state", "next", "moves / views AS share")
+
+
+def _links(moves: DataFrame, pages: DataFrame) -> DataFrame:
+    """The `share` of each `state`'s views that move on to a `next` one."""
+    links = moves.where("source IS NOT NULL").selectExpr(
+        "struct(channel, source AS page_id) AS page", "struct(channel, page_id) AS target", "moves"
     )
-    hubs = HotKeys(links, ["next"])
-    at_goal = F.when(F.col("state.page_id") == PAYMENT_PAGE, 1.0).otherwise(0.0)
-    current, largest_gain = states.withColumns({"chance": at_goal, "gain": at_goal}), 1.0
-    while largest_gain > TOLERANCE:
-        gains = current.where("gain > 0").selectExpr("state AS next", "gain")
-        gained = spread_join(links, gains, ["next"], hot=hubs).groupBy("state")
-        gained = gained.agg(F.expr("sum(share * gain) AS gain"))
-        updated = current.drop("gain").join(gained, "state", "left").fillna({"gain": 0.0})
-        current = materialize(updated.withColumn("chance", F.col("chance") + F.col("gain")))
-        (largest_gain,) = current.agg(F.max("gain")).first()
-    return current.select("state.*", "views", "chance")
+    targets = pages.selectExpr("page AS target", "state AS next")
+    placed = spread_join(spread_join(links, pages, ["page"]), targets, ["target"])
+    return placed.selectExpr("state", "next", "moves / views AS share")
+
+
+def _solve(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """The chance that an inflow adds to those of a block's pages that can reach it."""
+    links, inflows = rows.dropna(subset="share"), rows.dropna(subset="inflow")
+    size = 1 + int(rows[["place", "next_place"]].max(axis=None))
+    step, inflow = np.zeros((size, size)), np.zeros(size)
+    step[links["place"], links["next_place"].astype(int)] = links["share"]
+    inflow[inflows["place"]] = inflows["inflow"]
+
+    leads = frontier = inflow > 0
+    while frontier.any():
+        frontier = step[:, frontier].any(axis=1) & ~leads
+        leads = leads | frontier
+    gain = np.linalg.solve(np.eye(leads.sum()) - step[np.ix_(leads, leads)], inflow[leads])
+    channel, number = block
+    found = {"channel": channel, "number": number, "place": np.flatnonzero(leads), "gain": gain}
+    return pd.DataFrame(found)
