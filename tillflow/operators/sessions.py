@@ -14,11 +14,20 @@ IDLE_MS = 30 * MINUTE_MS
 
 
 class VisitSessions:
-    """Sessions that begin at a device's first view and at every view without a previous page."""
+    """Sessions that begin at a device's first view and at every view without a previous page.
 
-    def __init__(self, views: DataFrame):
-        self._views = views.where(HAS_DEVICE_AND_TIME)
+    With `since`, only the sessions that begin at that instant or later are formed. A device's
+    earlier views then shrink to one stand-in, which heads whatever session was still going on.
+    """
+
+    def __init__(self, views: DataFrame, since: int | None = None):
+        placed = views.where(HAS_DEVICE_AND_TIME)
+        self._views = placed if since is None else placed.where(F.col("ts") >= since)
         self._timeline = Timeline(self._views, ["mid"], ["ts", "seq"])
+        if since is not None:
+            known = placed.where(F.col("ts") < since).select("mid").distinct()
+            stand_ins = known.withColumn("ts", F.lit(since - 1).cast("long"))
+            self._views = self._views.unionByName(stand_ins, allowMissingColumns=True)
 
     def views(self, **within_session: Running) -> DataFrame:
         """Every view with its `session_no`, and with running values taken within its session."""

@@ -50,7 +50,7 @@ FROM ranges LEFT JOIN views USING (dt) GROUP BY ALL
 
 def new_vs_returning(spark: SparkSession, data_dir: str, periods: Periods = PERIODS) -> DataFrame:
     """How the sessions of new visitors compare with those of returning ones."""
-    return traffic.new_vs_returning(read_sessions(spark, data_dir), periods)
+    return traffic.new_vs_returning(read_input(spark, data_dir, "page_log"), periods)
 
 
 NEW_VS_RETURNING_SQL = f"""
@@ -79,7 +79,7 @@ FROM ranges JOIN views USING (dt) GROUP BY days, channel
 
 def channel_bounce(spark: SparkSession, data_dir: str, periods: Periods = PERIODS) -> DataFrame:
     """The bounce rate per channel."""
-    return traffic.channel_bounces(read_sessions(spark, data_dir), periods)
+    return traffic.channel_bounces(read_input(spark, data_dir, "page_log"), periods)
 
 
 CHANNEL_BOUNCE_SQL = f"""

@@ -23,9 +23,14 @@ class Periods:
         """The first date of the longest period."""
         return self.last_day - timedelta(days=max(self.lengths) - 1)
 
+    @property
+    def start_millis(self) -> int:
+        """The instant at which the longest period begins."""
+        return midnight_millis(self.first_day)
+
     def clip(self, views: DataFrame) -> DataFrame:
         """The page views in any period, with their date `dt`. The filter reaches the scan."""
-        start, end = midnight_millis(self.first_day), midnight_millis(self.last_day) + DAY_MS
+        start, end = self.start_millis, midnight_millis(self.last_day) + DAY_MS
         return views.where(f"ts >= {start} AND ts < {end}").withColumn("dt", event_date("ts"))
 
     def holds(self, day: str) -> Column:

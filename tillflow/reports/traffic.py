@@ -37,8 +37,9 @@ def visit_totals(views: DataFrame, periods: Periods) -> DataFrame:
     )
 
 
-def new_vs_returning(sessions: DataFrame, periods: Periods) -> DataFrame:
+def new_vs_returning(views: DataFrame, periods: Periods) -> DataFrame:
     """The volume, bounce rate, length and depth of new and of returning visitors' sessions."""
+    sessions = VisitSessions(views, periods.start_millis).summaries()
     typed = sessions.withColumn("visitor_type", F.expr("IF(is_new = '1', 'new', 'old')"))
     both_types = periods.blanks(sessions.sparkSession, visitor_type=["new", "old"])
     return (
@@ -63,8 +64,9 @@ def channel_views(views: DataFrame, periods: Periods) -> DataFrame:
     return shares.selectExpr("days", "channel", "pv", "100 * pv / total AS share_pct")
 
 
-def channel_bounces(sessions: DataFrame, periods: Periods) -> DataFrame:
+def channel_bounces(views: DataFrame, periods: Periods) -> DataFrame:
     """The share of each channel's sessions that end after one view."""
+    sessions = VisitSessions(views, periods.start_millis).summaries()
     channels = periods.assign(sessions).groupBy("days", "channel")
     counts = channels.agg(F.count("*").alias("sessions"), F.expr("count_if(views = 1) AS bounces"))
     return counts.selectExpr("*", "100 * bounces / sessions AS bounce_pct")
@@ -72,7 +74,7 @@ def channel_bounces(sessions: DataFrame, periods: Periods) -> DataFrame:
 
 def page_paths(views: DataFrame, periods: Periods) -> DataFrame:
     """Moves from page to page, numbered by their step in the session so that they form no cycle."""
-    steps = VisitSessions(views).views(
+    steps = VisitSessions(views, periods.start_millis).views(
         view_no=running_sum(F.lit(1)),
         start_ts=first_known("ts"),
         previous=last_known(F.struct("page_id")).before(),
