@@ -1,23 +1,58 @@
-"""Money. Amounts travel as doubles but are added as decimals, so sums don't depend on row order."""
+"""Money. Amounts travel as doubles but are added as decimals, so sums don't depend on row order.
+
+An amount of 10^22 or more is beyond the decimal, and is added as a double on the side. A sum that
+is not final yet is therefore a struct of both parts. A missing or non-finite amount counts as 0.
+"""
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName, column
 
+_DECIMAL = "decimal(28,6)"
+
 
 def exact(amount: ColumnOrName) -> Column:
-    """An amount as a decimal. It is 0 if missing, not a number, or 16 or more digits long."""
-    return F.coalesce(column(amount).try_cast("decimal(21,6)"), F.lit(0))
+    """The part of an amount that is added as a decimal."""
+    return F.coalesce(column(amount).try_cast(_DECIMAL), F.lit(0))
+
+
+def excess(amount: ColumnOrName) -> Column:
+    """The part of an amount that is added as a double."""
+    amount = column(amount)
+    return F.when(F.abs(amount).between(1e22, sys.float_info.max), amount).otherwise(0.0)
+
+
+def subtotal(amount: ColumnOrName) -> Column:
+    """Aggregate: the sum of amounts, to be added up further."""
+    return _sums(exact(amount), excess(amount))
+
+
+def combined(subtotals: ColumnOrName) -> Column:
+    """Aggregate: the sum of subtotals, itself a subtotal."""
+    return _sums(column(subtotals)["exact"], column(subtotals)["excess"])
+
+
+def value(summed: ColumnOrName, places: int = 6) -> Column:
+    """A subtotal as a double, rounded to so many decimal places; 0 when nothing was added."""
+    summed = column(summed)
+    whole = F.round(summed["exact"], places).cast("double") + summed["excess"]
+    return F.coalesce(whole, F.lit(0.0))
 
 
 def total(amount: ColumnOrName) -> Column:
     """Aggregate: the sum of amounts as a double, 0 when there are none."""
-    return F.coalesce(F.sum(exact(amount)).cast("double"), F.lit(0.0))
+    return value(subtotal(amount))
 
 
 def cents(amount: ColumnOrName) -> Column:
-    """An amount in whole cents, halves away from zero; a missing one is 0."""
-    return F.round(exact(amount) * 100).cast("long")
+    """The decimal part of an amount in whole cents, halves away from zero."""
+    return F.round(exact(amount) * 100)
+
+
+def _sums(decimals: Column, doubles: Column) -> Column:
+    return F.struct(F.sum(decimals).alias("exact"), F.sum(doubles).alias("excess"))

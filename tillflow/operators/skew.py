@@ -8,6 +8,7 @@ in every case. They sample only to decide how to spread rows; no result depends
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
 from tillflow.cluster.sizes import fits_broadcast
 from tillflow.functions.columns import all_of
 
@@ -28,6 +30,9 @@ MAX_PIECES = 20_000
 SAMPLES_PER_PIECE = 25
 SAMPLE_SEED = 1
 
+# A tile of a many-to-many join compares about this many pairs for each row that a piece may have.
+PAIRS_PER_PIECE_ROW = 160
+
 
 class HotKeys:
     """The keys that hold at least two pieces' worth of rows. They are looked for on first use."""
@@ -112,3 +117,31 @@ def spread_join(
     salted = with_pieces(many).withColumn("_salt", salt).drop("_pieces")
     repeated = with_pieces(few).withColumn("_salt", every_salt).drop("_pieces")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner equi-join for keys that may have many rows on both sides.
+
+    A key's pairs are cut into a grid of tiles by the product of its two sides. Each row is salted
+    into one band of the grid and repeated along it, so every pair meets in exactly one tile.
+    """
+    on = list(on)
+    piece_rows = int(left.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    side = min(piece_rows, math.isqrt(PAIRS_PER_PIECE_ROW * piece_rows))
+
+    def bands(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*on).agg(F.ceil(F.count("*") / side).alias(name))
+
+    grids = materialize(bands(left, "_down").join(bands(right, "_across"), on))
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        band = F.pmod(F.xxhash64(*rows.columns), F.col(own))
+        along = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        return spread_join(rows, grids, on).withColumn(own, band).withColumn(other, along)
+
+    # The rows of a tile are few next to its pairs, so adaptive execution must not merge its tasks.
+    tile = [*on, "_down", "_across"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = placed(left, "_down", "_across").repartition(tasks, *tile)
+    partners = placed(right, "_across", "_down").repartition(tasks, *tile)
+    return spread.join(partners, tile).drop("_down", "_across")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import union_all
-from tillflow.functions.money import cents
+from tillflow.functions.money import cents, excess
 from tillflow.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, event_date
 from tillflow.operators import changes
 from tillflow.operators.ranking import latest_per_id
@@ -91,17 +91,32 @@ def match_status(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def amount_gaps(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The orders without lines, or whose amounts differ from their lines' sums, in cents."""
+    """The orders without lines, or whose amounts differ from their lines' sums, in cents.
+
+    A gap that is too large for a long is reported as null.
+    """
+
+    def entry(*amounts: Column) -> Column:
+        return F.struct(
+            sum(map(cents, amounts)).alias("cents"), sum(map(excess, amounts)).alias("rest")
+        )
+
+    def gap(kind: str) -> Column:
+        fits = F.sum(f"{kind}.rest") == 0
+        return F.when(fits, F.sum(f"{kind}.cents").try_cast("long")).alias(f"{kind}_gap")
+
     stated = latest_per_id(headers).select(
         F.col("id").alias("order_id"),
         F.lit(True).alias("is_header"),
-        (cents("total_amount") - cents("feight_fee") + cents("feight_fee_reduce")).alias("total"),
-        cents("activity_reduce_amount").alias("activity"),
-        cents("coupon_reduce_amount").alias("coupon"),
+        entry(
+            F.col("total_amount"), -F.col("feight_fee"), F.col("feight_fee_reduce")
+        ).alias("total"),
+        entry(F.col("activity_reduce_amount")).alias("activity"),
+        entry(F.col("coupon_reduce_amount")).alias("coupon"),
     )
     kinds = ("total", "activity", "coupon")
     split = latest_per_id(lines).select(
-        "order_id", F.lit(False), *(-cents(f"split_{kind}_amount") for kind in kinds)
+        "order_id", F.lit(False), *(entry(-F.col(f"split_{kind}_amount")) for kind in kinds)
     )
     return (
         stated.union(split)
@@ -109,10 +124,12 @@ def amount_gaps(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(
             F.bool_or("is_header").alias("has_header"),
             F.expr("count_if(NOT is_header) AS line_count"),
-            *(F.sum(kind).alias(f"{kind}_gap") for kind in kinds),
+            *map(gap, kinds),
         )
         .where("has_header")
-        .where("line_count = 0 OR total_gap != 0 OR activity_gap != 0 OR coupon_gap != 0")
+        .where(
+            "line_count = 0 OR NOT (total_gap <=> 0 AND activity_gap <=> 0 AND coupon_gap <=> 0)"
+        )
         .drop("has_header")
     )
 

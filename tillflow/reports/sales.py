@@ -53,9 +53,13 @@ def paying_share(users: DataFrame, orders: DataFrame, periods: Periods) -> DataF
 def user_totals(users: DataFrame, orders: DataFrame, periods: Periods) -> DataFrame:
     """All users and buyers so far, those new in each period, and `pct`, the spend per customer."""
     so_far = orders.where(F.col("user_id").isNotNull() & (F.col("create_date") <= periods.last_day))
-    spent = F.when(periods.holds("create_date"), money.exact("total_amount"))
+    in_period = periods.holds("create_date")
     buyers = periods.repeat(so_far).groupBy("days", "user_id")
-    buyers = buyers.agg(F.min("create_date").alias("first_order"), F.sum(spent).alias("spent"))
+    buyers = buyers.agg(
+        F.min("create_date").alias("first_order"),
+        F.bool_or(in_period).alias("bought"),
+        money.subtotal(F.when(in_period, F.col("total_amount"))).alias("spent"),
+    )
     everyone = union_all([buyers, periods.repeat(_registered(users, periods))])
     return (
         padded(everyone, periods.blanks(users.sparkSession))
@@ -65,7 +69,7 @@ def user_totals(users: DataFrame, orders: DataFrame, periods: Periods) -> DataFr
             F.count("user_id").alias("order_user_total"),
             F.count_if(periods.holds("registered_on")).alias("new_user_count"),
             F.count_if(periods.holds("first_order")).alias("new_order_user_count"),
-            F.try_divide(F.sum("spent").cast("double"), F.count("spent")).alias("pct"),
+            F.try_divide(money.value(money.combined("spent")), F.count_if("bought")).alias("pct"),
         )
     )
 
@@ -81,8 +85,8 @@ def best_sellers(
 ) -> DataFrame:
     """The values of a SKU attribute, such as product or brand, that sold most in each period."""
     sold = _sold_by(lines, skus, by, periods).where(F.col(by).isNotNull())
-    ranked = top_ranked(sold, ["days"], [F.round("amount", 2).desc(), by], top)
-    return ranked.select("days", "rank", by, F.col("amount").cast("double"))
+    ranked = top_ranked(sold, ["days"], [money.value("amount", places=2).desc(), by], top)
+    return ranked.select("days", "rank", by, money.value("amount").alias("amount"))
 
 
 def category_share(lines: DataFrame, skus: DataFrame, periods: Periods, top: int = 7) -> DataFrame:
@@ -104,12 +108,12 @@ def _sold_by(lines: DataFrame, skus: DataFrame, by: str, periods: Periods) -> Da
     per_sku = (
         periods.assign(lines, "create_date")
         .groupBy("days", "sku_id")
-        .agg(F.count("*").alias("lines"), F.sum(money.exact("split_total_amount")).alias("amount"))
+        .agg(F.count("*").alias("lines"), money.subtotal("split_total_amount").alias("amount"))
     )
     return (
         per_sku.join(skus.select(F.col("id").alias("sku_id"), by), "sku_id", "left")
         .groupBy("days", by)
-        .agg(F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
+        .agg(F.sum("lines").alias("lines"), money.combined("amount").alias("amount"))
     )
 
 
@@ -127,14 +131,14 @@ def spend_cube(wide: DataFrame) -> DataFrame:
     """
     banded = wide.withColumn("age_band", age_band("user_age"))
     per_order = banded.groupBy(*CUBE_DIMENSIONS, "order_id", "user_id").agg(
-        F.count("*").alias("lines"), F.sum(money.exact("split_total_amount")).alias("spent")
+        F.count("*").alias("lines"), money.subtotal("split_total_amount").alias("spent")
     )
     cube = per_order.cube(*CUBE_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("lines").alias("line_count"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("user_id").alias("buyers"),
-        F.sum("spent").cast("double").alias("amount"),
+        money.value(money.combined("spent")).alias("amount"),
     )
     return cube.select("level", *CUBE_DIMENSIONS, "line_count", "orders", "buyers", "amount")
 
@@ -144,7 +148,7 @@ def buyer_profiles(orders: DataFrame) -> DataFrame:
     days = (
         orders.where("user_id IS NOT NULL")
         .groupBy("user_id", "create_date")
-        .agg(F.count("*").alias("placed"), F.sum(money.exact("total_amount")).alias("spent"))
+        .agg(F.count("*").alias("placed"), money.subtotal("total_amount").alias("spent"))
     )
     so_far = F.sum("placed").over(Window.partitionBy("user_id").orderBy("create_date"))
     second_date = F.min(F.when(F.col("so_far") >= 2, F.col("create_date")))
@@ -156,8 +160,8 @@ def buyer_profiles(orders: DataFrame) -> DataFrame:
             F.max("create_date").alias("last_date"),
             F.sum("placed").alias("orders"),
             F.datediff(second_date, F.min("create_date")).alias("days_to_repeat"),
-            F.sum("spent").cast("double").alias("amount"),
-            (-money.cents(F.sum("spent"))).alias("rank_key"),
+            money.value(money.combined("spent")).alias("amount"),
+            (0 - money.value(money.combined("spent"), places=2)).alias("rank_key"),
         )
     )
     # The overall ranking is the timeline of a single key, and is cut into pieces like any hot key.

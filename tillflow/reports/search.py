@@ -13,7 +13,7 @@ from tillflow.functions import money
 from tillflow.functions.columns import all_of, evaluated_once
 from tillflow.functions.text import holds_all, matches, token_bits, tokens
 from tillflow.operators.ranking import first_per_key, latest_per_id, top_ranked
-from tillflow.operators.skew import spread_join
+from tillflow.operators.skew import spread_join, tiled_join
 
 BM25_K1 = 1.2
 BM25_B = 0.75
@@ -51,7 +51,8 @@ def phrase_totals(views: DataFrame, lines: DataFrame) -> DataFrame:
     """For every phrase that visitors searched for, the order lines it matches and their value.
 
     Phrases and names are first reduced to their distinct sets of tokens. A phrase is then tested
-    only against the names that hold its rarest token, since no other name can match.
+    only against the names that hold its rarest token, since no other name can match. A token with
+    many names and many phrases is spread over tasks.
     """
     searches = views.where("page_item_type = 'keyword' AND page_item IS NOT NULL")
     phrases = searches.groupBy(F.expr("page_item AS phrase")).agg(F.count("*").alias("searches"))
@@ -59,7 +60,7 @@ def phrase_totals(views: DataFrame, lines: DataFrame) -> DataFrame:
     names = materialize(
         latest_per_id(lines)
         .groupBy("sku_name")
-        .agg(F.count("*").alias("lines"), F.sum(money.exact("split_total_amount")).alias("sold"))
+        .agg(F.count("*").alias("lines"), money.subtotal("split_total_amount").alias("sold"))
         .select(_token_set("sku_name").alias("held"), "lines", "sold")
         .withColumn("held_bits", token_bits("held"))
     )
@@ -69,12 +70,14 @@ def phrase_totals(views: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = phrases.select("wanted").distinct().withColumn("token", F.explode("wanted"))
     rated = spread_join(wanted, rarity, ["token"], "left")
     anchors = first_per_key(rated, ["wanted"], [F.asc_nulls_first("names"), "token"])
-    anchors = anchors.select("token", "wanted", token_bits("wanted").alias("wanted_bits"))
+    anchors = materialize(
+        anchors.select("token", "wanted", token_bits("wanted").alias("wanted_bits"))
+    )
     totals = (
-        spread_join(postings, anchors, ["token"])
+        tiled_join(postings, anchors, ["token"])
         .where(F.expr("wanted_bits & ~held_bits = 0") & holds_all("held", "wanted"))
         .groupBy("wanted")
-        .agg(F.sum("lines").alias("total"), F.sum("sold").cast("double").alias("amount"))
+        .agg(F.sum("lines").alias("total"), money.value(money.combined("sold")).alias("amount"))
     )
     found = spread_join(phrases, totals, ["wanted"], "left")
     return found.fillna(0, ["total", "amount"]).drop("wanted")
