@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.messy_shop import messy_tables
-from tests.support import AS_IF_HUGE, settings, write_inputs
+from tests.support import AS_IF_HUGE, Shop, settings, write_inputs
 from tillflow.session import build_session
 
 
@@ -35,6 +35,11 @@ def messy_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("messy"), messy_tables())
 
 
+@pytest.fixture
+def shop(tmp_path):
+    return Shop(tmp_path)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):

@@ -6,6 +6,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillflow.operators.skew import PIECE_ROWS_SETTING
 from tillflow.schemas import INPUT_TABLES
+from tillflow.sources.dimensions import Dimensions
+from tillflow.sources.inputs import input_path
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -22,7 +25,7 @@ START = datetime(2025, 3, 1, tzinfo=UTC)
 AS_IF_HUGE = {PIECE_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # These columns hold JSON, which is specified by its value and not by the order of its members.
-JSON_COLUMNS = ("data", "err")
+JSON_COLUMNS = ("data", "err", "value")
 
 
 def at(**offset):
@@ -68,6 +71,30 @@ def write_inputs(data_dir, tables):
     return str(data_dir)
 
 
+class Shop:
+    """Empty inputs to which a test sends records."""
+
+    def __init__(self, folder):
+        self.data_dir = write_inputs(folder / "data", {})
+        self.locations = str(folder / "output"), str(folder / "progress")
+        self.dimensions = Dimensions(self["user_info"], self["base_province"])
+        self._positions = count(1)
+
+    def __getitem__(self, name):
+        return input_path(self.data_dir, name)
+
+    def send(self, name, *rows):
+        add_file(self.data_dir, name, [{"seq": next(self._positions), **row} for row in rows])
+
+    def list_table(self, table, kind):
+        self.send("route_config", {"table_name": table, "kind": kind, "added_at": at()})
+
+
+def change(table, kind="insert", arrived_at=None, **data):
+    payload = json.dumps({"table": table, "type": kind, "data": data})
+    return {"payload": payload, "arrived_at": arrived_at or at()}
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
@@ -98,8 +125,8 @@ def _in_order(table):
 
     def values(name):
         found = table[name].to_pylist()
-        if name in JSON_COLUMNS:
-            return [json.dumps(json.loads(text), sort_keys=True) for text in found]
+        if name in JSON_COLUMNS and pa.types.is_string(table[name].type):
+            return [text and json.dumps(json.loads(text), sort_keys=True) for text in found]
         return found
 
     return sorted(zip(*map(values, table.column_names)), key=order)

@@ -2,15 +2,12 @@
 
 import json
 from dataclasses import replace
-from datetime import date
-from itertools import count
+from datetime import date, timedelta
 from threading import Event
 
 import pytest
 
-from tests.support import add_file, at, millis, time_text, tuples, write_inputs
-from tillflow.sources.dimensions import Dimensions
-from tillflow.sources.inputs import input_path
+from tests.support import at, change, millis, time_text, tuples
 from tillflow.sources.topics import FileTopic
 from tillflow.streaming.change_routing import ChangeRouting
 from tillflow.streaming.change_state import OrdersWithUserThen, UnpaidOrders, UserDimension
@@ -24,35 +21,6 @@ from tillflow.streaming.warehouse import Warehouse, WarehouseInputs
 from tillflow.streaming.watermarked import ActiveDeviceCounter
 
 
-class Shop:
-    """Empty inputs to which a test sends records."""
-
-    def __init__(self, folder):
-        self.data_dir = write_inputs(folder / "data", {})
-        self.locations = str(folder / "output"), str(folder / "progress")
-        self.dimensions = Dimensions(self["user_info"], self["base_province"])
-        self._positions = count(1)
-
-    def __getitem__(self, name):
-        return input_path(self.data_dir, name)
-
-    def send(self, name, *rows):
-        add_file(self.data_dir, name, [{"seq": next(self._positions), **row} for row in rows])
-
-    def list_table(self, table, kind):
-        self.send("route_config", {"table_name": table, "kind": kind, "added_at": at()})
-
-
-@pytest.fixture
-def shop(tmp_path):
-    return Shop(tmp_path)
-
-
-def change(table, kind="insert", arrived_at=None, **data):
-    payload = json.dumps({"table": table, "type": kind, "data": data})
-    return {"payload": payload, "arrived_at": arrived_at or at()}
-
-
 def test_a_job_runs_every_five_seconds_by_default(spark, shop):
     query = LogSplit(spark, shop["app_log"], *shop.locations).start()
     try:
@@ -69,12 +37,14 @@ def test_stopping_lets_the_current_batch_finish(spark, shop):
             begun.set()
             super().process(batch, batch_id)
 
-    shop.send("app_log", {"payload": "{}"})
+    every_kind = {"common": {}, "page": {}, "start": {}, "actions": [{}], "displays": [{}]}
+    shop.send("app_log", *({"payload": json.dumps(log)} for log in (every_kind, {"err": {}}, {})))
     job = WatchedSplit(spark, shop["app_log"], *shop.locations)
     query = job.start()
     assert begun.wait(60)
     stop_between_batches(query)
-    assert not query.isActive and all(table.last_batch_id == 0 for table in job.tables())
+    assert not query.isActive
+    assert all(table.last_batch_id == 0 for table in job.tables() if table is not job.accepted)
 
 
 def test_a_job_leaves_no_settings_or_cached_rows_behind(spark, shop):
@@ -232,9 +202,42 @@ def test_a_backlog_can_be_taken_a_file_at_a_time(spark, shop):
     assert tuples(job.result(), "hr", "corrected") == [("08", True)]
 
 
-def test_the_watermark_makes_the_device_counter_forget(spark, shop):
-    job = ActiveDeviceCounter(spark, shop["page_log"], *shop.locations, memory="1 hour")
-    for mid, hours in (("a", 0), ("b", 5), ("a", 6)):
-        shop.send("page_log", *[{"mid": mid, "ts": millis(), "arrived_at": at(hours=hours)}] * 2)
+def test_a_device_that_resurfaces_on_a_forgotten_date_is_set_aside_uncounted(spark, shop):
+    job = ActiveDeviceCounter(spark, shop["page_log"], *shop.locations, memory=timedelta(hours=1))
+    for mid, day, hours in (
+        ("a", 0, 0), ("b", 0, 5), ("a", 0, 6), ("a", 4, 96), ("a", 0, 97), ("c", 0, 7)
+    ):
+        view = {"mid": mid, "ts": millis(days=day), "arrived_at": at(hours=hours)}
+        shop.send("page_log", view, view)
         job.catch_up()
-    assert tuples(job.result(), "devices") == [(3,)]
+    assert tuples(job.result()) == [(date(2025, 3, 1), 2), (date(2025, 3, 5), 1)]
+    reasons = ["date_not_remembered"] * 2 + ["behind_the_topic"] * 2
+    assert tuples(job.uncounted.read(), "seq", "reason") == list(enumerate(reasons, 9))
+
+
+def test_a_waiting_header_keeps_the_user_and_province_of_its_own_batch(spark, shop):
+    for table, kind in (("user_info", "dim"), ("base_province", "dim")):
+        shop.list_table(table, kind)
+    for table in ("order_info", "order_detail"):
+        shop.list_table(table, "fact")
+    shop.send("user_info", {"id": 1, "gender": "F"})
+    shop.send("base_province", {"id": 1, "name": "old"})
+    warehouse = Warehouse(spark, WarehouseInputs.in_folder(shop.data_dir), *shop.locations)
+    header = {"user_id": 1, "province_id": 1, "create_time": time_text()}
+    shop.send("db_changes", change("order_info", id=1, **header))
+    warehouse.catch_up_orders()
+    edits = change("user_info", id=1, gender="M"), change("base_province", id=1, name="new")
+    lines = (change("order_detail", id=number, order_id=number) for number in (1, 2))
+    shop.send("db_changes", *edits, change("order_info", id=2, **header), *lines)
+    wide = tuples(warehouse.catch_up_orders(), "order_id", "user_gender", "province_name")
+    assert wide == [(1, "F", "old"), (2, "M", "new")]
+
+
+def test_a_batch_limit_reaches_the_jobs_downstream(spark, shop):
+    inputs = WarehouseInputs.in_folder(shop.data_dir)
+    warehouse = Warehouse(spark, inputs, *shop.locations, files_per_batch=1)
+    for mid in "abc":
+        shop.send("app_log", {"payload": json.dumps({"common": {"mid": mid}, "page": {}, "ts": 1})})
+        warehouse.log_split.catch_up()
+    assert warehouse.daily_active.catch_up().result().count() == 3
+    assert warehouse.daily_active.table.last_batch_id == 2

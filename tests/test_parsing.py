@@ -1,6 +1,8 @@
 """Raw payloads at their edges. The broken JSON here is made up for the tests."""
 
 import json
+import re
+from decimal import Decimal
 
 from tests.support import frame, physical_plan, tuples
 from tillflow.operators import changes, logs
@@ -26,6 +28,9 @@ def test_only_one_whole_json_object_is_a_log(spark):
         PAGE_LOG + PAGE_LOG,
         f"{PAGE_LOG},{PAGE_LOG}",
         PAGE_LOG + "]}",
+        PAGE_LOG + '],"x":[1',
+        PAGE_LOG + '],"closed":true} junk',
+        f'{PAGE_LOG}],"values":[{PAGE_LOG}',
         PAGE_LOG.replace('"', "'"),
         PAGE_LOG.replace(":1}", ":NaN}"),
     ]
@@ -63,8 +68,35 @@ def test_skipping_payloads_unread_misses_no_escaped_name(spark):
 
 
 def test_each_log_is_parsed_once_whatever_filters_follow(spark):
-    views = logs.page_views(logs.parse_logs(raw(spark, PAGE_LOG))).where("mid = 'm' AND ts > 0")
-    assert physical_plan(views).count("from_json") == 1
+    parsed = logs.parse_logs(raw(spark, PAGE_LOG))
+    plan = physical_plan(logs.page_views(parsed).where("mid = 'm' AND ts > 0"))
+    whole_readings = re.findall(
+        r"from_json\(StructField\(\w+,ArrayType\(StructType\(StructField\(common", plan
+    )
+    assert len(whole_readings) == 1
+
+
+def test_a_repeated_key_neither_hides_an_error_nor_spoils_a_log(spark):
+    head = '{"common":{"mid":"m"},"page":{"page_id":"home"}'
+    tails = ['"err":{"msg":"{a}"}', '"err":"{a}"', '"start":3']
+    parsed = logs.parse_logs(raw(spark, *(f'{head},{tail},"z":1,"z":2}}' for tail in tails)))
+    assert tuples(logs.errors(parsed), "seq", "msg") == [(1, "{a}")]
+    assert tuples(logs.page_views(parsed), "seq") == [(2,), (3,)]
+
+
+def test_objects_are_passed_on_with_every_digit(spark):
+    numbers = ["1234567890123456.78", "0.123456789012345678901", "-1e400", f"{'9' * 60}.5", "1.10"]
+    objects = [
+        f'{{"amt":{n},"text":"{{ 1.5 \\" 2e3","more":[{n},{{"z":1,"z":-2}}]}}' for n in numbers
+    ]
+    records = raw(
+        spark, *(f'{{"type":"insert","ts":1,"data":{each},"err":{each}}}' for each in objects)
+    )
+    expected = [json.loads(text, parse_float=Decimal) for text in objects]
+    for rows, name in (changes.parse_changes(records), "data"), (logs.parse_logs(records), "err"):
+        assert [
+            json.loads(text, parse_float=Decimal) for _, text in tuples(rows, "seq", name)
+        ] == expected
 
 
 def test_one_bad_field_never_spoils_a_decoded_row(spark):

@@ -1,5 +1,6 @@
 """Stored tables, scratch space and the reading of only what a batch needs."""
 
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +9,10 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, tuples
+from tests.support import frame, physical_plan, time_text, tuples
 from tillflow.cluster.scratch import materialize, scratch_scope, shared_folder
 from tillflow.schemas import DATE, LONG, TEXT, record
-from tillflow.sources import pruning, tables
+from tillflow.sources import archive, pruning, tables, upkeep
 from tillflow.sources.pruning import ranges_around
 from tillflow.sources.tables import KeyedTable, Table
 
@@ -48,12 +49,10 @@ def test_one_day_is_read_without_opening_the_others(plain, rows):
 
 
 def test_a_replayed_batch_is_written_once_and_can_be_looked_behind(plain, rows):
-    for batch_id in (0, 1, 1):
+    for batch_id in (0, 1, 1, 0):
         plain.append(rows((MONDAY, batch_id, 0, None)), batch_id)
     assert tuples(plain.read(), "id") == [(0,), (1,)]
     assert tuples(plain.read(before=1), "id") == [(0,)]
-    with pytest.raises(ValueError, match="another progress location"):
-        plain.append(rows(), 0)
 
 
 def test_a_newer_row_replaces_the_whole_older_one_and_never_the_reverse(keyed, rows):
@@ -81,28 +80,78 @@ def test_a_write_that_stops_halfway_leaves_no_trace(keyed, rows, tmp_path):
     assert tuples(keyed.read(), "note") == [("new",), ("new",)]
 
 
-def test_folding_keeps_the_rows_and_a_reader_that_has_begun(keyed, rows, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+def test_a_batch_writes_only_its_own_rows(keyed, rows, tmp_path):
     keyed.upsert(rows((MONDAY, 0, 0, None)), 0)
-    begun = keyed.read()
+    for batch_id in range(1, 12):
+        before = set(tmp_path.rglob("*.parquet"))
+        keyed.upsert(rows((TUESDAY, batch_id, 0, None)), batch_id)
+        (added,) = before ^ set(tmp_path.rglob("*.parquet"))
+        assert f"dt={TUESDAY}" in added.parts
+
+
+def test_compaction_keeps_the_rows_a_replays_view_and_a_reader_that_has_begun(keyed, rows):
+    keyed.upsert(rows((MONDAY, 0, 0, None), (TUESDAY, 9, 0, None)), 0)
+    begun, untouched = keyed.read([MONDAY]), keyed.read([TUESDAY]).inputFiles()
     for batch_id in range(1, 5):
         keyed.upsert(rows((MONDAY, batch_id % 3, batch_id, None)), batch_id)
-    assert tuples(keyed.read(), "id", "seq") == [(0, 3), (1, 4), (2, 2)]
-    assert len(keyed.read().inputFiles()) == 2
-    assert tuples(keyed.read(before=4), "id", "seq") == [(0, 3), (1, 1), (2, 2)]
+    upkeep.compact([keyed])
+    monday = keyed.read([MONDAY])
+    assert tuples(monday, "id", "seq") == [(0, 3), (1, 4), (2, 2)]
+    assert len(monday.inputFiles()) == 1 and "Exchange" not in physical_plan(monday)
+    assert keyed.read([TUESDAY]).inputFiles() == untouched
+    assert tuples(keyed.read([MONDAY], before=4), "id", "seq") == [(0, 3), (1, 1), (2, 2)]
     assert tuples(begun, "id", "seq") == [(0, 0)]
 
+    keyed.upsert(rows(), 5, replacing=monday)
+    upkeep.compact([keyed])
+    assert tuples(keyed.read(), "id") == [(9,)]
 
-def test_only_folders_of_the_same_run_are_removed(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "READER_GRACE_SECONDS", 0)
-    Table(spark, str(tmp_path), SCHEMA).replace(rows((MONDAY, 0, 0, None)), 0)
+
+def test_only_folders_of_the_same_run_are_removed(spark, rows, tmp_path):
+    Table(spark, str(tmp_path), SCHEMA).append(rows((MONDAY, 0, 0, None)), 0)
+    (earlier,) = tmp_path.iterdir()
     restarted = Table(spark, str(tmp_path), SCHEMA)
-    for batch_id in range(1, 5):
-        restarted.replace(rows((MONDAY, batch_id, 0, None)), batch_id)
-    left = {path.name for path in tmp_path.iterdir()}
-    assert "commit=0_0_0" in left and "commit=0_1_1" not in left
-    assert str(tmp_path / "commit=0_0_0") in restarted.superseded()
-    assert tuples(restarted.read(before=4), "id") == [(3,)]
+    restarted.append(rows((MONDAY, 1, 0, None)), 1)
+    restarted.rewrite()
+    assert upkeep.remove_superseded([restarted]) == [str(earlier)]
+    assert earlier.exists() and len(list(tmp_path.iterdir())) == 2
+    assert tuples(restarted.read(), "id") == [(0,), (1,)]
+
+
+def test_tables_are_kept_compact_while_they_are_written(plain, rows, monkeypatch):
+    monkeypatch.setattr(upkeep, "CROWDED_BATCHES", 2)
+    with upkeep.kept_compact([plain], every_seconds=0.1):
+        for batch_id in range(8):
+            plain.append(rows((MONDAY, batch_id, 0, None)), batch_id)
+        deadline = time.monotonic() + 60
+        while len(plain.folder.names(f"dt={MONDAY}")) > 1 and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert len(plain.folder.names(f"dt={MONDAY}")) == 1
+    assert tuples(plain.read(), "id") == [(number,) for number in range(8)]
+
+
+def test_reading_in_place_shuffles_only_contested_keys(keyed, rows, monkeypatch):
+    for number in range(3):
+        keyed.upsert(rows((MONDAY, number, 1, "first")), number, new=True)
+    assert "Exchange" not in physical_plan(keyed.read_in_place([MONDAY]))
+    keyed.upsert(rows((MONDAY, 1, 2, "second")), 3, replacing=rows((MONDAY, 2, 1, None)))
+    assert physical_plan(keyed.read_in_place([MONDAY])).count("BroadcastHashJoin") == 2
+    for limit in (100, 1):
+        monkeypatch.setattr(tables, "MAX_CONTESTED_KEYS", limit)
+        assert tuples(keyed.read_in_place([MONDAY]), "id", "note") == [(0, "first"), (1, "second")]
+
+
+def test_archived_lines_are_read_by_day_and_replayed_headers_add_nothing(spark, tmp_path):
+    lines, headers = f"{tmp_path}/lines", f"{tmp_path}/headers"
+    assert archive.read_lines(spark, lines, MONDAY).collect() == []
+    batch = [{"id": 1, "create_time": time_text(days=3, seconds=offset)} for offset in (-1, 0)]
+    for _ in range(2):
+        archive.append_lines(frame(spark, "order_detail", batch), lines)
+        archive.upsert_headers(frame(spark, "order_info", batch), headers)
+    monday = archive.read_lines(spark, lines, MONDAY)
+    assert tuples(monday, "seq") == [(1,), (1,)]
+    assert "PartitionFilters: [is" in physical_plan(monday)
+    assert tuples(spark.read.parquet(headers), "id", "seq") == [(1, 2)]
 
 
 def test_a_lookup_is_narrowed_to_the_probes_partitions_and_values(plain, rows, as_if_huge):
@@ -110,8 +159,9 @@ def test_a_lookup_is_narrowed_to_the_probes_partitions_and_values(plain, rows, a
     probe = rows((MONDAY, 1, 0, None), (MONDAY, None, 0, None), (MONDAY, 9, 0, None))
     assert tuples(plain.matching(probe, ["dt", "id"]), "note") == [("a",), ("b",)]
     assert tuples(plain.unseen(probe, ["dt", "id"]), "id") == [(9,)]
-    assert all(f"dt={MONDAY}" in path for path in plain.near(probe).inputFiles())
-    assert "PushedFilters: [Or(" in physical_plan(plain.near(probe))
+    found = plain.matching(probe, ["dt", "id"])
+    assert all(f"dt={MONDAY}" in path for path in found.inputFiles())
+    assert "PushedFilters: [Or(" in physical_plan(found)
 
 
 def test_a_widely_scattered_probe_misses_nothing(plain, rows, as_if_huge, monkeypatch):

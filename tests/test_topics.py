@@ -1,19 +1,38 @@
 """Publishing to topics, reading them back, and consumer positions."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
-from tests.support import add_file, assert_same_rows, at, frame, settings, tuples
+from tests.support import add_file, assert_same_rows, at, change, frame, millis, settings, tuples
 from tillflow.plans.storage import topic_publish_keyed
 from tillflow.schemas import PAGE_LOG, RAW_TOPIC, VIEW
 from tillflow.sources import topics
 from tillflow.sources.inputs import read_input
+from tillflow.sources.messages import MessageFiles
 from tillflow.sources.offsets import ConsumerGroups
+from tillflow.streaming.change_state import OrdersWithUserThen
 from tillflow.streaming.job import drain
 from tillflow.streaming.relay import relay
+from tillflow.streaming.warehouse import Warehouse, WarehouseInputs
+
+KAFKA_RECORDS = "partition int, offset long, timestamp timestamp, value binary"
+
+
+class RecordedKafka(topics.KafkaTopic):
+    """A Kafka topic whose connector rows come from the Parquet folder `name`."""
+
+    def stream(self, spark, schema):
+        records = spark.readStream.schema(KAFKA_RECORDS).parquet(self.name)
+        return topics.from_kafka_records(records, schema)
+
+
+def recorded(spark, path, *records):
+    rows = [(*place, payload.encode()) for *place, payload in records]
+    spark.createDataFrame(rows, KAFKA_RECORDS).write.parquet(str(path))
+    return RecordedKafka("", str(path))
 
 
 def test_published_views_come_back_exactly(spark, messy_dir):
@@ -56,9 +75,7 @@ def test_a_group_receives_each_record_once_and_starts_at_the_end_where_it_is_new
 
 def test_kafka_records_become_topic_rows(spark):
     rows = [(0, 7, at(), b'{"mid":"m","ts":"5"}'), (1, 7, at(), b"{"), (0, 8, at(), None)]
-    records = spark.createDataFrame(
-        rows, "partition int, offset long, timestamp timestamp, value binary"
-    )
+    records = spark.createDataFrame(rows, KAFKA_RECORDS)
     raw = topics.from_kafka_records(records, RAW_TOPIC)
     assert raw.schema.simpleString() == RAW_TOPIC.simpleString()
     decoded = topics.from_kafka_records(records, PAGE_LOG)
@@ -74,12 +91,39 @@ def test_a_kafka_topic_starts_at_its_offsets_or_else_at_the_end():
     assert json.loads(resumed["startingOffsets"]) == {"logs": {"0": 5}}
 
 
+def test_the_first_visit_is_the_first_to_arrive_whatever_the_partitions_offsets(
+    spark, shop, tmp_path
+):
+    def view(partition, offset, hour):
+        log = {"common": {"mid": "m"}, "page": {"page_id": str(offset)}, "ts": millis(hours=hour)}
+        return partition, offset, at(hours=hour), json.dumps(log)
+
+    logs = recorded(spark, tmp_path / "kafka", view(0, 5, 20), view(1, 901, 8), view(1, 900, 8))
+    inputs = replace(WarehouseInputs.in_folder(shop.data_dir), raw_logs=logs)
+    actives = Warehouse(spark, inputs, *shop.locations).catch_up_traffic()
+    assert tuples(actives, "hr", "page_id") == [("08", "900")]
+
+
+def test_an_order_sees_the_user_changes_that_reached_the_brokers_before_it(spark, shop, tmp_path):
+    changes = recorded(
+        spark,
+        tmp_path / "kafka",
+        (0, 900, at(hours=1), change("user_info", id=1, gender="F")["payload"]),
+        (1, 5, at(hours=2), change("order_info", id=7, user_id=1)["payload"]),
+        (0, 901, at(hours=3), change("user_info", id=1, gender="M")["payload"]),
+    )
+    job = OrdersWithUserThen(spark, changes, shop["user_info"], *shop.locations)
+    assert tuples(job.catch_up().result(), "user_gender") == [("F",)]
+
+
 def test_a_relay_sends_each_row_on_as_json(spark, tmp_path):
-    sent = []
-    sink = SimpleNamespace(publish=lambda messages: sent.extend(tuples(messages, "key", "value")))
+    sink = MessageFiles(spark, f"{tmp_path}/messages")
     for mid in ("a", ""):
         views = add_file(tmp_path, "page_log", [{"mid": mid}])
-        query = relay(spark, views, PAGE_LOG, sink, f"{tmp_path}/progress", interval="0 seconds")
+        query = relay(
+            spark, views, PAGE_LOG, sink, "out", f"{tmp_path}/progress", None, "0 seconds"
+        )
         drain(query)
         query.stop()
-    assert sent == [(None, '{"mid":"a"}'), (None, '{"mid":""}')]
+    sent = tuples(sink.read(["out"]), "key", "value")
+    assert sent == [(None, '{"mid":""}'), (None, '{"mid":"a"}')]

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import re
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
 def literal_glob(path: str) -> str:
     """A glob pattern that matches exactly `path`."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 class Folder:
@@ -18,8 +18,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._java = partial(getattr, spark._jvm)
-        self._hadoop_path = self._java("org.apache.hadoop.fs.Path")
+        self.published: set[str] = set()
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -27,25 +28,41 @@ class Folder:
 
     def names(self, below: str = "") -> list[str]:
         """The names in this folder or in a subfolder; none if it doesn't exist."""
-        folder = self._hadoop_path(self / below)
-        if not self._files.exists(folder):
+        return [path.rpartition("/")[2] for path in self.matches(f"{literal_glob(below)}/*")]
+
+    def matches(self, pattern: str) -> list[str]:
+        """The entries that match a glob, in order."""
+        levels = [level for level in pattern.split("/") if level]
+        whole = self._hadoop_path("/".join([literal_glob(self.path), *levels]))
+        statuses = self._files.globStatus(whole)
+        if statuses is None:
             return []
         # Joined in the JVM, a listing takes one call rather than several per entry.
-        statuses = self._files.listStatus(folder)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+        to_paths, to_sequence = self._converters
+        paths = to_sequence(to_paths(statuses)).mkString("\n").split("\n")
+        return sorted("/".join(path.split("/")[-len(levels) :]) for path in paths if path)
 
-    def rename(self, old: str, new: str) -> None:
-        """Give an entry a name that is not taken yet."""
-        source, target = self._hadoop_path(self / old), self._hadoop_path(self / new)
-        if self._files.exists(target) or not self._files.rename(source, target):
-            raise OSError(f"could not publish {self / new}; is another writer using {self.path}?")
+    def publish(self, staged: str, name: str) -> None:
+        """Give a folder that this run staged its final name, unless that name is there already."""
+        source, target = self._hadoop_path(self / staged), self._hadoop_path(self / name)
+        if self._files.exists(target):
+            return
+        self._files.mkdirs(source)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            raise OSError(f"could not publish {self / name}; is another writer using {self.path}?")
+        self.published.add(name)
 
     def remove(self, name: str) -> None:
         """Remove an entry that this run created."""
         self._files.delete(self._hadoop_path(self / name), True)
+        self.published.discard(name)
 
     def remove_at_exit(self, name: str) -> None:
         """Remove an entry that this run created once the application ends."""
         self._files.deleteOnExit(self._hadoop_path(self / name))
+
+    @cached_property
+    def _converters(self) -> tuple:
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        return to_paths, getattr(self._jvm, "scala.Predef").genericWrapArray

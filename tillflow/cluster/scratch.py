@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.cluster.folders import Folder, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -73,6 +74,19 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """A block in which Spark frees each step's shuffle at its end, unless the session decides.
+
+    By default that waits for garbage collection, so a chain of steps may need disk for them all.
+    """
+    with ExitStack() as scope:
+        if spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+            scope.callback(spark.conf.unset, SHUFFLE_CLEANUP_SETTING)
+        yield
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, with the number of rows, which comes from the files' footers."""
     stored = materialize(rows)

@@ -35,10 +35,15 @@ def event_hour(millis: ColumnOrName) -> Column:
     return _two_digits(F.floor(F.pmod(column(millis), F.lit(DAY_MS)) / HOUR_MS))
 
 
+def arrival_day() -> Column:
+    """The column `day`: the UTC date on which a record arrived."""
+    return event_date(F.unix_millis("arrived_at")).alias("day")
+
+
 def slot_start(millis: ColumnOrName, slot_ms: int) -> Column:
-    """The start of an instant's slot on the UTC clock; null for one too remote to have a date."""
+    """The start of an instant's slot on the UTC clock; null if that lies before the least long."""
     millis = column(millis)
-    return F.when(event_date(millis).isNotNull(), millis - F.pmod(millis, F.lit(slot_ms)))
+    return F.try_subtract(millis, F.pmod(millis, F.lit(slot_ms)))
 
 
 def hours_of_day() -> Column:

@@ -35,7 +35,7 @@ _PROBLEM = """
 def parse_changes(raw: DataFrame) -> DataFrame:
     """One row per raw record, with its `table_name`, its `op` and its `data` as JSON of any shape.
 
-    A record that is not a row change has a `problem` and keeps its `payload`.
+    A record that is not a row change has a `problem`.
     """
     return (
         with_document(across_cores(raw), CHANGE_JSON)
@@ -49,7 +49,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
             "op",
             "data",
             "problem",
-            "IF(problem IS NULL, NULL, payload) AS payload",
+            "payload",
         )
     )
 
@@ -81,12 +81,6 @@ def once_each(changes: DataFrame) -> DataFrame:
     return first_per_key(changes, ["seq"], ["seq"])
 
 
-def unreadable(parsed: DataFrame) -> DataFrame:
-    """The records to quarantine: no JSON object, or a row change without its row."""
-    broken = parsed.where("problem IN ('malformed', 'no_data')")
-    return broken.selectExpr("seq", "problem AS reason", "payload")
-
-
 def decode(changes: DataFrame, schema: StructType) -> DataFrame:
     """Replace the JSON in `data` by the columns of `schema`, read as `typed_changes` reads them."""
     texts = changes.withColumn("data", evaluated_once(members("data", schema)))

@@ -71,23 +71,23 @@ def parse_logs_having(raw: DataFrame, member: str, sections: Collection[str]) ->
     return parse_logs(raw.where(may_mention(member)), sections)
 
 
-def rejects(logs: DataFrame) -> DataFrame:
+def rejects(logs: DataFrame, *extra: Column) -> DataFrame:
     """The records that cannot be split, unchanged, with the reason."""
-    return logs.where("reason IS NOT NULL").select("seq", "reason", "payload")
+    return logs.where("reason IS NOT NULL").select("seq", "reason", "payload", *extra)
 
 
-def errors(logs: DataFrame) -> DataFrame:
+def errors(logs: DataFrame, *extra: Column) -> DataFrame:
     """Error reports with their device and time; `err` is the whole error object as JSON."""
     reports = logs.where("err IS NOT NULL").withColumn("report", members("err", ERROR_JSON))
-    return reports.select("seq", "mid", "ts", *typed("report", ERROR_JSON), "err")
+    return reports.select("seq", "mid", "ts", *typed("report", ERROR_JSON), "err", *extra)
 
 
-def page_views(logs: DataFrame) -> DataFrame:
+def page_views(logs: DataFrame, *extra: Column) -> DataFrame:
     """Page views, as records of the page view topic."""
-    return _on_pages(logs).select("seq", "arrived_at", *DEVICE, *PAGE, "ts")
+    return _on_pages(logs).select("seq", "arrived_at", *DEVICE, *PAGE, "ts", *extra)
 
 
-def actions(logs: DataFrame) -> DataFrame:
+def actions(logs: DataFrame, *extra: Column) -> DataFrame:
     """One row per user action, with its page. `ts` is the action's own time."""
     return _elements(logs, "actions").select(
         "seq",
@@ -98,6 +98,7 @@ def actions(logs: DataFrame) -> DataFrame:
         F.col("element.item").alias("action_item"),
         F.coalesce("element.item_type", "element.item_tyep").alias("action_item_type"),
         integer("element.ts").alias("ts"),
+        *extra,
     )
 
 
@@ -126,7 +127,7 @@ def displays_with_clicks(raw: DataFrame) -> DataFrame:
     return displays(logs.withColumn("clicked_items", clicks), clicked)
 
 
-def starts(logs: DataFrame) -> DataFrame:
+def starts(logs: DataFrame, *extra: Column) -> DataFrame:
     """App starts. A start without a time of its own takes that of the log."""
     return _having(logs, "start").select(
         "seq",
@@ -137,6 +138,7 @@ def starts(logs: DataFrame) -> DataFrame:
         integer("start.open_ad_ms").alias("open_ad_ms"),
         integer("start.open_ad_skip_ms").alias("open_ad_skip_ms"),
         F.coalesce(integer("start.ts"), "ts").alias("ts"),
+        *extra,
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.plans import shared_sql as sql
 from tillflow.plans.defaults import job_locations
 from tillflow.sources.inputs import input_path
-from tillflow.streaming.live_counts import HotItems, TrafficWindows
+from tillflow.streaming.live_counts import HotItems, TopicThroughput, TrafficWindows
 from tillflow.streaming.order_watch import ProvinceRevenue, UnmatchedOrderRows
 from tillflow.streaming.views import (
     DistinctViews,
@@ -15,7 +15,7 @@ from tillflow.streaming.views import (
     ExpiringFirstVisits,
     IdleSessions,
 )
-from tillflow.streaming.watermarked import ActiveDeviceCounter, TopicThroughput
+from tillflow.streaming.watermarked import ActiveDeviceCounter
 
 
 def stream_view_dedup(
@@ -167,7 +167,9 @@ def stream_active_counter(
 
 
 STREAM_ACTIVE_COUNTER_SQL = f"""
-WITH {sql.entries()} SELECT dt, count(*) AS devices FROM first_visits GROUP BY dt
+WITH {sql.entries()}
+SELECT dt, count(DISTINCT mid) AS devices FROM entries
+WHERE abs({sql.day("epoch_ms(arrived_at)")} - dt) <= 7 GROUP BY dt
 """
 
 

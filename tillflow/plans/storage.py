@@ -67,16 +67,15 @@ def daily_append_and_scan(
 ) -> DataFrame:
     """Archive all order lines by date, then total `day` on its own and every other stored date."""
     output = output or new_location(spark, "line-archive")
-    stored = archive.LineArchive(spark, output)
     for lines in archive.in_batches(read_input(spark, data_dir, "order_detail"), 2):
-        stored.add(lines)
+        archive.append_lines(lines, output)
     totals = [
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("line_count"),
         money.total("split_total_amount").alias("amount"),
     ]
-    requested = stored.read([day]).agg(F.lit(day).alias("dt"), *totals)
-    others = stored.read().where(~F.col("dt").eqNullSafe(day))
+    requested = archive.read_lines(spark, output, day).agg(F.lit(day).alias("dt"), *totals)
+    others = archive.read_lines(spark, output).where(~F.col("dt").eqNullSafe(day))
     return requested.union(others.groupBy("dt").agg(*totals))
 
 

@@ -75,6 +75,7 @@ SKU_INFO = record(id=LONG, spu_name=TEXT, brand=TEXT, category=TEXT)
 BASE_PROVINCE = record(**PROVINCE)
 ROUTE_CONFIG = record(table_name=TEXT, kind=TEXT, added_at=INSTANT, removed_at=INSTANT)
 SAVED_OFFSETS = record(topic=TEXT, group_id=TEXT, partition_id=LONG, next_seq=LONG)
+QUARANTINE_REPAIRS = record(**POSITION, topic=TEXT, record_seq=LONG, payload=TEXT)
 
 INPUT_TABLES = {
     "app_log": RAW_TOPIC,
@@ -87,6 +88,8 @@ INPUT_TABLES = {
     "base_province": BASE_PROVINCE,
     "route_config": ROUTE_CONFIG,
     "saved_offsets": SAVED_OFFSETS,
+    "order_corrections": RAW_TOPIC,
+    "quarantine_repairs": QUARANTINE_REPAIRS,
 }
 
 # One behaviour log as the apps send it. `err` may have any shape, so it is kept as JSON text.

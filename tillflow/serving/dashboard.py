@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.labels import AGE_BANDS
 from tillflow.functions.text import matches
+from tillflow.operators.timeline import Timeline, running_sum
 from tillflow.serving import answers
-from tillflow.sources.tables import Table
+from tillflow.sources.tables import KeyedTable
 
 BREAKDOWNS = ("gender", "age")
+LARGEST_PAGE = 1_000
+
+# A page that ends beyond this many lines is found by numbering them, so that no task holds them
+# all.
+_SHALLOW_LINES = 10_000
 
 
 class Page(NamedTuple):
@@ -25,16 +31,20 @@ class Page(NamedTuple):
 
 
 class Dashboard:
-    """Each request opens only the dates it is about. A date without data is not an error."""
+    """Each request opens only the dates it is about, and shuffles only rows that were replaced.
+
+    A date without data is not an error. Where the order table has a `spend_amount`, as that of the
+    current orders does, spend is taken from it.
+    """
 
-    def __init__(self, daily_active: Table, order_wide: Table):
+    def __init__(self, daily_active: KeyedTable, order_wide: KeyedTable):
         self.daily_active = daily_active
         self.order_wide = order_wide
         self.spark = daily_active.spark
 
     def active_devices(self, day: date) -> DataFrame:
         """The day's active devices in total and by hour, beside those of the day before."""
-        visits = self.daily_active.read([day - timedelta(days=1), day])
+        visits = self.daily_active.read_in_place([day - timedelta(days=1), day])
         hourly = answers.hourly_activity(visits, self._only(day, "td"))
         return hourly.where(F.col("td") == day).orderBy("hr")
 
@@ -42,7 +52,9 @@ class Dashboard:
         """The day's spend on items that match a search, by 'gender' or by 'age' band."""
         if breakdown not in BREAKDOWNS:
             raise ValueError(f"the breakdown must be one of {BREAKDOWNS}, not {breakdown!r}")
-        lines = self.order_wide.read([day])
+        lines = self.order_wide.read_in_place([day])
+        if "spend_amount" in lines.columns:
+            lines = lines.withColumn("split_total_amount", F.col("spend_amount"))
         if breakdown == "gender":
             return answers.spend_by_gender(lines, item_name).orderBy("name")
         banded = answers.spend_by_age(lines, item_name, self._only(day, "create_date"))
@@ -57,15 +69,27 @@ class Dashboard:
         columns: Sequence[str] = answers.LISTED_COLUMNS,
     ) -> Page:
         """One page of the day's order lines that match a search, newest first."""
-        if page_no < 1 or page_size < 1:
-            raise ValueError("the page number and the page size must be at least 1")
-        found = self.order_wide.read([day]).where(matches("sku_name", item_name))
+        if page_no < 1 or not 1 <= page_size <= LARGEST_PAGE:
+            raise ValueError(
+                f"page and size must be at least 1, and the size {LARGEST_PAGE} at most"
+            )
+        found = self.order_wide.read_in_place([day]).where(matches("sku_name", item_name))
         total, skipped = found.count(), (page_no - 1) * page_size
-        if skipped < total:
+        if skipped >= total:
+            page = found.limit(0)
+        elif skipped + page_size <= _SHALLOW_LINES:
             page = found.orderBy(answers.listing_order()).offset(skipped).limit(page_size)
         else:
-            page = found.limit(0)
+            page = _from_oldest(found, total - skipped - page_size + 1, total - skipped)
         return Page(total, page.select("detail_id", *columns))
 
     def _only(self, day: date, name: str) -> DataFrame:
         return self.spark.range(1, numPartitions=1).select(F.lit(day).alias(name))
+
+
+def _from_oldest(lines: DataFrame, first: int, last: int) -> DataFrame:
+    """The lines at some places of the listing, counted from its end, in the listing's order."""
+    keyed = lines.withColumns({"_all": F.lit(0), "_reverse_id": F.bitwise_not("detail_id")})
+    timeline = Timeline(keyed, ["_all"], ["create_time", "_reverse_id"])
+    numbered = timeline.scan(keyed, _place=running_sum(F.lit(1)))
+    return numbered.where(F.col("_place").between(first, last)).orderBy(answers.listing_order())

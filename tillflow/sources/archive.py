@@ -1,34 +1,49 @@
-"""Keeping the order topics in stored tables: every line by its date, and each header by its id."""
+"""Keeping the order topics as plain Parquet: every line by its date, and each header by its id."""
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillflow.cluster.folders import Folder, literal_glob
+from tillflow.functions.columns import conform
 from tillflow.functions.times import text_date
+from tillflow.operators.ranking import latest_per_id
 from tillflow.schemas import DATE, ORDER_DETAIL, ORDER_INFO, extended
-from tillflow.sources.tables import KeyedTable, Table
+from tillflow.sources.pruning import narrowed
 
 
-class LineArchive(Table):
-    """Order lines without a key, so that repeats stay, filed under the date of their own time.
+def append_lines(lines: DataFrame, path: str) -> None:
+    """File order lines, repeats included, under the date of their own time, or else under null."""
+    dated = lines.withColumn("dt", text_date("create_time"))
+    dated.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path)
+
+
+def read_lines(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
+    """All archived lines, or one day's without opening the others. A missing day is empty."""
+    lines = _read(spark, path, extended(ORDER_DETAIL, dt=DATE))
+    return lines.where(F.col("dt") == day) if day else lines
 
-    Lines without a valid time are filed under the null date.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, extended(ORDER_DETAIL, dt=DATE), partition_by="dt")
+def upsert_headers(headers: DataFrame, path: str) -> None:
+    """Add the headers that are newer than all stored rows of their id.
 
-    def add(self, lines: DataFrame, batch_id: int | None = None) -> None:
-        """File a batch of lines. This can serve as a stream's `foreachBatch` function."""
-        self.append(lines.withColumn("dt", text_date("create_time")), batch_id)
+    A replayed or half-written batch so adds only what is still missing.
+    """
+    stored = narrowed(_read(headers.sparkSession, path, ORDER_INFO), headers.select("id"), "id")
+    newest = stored.groupBy("id").agg(F.max("seq").alias("stored_seq"))
+    rivals = latest_per_id(headers).join(newest, "id", "left")
+    newer = rivals.where("stored_seq IS NULL OR seq > stored_seq").select(*ORDER_INFO.names)
+    newer.sortWithinPartitions("id").write.mode("append").parquet(path)
 
 
-def header_archive(spark: SparkSession, path: str) -> KeyedTable:
-    """The newest whole row of each order header. An older row never replaces a newer one."""
-    return KeyedTable(spark, path, ORDER_INFO, keys=["id"], prefer=[F.desc("seq")], sort_by="id")
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The newest whole row of each archived header."""
+    return latest_per_id(_read(spark, path, ORDER_INFO))
 
 
 def in_batches(records: DataFrame, count: int) -> list[DataFrame]:
@@ -36,3 +51,9 @@ def in_batches(records: DataFrame, count: int) -> list[DataFrame]:
     first, last = (end or 0 for end in records.agg(F.min("seq"), F.max("seq")).first())
     bounds = [first + (last + 1 - first) * step // count for step in range(count + 1)]
     return [records.where(f"seq >= {low} AND seq < {high}") for low, high in pairwise(bounds)]
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if not Folder(spark, path).names():
+        return conform(spark.range(0).drop("id"), schema).limit(0)
+    return spark.read.schema(schema).parquet(literal_glob(path))

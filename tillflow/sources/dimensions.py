@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.payloads import members
-from tillflow.schemas import BASE_PROVINCE, LONG, TEXT, USER_INFO, extended, record
+from tillflow.cluster.sizes import fits_broadcast
+from tillflow.functions.columns import evaluated_once, union_all
+from tillflow.functions.payloads import integer, members
+from tillflow.operators.ranking import first_per_key
+from tillflow.schemas import INPUT_TABLES, LONG, TEXT, extended, record
+from tillflow.sources.pruning import narrowed
 from tillflow.sources.tables import KeyedTable
 
-# Some exports of the province table use this name for `iso_3166_2`.
-_SHORT_3166_2 = "3166_2"
+# Some exports of the province table use another name for a column.
+_OTHER_NAMES = {"iso_3166_2": "3166_2"}
 
 
 def dimension_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -31,39 +36,65 @@ def dimension_store(spark: SparkSession, path: str) -> KeyedTable:
 
 @dataclass(frozen=True)
 class Dimensions:
-    """Where the user and province snapshots lie and, optionally, the store of later changes.
+    """Where the snapshots lie and, optionally, the store of later changes.
 
     Every call lists the files anew, so a job that calls once per batch sees the current rows.
-    Deleted rows still count, so that late facts find them, unless `apply_deletes` is set.
+    Deleted rows still count, so that late facts find them, unless `apply_deletes` is set. The
+    stores of change topics that follow the first go in `later_stores`, and override it in turn.
     """
 
     users_path: str
     provinces_path: str
     store_path: str | None = None
     apply_deletes: bool = False
+    later_stores: Sequence[str] = ()
 
-    def users(self, spark: SparkSession) -> DataFrame:
-        snapshot = spark.read.schema(USER_INFO).parquet(self.users_path)
-        if not self.store_path:
-            return snapshot
-        return self._overlay(snapshot, self._changed(spark, "USER_INFO", USER_INFO))
+    def users(self, spark: SparkSession, of: DataFrame | None = None) -> DataFrame:
+        """All users or, at a cost that follows their number, at least those `of` some facts."""
+        wanted = None if of is None else of.select(F.col("user_id").cast("string").alias("row_id"))
+        return self._current(spark, "user_info", self.users_path, F.col, wanted)
 
     def provinces(self, spark: SparkSession) -> DataFrame:
-        snapshot = spark.read.schema(BASE_PROVINCE).parquet(self.provinces_path)
-        if not self.store_path:
+        """All provinces."""
+        return self._current(spark, "base_province", self.provinces_path, F.col)
+
+    def numbered(self, spark: SparkSession, table: str, snapshot_path: str) -> DataFrame:
+        """Any dimension with one row per integer id, as reports need it. Other ids are left out."""
+        return self._current(spark, table, snapshot_path, integer)
+
+    def _current(
+        self,
+        spark: SparkSession,
+        table: str,
+        snapshot_path: str,
+        id_from: Callable[[str], Column],
+        wanted: DataFrame | None = None,
+    ) -> DataFrame:
+        snapshot = spark.read.schema(INPUT_TABLES[table]).parquet(snapshot_path)
+        paths = filter(None, [self.store_path, *self.later_stores])
+        stores = [dimension_store(spark, path).versions([table.upper()]) for path in paths]
+        stores = [store for store in stores if store.inputFiles()]
+        if wanted is not None and (stores or not fits_broadcast(snapshot)):
+            snapshot = narrowed(snapshot, wanted.select(integer("row_id").alias("id")), "id")
+            stores = [narrowed(store, wanted, "row_id") for store in stores]
+        if not stores:
             return snapshot
-        schema = extended(BASE_PROVINCE, **{_SHORT_3166_2: TEXT})
-        code = F.coalesce("iso_3166_2", _SHORT_3166_2)
-        changed = self._changed(spark, "BASE_PROVINCE", schema).withColumn("iso_3166_2", code)
-        return self._overlay(snapshot, changed)
-
-    def _changed(self, spark: SparkSession, dimension: str, schema: StructType) -> DataFrame:
-        stored = dimension_store(spark, self.store_path).read([dimension])
-        rows = stored.select("row_id", "op", F.inline(F.array(members("data", schema))))
-        return rows.withColumn("id", F.col("row_id"))
-
-    def _overlay(self, snapshot: DataFrame, changed: DataFrame) -> DataFrame:
-        as_text = snapshot.withColumn("id", F.col("id").cast("string"))
-        unchanged = as_text.join(changed.select("id"), "id", "left_anti")
-        kept = changed.where("op != 'D'") if self.apply_deletes else changed
-        return unchanged.unionByName(kept.select(*snapshot.columns))
+
+        layers = [snapshot.withColumn("row_id", F.col("id").cast("string")), *stores]
+        rows = union_all(layer.withColumn("layer", F.lit(n)) for n, layer in enumerate(layers))
+        rows = rows.withColumn("id", id_from("row_id")).where("id IS NOT NULL")
+        latest = first_per_key(rows, ["id"], [F.desc("layer"), F.desc("seq")])
+        kept = latest.where("op IS DISTINCT FROM 'D'") if self.apply_deletes else latest
+        return _decoded(kept, INPUT_TABLES[table])
+
+
+def _decoded(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of `schema`, from the JSON of a change or else as the snapshot has them."""
+
+    def value(name: str) -> Column:
+        spellings = (F.col("data")[spelling] for spelling in (name, _OTHER_NAMES.get(name, name)))
+        return F.coalesce(name, *spellings).alias(name)
+
+    lenient = extended(schema, **dict.fromkeys(_OTHER_NAMES.values(), TEXT))
+    parsed = rows.withColumn("data", evaluated_once(members("data", lenient)))
+    return parsed.select("id", *(value(name) for name in schema.names if name != "id"))

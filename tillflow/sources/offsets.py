@@ -11,7 +11,7 @@ from tillflow.cluster.scratch import materialize
 from tillflow.functions.columns import union_all
 from tillflow.operators.skew import spread_join
 from tillflow.schemas import RAW_TOPIC, SAVED_OFFSETS, TEXT, extended
-from tillflow.sources.tables import KeyedTable, Table
+from tillflow.sources.tables import KeyedTable
 
 PARTITION = ["topic", "partition_id"]
 CURSOR = ["topic", "group_id", "partition_id"]
@@ -33,7 +33,7 @@ class ConsumerGroups:
             partition_by="topic",
             sort_by="group_id",
         )
-        self._positions = Table(spark, f"{output}/positions", SAVED_OFFSETS)
+        self._positions = KeyedTable(spark, f"{output}/positions", SAVED_OFFSETS, keys=CURSOR)
         self._saved_positions = saved_positions.distinct()
 
     def positions(self) -> DataFrame:
@@ -51,7 +51,7 @@ class ConsumerGroups:
         unread = F.expr("seq >= from_seq AND seq < next_seq")
 
         self.delivered.upsert(spread_join(records, ranges, PARTITION).where(unread))
-        self._positions.replace(positions.where(~served).unionByName(ranges.drop("from_seq")))
+        self._positions.upsert(positions.where(~served).unionByName(ranges.drop("from_seq")))
 
         received = spread_join(self.delivered.read(), ranges, CURSOR).where(unread)
         totals = received.groupBy(*CURSOR).agg(

@@ -5,12 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.cluster.sizes import fits_broadcast
 from tillflow.functions.columns import any_of
+from tillflow.operators.skew import null_safe_join
 
 # A batch that touches more partitions than this reads them all rather than naming each.
 MAX_NAMED_PARTITIONS = 1_000
 
 
+def narrowed(stored: DataFrame, keys: DataFrame, sorted_by: str | None = None) -> DataFrame:
+    """The stored rows that agree with some row of `keys` in all its columns.
+
+    Keys that are few enough are broadcast, so the other rows are dropped where they are read. Of a
+    large table that is sorted by one of the keys, Parquet skips most of those unread.
+    """
+    if sorted_by and not fits_broadcast(stored):
+        stored = stored.where(ranges_around(keys, sorted_by))
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    return null_safe_join(stored, wanted, keys.columns, "left_semi")
+
+
 def partitions_of(probe: DataFrame, name: str) -> list[str | None] | None:
     """The distinct values of a column as text, or None if there are too many to name."""
     values = probe.select(F.col(name).cast("string")).distinct().take(MAX_NAMED_PARTITIONS + 1)

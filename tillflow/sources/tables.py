@@ -1,67 +1,59 @@
-"""Parquet tables that a streaming job can write to batch by batch while others read them.
+"""Parquet tables that a streaming job adds to, batch by batch, while others read them.
 
-Each write goes to a hidden folder and is published by one rename, so readers see all of it or
-nothing, and a write that stops halfway leaves the table as it was:
+    daily_active/dt=2025-03-01/batch=0000000007_000000_000000/part-...parquet
 
-    daily_active/commit=0_7_7/dt=2025-03-01/part-...parquet      writes 0 to 7, up to batch 7
-    daily_active/commit=8_8_8/dt=2025-03-01/part-...parquet      write 8, of batch 8
-
-The folder name records the stream batch, which makes a replayed batch a no-op. An upsert writes
-only the batch's own rows, and Spark picks the winner per key when the table is read. Every few
-writes are folded into one folder, so that a reader never has many to combine. As for Spark's own
-checkpoints, the file system must rename folders atomically, and a table has one writer at a time.
+A batch writes only its own rows, into a hidden folder that it then renames into each partition. A
+replay finds its folders there and skips them. Spark picks the winner per key when a table is read.
+As for Spark's own checkpoints, the file system must rename folders atomically.
 """
 
 from __future__ import annotations
 
-import re
-import time
 from collections.abc import Callable, Collection, Sequence
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.cluster.folders import Folder, literal_glob
-from tillflow.cluster.sizes import fits_broadcast
 from tillflow.functions.columns import ColumnOrName, conform
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.skew import null_safe_join
-from tillflow.schemas import FLAG, LONG, extended
-from tillflow.sources.pruning import partitions_of, ranges_around
+from tillflow.schemas import FLAG, TEXT, extended
+from tillflow.sources.pruning import narrowed, partitions_of
 
-FOLD_EVERY = 8
-READER_GRACE_SECONDS = 15 * 60
+# Up to this many keys with several versions are broadcast, to spare all other rows a shuffle.
+MAX_CONTESTED_KEYS = 100_000
 
-_COMMIT_NAME = re.compile(r"commit=(\d+)_(\d+)_(-?\d+)")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Step = Callable[[DataFrame], DataFrame]
 
-class Commit(NamedTuple):
-    """A folder with the writes `first` to `last`, the newest stream batch among them `batch_id`."""
 
-    first: int
-    last: int
-    batch_id: int
+class Batch(NamedTuple):
+    """A folder: a stream's batch, an `addition` after it, or a `rewrite` of all up to there."""
 
-    @property
-    def name(self) -> str:
-        return f"commit={self.first}_{self.last}_{self.batch_id}"
+    number: int = -1
+    addition: int = 0
+    rewrite: int = 0
+
+    def __str__(self) -> str:
+        return f"batch={self.number:010}_{self.addition:06}_{self.rewrite:06}"
 
 
-_NOTHING_WRITTEN = Commit(-1, -1, -1)
+Listing = dict[str, list[Batch]]
 
 
 class Table:
-    """An append-only table, optionally filed by one column and sorted by another within files.
+    """An append-only table, optionally filed by some columns and sorted by another within files.
 
     `merge` reduces rows to one per key, for instance by adding counts; applying it to parts and
     then to the whole must give the same result. A `topic` is a table that other jobs read as a
-    stream. Its folders are never folded, because those jobs would receive the rows again.
+    stream. It is never rewritten, because those jobs would receive the rows again.
     """
 
     def __init__(
@@ -70,182 +62,149 @@ class Table:
         path: str,
         schema: StructType,
         *,
-        partition_by: str | None = None,
+        partition_by: str | Sequence[str] = (),
         sort_by: str | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Step = lambda rows: rows,
         topic: bool = False,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = self._stored_schema = schema
-        self.partition_by = partition_by
+        self.partition_by = [partition_by] if isinstance(partition_by, str) else list(partition_by)
         self.sort_by = sort_by
-        self._merge = merge or (lambda rows: rows)
-        self._topic = topic
-        self._own_commits: set[Commit] = set()
-        self._superseded_at: dict[Commit, float] = {}
+        self.topic = topic
+        self._merge = merge
 
     @property
     def last_batch_id(self) -> int:
-        """The newest stream batch in the table, or -1."""
-        return self._newest().batch_id
+        """The newest stream batch that wrote to the table, or -1."""
+        return max((batches[-1].number for batches in self._listing().values()), default=-1)
 
-    def is_new(self, before: int | None = None) -> bool:
-        """Whether nothing has been written, at all or before the given stream batch."""
-        return not self._commits(before)
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return all(name.startswith("_") for name in self.folder.names())
 
-    def location(self, partition: str | None = None) -> str:
-        """The glob under which a file stream finds the topic, or one partition of it."""
-        commits = f"{literal_glob(self.folder.path)}/commit=*"
-        return f"{commits}/{self.partition_by}={partition}" if partition else commits
+    def location(self, partition: str = "*") -> str:
+        """The glob under which a file stream finds the topic, or some partitions of it."""
+        return f"{literal_glob(self.folder.path)}/{self._levels(partition)}batch=*"
 
     def read(self, partitions: Collection | None = None, before: int | None = None) -> DataFrame:
-        """The rows of all partitions or the given ones, now or as before a stream batch.
+        """The rows of all partitions or the given ones, without those from batch `before` on.
 
         Other partitions are not opened. A missing partition or table reads as empty.
         """
-        commits = self._commits(before)
-        return self._resolve(self._scan(commits, partitions), commits)
+        listing = self._current(partitions, before)
+        return self._resolve(self._scan(listing), listing)
 
-    def near(self, probe: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that may share their partition and sort value with a row of `probe`."""
-        commits = self._commits(before)
-        return self._resolve(self._scan_near(commits, probe), commits)
+    def versions(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows as they are stored, before any merging."""
+        return self._scan(self._current(partitions))
 
     def matching(self, probe: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows that agree with some row of `probe` in the key columns `on`."""
-        commits = self._commits(before)
-        if not commits:
-            return self._resolve(self._scan(commits), commits)
+        """The rows that agree with some row of `probe` in `on`. Only those are shuffled."""
         keys = probe.select(*on)
-        rows = null_safe_join(self._scan_near(commits, keys), keys.distinct(), on, "left_semi")
-        return self._resolve(rows, commits)
+        if self.is_new():
+            return self.read(())
+        filed = self.partition_by and self.partition_by[0] in on
+        listing = self._current(
+            partitions_of(keys, self.partition_by[0]) if filed else None, before
+        )
+        rows = narrowed(self._scan(listing), keys, self.sort_by if self.sort_by in on else None)
+        return self._resolve(rows, listing)
 
     def unseen(self, rows: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
         """Those of `rows` that agree with no stored row in the columns `on`."""
-        if self.is_new(before):
-            return rows
-        return null_safe_join(rows, self.near(rows, before).select(*on), on, "left_anti")
+        return null_safe_join(rows, self.matching(rows, on, before).select(*on), on, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. With a stream's `batch_id`, doing so a second time has no effect."""
-        if commit := self._next_commit(batch_id):
-            self._publish(self._merge(conform(rows, self.schema)), commit)
+        self._publish(self._merge(conform(rows, self.schema)), partial(self._next, batch_id))
+
+    def rewrite(
+        self,
+        partitions: Collection | None = None,
+        change: Step = lambda rows: rows,
+        least_batches: int = 1,
+    ) -> None:
+        """Write partitions anew as one folder each, optionally changed. Streams need not stop."""
+        listing = self._current(partitions)
+        listing = {place: found for place, found in listing.items() if len(found) >= least_batches}
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make `rows` the whole content. This suits small state that is rewritten every batch."""
-        if commit := self._next_commit(batch_id, fold=False):
-            self._publish(self._merge(conform(rows, self._stored_schema)), commit._replace(first=0))
+        def successor(place: str) -> Batch:
+            return listing[place][-1]._replace(rewrite=listing[place][-1].rewrite + 1)
 
-    def superseded(self) -> list[str]:
-        """The folders that are no longer part of the table.
+        if listing:
+            rows = conform(change(self._resolve(self._scan(listing), listing)), self._stored_schema)
+            self._publish(rows if self.partition_by else rows.hint("rebalance"), successor, listing)
 
-        A job removes only those that it wrote itself since it started. The ones that earlier runs
-        left are listed here for the operator's own clean-up.
-        """
-        unused = set(self._all_commits()) - self._needed()
-        return [self.folder / commit.name for commit in sorted(unused)]
-
-    def _all_commits(self) -> list[Commit]:
-        names = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        return [Commit(*map(int, name.groups())) for name in names]
-
-    def _commits(self, before: int | None = None) -> list[Commit]:
-        """The folders that make up the table, oldest first, without those folded into others."""
-        live: list[Commit] = []
-        for commit in sorted(self._all_commits(), key=lambda commit: (commit.first, -commit.last)):
-            in_time = before is None or commit.batch_id < before
-            if in_time and (not live or commit.last > live[-1].last):
-                live.append(commit)
-        return live
-
-    def _needed(self) -> set[Commit]:
-        """The folders that a reader needs, and those that a replay of the last batch would."""
-        return {*self._commits(), *self._commits(before=self.last_batch_id)}
-
-    def _newest(self) -> Commit:
-        return max(self._commits(), default=_NOTHING_WRITTEN)
-
-    def _scan(self, commits: list[Commit], partitions: Collection | None = None) -> DataFrame:
-        names = [commit.name for commit in commits]
+    def superseded(self) -> list[str]:
+        """The folders, relative to the table's own, whose rows a rewrite has taken over."""
+        return [
+            f"{place}{batch}"
+            for place, batches in self._listing().items()
+            for batch in batches[: -len(_since_rewrite(batches))]
+        ]
+
+    def _levels(self, first: str = "*") -> str:
+        return "".join(f"{name}={'*' if n else first}/" for n, name in enumerate(self.partition_by))
+
+    def _listing(self, first: str = "*") -> Listing:
+        """The batches, oldest first, of each partition whose first value matches a glob."""
+        listing: Listing = {}
+        for path in self.folder.matches(f"{self._levels(first)}batch=*"):
+            place, _, numbers = path.rpartition("batch=")
+            listing.setdefault(place, []).append(Batch(*map(int, numbers.split("_"))))
+        return listing
+
+    def _current(self, partitions: Collection | None, before: int | None = None) -> Listing:
+        first = "*"
         if partitions is not None:
-            values = (_NULL_PARTITION if value is None else value for value in partitions)
-            wanted = {f"{self.partition_by}={value}" for value in values}
-            names = [
-                f"{name}/{child}"
-                for name in names
-                for child in self.folder.names(name)
-                if unquote(child) in wanted
-            ]
-        if not names:
-            return conform(self.spark.range(0).drop("id"), self._stored_schema).limit(0)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*(literal_glob(self.folder / name) for name in names))
-        return conform(rows, self._stored_schema)
-
-    def _scan_near(self, commits: list[Commit], probe: DataFrame) -> DataFrame:
-        if not commits:
-            return self._scan(commits)
-        filed = self.partition_by in probe.columns
-        rows = self._scan(commits, partitions_of(probe, self.partition_by) if filed else None)
-        if self.sort_by in probe.columns and not fits_broadcast(rows):
-            rows = rows.where(ranges_around(probe, self.sort_by))
-        return rows
-
-    def _resolve(self, stored: DataFrame, commits: list[Commit]) -> DataFrame:
-        return self._merge(stored) if len(commits) > 1 else stored
-
-    def _next_commit(self, batch_id: int | None, fold: bool = True) -> Commit | None:
-        """The folder for the next write, or None if that stream batch is written already."""
-        newest = self._newest()
-        if batch_id is None:
-            batch_id = newest.batch_id
-        elif batch_id == newest.batch_id:
-            return None
-        elif batch_id < newest.batch_id:
-            raise ValueError(
-                f"{self.folder.path} holds batch {newest.batch_id} but was given batch {batch_id}; "
-                "it belongs to a stream with another progress location"
-            )
-        if not self._topic:
-            self._remove_superseded()
-            if fold:
-                self._fold()
-        return Commit(newest.last + 1, newest.last + 1, batch_id)
-
-    def _publish(self, rows: DataFrame, commit: Commit, folding: bool = False) -> None:
-        filed = [self.partition_by] if self.partition_by else []
-        if filed or folding:
+            wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+            values = (name.partition("=")[2] for name in self.folder.names())
+            first = f"{{{','.join(literal_glob(v) for v in values if unquote(v) in wanted)}}}"
+        listing = {} if first == "{}" else self._listing(first)
+        if before is not None:
+            listing = {place: [b for b in listing[place] if b.number < before] for place in listing}
+        return {place: _since_rewrite(batches) for place, batches in listing.items() if batches}
+
+    def _scan(self, listing: Listing) -> DataFrame:
+        schema = extended(self._stored_schema, batch=TEXT)
+        paths = [self.folder / f"{place}{batch}" for place in listing for batch in listing[place]]
+        if not paths:
+            return conform(self.spark.range(0).drop("id"), schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*map(literal_glob, paths))
+
+    def _resolve(self, stored: DataFrame, listing: Listing) -> DataFrame:
+        return self._visible(self._merge(stored) if _overlap(listing) else stored)
+
+    def _visible(self, merged: DataFrame) -> DataFrame:
+        return conform(merged, self.schema)
+
+    def _next(self, batch_id: int | None, place: str) -> Batch:
+        if batch_id is not None:
+            return Batch(batch_id)
+        newest = max([str(Batch()), *self.folder.names(place)])
+        number, addition, _ = map(int, newest.removeprefix("batch=").split("_"))
+        return Batch(number, addition + 1)
+
+    def _publish(
+        self, rows: DataFrame, batch_in: Callable[[str], Batch], even_if_empty: Collection[str] = ()
+    ) -> None:
+        if self.partition_by:
             # This gathers each partition into few files, yet splits a large one over many tasks.
-            rows = rows.hint("rebalance", *filed)
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*filed, self.sort_by)
+            rows = rows.sortWithinPartitions(*self.partition_by, self.sort_by)
         staging = f"_staging-{uuid4().hex}"
         try:
-            rows.write.partitionBy(*filed).parquet(self.folder / staging)
-            self.folder.rename(staging, commit.name)
+            rows.write.partitionBy(*self.partition_by).parquet(self.folder / staging)
+            written = self.folder.matches(f"{staging}/{self._levels()}")
+            places = {f"{path}/".removeprefix(f"{staging}/") for path in written}
+            for place in sorted({*places, *even_if_empty}):
+                self.folder.publish(f"{staging}/{place}", f"{place}{batch_in(place)}")
         finally:
             self.folder.remove(staging)
-        if not self._topic:
-            self._own_commits.add(commit)
-
-    def _fold(self) -> None:
-        """Combine the newest folders whenever `FOLD_EVERY` of them span equally many writes."""
-        while True:
-            tail = self._commits()[-FOLD_EVERY:]
-            if len(tail) < FOLD_EVERY or len({commit.last - commit.first for commit in tail}) > 1:
-                return
-            folded = tail[-1]._replace(first=tail[0].first)
-            self._publish(self._merge(self._scan(tail)), folded, folding=True)
-
-    def _remove_superseded(self) -> None:
-        """Remove folders that this object wrote, once readers have had time to finish with them."""
-        now = time.monotonic()
-        for commit in self._own_commits - self._needed():
-            if now - self._superseded_at.setdefault(commit, now) >= READER_GRACE_SECONDS:
-                self.folder.remove(commit.name)
-                self._own_commits.remove(commit)
-                del self._superseded_at[commit]
 
 
 class KeyedTable(Table):
@@ -263,15 +222,12 @@ class KeyedTable(Table):
         *,
         keys: Sequence[str],
         prefer: Sequence[ColumnOrName] = (),
-        partition_by: str | None = None,
-        sort_by: str | None = None,
+        **layout,
     ):
-        winners = partial(first_per_key, keys=keys, order=[*prefer, F.desc("_write"), "_removed"])
-        super().__init__(
-            spark, path, schema, partition_by=partition_by, sort_by=sort_by, merge=winners
-        )
+        winners = partial(first_per_key, keys=keys, order=[*prefer, F.desc("batch"), "_removed"])
+        super().__init__(spark, path, schema, merge=winners, **layout)
         self.keys = list(keys)
-        self._stored_schema = extended(schema, _write=LONG, _removed=FLAG)
+        self._stored_schema = extended(schema, _removed=FLAG, _contests=FLAG)
 
     def upsert(
         self,
@@ -280,39 +236,57 @@ class KeyedTable(Table):
         *,
         replacing: DataFrame | None = None,
         unique: bool = False,
+        new: Column | bool = False,
     ) -> None:
         """Insert or replace rows by key, and remove the stored rows `replacing` that `rows` lacks.
 
         With a stream's `batch_id`, doing so a second time has no effect. `unique` promises that no
-        key occurs twice in `rows` and `replacing` together, which saves a shuffle.
+        key occurs twice in `rows` and `replacing` together, which saves a shuffle. `new` marks rows
+        whose key is known not to be stored yet, for `read_in_place`.
         """
-        commit = self._next_commit(batch_id)
-        if not commit:
-            return
-
-        def stamped(part: DataFrame, removed: bool) -> DataFrame:
-            stamps = {"_write": F.lit(commit.last).cast("long"), "_removed": F.lit(removed)}
-            return conform(part, self.schema).withColumns(stamps)
-
-        written = stamped(rows, removed=False)
+        flags = {"_removed": F.lit(False), "_contests": ~F.lit(new)}
+        written = conform(rows.withColumns(flags), self._stored_schema)
         if replacing is not None:
-            written = written.unionByName(stamped(replacing, removed=True))
-        self._publish(written if unique else self._merge(written), commit)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """On a keyed table, adding rows is upserting them."""
-        self.upsert(rows, batch_id)
-
-    def _resolve(self, stored: DataFrame, commits: list[Commit]) -> DataFrame:
-        current = super()._resolve(stored, commits).where("_removed IS NOT TRUE")
-        return current.drop("_write", "_removed")
-
-
-def summing(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+            removed = replacing.withColumns(dict.fromkeys(flags, F.lit(True)))
+            written = written.union(conform(removed, self._stored_schema))
+        if not unique:
+            written = self._merge(written.withColumn("batch", F.lit(""))).drop("batch")
+        self._publish(written, partial(self._next, batch_id))
+
+    append = upsert
+
+    def read_in_place(self, partitions: Collection) -> DataFrame:
+        """Like `read`, for a table whose rows are nearly all `new`: only the rest are shuffled."""
+        listing = self._current(partitions)
+        rows = self._scan(listing)
+        if not _overlap(listing):
+            return self._visible(rows)
+        found = rows.where("_contests").select(*self.keys).limit(MAX_CONTESTED_KEYS + 1).toArrow()
+        if found.num_rows > MAX_CONTESTED_KEYS:
+            rows = self._merge(rows)
+        elif found.num_rows:
+            keys = F.broadcast(self.spark.createDataFrame(found))
+            settled = self._merge(null_safe_join(rows, keys, self.keys, "left_semi"))
+            rows = null_safe_join(rows, keys, self.keys, "left_anti").unionByName(settled)
+        return self._visible(rows)
+
+    def _visible(self, merged: DataFrame) -> DataFrame:
+        return super()._visible(merged.where("_removed IS NOT TRUE"))
+
+
+def summing(keys: Sequence[str]) -> Step:
     """A `merge` for tables of counters: it adds up all other columns per key."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in (*keys, "batch"))
         return rows.groupBy(*keys).agg(*sums)
 
     return merge
+
+
+def _since_rewrite(batches: list[Batch]) -> list[Batch]:
+    return batches[max((n for n, batch in enumerate(batches) if batch.rewrite), default=0) :]
+
+
+def _overlap(listing: Listing) -> bool:
+    return any(len(batches) > 1 for batches in listing.values())

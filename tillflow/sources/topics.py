@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,11 +24,13 @@ MAX_KAFKA_PARTITIONS = 1 << 16
 class FileTopic:
     """A topic kept as Parquet files: a folder that files are added to, a glob, or a single file.
 
-    A batch takes all new files, or the oldest `max_files_per_batch` of them.
+    A batch takes all new files, or the oldest `max_files_per_batch` of them. `by_broker_time` says
+    that the records came from a topic whose `seq` orders them only within a partition.
     """
 
     path: str
     max_files_per_batch: int | None = None
+    by_broker_time: bool = False
 
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = spark.readStream.schema(schema)
@@ -43,13 +45,15 @@ class FileTopic:
 class KafkaTopic:
     """A Kafka topic of JSON values. It needs Spark's Kafka connector on the class path.
 
-    A job without saved progress starts at `offsets`, by partition, or else at the topic's end.
+    A job without saved progress starts at `offsets`, by partition, or else at the topic's end. The
+    topic should be stamped by its brokers (`LogAppendTime`), since that time orders its partitions.
     """
 
     servers: str
     name: str
     offsets: Mapping[int, int] | None = None
     max_records_per_batch: int | None = None
+    by_broker_time: bool = True
 
     def options(self) -> dict[str, str]:
         start = json.dumps({self.name: dict(self.offsets)}) if self.offsets else "latest"
@@ -66,11 +70,6 @@ class KafkaTopic:
         records = spark.readStream.format("kafka").options(**self.options()).load()
         return from_kafka_records(records, schema)
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send the result of `to_messages`."""
-        writer = messages.select("key", "value").write.format("kafka").option("topic", self.name)
-        writer.option("kafka.bootstrap.servers", self.servers).save()
-
 
 class StreamSource(Protocol):
     """Anything that can deliver records of a given schema as a stream."""
@@ -86,6 +85,17 @@ def open_stream(spark: SparkSession, topic: Topic, schema: StructType) -> DataFr
     return (FileTopic(topic) if isinstance(topic, str) else topic).stream(spark, schema)
 
 
+def by_broker_time(topic: Topic) -> bool:
+    """Whether it takes the broker's time to order records of the topic's different partitions."""
+    return getattr(topic, "by_broker_time", False)
+
+
+def arrival(topic: Topic) -> Column:
+    """The column `arrival`. By it and then by `seq`, a topic's records are in order of arrival."""
+    micros = F.unix_micros("arrived_at") if by_broker_time(topic) else F.lit(0).cast("long")
+    return micros.alias("arrival")
+
+
 def from_kafka_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Turn the Kafka connector's rows into raw topic records, or decode them into `schema`."""
     raw = records.select(
@@ -100,11 +110,16 @@ def from_kafka_records(records: DataFrame, schema: StructType) -> DataFrame:
     return with_document(raw, content).select(*POSITION, *typed("doc", content))
 
 
+def as_json(columns: Sequence[str]) -> Column:
+    """Some columns as a JSON object that leaves out the null ones."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
+
+
 def to_messages(rows: DataFrame, columns: Sequence[str], key: str | None = None) -> DataFrame:
     """One message per row: `seq`, a `key` and a JSON `value` that leaves out null fields."""
     message_key = F.col(key) if key else F.lit(None)
-    value = F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
-    return rows.select("seq", message_key.cast("string").alias("key"), value.alias("value"))
+    value = as_json(columns).alias("value")
+    return rows.select("seq", message_key.cast("string").alias("key"), value)
 
 
 def write_messages(messages: DataFrame, path: str, partitions: int) -> None:

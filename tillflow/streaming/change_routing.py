@@ -1,6 +1,7 @@
 """The jobs that route the database change topic by lists of fact and dimension tables.
 
-The lists are read anew for every batch, so an edit takes effect without a restart.
+The lists are read anew for every batch, so an edit takes effect without a restart. The capture tool
+may replay a change at any later time, as an exact copy, so the positions seen are kept by its day.
 """
 
 from __future__ import annotations
@@ -8,73 +9,103 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
+from tillflow.functions.times import arrival_day
 from tillflow.operators import changes
-from tillflow.schemas import LONG, POSITION, RAW_TOPIC, ROUTE_CONFIG, TEXT, record
+from tillflow.schemas import DATE, FLAG, LONG, POSITION, RAW_TOPIC, ROUTE_CONFIG, TEXT, record
 from tillflow.sources.dimensions import dimension_store
+from tillflow.sources.messages import MessageSink
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import Topic, open_stream
-from tillflow.streaming.job import StreamJob, quarantine_table
+from tillflow.streaming.job import StreamJob
+from tillflow.streaming.repairs import RepairableJob
 
+_SEEN = record(day=DATE, seq=LONG)
+_REFUSAL = """
+    CASE WHEN problem = 'malformed' THEN problem
+         WHEN problem IS NULL AND is_dim AND row_id IS NULL THEN 'no_id' END
+"""
 
-class _Routing(StreamJob):
-    """The capture tool may replay a change at any later time, so the positions seen are kept."""
 
-    def __init__(
-        self, spark: SparkSession, raw_changes: Topic, config_path: str, output: str, progress: str
-    ):
-        super().__init__(spark, output, progress)
-        self.raw_changes = raw_changes
-        self.config_path = config_path
-        self.seen = Table(spark, f"{output}/seen_changes", record(seq=LONG), sort_by="seq")
+def fact_topics(spark: SparkSession, output: str) -> Table:
+    """The topics that a `ChangeRouting` job keeps under `output`, each filed by day of arrival."""
+    fact = record(
+        **POSITION, op=TEXT, row_id=TEXT, data=TEXT, repaired=FLAG, destination=TEXT, day=DATE
+    )
+    return Table(spark, f"{output}/facts", fact, partition_by=["destination", "day"], topic=True)
 
-    def stream(self) -> DataFrame:
-        return open_stream(self.spark, self.raw_changes, RAW_TOPIC)
 
-    def config(self) -> DataFrame:
-        """The routing lists as they are now."""
-        return self.spark.read.schema(ROUTE_CONFIG).parquet(self.config_path)
-
-
-class ChangeRouting(_Routing):
+class ChangeRouting(RepairableJob):
     """Sends each fact to the topic of its table and operation, and keeps dimensions current.
 
     A table on both lists goes both ways, and one on neither is passed over. Unreadable payloads and
-    dimension changes without an id go to the quarantine.
+    dimension changes without an id go to the quarantine. With a `sink`, facts are published there
+    as JSON messages instead of being stored.
     """
 
     def __init__(
-        self, spark: SparkSession, raw_changes: Topic, config_path: str, output: str, progress: str
+        self,
+        spark: SparkSession,
+        raw_changes: Topic,
+        config_path: str,
+        output: str,
+        progress: str,
+        sink: MessageSink | None = None,
     ):
-        super().__init__(spark, raw_changes, config_path, output, progress)
-        fact = record(**POSITION, op=TEXT, row_id=TEXT, data=TEXT, destination=TEXT)
-        self.facts = Table(spark, f"{output}/facts", fact, partition_by="destination", topic=True)
+        super().__init__(spark, raw_changes, "changes", output, progress)
+        self.config_path = config_path
+        self.sink = sink
+        self.seen = _seen_changes(spark, output)
+        self.facts = fact_topics(spark, output)
         self.dimensions = dimension_store(spark, f"{output}/dimensions")
-        self.quarantine = quarantine_table(spark, output, "changes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        routed = changes.with_routes(changes.parse_changes(batch), self.config())
-        parsed = self.cached(changes.with_row_id(routed))
-        fresh = self.seen.unseen(parsed.where("problem IS NULL"), ["seq"], before=batch_id)
-
-        facts = changes.once_each(fresh.where("is_fact"))
-        facts = facts.withColumn("destination", changes.fact_destination())
-        dimension_rows = fresh.where("is_dim").withColumn("dimension", F.upper("table_name"))
-        nameless = dimension_rows.where("row_id IS NULL").select("seq", F.lit("no_id"), "data")
-        refused = changes.unreadable(parsed).union(nameless)
+        fresh = self.seen.unseen(self.cached(self._routed(batch)), _SEEN.names, before=batch_id)
 
         def publish() -> None:
             # Dimensions go first, so that whoever reads a fact finds the rows it refers to.
-            self.dimensions.upsert(dimension_rows.where("row_id IS NOT NULL"), batch_id)
-            self.facts.append(facts, batch_id)
+            self.dimensions.upsert(_dimension_rows(fresh), batch_id)
+            if self.sink:
+                self.sink.publish(_messages(fresh), batch_id)
+            else:
+                self.facts.append(_facts(fresh), batch_id)
 
         self.write(
             publish,
-            lambda: self.quarantine.upsert(refused, batch_id),
-            lambda: self.seen.append(fresh.select("seq").distinct(), batch_id),
+            lambda: self.quarantine.upsert(fresh.where("reason IS NOT NULL"), batch_id),
+            lambda: self.seen.append(fresh, batch_id),
         )
 
+    def refused(self, raw: DataFrame) -> DataFrame:
+        return self._routed(raw).where("reason IS NOT NULL")
+
+    def add_repaired(self, raw: DataFrame) -> None:
+        routed = materialize(self._routed(raw))
+        self.dimensions.upsert(_dimension_rows(routed))
+        if self.sink:
+            self.sink.publish(_messages(routed))
+        else:
+            facts = _facts(routed).withColumn("repaired", F.lit(True))
+            self.facts.append(self.facts.unseen(facts, ["destination", "seq", "repaired"]))
+
+    def current_facts(self) -> DataFrame:
+        """The facts, without those that a repair has superseded.
 
-class RoutingOnArrival(_Routing):
+        A change without an id, of a table on both lists, is a fact although it is quarantined.
+        """
+        repairs = self.accepted.read().selectExpr("seq AS repaired_seq")
+        superseded = F.expr("seq = repaired_seq AND repaired IS NULL")
+        return self.facts.read().join(repairs, superseded, "left_anti")
+
+    def _routed(self, raw: DataFrame) -> DataFrame:
+        """Parsed records with their routes. Those to quarantine have a `reason` and a `payload`."""
+        config = self.spark.read.schema(ROUTE_CONFIG).parquet(self.config_path)
+        routed = changes.with_row_id(changes.with_routes(changes.parse_changes(raw), config))
+        judged = routed.select("*", arrival_day(), F.expr(_REFUSAL).alias("reason"))
+        return judged.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
+
+
+class RoutingOnArrival(StreamJob):
     """Routes each change by the lists that were in force when it arrived.
 
     The result is the same however far the job lags, and no edit changes what was routed earlier.
@@ -83,19 +114,50 @@ class RoutingOnArrival(_Routing):
     def __init__(
         self, spark: SparkSession, raw_changes: Topic, config_path: str, output: str, progress: str
     ):
-        super().__init__(spark, raw_changes, config_path, output, progress)
-        change = record(
-            **POSITION, kind=TEXT, table_name=TEXT, op=TEXT, row_id=TEXT, data=TEXT, route=TEXT
+        super().__init__(spark, output, progress)
+        self.raw_changes = raw_changes
+        self.config_path = config_path
+        self.seen = _seen_changes(spark, output)
+        change = dict(kind=TEXT, table_name=TEXT, op=TEXT, row_id=TEXT, data=TEXT)
+        filing = dict(route=TEXT, day=DATE)
+        self.routed = Table(
+            spark,
+            f"{output}/routed",
+            record(**POSITION, **change, **filing),
+            partition_by=list(filing),
+            topic=True,
         )
-        self.routed = Table(spark, f"{output}/routed", change, partition_by="route", topic=True)
+
+    def stream(self) -> DataFrame:
+        return open_stream(self.spark, self.raw_changes, RAW_TOPIC)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        row_changes = changes.parse_changes(batch).where("problem IS NULL")
-        arrived = self.cached(changes.once_each(row_changes))
-        fresh = self.seen.unseen(arrived, ["seq"], before=batch_id)
-        routed = changes.with_row_id(changes.routed_on_arrival(fresh, self.config()))
+        config = self.spark.read.schema(ROUTE_CONFIG).parquet(self.config_path)
+        row_changes = changes.parse_changes(batch).where("problem IS NULL").drop("payload")
+        arrived = self.cached(changes.once_each(row_changes).select("*", arrival_day()))
+        fresh = self.seen.unseen(arrived, _SEEN.names, before=batch_id)
+        routed = changes.with_row_id(changes.routed_on_arrival(fresh, config))
         routed = routed.withColumn("route", F.concat_ws("-", "kind", "table_name"))
         self.write(
             lambda: self.routed.append(routed, batch_id),
             lambda: self.seen.append(fresh, batch_id),
         )
+
+
+def _seen_changes(spark: SparkSession, output: str) -> Table:
+    return Table(spark, f"{output}/seen_changes", _SEEN, partition_by="day", sort_by="seq")
+
+
+def _facts(routed: DataFrame) -> DataFrame:
+    facts = changes.once_each(routed.where("problem IS NULL AND is_fact"))
+    return facts.withColumn("destination", changes.fact_destination())
+
+
+def _dimension_rows(routed: DataFrame) -> DataFrame:
+    rows = routed.where("problem IS NULL AND is_dim AND row_id IS NOT NULL")
+    return rows.withColumn("dimension", F.upper("table_name"))
+
+
+def _messages(routed: DataFrame) -> DataFrame:
+    message = ["destination AS topic", "day", "seq", "0 AS position", "data AS value"]
+    return _facts(routed).selectExpr(*message)

@@ -23,11 +23,11 @@ from tillflow.schemas import (
     record,
 )
 from tillflow.sources.tables import KeyedTable, Table
-from tillflow.sources.topics import Topic, open_stream
+from tillflow.sources.topics import Topic, arrival, open_stream
 from tillflow.streaming.clock import ArrivalClock
 from tillflow.streaming.job import StreamJob, quarantine_table
 
-_USER_VERSION = record(**USER, last_seq=LONG, deleted=FLAG)
+_USER_VERSION = record(**USER, arrival=LONG, last_seq=LONG, deleted=FLAG)
 
 
 def _versions(raw: DataFrame, **fields_by_table: dict) -> DataFrame:
@@ -41,6 +41,13 @@ def _rows_of(versions: DataFrame, table: str) -> DataFrame:
     return versions.where((F.col("table_name") == table) & F.col("id").isNotNull())
 
 
+def closed_accounts(raw: DataFrame) -> DataFrame:
+    """The `id` of every user whose last change is a delete."""
+    users = _rows_of(_versions(raw, user_info=dict(id=LONG)), "user_info")
+    last = users.groupBy("id").agg(F.max_by("deleted", "last_seq").alias("deleted"))
+    return last.where("deleted").select("id")
+
+
 class _ChangeJob(StreamJob):
     def __init__(self, spark: SparkSession, raw_changes: Topic, output: str, progress: str):
         super().__init__(spark, output, progress)
@@ -131,7 +138,7 @@ class OrdersWithUserThen(_ChangeJob):
     precedes an order but is delivered after it, as can happen across partitions, corrects it.
     """
 
-    _ORDER = dict(seq=LONG, order_id=LONG, user_id=LONG, create_date=DATE)
+    _ORDER = dict(arrival=LONG, seq=LONG, order_id=LONG, user_id=LONG, create_date=DATE)
 
     def __init__(
         self, spark: SparkSession, raw_changes: Topic, users_path: str, output: str, progress: str
@@ -153,9 +160,11 @@ class OrdersWithUserThen(_ChangeJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         header = dict(id=LONG, user_id=LONG, create_time=TEXT)
         arrived = _versions(batch, user_info=USER, order_info=header)
-        arrived = self.cached(changes.once_each(arrived.drop("payload")))
+        arrived = arrived.select("*", arrival(self.raw_changes)).drop("payload")
+        arrived = self.cached(changes.once_each(arrived))
         edits = _rows_of(arrived, "user_info").select(*_USER_VERSION.names)
         orders = arrived.where("table_name = 'order_info' AND op = 'I'").select(
+            "arrival",
             "seq",
             F.col("id").alias("order_id"),
             "user_id",
@@ -172,28 +181,31 @@ class OrdersWithUserThen(_ChangeJob):
 
     def result(self) -> DataFrame:
         """The enriched orders; `user_seq` is the change that their user details come from."""
-        return self.orders.read().drop("create_date")
+        return self.orders.read().drop("arrival", "create_date")
 
     def users(self) -> DataFrame:
         """The user dimension as it stands."""
-        return first_per_key(self.user_versions.read(), ["id"], [F.desc_nulls_last("last_seq")])
+        newest_first = [F.desc_nulls_last("arrival"), F.desc_nulls_last("last_seq")]
+        return first_per_key(self.user_versions.read(), ["id"], newest_first).drop("arrival")
 
     def _overtaken(self, edits: DataFrame, batch_id: int) -> DataFrame:
         """The stored orders that may lie behind one of their user's newly delivered changes."""
         stored = self.orders.read(before=batch_id).select(*self._ORDER)
-        if self.orders.is_new(before=batch_id):
-            return stored
-        (earliest,) = edits.agg(F.min("last_seq")).first()
-        later = stored.where(F.col("seq") > F.lit(earliest))
+        (earliest,) = edits.agg(F.min(F.struct("arrival", "last_seq"))).first()
+        if earliest is None:
+            return stored.limit(0)
+        time, seq = earliest
+        later = stored.where(f"arrival > {time} OR (arrival = {time} AND seq > {seq})")
         return later.join(edits.selectExpr("id AS user_id").distinct(), "user_id", "left_semi")
 
 
 def _with_user_then(orders: DataFrame, versions: DataFrame) -> DataFrame:
     states = versions.selectExpr(
-        "id AS user_id", "last_seq AS seq", "struct(last_seq, gender, birthday) AS state"
+        "id AS user_id", "arrival", "last_seq AS seq", "struct(last_seq, gender, birthday) AS state"
     )
     events = orders.unionByName(states, allowMissingColumns=True)
-    scanned = Timeline(events, ["user_id"], ["seq"]).scan(events, buyer=last_known("state"))
+    timeline = Timeline(events, ["user_id"], ["arrival", "seq"])
+    scanned = timeline.scan(events, buyer=last_known("state"))
     return scanned.where("state IS NULL").select(
         *orders.columns,
         F.col("buyer.last_seq").alias("user_seq"),
@@ -222,25 +234,34 @@ class UnpaidOrders(_ChangeJob):
             sort_by="order_id",
             merge=_payment_state,
         )
-        self.waiting = Table(spark, f"{output}/waiting", alert)
+        self.waiting = KeyedTable(
+            spark,
+            f"{output}/waiting",
+            record(**self._ALERT, due=LONG),
+            keys=["order_id", "due"],
+            sort_by="order_id",
+        )
         self.alerts = KeyedTable(
             spark, f"{output}/alerts", alert, keys=["order_id"], sort_by="order_id"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        now_micros = self.clock.advance(batch, batch_id)
+        span = self.clock.advance(batch, batch_id)
         news = self.cached(_payment_state(_payment_news(batch)))
         earlier = self.orders.matching(news, ["order_id"], before=batch_id)
         touched = _payment_state(news.unionByName(earlier)).select(*self._ALERT)
-        untouched = self.waiting.read(before=batch_id).join(news, "order_id", "left_anti")
+        falling_due = self.waiting.read(before=batch_id).where(span.passes(F.col("due")))
+        woken = self.waiting.matching(news, ["order_id"], before=batch_id).union(falling_due)
 
         # Valid times are of fixed width, so they compare correctly as text.
-        unpaid = touched.where("paid_time IS NULL OR paid_time > expire_time").union(untouched)
-        expired = text_millis("expire_time") * 1000 < F.lit(now_micros)
+        unpaid = touched.where("paid_time IS NULL OR paid_time > expire_time")
+        unpaid = unpaid.withColumn("due", text_millis("expire_time") * 1000)
+        unpaid = unpaid.unionByName(falling_due.join(news, "order_id", "left_anti"))
+        expired = span.has_passed(F.col("due"))
         raised = self.alerts.matching(news, ["order_id"], before=batch_id)
         self.write(
             lambda: self.alerts.upsert(unpaid.where(expired), batch_id, replacing=raised),
-            lambda: self.waiting.replace(unpaid.where(~expired), batch_id),
+            lambda: self.waiting.upsert(unpaid.where(~expired), batch_id, replacing=woken),
             lambda: self.orders.append(news, batch_id),
         )
 

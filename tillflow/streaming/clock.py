@@ -2,22 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import LONG, record
 from tillflow.sources.tables import Table
 
+_BEFORE_ALL_TIME = -(2**63)
+
+
+class Span(NamedTuple):
+    """The time before a batch and after it, in epoch microseconds."""
+
+    start: int
+    end: int
+
+    def has_passed(self, micros: Column) -> Column:
+        """Whether an instant lies behind the stream by the end of the batch."""
+        return micros < self.end
+
+    def passes(self, micros: Column) -> Column:
+        """Whether it is this batch that moves the stream past an instant."""
+        return (micros >= self.start) & (micros < self.end)
+
 
 class ArrivalClock(Table):
     """The latest arrival time that a job has seen. Unlike the wall clock, a replay repeats it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, record(micros=LONG))
-
-    def advance(self, batch: DataFrame, batch_id: int) -> int | None:
-        """Move on to the end of a batch and return the time in epoch microseconds, if any."""
-        arrivals = batch.select(F.unix_micros("arrived_at").alias("micros"))
-        (now,) = arrivals.union(self.read(before=batch_id)).agg(F.max("micros")).first()
-        self.replace(self.spark.range(1).select(F.lit(now).alias("micros")), batch_id)
-        return now
+        super().__init__(spark, path, record(micros=LONG), merge=_latest)
+
+    def advance(self, batch: DataFrame, batch_id: int) -> Span:
+        """Move on to the end of a batch."""
+        earlier = self.read(before=batch_id).selectExpr("micros AS start", "micros AS end")
+        arrivals = batch.selectExpr("NULL AS start", "unix_micros(arrived_at) AS end")
+        ends = earlier.union(arrivals).agg(F.max("start"), F.max("end")).first()
+        span = Span(*(_BEFORE_ALL_TIME if micros is None else micros for micros in ends))
+        if span.end > span.start:
+            now = self.spark.range(1, numPartitions=1).select(F.lit(span.end).alias("micros"))
+            self.append(now, batch_id)
+        return span
+
+
+def _latest(times: DataFrame) -> DataFrame:
+    return times.agg(F.max("micros").alias("micros"))

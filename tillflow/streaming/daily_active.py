@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import visits
+from tillflow.operators.enrich import with_province, with_user
+from tillflow.operators.ranking import first_per_key
+from tillflow.operators.skew import null_safe_join
 from tillflow.schemas import DAILY_ACTIVE, LONG, PAGE_LOG, extended
 from tillflow.sources.dimensions import Dimensions
 from tillflow.sources.tables import KeyedTable
-from tillflow.sources.topics import Topic, open_stream
+from tillflow.sources.topics import Topic, arrival, open_stream
 from tillflow.streaming.job import StreamJob, quarantine_table, quarantined
 
+_VISIT = ["mid", "dt"]
+_IN_TURN = ["arrival", "seq"]
+
 
 def daily_active_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that a `DailyActive` job keeps under `output`."""
     return KeyedTable(
         spark,
         f"{output}/daily_active",
-        extended(DAILY_ACTIVE, seq=LONG),
-        keys=["mid", "dt"],
-        prefer=["seq"],
+        extended(DAILY_ACTIVE, arrival=LONG, seq=LONG),
+        keys=_VISIT,
+        prefer=_IN_TURN,
         partition_by="dt",
     )
 
@@ -54,21 +60,22 @@ class DailyActive(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.cached(batch)
-        entries = visits.entries(batch, self.zone)
-        stored = self.table.near(entries, before=batch_id)
-        stored = stored.selectExpr("mid AS known_mid", "dt AS known_dt", "seq AS known_seq")
-        beaten = F.expr("mid = known_mid AND dt = known_dt AND known_seq <= seq")
-        first = visits.first_visits(entries).join(stored, beaten, "left_anti")
+        entries = visits.entries(batch, self.zone).select("*", arrival(self.views))
+        stored = self.table.matching(entries, _VISIT, before=batch_id)
+        stored = stored.select(*_VISIT, F.struct(*_IN_TURN).alias("rival"))
+        is_new = F.col("rival").isNull()
+        first = null_safe_join(first_per_key(entries, _VISIT, _IN_TURN), stored, _VISIT, "left")
+        first = first.where(is_new | (F.struct(*_IN_TURN) < F.col("rival")))
 
-        users, provinces = self.dimensions.users(self.spark), self.dimensions.provinces(self.spark)
-        rows = visits.with_details(first, users, provinces, skewed_like=entries)
+        rows = with_user(first, self.dimensions.users(self.spark, of=entries), "dt", entries)
+        rows = with_province(rows, self.dimensions.provinces(self.spark), entries)
         unplaced = batch.where(f"NOT ({visits.HAS_DEVICE_AND_TIME})")
         reason = F.expr("IF(mid IS NULL, 'no_mid', 'no_ts')")
         self.write(
-            lambda: self.table.upsert(rows, batch_id, unique=True),
+            lambda: self.table.upsert(rows, batch_id, unique=True, new=is_new),
             lambda: self.quarantine.upsert(quarantined(unplaced, reason), batch_id),
         )
 
     def result(self) -> DataFrame:
         """The daily-active table as it stands."""
-        return self.table.read().drop("seq")
+        return self.table.read().drop(*_IN_TURN)

@@ -24,11 +24,11 @@ from tillflow.cluster.folders import Folder
 from tillflow.cluster.scratch import scratch_scope
 from tillflow.cluster.threads import run_together
 from tillflow.functions.columns import ColumnOrName, column
-from tillflow.schemas import LONG, TEXT, record
+from tillflow.schemas import POSITION, TEXT, record
 from tillflow.sources.tables import KeyedTable, Table
 
 BATCH_INTERVAL = "5 seconds"
-QUARANTINED = record(seq=LONG, reason=TEXT, payload=TEXT)
+QUARANTINED = record(**POSITION, reason=TEXT, payload=TEXT)
 
 # These apply to a stream's own copy of the session, and leave the caller's as it is.
 _BATCH_SETTINGS = {
@@ -85,7 +85,7 @@ class StreamJob(ABC):
     def recall(self, table: Table, probe: DataFrame, on: Sequence[str], batch_id: int) -> DataFrame:
         """What earlier batches stored for the keys of `probe`, read once for repeated use."""
         rows = table.matching(probe, on, before=batch_id)
-        return rows if table.is_new(before=batch_id) else self.cached(rows)
+        return rows if table.is_new() else self.cached(rows)
 
     def write(self, *writes: Callable[[], object]) -> None:
         """Carry out a batch's writes side by side, which shortens the batch."""
@@ -140,5 +140,5 @@ def quarantine_table(spark: SparkSession, output: str, name: str) -> KeyedTable:
 
 def quarantined(records: DataFrame, reason: ColumnOrName) -> DataFrame:
     """Decoded records as rows of a quarantine table, with their content as JSON."""
-    content = F.to_json(F.struct(*(name for name in records.columns if name != "seq")))
-    return records.select("seq", column(reason).alias("reason"), content.alias("payload"))
+    content = F.to_json(F.struct(*(name for name in records.columns if name not in POSITION)))
+    return records.select(*POSITION, column(reason).alias("reason"), content.alias("payload"))

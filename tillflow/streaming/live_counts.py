@@ -1,10 +1,13 @@
-"""Jobs that keep exact live figures on traffic and errors. Late records count in their own hour."""
+"""Jobs that keep exact live figures on traffic and errors. Late records count in their own hour.
+
+A record whose time is too remote for the columns of a job's result goes to that job's quarantine.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import union_all
@@ -13,16 +16,24 @@ from tillflow.functions.times import HOUR_MS, MINUTE_MS, event_date, event_hour,
 from tillflow.operators.enrich import look_up
 from tillflow.operators.logs import parse_logs
 from tillflow.operators.ranking import top_ranked
-from tillflow.schemas import DOUBLE, FLAG, INT, LONG, RAW_TOPIC, SKU_INFO, TEXT, record
+from tillflow.schemas import DOUBLE, FLAG, INT, LONG, POSITION, RAW_TOPIC, SKU_INFO, TEXT, record
 from tillflow.sources.tables import KeyedTable, Table, summing
 from tillflow.sources.topics import Topic, open_stream
-from tillflow.streaming.job import StreamJob
+from tillflow.streaming.job import StreamJob, quarantine_table, quarantined
 from tillflow.streaming.views import PageViewJob
 
 
 def _in_slots(rows: DataFrame, name: str, slot_ms: int) -> DataFrame:
     """The rows that have a time, with the start of its slot."""
-    return rows.withColumn(name, slot_start("ts", slot_ms)).dropna(subset=name)
+    return rows.where("ts IS NOT NULL").withColumn(name, slot_start("ts", slot_ms))
+
+
+def _has_date() -> Column:
+    return event_date("ts").isNotNull()
+
+
+def _too_remote(records: DataFrame) -> DataFrame:
+    return quarantined(records, F.lit("remote_time"))
 
 
 def _added_to(table: KeyedTable, additions: Sequence[DataFrame], batch_id: int) -> DataFrame:
@@ -59,16 +70,16 @@ class TrafficWindows(PageViewJob):
             keys=list(self._WINDOW),
             sort_by="window_start",
         )
+        self.quarantine = quarantine_table(spark, output, "views")
 
     def stream(self) -> DataFrame:
-        views = _in_slots(super().stream(), "slot", self.SLIDE_MS)
-        return views.selectExpr("slot", "channel", "mid", "last_page_id IS NULL AS opens_visit")
+        return _in_slots(super().stream(), "slot", self.SLIDE_MS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         visitor = self.visitors.schema.names
-        slots = batch.groupBy("slot", "channel", "mid").agg(
-            F.count("*").alias("pv"), F.count_if("opens_visit").alias("entries")
-        )
+        has_windows = F.try_subtract("slot", F.lit(HOUR_MS)).isNotNull()
+        counts = F.count("*").alias("pv"), F.count_if(F.isnull("last_page_id")).alias("entries")
+        slots = batch.where(has_windows).groupBy("slot", "channel", "mid").agg(*counts)
         starts = F.array(*(F.col("slot") - back for back in range(0, HOUR_MS, self.SLIDE_MS)))
         seen = self.cached(slots).withColumn("window_start", F.explode(starts))
 
@@ -81,6 +92,7 @@ class TrafficWindows(PageViewJob):
         self.write(
             lambda: self.windows.upsert(_added_to(self.windows, additions, batch_id), batch_id),
             lambda: self.visitors.append(newcomers, batch_id),
+            lambda: self.quarantine.upsert(_too_remote(batch.where(~has_windows)), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -118,14 +130,15 @@ class HotItems(PageViewJob):
             keys=["hour_start", "rank"],
             sort_by="hour_start",
         )
+        self.quarantine = quarantine_table(spark, output, "views")
 
     def stream(self) -> DataFrame:
         views = _in_slots(super().stream(), "hour_start", HOUR_MS)
-        of_items = views.where(F.col("page_id") == ITEM_PAGE).where("page_item IS NOT NULL")
-        return of_items.selectExpr("hour_start", "page_item", "1L AS views")
+        return views.where(F.col("page_id") == ITEM_PAGE).where("page_item IS NOT NULL")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.cached(self._per_item(batch))
+        dated = batch.where(_has_date()).selectExpr("hour_start", "page_item", "1L AS views")
+        added = self.cached(self._per_item(dated))
         earlier = self.counts.matching(added, ["hour_start"], before=batch_id)
         totals = self._per_item(added.unionByName(earlier))
         ranked = top_ranked(totals, ["hour_start"], [F.desc("views"), "page_item"], self.top)
@@ -133,6 +146,7 @@ class HotItems(PageViewJob):
         self.write(
             lambda: self.ranking.upsert(look_up(ranked, "page_item", names, added), batch_id),
             lambda: self.counts.append(added, batch_id),
+            lambda: self.quarantine.upsert(_too_remote(batch.where(~_has_date())), batch_id),
         )
 
     def result(self) -> DataFrame:
@@ -160,6 +174,7 @@ class ErrorRates(StreamJob):
             keys=list(self._GROUP),
             sort_by="hour_start",
         )
+        self.quarantine = quarantine_table(spark, output, "logs")
 
     def stream(self) -> DataFrame:
         return open_stream(self.spark, self.raw_logs, RAW_TOPIC)
@@ -167,7 +182,8 @@ class ErrorRates(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         device = self.devices.schema.names
         logs = _in_slots(parse_logs(batch, sections=()), "hour_start", HOUR_MS)
-        tallies = logs.selectExpr(
+        logs = self.cached(logs.select(*POSITION, "ts", "err", *device))
+        tallies = logs.where(_has_date()).selectExpr(
             "hour_start",
             "version_code",
             "IF(err IS NULL, NULL, mid) AS mid",
@@ -184,8 +200,44 @@ class ErrorRates(StreamJob):
         self.write(
             lambda: self.rates.upsert(rates, batch_id),
             lambda: self.devices.append(newly_hit, batch_id),
+            lambda: self.quarantine.upsert(_too_remote(logs.where(~_has_date())), batch_id),
         )
 
     def result(self) -> DataFrame:
         """The hourly rates as they stand."""
         return _by_date_and_hour(self.rates.read())
+
+
+class TopicThroughput(StreamJob):
+    """Keeps the records and bytes that each partition of a raw topic received in each hour.
+
+    A batch adds its own sums and reads nothing back, so it needs neither state nor a watermark.
+    """
+
+    _HOUR = dict(window_start=LONG, partition_id=LONG)
+
+    def __init__(self, spark: SparkSession, raw: Topic, output: str, progress: str):
+        super().__init__(spark, output, progress)
+        self.raw = raw
+        schema = record(**self._HOUR, records=LONG, payload_bytes=LONG, last_seq=LONG)
+        self.hours = Table(spark, f"{output}/hours", schema, merge=self._merge)
+
+    def stream(self) -> DataFrame:
+        return open_stream(self.spark, self.raw, RAW_TOPIC).select(
+            slot_start(F.unix_millis("arrived_at"), HOUR_MS).alias("window_start"),
+            "partition_id",
+            F.lit(1).alias("records"),
+            F.coalesce(F.octet_length("payload"), F.lit(0)).alias("payload_bytes"),
+            F.col("seq").alias("last_seq"),
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.hours.append(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        """The hourly figures as they stand."""
+        return self.hours.read()
+
+    def _merge(self, figures: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("records", "payload_bytes"))
+        return figures.groupBy(*self._HOUR).agg(*sums, F.max("last_seq").alias("last_seq"))

@@ -2,41 +2,111 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillflow.cluster.scratch import materialize
+from tillflow.functions.columns import union_all
+from tillflow.functions.times import arrival_day
 from tillflow.operators import logs
-from tillflow.schemas import ACTION_LOG, DISPLAY_LOG, ERROR_LOG, PAGE_LOG, RAW_TOPIC, START_LOG
+from tillflow.schemas import (
+    ACTION_LOG,
+    DATE,
+    DISPLAY_LOG,
+    ERROR_LOG,
+    PAGE_LOG,
+    POSITION,
+    START_LOG,
+    extended,
+)
+from tillflow.sources.messages import MessageSink
 from tillflow.sources.tables import Table
-from tillflow.sources.topics import Topic, open_stream
-from tillflow.streaming.job import StreamJob, quarantine_table
+from tillflow.sources.topics import Topic, as_json
+from tillflow.streaming.repairs import RepairableJob
+
+# Each output's rows, its columns, and the topic that its messages are published under.
+_OUTPUTS = {
+    "errors": (logs.errors, ERROR_LOG, "DWD_ERROR_INFO"),
+    "pages": (logs.page_views, PAGE_LOG, "DWD_PAGE_LOG"),
+    "actions": (logs.actions, ACTION_LOG, "DWD_PAGE_ACTION"),
+    "displays": (logs.displays, DISPLAY_LOG, "DWD_PAGE_DISPLAY"),
+    "starts": (logs.starts, START_LOG, "DWD_START_LOG"),
+}
+
+
+def log_topic(spark: SparkSession, output: str, name: str) -> Table:
+    """One of the topics that a `LogSplit` job keeps under `output`, filed by day of arrival."""
+    schema = extended(_OUTPUTS[name][1], day=DATE)
+    return Table(spark, f"{output}/{name}", schema, partition_by="day", topic=True)
 
 
-class LogSplit(StreamJob):
+class LogSplit(RepairableJob):
     """Writes errors, page views, actions, impressions and app starts to a topic each.
 
-    Every log is parsed once. Those that cannot be split go to the quarantine with the reason.
+    Every log is parsed once. Those that cannot be split go to the quarantine with the reason. With
+    a `sink`, the rows are published there as JSON messages instead of being stored.
     """
 
-    def __init__(self, spark: SparkSession, raw_logs: Topic, output: str, progress: str):
-        super().__init__(spark, output, progress)
-        self.raw_logs = raw_logs
-        self.errors = Table(spark, f"{output}/errors", ERROR_LOG, topic=True)
-        self.pages = Table(spark, f"{output}/pages", PAGE_LOG, topic=True)
-        self.actions = Table(spark, f"{output}/actions", ACTION_LOG, topic=True)
-        self.displays = Table(spark, f"{output}/displays", DISPLAY_LOG, topic=True)
-        self.starts = Table(spark, f"{output}/starts", START_LOG, topic=True)
-        self.quarantine = quarantine_table(spark, output, "logs")
-
-    def stream(self) -> DataFrame:
-        return open_stream(self.spark, self.raw_logs, RAW_TOPIC)
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_logs: Topic,
+        output: str,
+        progress: str,
+        sink: MessageSink | None = None,
+    ):
+        super().__init__(spark, raw_logs, "logs", output, progress)
+        self.sink = sink
+        self.errors, self.pages, self.actions, self.displays, self.starts = (
+            log_topic(spark, output, name) for name in _OUTPUTS
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = self.cached(logs.parse_logs(batch))
-        self.write(
-            lambda: self.errors.append(logs.errors(parsed), batch_id),
-            lambda: self.pages.append(logs.page_views(parsed), batch_id),
-            lambda: self.actions.append(logs.actions(parsed), batch_id),
-            lambda: self.displays.append(logs.displays(parsed), batch_id),
-            lambda: self.starts.append(logs.starts(parsed), batch_id),
-            lambda: self.quarantine.upsert(logs.rejects(parsed), batch_id),
+        if self.sink:
+            writes = [partial(self.sink.publish, _messages(parsed), batch_id)]
+        else:
+            writes = [partial(table.append, rows, batch_id) for table, rows in self._split(parsed)]
+        self.write(*writes, lambda: self.quarantine.upsert(_refused(parsed), batch_id))
+
+    def refused(self, raw: DataFrame) -> DataFrame:
+        return _refused(logs.parse_logs(raw, sections=()))
+
+    def add_repaired(self, raw: DataFrame) -> None:
+        parsed = materialize(logs.parse_logs(raw))
+
+        def add(table: Table, rows: DataFrame) -> None:
+            table.append(table.unseen(rows, ["day", "seq"]))
+
+        if self.sink:
+            self.sink.publish(_messages(parsed))
+        else:
+            self.write(*(partial(add, table, rows) for table, rows in self._split(parsed)))
+
+    def _split(self, parsed: DataFrame) -> list[tuple[Table, DataFrame]]:
+        return [
+            (getattr(self, name), rows_of(parsed, arrival_day()))
+            for name, (rows_of, _, _) in _OUTPUTS.items()
+        ]
+
+
+def _refused(parsed: DataFrame) -> DataFrame:
+    return logs.rejects(parsed, F.col("arrived_at"))
+
+
+def _messages(parsed: DataFrame) -> DataFrame:
+    """One message per row. That of an error is its error object alone."""
+    parts = []
+    for rows_of, schema, topic in _OUTPUTS.values():
+        content = [name for name in schema.names if name not in (*POSITION, "position")]
+        message = {
+            "topic": F.lit(topic),
+            "position": F.col("position") if "position" in schema.names else F.lit(0),
+            "value": F.col("err") if "err" in content else as_json(content),
+        }
+        parts.append(
+            rows_of(parsed, arrival_day()).withColumns(message).select("day", "seq", *message)
         )
+    return union_all(parts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillflow.functions import money
+from tillflow.functions.columns import union_all
 from tillflow.operators.enrich import with_province
 from tillflow.operators.orders import MATCH_MICROS, with_order_time
 from tillflow.operators.ranking import displaced_rows, latest_per_id, newer_than_stored
@@ -21,6 +22,7 @@ from tillflow.schemas import (
     ORDER_DETAIL,
     ORDER_INFO,
     TEXT,
+    extended,
     record,
 )
 from tillflow.sources.tables import KeyedTable, Table, summing
@@ -37,6 +39,7 @@ class ProvinceRevenue(StreamJob):
     """
 
     _GROUP = dict(create_date=DATE, create_hour=TEXT, province_id=LONG)
+    _AMOUNT = dict(exact=DecimalType(38, 6), excess=DOUBLE)
 
     def __init__(
         self, spark: SparkSession, headers: Topic, provinces_path: str, output: str, progress: str
@@ -55,7 +58,7 @@ class ProvinceRevenue(StreamJob):
         self.buyers = Table(
             spark,
             f"{output}/buyers",
-            record(**self._GROUP, user_id=LONG, orders=LONG, amount=DecimalType(38, 6)),
+            record(**self._GROUP, user_id=LONG, orders=LONG, **self._AMOUNT),
             partition_by="create_date",
             sort_by="create_hour",
             merge=self._per_buyer,
@@ -88,7 +91,7 @@ class ProvinceRevenue(StreamJob):
             .agg(
                 F.sum("orders").alias("orders"),
                 F.count("user_id").alias("buyers"),
-                F.sum("amount").alias("amount"),
+                money.value(money.combined(F.struct(*self._AMOUNT))).alias("amount"),
             )
         )
         provinces = self.spark.read.schema(BASE_PROVINCE).parquet(self.provinces_path)
@@ -109,7 +112,8 @@ class ProvinceRevenue(StreamJob):
             *self._GROUP,
             "user_id",
             F.lit(sign).alias("orders"),
-            (money.exact("total_amount") * sign).alias("amount"),
+            (money.exact("total_amount") * sign).alias("exact"),
+            (money.excess("total_amount") * sign).alias("excess"),
         )
 
 
@@ -132,7 +136,13 @@ class UnmatchedOrderRows(StreamJob):
         self.lines = lines
         report = record(**self._ROW, reason=TEXT)
         self.clock = ArrivalClock(spark, f"{output}/clock")
-        self.waiting = Table(spark, f"{output}/waiting", report)
+        self.waiting = KeyedTable(
+            spark,
+            f"{output}/waiting",
+            extended(report, due=LONG),
+            keys=["seq", "side", "due"],
+            sort_by="order_id",
+        )
         self.unmatched = KeyedTable(
             spark, f"{output}/unmatched", report, keys=["seq", "side"], sort_by="order_id"
         )
@@ -154,7 +164,7 @@ class UnmatchedOrderRows(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = self.cached(batch)
-        now_micros = self.clock.advance(batch, batch_id)
+        span = self.clock.advance(batch, batch_id)
         sighted = batch.where("order_id IS NOT NULL").selectExpr(
             "order_id",
             "side",
@@ -163,15 +173,18 @@ class UnmatchedOrderRows(StreamJob):
             "micros AS last",
         )
         reported = self.recall(self.unmatched, sighted, ["order_id"], batch_id)
-        earlier = self.waiting.read(before=batch_id).union(reported)
-        open_rows = batch.select(*self._ROW).union(earlier.select(*self._ROW))
+        touched = self.waiting.matching(sighted, ["order_id"], before=batch_id)
+        falling_due = self.waiting.read(before=batch_id).where(span.passes(F.col("due")))
+        woken = self.cached(touched.union(falling_due).distinct())
+        open_rows = union_all(rows.select(*self._ROW) for rows in (batch, woken, reported))
         known = self.sightings.matching(open_rows, ["order_id"], before=batch_id)
         alone = self.cached(_without_partner(open_rows, _first_and_last(sighted.union(known))))
 
-        overdue = F.col("micros") + MATCH_MICROS < F.lit(now_micros)
+        alone = alone.withColumn("due", F.col("micros") + MATCH_MICROS)
+        overdue = span.has_passed(F.col("due"))
         self.write(
             lambda: self.unmatched.upsert(alone.where(overdue), batch_id, replacing=reported),
-            lambda: self.waiting.replace(alone.where(~overdue), batch_id),
+            lambda: self.waiting.upsert(alone.where(~overdue), batch_id, replacing=woken),
             lambda: self.sightings.append(sighted, batch_id),
         )
 
@@ -179,7 +192,7 @@ class UnmatchedOrderRows(StreamJob):
         """Report the rows that still wait. Call this on a stopped job when its input has ended."""
         waiting = self.waiting.read()
         self.unmatched.upsert(waiting)
-        self.waiting.replace(waiting.limit(0))
+        self.waiting.upsert(waiting.limit(0), replacing=waiting)
         return self
 
     def result(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,6 +40,11 @@ def order_wide_table(spark: SparkSession, output: str) -> KeyedTable:
     )
 
 
+def waiting_headers_table(spark: SparkSession, output: str) -> Table:
+    """The enriched headers that an `OrderWide` job keeps for lines still to come."""
+    return _waiting(spark, f"{output}/waiting_headers", _ENRICHED_HEADER, "id")
+
+
 class OrderWide(StreamJob):
     """Pairs each order line with its header, whichever of them comes first, within 24 hours.
 
@@ -62,8 +69,8 @@ class OrderWide(StreamJob):
         self.dimensions = dimensions
         self.table = order_wide_table(spark, output)
         self.quarantine = quarantine_table(spark, output, "headers")
-        self.waiting_headers = self._waiting("waiting_headers", _ENRICHED_HEADER, "id")
-        self.waiting_lines = self._waiting("waiting_lines", ORDER_DETAIL, "order_id")
+        self.waiting_headers = waiting_headers_table(spark, output)
+        self.waiting_lines = _waiting(spark, f"{output}/waiting_lines", ORDER_DETAIL, "order_id")
         self.placements = KeyedTable(
             spark,
             f"{output}/placements",
@@ -105,7 +112,8 @@ class OrderWide(StreamJob):
         return self.table.read()
 
     def _enriched(self, headers: DataFrame) -> DataFrame:
-        users, provinces = self.dimensions.users(self.spark), self.dimensions.provinces(self.spark)
+        users = self.dimensions.users(self.spark, of=headers)
+        provinces = self.dimensions.provinces(self.spark)
         return self.cached(orders.enriched_headers(headers, users, provinces))
 
     def _upsert_pairs(self, headers: DataFrame, lines: DataFrame, batch_id: int) -> None:
@@ -116,11 +124,16 @@ class OrderWide(StreamJob):
             lambda: self.recall(self.placements, line_ids, ["detail_id"], batch_id),
         )
         winners = newer_than_stored(pairs, placed, "detail_id", orders.PAIR_VERSION)
+        self.write(*self.pair_writes(winners, batch_id))
+
+    def pair_writes(self, winners: DataFrame, batch_id: int) -> list[Callable[[], None]]:
+        """The writes for the pairs that a batch adds or renews."""
         moved = displaced_rows(winners.where("displaced.create_date != create_date"))
-        self.write(
-            lambda: self.table.upsert(winners, batch_id, replacing=moved, unique=True),
+        is_new = F.col("displaced").isNull()
+        return [
+            lambda: self.table.upsert(winners, batch_id, replacing=moved, unique=True, new=is_new),
             lambda: self.placements.upsert(winners, batch_id, unique=True),
-        )
+        ]
 
     def _partners(self, waiting: Table, rows: DataFrame, order_id: str, batch_id: int) -> DataFrame:
         """The waiting rows of the same orders as `rows` that came near enough in time to match."""
@@ -129,9 +142,11 @@ class OrderWide(StreamJob):
         probe = rows.select(F.col(order_id).alias(waiting.sort_by), periods)
         return self.recall(waiting, probe, probe.columns, batch_id).drop("period")
 
-    def _waiting(self, name: str, schema: StructType, order_id: str) -> Table:
-        path, filed = f"{self.output}/{name}", extended(schema, period=LONG)
-        return Table(self.spark, path, filed, partition_by="period", sort_by=order_id)
+
+def _waiting(spark: SparkSession, path: str, schema: StructType, order_id: str) -> Table:
+    return Table(
+        spark, path, extended(schema, period=LONG), partition_by="period", sort_by=order_id
+    )
 
 
 def _with_period(rows: DataFrame) -> DataFrame:

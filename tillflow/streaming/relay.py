@@ -2,36 +2,32 @@
 
 from __future__ import annotations
 
-from typing import Protocol
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillflow.schemas import content_of
+from tillflow.sources.messages import MessageSink
 from tillflow.sources.topics import Topic, open_stream, to_messages
 from tillflow.streaming.job import BATCH_INTERVAL
 
 
-class MessageSink(Protocol):
-    """Anything that accepts messages, such as a `KafkaTopic`."""
-
-    def publish(self, messages: DataFrame) -> None: ...
-
-
 def relay(
     spark: SparkSession,
     topic: Topic,
     schema: StructType,
     sink: MessageSink,
+    name: str,
     progress: str,
     key: str | None = None,
     interval: str = BATCH_INTERVAL,
 ) -> StreamingQuery:
-    """Publish a topic's rows as JSON messages, at least once, keyed by a column or unkeyed."""
+    """Publish a topic's rows as JSON messages under `name`, keyed by a column or unkeyed."""
     return (
         to_messages(open_stream(spark, topic, schema), content_of(schema).names, key)
-        .writeStream.foreachBatch(lambda messages, _: sink.publish(messages))
+        .withColumn("topic", F.lit(name))
+        .writeStream.foreachBatch(sink.publish)
         .option("checkpointLocation", progress)
         .trigger(processingTime=interval)
         .start()

@@ -42,8 +42,9 @@ class DistinctViews(PageViewJob):
         return super().stream().select(*VIEW, event_date("ts").alias("dt"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.near(batch, before=batch_id)
-        unseen = null_safe_join(batch.distinct(), stored, list(VIEW), "left_anti")
+        batch = self.cached(batch)
+        stored = self.table.matching(batch, ["dt", "ts", "mid"], before=batch_id)
+        unseen = null_safe_join(batch.distinct(), stored.drop("dt"), list(VIEW), "left_anti")
         self.table.append(unseen, batch_id)
 
     def result(self) -> DataFrame:

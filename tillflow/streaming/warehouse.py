@@ -1,16 +1,19 @@
-"""The four core jobs wired together, from the two raw topics to the dashboard.
+"""The core jobs wired together, from the two raw topics to the dashboard.
 
 raw logs ----> LogSplit ------> page views ----> DailyActive --.
                                                      ^          >--> Dashboard
 raw changes -> ChangeRouting -> dimensions ----------+          |
                             `-> order inserts -> OrderWide ----'
+
+The jobs of a chain hand rows on through written topics, and each resumes from its own progress.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,13 +25,18 @@ from tillflow.schemas import POSITION, TEXT, content_of, record
 from tillflow.serving.dashboard import Dashboard
 from tillflow.sources.dimensions import Dimensions
 from tillflow.sources.inputs import input_path
-from tillflow.sources.topics import Topic, open_stream
+from tillflow.sources.topics import FileTopic, Topic, by_broker_time
+from tillflow.sources.upkeep import kept_compact
+from tillflow.streaming.carts import CartOutcomes, OrdersWithPurchases
 from tillflow.streaming.change_routing import ChangeRouting
+from tillflow.streaming.current_orders import CurrentOrders
 from tillflow.streaming.daily_active import DailyActive
-from tillflow.streaming.job import BATCH_INTERVAL, stop_between_batches
+from tillflow.streaming.job import BATCH_INTERVAL, StreamJob, stop_between_batches
 from tillflow.streaming.log_split import LogSplit
 from tillflow.streaming.order_wide import OrderWide
 
+ORDER_TOPICS = ("DWD_ORDER_INFO", "DWD_ORDER_DETAIL")
+
 
 @dataclass(frozen=True)
 class WarehouseInputs:
@@ -48,18 +56,50 @@ class WarehouseInputs:
 
 
 @dataclass(frozen=True)
-class FactTopic:
+class FactTopic(FileTopic):
     """A topic written by `ChangeRouting`, whose JSON rows are decoded as they are read."""
 
-    path: str
-
     def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        facts = open_stream(spark, self.path, record(**POSITION, data=TEXT))
-        return decode(facts, content_of(schema))
+        return decode(super().stream(spark, record(**POSITION, data=TEXT)), content_of(schema))
+
+
+class Chain:
+    """Jobs in `stages`, upstream first. The jobs of one stage don't depend on each other."""
+
+    spark: SparkSession
+    stages: Sequence[Sequence[StreamJob]]
+
+    def catch_up(self) -> Self:
+        """Process all records that are waiting, stage by stage, then stop."""
+        for stage in self.stages:
+            run_together(self.spark, *(job.catch_up for job in stage))
+        return self
+
+    @contextmanager
+    def running(self, interval: str = BATCH_INTERVAL) -> Iterator[list[StreamingQuery]]:
+        """Run all jobs side by side within a `with` block; yields them, upstream first.
+
+        The backlog of changes is routed first, so that no fact meets an outdated dimension.
+        """
+        jobs = [job for stage in self.stages for job in stage]
+        for job in jobs:
+            if isinstance(job, ChangeRouting):
+                job.catch_up()
+        queries = []
+        with kept_compact([table for job in jobs for table in job.tables()]):
+            try:
+                for job in jobs:
+                    queries.append(job.start(interval))
+                yield queries
+            finally:
+                for query in queries:
+                    stop_between_batches(query)
 
 
-class Warehouse:
-    """The jobs hand rows on through written topics, and each resumes from its own progress."""
+class Warehouse(Chain):
+    """The four core jobs. With `files_per_batch`, the later two take a backlog in steps too."""
+
+    order_job: type[OrderWide] = OrderWide
 
     def __init__(
         self,
@@ -68,6 +108,7 @@ class Warehouse:
         output: str,
         progress: str,
         zone: str | None = None,
+        files_per_batch: int | None = None,
     ):
         def places(job: str) -> tuple[str, str]:
             return output, f"{progress}/{job}"
@@ -78,16 +119,16 @@ class Warehouse:
         )
         self.log_split = LogSplit(spark, inputs.raw_logs, *places("log_split"))
         dimensions = Dimensions(inputs.users, inputs.provinces, self.routing.dimensions.folder.path)
-        self.daily_active = DailyActive(
-            spark, self.log_split.pages.location(), dimensions, *places("daily_active"), zone
-        )
-        self.order_wide = OrderWide(
-            spark,
-            FactTopic(self.routing.facts.location("DWD_ORDER_INFO_I")),
-            FactTopic(self.routing.facts.location("DWD_ORDER_DETAIL_I")),
-            dimensions,
-            *places("order_wide"),
+        views = FileTopic(
+            self.log_split.pages.location(), files_per_batch, by_broker_time(inputs.raw_logs)
         )
+        inserts = [
+            FactTopic(path, files_per_batch, by_broker_time(inputs.raw_changes))
+            for path in (self.routing.facts.location(f"{name}_I") for name in ORDER_TOPICS)
+        ]
+        self.daily_active = DailyActive(spark, views, dimensions, *places("daily_active"), zone)
+        self.order_wide = self.order_job(spark, *inserts, dimensions, *places("order_wide"))
+        self.stages = [[self.routing, self.log_split], [self.order_wide, self.daily_active]]
         self.dashboard = Dashboard(self.daily_active.table, self.order_wide.table)
 
     def catch_up_traffic(self) -> DataFrame:
@@ -100,18 +141,55 @@ class Warehouse:
         self.routing.catch_up()
         return self.order_wide.catch_up().result()
 
-    @contextmanager
-    def running(self, interval: str = BATCH_INTERVAL) -> Iterator[list[StreamingQuery]]:
-        """Run all four jobs side by side within a `with` block; yields them, upstream first.
 
-        The backlog of changes is routed first, so that no fact meets an outdated dimension.
-        """
-        self.routing.catch_up()
-        queries = []
-        try:
-            for job in (self.routing, self.log_split, self.order_wide, self.daily_active):
-                queries.append(job.start(interval))
-            yield queries
-        finally:
-            for query in queries:
-                stop_between_batches(query)
+class CartChain(Warehouse):
+    """From the two raw topics to the outcome of every add to cart."""
+
+    order_job = OrdersWithPurchases
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        inputs: WarehouseInputs,
+        output: str,
+        progress: str,
+        files_per_batch: int | None = None,
+    ):
+        super().__init__(spark, inputs, output, progress, files_per_batch=files_per_batch)
+        written = self.log_split.actions, self.order_wide.purchases
+        topics = [FileTopic(table.location(), files_per_batch) for table in written]
+        self.carts = CartOutcomes(spark, *topics, inputs.raw_changes, output, f"{progress}/carts")
+        self.stages = [[self.routing, self.log_split], [self.order_wide], [self.carts]]
+
+
+class CurrentOrdersChain(Chain):
+    """From one or more raw change topics, each overriding those before, to the current orders."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw_changes: Sequence[Topic],
+        route_config: str,
+        snapshots: Dimensions,
+        output: str,
+        progress: str,
+        files_per_batch: int | None = None,
+    ):
+        routings = [
+            ChangeRouting(
+                spark, raw, route_config, f"{output}/source-{n}", f"{progress}/source-{n}"
+            )
+            for n, raw in enumerate(raw_changes)
+        ]
+        sources = [
+            [FileTopic(job.facts.location(f"{name}_?"), files_per_batch) for name in ORDER_TOPICS]
+            for job in routings
+        ]
+        dimensions = replace(
+            snapshots, later_stores=[job.dimensions.folder.path for job in routings]
+        )
+        self.spark = spark
+        self.orders = CurrentOrders(
+            spark, sources, dimensions, output, f"{progress}/current_orders"
+        )
+        self.stages = [routings, [self.orders]]

@@ -1,99 +1,88 @@
-"""Counters whose state lives in Spark's state store and is bounded by a watermark.
-
-They never read their own tables, so a batch costs the same however much history there is. The
-watermark is on the time of arrival, which a device's wrong clock cannot move. In exchange, a topic
-must be delivered in order of arrival to within `memory`, and nothing older than that is remembered.
-
-The state advances only as a batch is read, so each is cached even if a replay has nothing to write.
-"""
+"""A counter whose state lives in Spark's state store and is bounded by a watermark."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import DAY_MS
 from tillflow.operators import visits
-from tillflow.schemas import DATE, LONG, PAGE_LOG, RAW_TOPIC, record
-from tillflow.sources.tables import KeyedTable, Table, summing
+from tillflow.schemas import DATE, LONG, PAGE_LOG, record
+from tillflow.sources.tables import Table, summing
 from tillflow.sources.topics import Topic, open_stream
-from tillflow.streaming.job import StreamJob
+from tillflow.streaming.clock import ArrivalClock
+from tillflow.streaming.job import StreamJob, quarantine_table, quarantined
 
-MEMORY = "7 days"
-
-
-def _state_session(spark: SparkSession) -> SparkSession:
-    """A session with one state partition per core. Each of them writes files in every batch."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    return session
+MEMORY = timedelta(days=7)
 
 
 class ActiveDeviceCounter(StreamJob):
-    """Counts each date's active devices. One that resurfaces after `memory` counts again."""
+    """Counts each date's active devices, at a cost per batch that doesn't grow with history.
+
+    A date's devices are remembered from `memory` before it begins until `memory` after it ends, by
+    the time of arrival, which a device's wrong clock cannot move. An entry that arrives outside
+    that time cannot be told from a repeat, nor can one delivered more than `memory` behind the
+    topic. So that no device counts twice and none is lost unseen, these go to the table
+    `uncounted`.
+    """
 
     # Streaming deduplication has no step before the shuffle. A salted pass stands in for it, and
     # leaves at most this many rows of a hot device for the second.
     SALTS = 32
 
     def __init__(
-        self, spark: SparkSession, views: Topic, output: str, progress: str, memory: str = MEMORY
+        self,
+        spark: SparkSession,
+        views: Topic,
+        output: str,
+        progress: str,
+        memory: timedelta = MEMORY,
     ):
         super().__init__(spark, output, progress)
         self.views = views
-        self.memory = memory
+        self.memory_ms = memory // timedelta(milliseconds=1)
         schema = record(dt=DATE, devices=LONG)
         self.counts = Table(spark, f"{output}/counts", schema, merge=summing(["dt"]))
+        self.uncounted = quarantine_table(spark, output, "entries")
+        self.clock = ArrivalClock(spark, f"{output}/clock")
 
     def stream(self) -> DataFrame:
-        salt = F.pmod(F.hash("seq"), F.lit(self.SALTS)).alias("salt")
-        return (
-            visits.entries(open_stream(_state_session(self.spark), self.views, PAGE_LOG))
-            .select("dt", "mid", salt, "arrived_at")
-            .withWatermark("arrived_at", self.memory)
+        """All entries, and again, marked `is_first`, each device's first of a remembered date."""
+        # Every state partition writes files in every batch, so there is only one per core.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", self.spark.sparkContext.defaultParallelism)
+        age = F.unix_millis("arrived_at") - F.unix_date("dt").cast("long") * DAY_MS
+        remembered = age.between(-self.memory_ms, DAY_MS + self.memory_ms - 1).eqNullSafe(True)
+        entries = visits.entries(open_stream(session, self.views, PAGE_LOG)).select(
+            "seq", "arrived_at", "dt", "mid", "ts", remembered.alias("remembered")
+        )
+        firsts = (
+            entries.where("remembered")
+            .withColumn("salt", F.pmod(F.hash("seq"), F.lit(self.SALTS)))
+            .withWatermark("arrived_at", f"{DAY_MS + 2 * self.memory_ms} milliseconds")
             .dropDuplicatesWithinWatermark(["dt", "mid", "salt"])
             .dropDuplicatesWithinWatermark(["dt", "mid"])
+            .select(*entries.columns, F.lit(True).alias("is_first"))
         )
+        return entries.withColumn("is_first", F.lit(False)).union(firsts)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.cached(batch.groupBy("dt").agg(F.count("*").alias("devices")))
-        self.counts.append(added, batch_id)
+        # The state advances only as a batch is read, so it is read even if a replay writes nothing.
+        batch = self.cached(batch)
+        span = self.clock.advance(batch, batch_id)
+        behind = F.unix_micros("arrived_at") + 1000 * self.memory_ms < span.start
+        reason = F.when(
+            ~F.col("remembered"), "date_not_remembered"
+        ).when(behind, "behind_the_topic")
+        counted = batch.where(F.col("is_first") & reason.isNull())
+        refused = batch.where(~F.col("is_first") & reason.isNotNull()).drop("is_first")
+        self.write(
+            lambda: self.counts.append(counted.selectExpr("dt", "1L AS devices"), batch_id),
+            lambda: self.uncounted.upsert(quarantined(refused, reason), batch_id),
+        )
 
     def result(self) -> DataFrame:
         """The counts as they stand."""
         return self.counts.read()
-
-
-class TopicThroughput(StreamJob):
-    """Keeps the records and bytes that each partition of a raw topic received in each hour."""
-
-    output_mode = "update"
-
-    def __init__(
-        self, spark: SparkSession, raw: Topic, output: str, progress: str, memory: str = MEMORY
-    ):
-        super().__init__(spark, output, progress)
-        self.raw = raw
-        self.memory = memory
-        hour = dict(window_start=LONG, partition_id=LONG)
-        schema = record(**hour, records=LONG, payload_bytes=LONG, last_seq=LONG)
-        self.hours = KeyedTable(spark, f"{output}/hours", schema, keys=list(hour))
-
-    def stream(self) -> DataFrame:
-        return (
-            open_stream(_state_session(self.spark), self.raw, RAW_TOPIC)
-            .withWatermark("arrived_at", self.memory)
-            .groupBy(F.window("arrived_at", "1 hour"), "partition_id")
-            .agg(
-                F.count("*").alias("records"),
-                F.expr("coalesce(sum(octet_length(payload)), 0) AS payload_bytes"),
-                F.max("seq").alias("last_seq"),
-            )
-            .withColumn("window_start", F.unix_millis("window.start"))
-        )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(self.cached(batch), batch_id)
-
-    def result(self) -> DataFrame:
-        """The hourly figures as they stand."""
-        return self.hours.read()
