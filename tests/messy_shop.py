@@ -50,7 +50,7 @@ class _MessyShop(random.Random):
     def tables(self):
         changes = self.topic(self.raw(self.change()) for _ in range(500))
         views = [self.view() for _ in range(700)]
-        return {
+        tables = {
             "app_log": self.topic(self.raw(self.log()) for _ in range(250)),
             "db_changes": self.sample(changes * 2, 700),
             "page_log": self.topic(views + self.choices(views, k=60) + views[:1] * 30),
@@ -62,6 +62,12 @@ class _MessyShop(random.Random):
             "route_config": self.routes(),
             "saved_offsets": self.offsets(),
         }
+        for name, more in (("app_log", self.cart_log), ("db_changes", self.cart_purchase)):
+            tables[name] += self.topic((self.raw(more()) for _ in range(120)), first_seq=10_000)
+        corrections = self.topic(self.raw(self.correction()) for _ in range(150))
+        tables["order_corrections"] = self.sample(corrections * 2, 200)
+        tables["quarantine_repairs"] = self.topic(self.repair(tables) for _ in range(1_500))
+        return tables
 
     def one_of(self, *values):
         return self.choice(values)
@@ -84,9 +90,10 @@ class _MessyShop(random.Random):
         hours = self.one_of(0, 12, 24, 36, 48, 72, 96, 144)
         return at(hours=hours, microseconds=self.one_of(0, 0, 0, 1))
 
-    def topic(self, rows):
+    def topic(self, rows, first_seq=10):
         rows = list(rows)
-        placed = zip(rows, self.sample(range(10, 10 * len(rows)), len(rows)))
+        positions = range(first_seq, first_seq + 10 * (len(rows) - 1))
+        placed = zip(rows, self.sample(positions, len(rows)))
         return [{**row, "seq": seq, "arrived_at": self.arrival()} for row, seq in placed]
 
     def raw(self, document):
@@ -257,6 +264,45 @@ class _MessyShop(random.Random):
             "data": self.one_of(*[self.loosely(row)] * 30, {}, None, [], '{"id":1}'),
         }
 
+    def correction(self):
+        table, row = self.one_of(("order_info", self.header()), ("order_detail", self.line()))
+        status = self.one_of("paid", "cancelled", "refunded", "Cancelled", None)
+        kind = self.one_of("update", "update", "update", "insert", "delete")
+        return {"table": table, "type": kind, "data": self.loosely({**row, "order_status": status})}
+
+    def cart_log(self):
+        def action():
+            return {
+                "action_id": self.one_of("cart_add", "cart_add", "cart_add", "cart_remove"),
+                "item": self.skewed(4),
+                "item_type": self.often("sku_id"),
+                "ts": self.often(
+                    millis(hours=12 * self.randint(-4, 14)) + self.one_of(0, 0, 1, -1)
+                ),
+            }
+
+        user = self.one_of(1, 1, 2, 3, "01", None)
+        return {"common": {"uid": user}, "page": {}, "actions": [action(), action()]}
+
+    def cart_purchase(self):
+        order, time = 100 + self.skewed(12), time_text(hours=12 * self.randint(-4, 14))
+        header = {"id": order, "user_id": self.skewed(3), "create_time": time}
+        line = {"id": 500 + self.randrange(45), "order_id": order, "sku_id": self.skewed(4)}
+        table, row = self.one_of(
+            ("order_info", header), ("order_detail", {**line, "create_time": time})
+        )
+        kind = self.one_of(*["insert"] * 5, "update")
+        old = self.one_of(None, [], {"user_id": 1.0, "create_time": time_text()}, {"sku_id": None})
+        return {"table": table, "type": kind, "data": row, "old": old}
+
+    def repair(self, tables):
+        topic, document = self.one_of(("app_log", self.log()), ("db_changes", self.change()))
+        return {
+            "topic": self.one_of(*[topic] * 8, topic.upper(), None),
+            "record_seq": self.often(self.choice(tables[topic])["seq"]),
+            "payload": self.raw(document)["payload"],
+        }
+
     def routes(self):
         entries = [
             ("order_info", "fact", at(days=-9), None),

@@ -15,37 +15,45 @@ from tests.support import (
 )
 from tillflow.cluster.folders import Folder
 from tillflow.plans.index import all_queries
-from tillflow.sources import tables
+from tillflow.sources.upkeep import compact
+from tillflow.streaming.job import StreamJob
 
 JOBS = {
     name: query
     for name, query in all_queries().items()
     if query.sql and "workspace" in query.parameters
 }
-TOPICS = ("app_log", "db_changes", "page_log", "order_info", "order_detail")
+TOPICS = ("app_log", "db_changes", "order_corrections", "page_log", "order_info", "order_detail")
 NEED_ARRIVAL_ORDER = {
     "stream_first_visit_expiry",
     "stream_active_counter",
     "stream_topic_throughput",
 }
+ENRICHED_FROM_CHANGES = {
+    "raw_logs_to_daily_actives",
+    "raw_changes_to_order_wide",
+    "order_wide_current",
+}
 BATCHES = 3
 
 
 class Outage:
-    """Lets the writes to every other table of a job fail just before they would be published."""
+    """Lets the writes to every other table of a job fail while they are being published."""
 
     def __init__(self, monkeypatch):
         self.folders = set()
         self.failing = set()
-        rename = Folder.rename
+        publish = Folder.publish
 
-        def unreliable(folder, old, new):
+        def unreliable(folder, staged, name):
             self.folders.add(folder.path)
+            # A table with partitions gets as far as its first, and so is left half written.
+            if folder.path not in self.failing or "/" in name:
+                publish(folder, staged, name)
             if folder.path in self.failing:
                 raise OSError("made-up outage")
-            rename(folder, old, new)
 
-        monkeypatch.setattr(Folder, "rename", unreliable)
+        monkeypatch.setattr(Folder, "publish", unreliable)
 
     def interrupt(self, run, root, parity):
         own = sorted(path for path in list(self.folders) if path.startswith(f"{root}/"))
@@ -60,7 +68,13 @@ class Outage:
 def with_crashes(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("restarts")
     with pytest.MonkeyPatch.context() as monkeypatch, settings(spark, AS_IF_HUGE):
-        monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+        catch_up = StreamJob.catch_up
+
+        def after_compaction(job):
+            compact(job.tables())
+            return catch_up(job)
+
+        monkeypatch.setattr(StreamJob, "catch_up", after_compaction)
         outage = Outage(monkeypatch)
         return side_by_side(request, lambda name: check(spark, name, root / name, outage))
 
@@ -90,7 +104,7 @@ def check(spark, name, tmp_path, outage):
         result = run()
 
     expected = run_sql(JOBS[name].sql, data_dir)
-    if name.startswith("raw_"):
+    if name in ENRICHED_FROM_CHANGES:
         # A fact keeps the dimensions of its own batch, whereas the SQL applies the final ones.
         looked_up = ("user_gender", "user_age", "province_name", "province_iso_code")
         codes = ("province_area_code", "province_3166_2", "province_3166_2_code")

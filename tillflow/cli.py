@@ -10,26 +10,39 @@ from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.plans.index import all_queries
 from tillflow.reports.audience import backfill_first_visits
 from tillflow.reports.periods import Periods
-from tillflow.schemas import PAGE_LOG
+from tillflow.schemas import PAGE_LOG, QUARANTINE_REPAIRS, RAW_TOPIC
 from tillflow.serving import responses
 from tillflow.serving.dashboard import BREAKDOWNS, Dashboard
+from tillflow.serving.reports import REPORTS, StoredReports
 from tillflow.session import build_session
+from tillflow.sources import upkeep
 from tillflow.sources.dimensions import Dimensions
+from tillflow.sources.messages import KafkaCluster, MessageFiles, MessageSink
 from tillflow.sources.topics import FileTopic, KafkaTopic, Topic
 from tillflow.streaming.change_routing import ChangeRouting
+from tillflow.streaming.change_state import closed_accounts
+from tillflow.streaming.current_orders import current_orders_table
 from tillflow.streaming.daily_active import DailyActive, daily_active_table
 from tillflow.streaming.job import BATCH_INTERVAL, StreamJob
 from tillflow.streaming.log_split import LogSplit
-from tillflow.streaming.order_wide import OrderWide, order_wide_table
-from tillflow.streaming.warehouse import Warehouse, WarehouseInputs
+from tillflow.streaming.order_wide import OrderWide, order_wide_table, waiting_headers_table
+from tillflow.streaming.relay import relay
+from tillflow.streaming.warehouse import (
+    CartChain,
+    Chain,
+    CurrentOrdersChain,
+    Warehouse,
+    WarehouseInputs,
+)
 
 SHOWN_ROWS = 100
 
-_TOPIC_OPTIONS = {"logs", "changes", "views", "headers", "lines"}
+_TOPIC_OPTIONS = {"logs", "changes", "corrections", "views", "headers", "lines"}
 
 # How the text of a ready-made query's parameter is read, where it isn't text itself.
 _PARAMETER_TYPES: dict[str, Callable[[str], object]] = {
@@ -43,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     options = _parser().parse_args(arguments)
     for name in _TOPIC_OPTIONS & vars(options).keys():
-        setattr(options, name, topic(getattr(options, name), options.batch_limit))
+        if location := getattr(options, name):
+            setattr(options, name, topic(location, options.batch_limit))
     options.command(options)
 
 
@@ -55,18 +69,29 @@ def topic(location: str, batch_limit: int | None = None) -> Topic:
     return FileTopic(location, batch_limit)
 
 
+def message_sink(location: str | None) -> MessageSink | None:
+    """Where messages go: the brokers at `kafka://host:port`, or files in a folder."""
+    if not location:
+        return None
+    address = urlsplit(location)
+    if address.scheme == "kafka":
+        return KafkaCluster(address.netloc)
+    return MessageFiles(_session(), location)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
 def _split_logs(options: argparse.Namespace) -> None:
     """Split the raw log topic into errors, pages, actions, displays and starts."""
-    _run(LogSplit, options, options.logs)
+    _run(partial(LogSplit, sink=message_sink(options.publish)), options, options.logs)
 
 
 def _route_changes(options: argparse.Namespace) -> None:
     """Route the database change topic into fact topics and the dimension store."""
-    _run(ChangeRouting, options, options.changes, options.routes)
+    routing = partial(ChangeRouting, sink=message_sink(options.publish))
+    _run(routing, options, options.changes, options.routes)
 
 
 def _daily_active(options: argparse.Namespace) -> None:
@@ -89,29 +114,94 @@ def _run_job(job: StreamJob, options: argparse.Namespace) -> None:
     if options.catch_up:
         job.catch_up()
     else:
-        job.start(options.interval).awaitTermination()
+        with upkeep.kept_compact(job.tables()):
+            job.start(options.interval).awaitTermination()
+
+
+def _run_chain(chain: Chain, options: argparse.Namespace) -> None:
+    if options.catch_up:
+        chain.catch_up()
+    else:
+        with chain.running(options.interval):
+            chain.spark.streams.awaitAnyTermination()
+
+
+def _raw_inputs(options: argparse.Namespace) -> WarehouseInputs:
+    """The inputs that the command was given. One that only works on stored tables needs few."""
+    names = ("logs", "changes", "routes", "users", "provinces")
+    return WarehouseInputs(*(getattr(options, name, "") for name in names))
 
 
 def _warehouse(options: argparse.Namespace) -> None:
     """Run all four jobs, from the two raw topics to the two served tables."""
-    spark = _session()
-    inputs = WarehouseInputs(
-        options.logs, options.changes, options.routes, options.users, options.provinces
-    )
-    warehouse = Warehouse(spark, inputs, options.output, options.progress, options.zone)
+    settings = options.output, options.progress, options.zone, options.batch_limit
+    warehouse = Warehouse(_session(), _raw_inputs(options), *settings)
     if options.only:
         _run_job(getattr(warehouse, options.only), options)
-    elif options.catch_up:
-        warehouse.catch_up_traffic()
-        warehouse.catch_up_orders()
     else:
-        with warehouse.running(options.interval):
-            spark.streams.awaitAnyTermination()
+        _run_chain(warehouse, options)
+
+
+def _current_orders(options: argparse.Namespace) -> None:
+    """Keep the wide order table current under updates, deletes and corrections."""
+    topics = list(filter(None, [options.changes, options.corrections]))
+    inputs = topics, options.routes, Dimensions(options.users, options.provinces)
+    settings = options.output, options.progress, options.batch_limit
+    _run_chain(CurrentOrdersChain(_session(), *inputs, *settings), options)
+
+
+def _carts(options: argparse.Namespace) -> None:
+    """Keep the outcome of every add to cart, from the two raw topics."""
+    settings = options.output, options.progress, options.batch_limit
+    _run_chain(CartChain(_session(), _raw_inputs(options), *settings), options)
+
+
+def _relay_views(options: argparse.Namespace) -> None:
+    """Publish the page view topic as JSON messages keyed by device."""
+    target = message_sink(options.to), options.topic
+    relay(_session(), options.views, PAGE_LOG, *target, options.progress, "mid").awaitTermination()
+
+
+def _stored(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(), _raw_inputs(options), options.output, progress="")
+
+
+def _repair(options: argparse.Namespace) -> None:
+    """Feed repaired payloads of quarantined records through the log split and the routing."""
+    warehouse = _stored(options)
+    repairs = warehouse.spark.read.schema(QUARANTINE_REPAIRS).parquet(options.repairs)
+    for name, job in (("app_log", warehouse.log_split), ("db_changes", warehouse.routing)):
+        job.repair(repairs.where(F.col("topic") == name))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite the warehouse's partitions as plain Parquet, and list the folders now unused."""
+    tables = [table for stage in _stored(options).stages for job in stage for table in job.tables()]
+    upkeep.compact(tables)
+    _print({"safe_to_delete": upkeep.remove_superseded(tables)})
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase closed accounts from the served tables, and list old folders that still hold them."""
+    spark = _session()
+    closed = closed_accounts(spark.read.schema(RAW_TOPIC).parquet(options.change_log))
+    kinds = daily_active_table, order_wide_table, waiting_headers_table
+    left = upkeep.erase_users([table(spark, options.output) for table in kinds], closed)
+    _print({"complete": not left, "still_to_delete": left})
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Show one of the fifteen period reports, from what the warehouse has stored."""
+    snapshots = options.users, options.provinces, options.skus
+    reports = StoredReports(_session(), options.output, *snapshots)
+    answer = reports.answer(options.report, options.date, options.days)
+    for row in answer.orderBy(*answer.columns).toLocalIterator():
+        _print(row.asDict())
 
 
 def _dashboard(options: argparse.Namespace) -> Dashboard:
-    spark, output = _session(), options.output
-    return Dashboard(daily_active_table(spark, output), order_wide_table(spark, output))
+    orders = current_orders_table if getattr(options, "current", False) else order_wide_table
+    return Dashboard(*(table(_session(), options.output) for table in (daily_active_table, orders)))
 
 
 def _active_devices(options: argparse.Namespace) -> None:
@@ -131,7 +221,7 @@ def _order_lines(options: argparse.Namespace) -> None:
 
 
 def _print(response: object) -> None:
-    print(json.dumps(response, ensure_ascii=False))
+    print(json.dumps(response, ensure_ascii=False, default=str))
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -170,6 +260,16 @@ _OPTIONS = {
     "--routes": _needed("the table of routing lists"),
     "--users": _needed("the user snapshot"),
     "--provinces": _needed("the province snapshot"),
+    "--skus": _needed("the SKU snapshot"),
+    "--corrections": {"help": "a raw topic of order corrections, which override the changes"},
+    "--repairs": _needed("the table of replacement payloads"),
+    "--change-log": _needed("the raw database changes, as a table"),
+    "--publish": {"help": "publish messages to this folder or kafka://host:port, not stored rows"},
+    "--to": _needed("a folder or kafka://host:port"),
+    "--topic": _needed("the name to publish under"),
+    "--current": {"action": "store_true", "help": "ask the table that current-orders keeps"},
+    "report": {"choices": list(REPORTS)},
+    "--days": {"type": int, "default": 7, "help": "the length of the period that ends on --date"},
     "--dimension-store": {"help": "the `dimensions` table that route-changes keeps"},
     "--output": _needed("where the tables are kept"),
     "--progress": _needed("where the position in the input is kept"),
@@ -199,13 +299,23 @@ _RAW_INPUTS = "--logs --changes --routes --users --provinces"
 _DIMENSIONS = "--users --provinces --dimension-store"
 _COMMANDS = {
     "warehouse": (_warehouse, f"{_RAW_INPUTS} {_JOB} --zone --only"),
-    "split-logs": (_split_logs, f"--logs {_JOB}"),
-    "route-changes": (_route_changes, f"--changes --routes {_JOB}"),
+    "split-logs": (_split_logs, f"--logs {_JOB} --publish"),
+    "route-changes": (_route_changes, f"--changes --routes {_JOB} --publish"),
     "daily-active": (_daily_active, f"--views {_DIMENSIONS} {_JOB} --zone"),
     "order-wide": (_order_wide, f"--headers --lines {_DIMENSIONS} {_JOB}"),
+    "current-orders": (
+        _current_orders,
+        f"--changes --corrections --routes --users --provinces {_JOB}",
+    ),
+    "carts": (_carts, f"{_RAW_INPUTS} {_JOB}"),
+    "relay-views": (_relay_views, "--views --to --topic --progress --batch-limit"),
+    "repair": (_repair, "--repairs --routes --output"),
+    "compact": (_compact, "--output"),
+    "erase": (_erase, "--change-log --output"),
+    "report": (_report, "report --output --users --provinces --skus --date --days"),
     "active-devices": (_active_devices, "--output --date"),
-    "spend": (_spend, "--output --date --item --by"),
-    "order-lines": (_order_lines, "--output --date --item --page --size"),
+    "spend": (_spend, "--output --date --item --by --current"),
+    "order-lines": (_order_lines, "--output --date --item --page --size --current"),
     "backfill": (_backfill, "--page-log --output --zone --first-day --last-day"),
     "queries": (_queries, ""),
     "query": (_query, "name --data --set --save"),

@@ -10,6 +10,7 @@ from tillflow.cluster.scratch import new_location
 from tillflow.reports.periods import Periods
 
 PERIODS = Periods(last_day=date(2025, 3, 7))
+RAW_PERIODS = Periods(last_day=date(2025, 3, 14))
 ITEM_NAME = "Pro 手机"
 SHOP_ZONE = "+08:00"
 

@@ -1,12 +1,18 @@
-"""Tables that several ready-made queries derive from a data folder in one batch."""
+"""Tables that several ready-made queries derive from a data folder, or from a job that read one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillflow.functions.columns import union_all
 from tillflow.operators import orders
+from tillflow.operators.changes import dimension_destination
 from tillflow.operators.sessions import VisitSessions
-from tillflow.sources.inputs import read_input
+from tillflow.sources.dimensions import Dimensions
+from tillflow.sources.inputs import input_path, read_input
+from tillflow.streaming.change_routing import ChangeRouting
+from tillflow.streaming.log_split import LogSplit
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +39,34 @@ def read_wide_orders(spark: SparkSession, data_dir: str, provinces: bool = True)
         read_input(spark, data_dir, "base_province") if provinces else None,
     )
     return orders.wide_orders(headers, read_input(spark, data_dir, "order_detail"), plain)
+
+
+def stored_dimensions(data_dir: str) -> Dimensions:
+    """The user and province snapshots."""
+    return Dimensions(input_path(data_dir, "user_info"), input_path(data_dir, "base_province"))
+
+
+def split_rows(job: LogSplit) -> DataFrame:
+    """Every record that the log split holds, with its destination and a short label."""
+    outputs = {
+        "error": (job.errors, "mid", "ts", "CAST(error_code AS string) AS label"),
+        "start": (job.starts, "mid", "ts", "entry AS label"),
+        "page": (job.pages, "mid", "ts", "page_id AS label"),
+        "action": (job.actions, "position", "mid", "ts", "action_id AS label"),
+        "display": (job.displays, "position", "mid", "ts", "display_item AS label"),
+        "reject": (job.quarantine,),
+    }
+    written = union_all(
+        table.read().selectExpr("seq", f"'{name}' AS destination", *columns)
+        for name, (table, *columns) in outputs.items()
+    )
+    position = "coalesce(position, 0) AS position"
+    return written.selectExpr("seq", "destination", position, "mid", "ts", "label")
+
+
+def routed_rows(job: ChangeRouting) -> DataFrame:
+    """Every fact and every dimension row that the change routing holds."""
+    facts = job.current_facts().withColumn("kind", F.lit("fact"))
+    stored = {"kind": F.lit("dim"), "destination": dimension_destination()}
+    routed = union_all([facts, job.dimensions.read().withColumns(stored)])
+    return routed.select("kind", "seq", "destination", "op", "row_id", "data")

@@ -15,6 +15,7 @@ from tillflow.plans import (
     live,
     logs,
     models,
+    operations,
     quality,
     sales,
     serving,
@@ -23,7 +24,7 @@ from tillflow.plans import (
     warehouse,
 )
 
-_JOBS = (warehouse, live, logs, changes, storage)
+_JOBS = (warehouse, operations, live, logs, changes, storage)
 _REPORTS = (serving, traffic, audience, sales, catalog, quality, models)
 
 

@@ -159,6 +159,37 @@ dimension_rows AS (
     QUALIFY row_number() OVER (PARTITION BY destination ORDER BY seq DESC) = 1)
 """
 
+CURRENT_DIMENSIONS = f"""{ROUTED_CHANGES},
+changed_users AS (
+    SELECT row_id AS id, {member("data", "gender")} AS gender,
+           {member("data", "birthday")} AS birthday
+    FROM dimension_rows WHERE upper(table_name) = 'USER_INFO'),
+changed_provinces AS (
+    SELECT row_id AS id, {member("data", "name")} AS name,
+           {member("data", "iso_code")} AS iso_code,
+           {member("data", "area_code")} AS area_code,
+           coalesce({member("data", "iso_3166_2")},
+                    {member("data", "3166_2")}) AS iso_3166_2
+    FROM dimension_rows WHERE upper(table_name) = 'BASE_PROVINCE'),
+users AS (
+    SELECT * FROM changed_users UNION ALL
+    SELECT CAST(id AS VARCHAR), gender, birthday FROM user_info
+    WHERE CAST(id AS VARCHAR) NOT IN (SELECT id FROM changed_users)),
+provinces AS (
+    SELECT * FROM changed_provinces UNION ALL
+    SELECT CAST(id AS VARCHAR), name, iso_code, area_code, iso_3166_2 FROM base_province
+    WHERE CAST(id AS VARCHAR) NOT IN (SELECT id FROM changed_provinces))
+"""
+
+INSERTED_ORDERS = f"""
+new_headers AS (
+    SELECT seq, arrived_at, {HEADER_MEMBERS} FROM facts
+    WHERE destination = 'DWD_ORDER_INFO_I' AND id IS NOT NULL),
+new_lines AS (
+    SELECT seq, arrived_at, {LINE_MEMBERS} FROM facts
+    WHERE destination = 'DWD_ORDER_DETAIL_I' AND id IS NOT NULL)
+"""
+
 
 def entries(views: str = "page_log") -> str:
     return f"""

@@ -5,13 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillflow.functions.columns import union_all
-from tillflow.operators.changes import dimension_destination
 from tillflow.plans import shared_sql as sql
 from tillflow.plans.defaults import ITEM_NAME, job_locations
-from tillflow.sources.dimensions import Dimensions
+from tillflow.plans.derived import routed_rows, split_rows, stored_dimensions
 from tillflow.sources.inputs import input_path
 from tillflow.streaming.change_routing import ChangeRouting
 from tillflow.streaming.daily_active import DailyActive
@@ -24,21 +21,7 @@ from tillflow.streaming.warehouse import Warehouse, WarehouseInputs
 def log_split_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Split the raw logs, and list every record written with its destination and a short label."""
     job = LogSplit(spark, input_path(data_dir, "app_log"), *job_locations(spark, workspace))
-    job.catch_up()
-    outputs = {
-        "error": (job.errors, "mid", "ts", "CAST(error_code AS string) AS label"),
-        "start": (job.starts, "mid", "ts", "entry AS label"),
-        "page": (job.pages, "mid", "ts", "page_id AS label"),
-        "action": (job.actions, "position", "mid", "ts", "action_id AS label"),
-        "display": (job.displays, "position", "mid", "ts", "display_item AS label"),
-        "reject": (job.quarantine,),
-    }
-    written = union_all(
-        table.read().selectExpr("seq", f"'{name}' AS destination", *columns)
-        for name, (table, *columns) in outputs.items()
-    )
-    position = "coalesce(position, 0) AS position"
-    return written.selectExpr("seq", "destination", position, "mid", "ts", "label")
+    return split_rows(job.catch_up())
 
 
 LOG_SPLIT_JOB_SQL = f"""
@@ -60,10 +43,7 @@ def change_routing_job(
     """Route the database changes, and list every fact written and every dimension row stored."""
     inputs = input_path(data_dir, "db_changes"), input_path(data_dir, "route_config")
     job = ChangeRouting(spark, *inputs, *job_locations(spark, workspace)).catch_up()
-    facts = job.facts.read().withColumn("kind", F.lit("fact"))
-    stored = {"kind": F.lit("dim"), "destination": dimension_destination()}
-    routed = union_all([facts, job.dimensions.read().withColumns(stored)])
-    return routed.select("kind", "seq", "destination", "op", "row_id", "data")
+    return routed_rows(job)
 
 
 CHANGE_ROUTING_JOB_SQL = f"""
@@ -75,7 +55,7 @@ FROM (SELECT * FROM facts UNION ALL SELECT * FROM dimension_rows)
 
 def daily_active_job(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Stream the page views into the daily-active table, and return it."""
-    inputs = input_path(data_dir, "page_log"), _stored_dimensions(data_dir)
+    inputs = input_path(data_dir, "page_log"), stored_dimensions(data_dir)
     return DailyActive(spark, *inputs, *job_locations(spark, workspace)).catch_up().result()
 
 
@@ -86,7 +66,7 @@ def order_wide_job(spark: SparkSession, data_dir: str, workspace: str | None = N
     """Stream the order headers and lines into the wide order table, and return it."""
     topics = input_path(data_dir, "order_info"), input_path(data_dir, "order_detail")
     locations = job_locations(spark, workspace)
-    return OrderWide(spark, *topics, _stored_dimensions(data_dir), *locations).catch_up().result()
+    return OrderWide(spark, *topics, stored_dimensions(data_dir), *locations).catch_up().result()
 
 
 ORDER_WIDE_JOB_SQL = f"WITH {sql.order_wide()} SELECT * FROM wide"
@@ -99,30 +79,8 @@ def raw_logs_to_daily_actives(
     return _warehouse(spark, data_dir, workspace).catch_up_traffic()
 
 
-_CURRENT_DIMENSIONS = f"""{sql.ROUTED_CHANGES},
-changed_users AS (
-    SELECT row_id AS id, {sql.member("data", "gender")} AS gender,
-           {sql.member("data", "birthday")} AS birthday
-    FROM dimension_rows WHERE upper(table_name) = 'USER_INFO'),
-changed_provinces AS (
-    SELECT row_id AS id, {sql.member("data", "name")} AS name,
-           {sql.member("data", "iso_code")} AS iso_code,
-           {sql.member("data", "area_code")} AS area_code,
-           coalesce({sql.member("data", "iso_3166_2")},
-                    {sql.member("data", "3166_2")}) AS iso_3166_2
-    FROM dimension_rows WHERE upper(table_name) = 'BASE_PROVINCE'),
-users AS (
-    SELECT * FROM changed_users UNION ALL
-    SELECT CAST(id AS VARCHAR), gender, birthday FROM user_info
-    WHERE CAST(id AS VARCHAR) NOT IN (SELECT id FROM changed_users)),
-provinces AS (
-    SELECT * FROM changed_provinces UNION ALL
-    SELECT CAST(id AS VARCHAR), name, iso_code, area_code, iso_3166_2 FROM base_province
-    WHERE CAST(id AS VARCHAR) NOT IN (SELECT id FROM changed_provinces))
-"""
-
 RAW_LOGS_TO_DAILY_ACTIVES_SQL = f"""
-WITH {sql.LOGS}, {_CURRENT_DIMENSIONS}, {sql.daily_active("page_logs", "users", "provinces")}
+WITH {sql.LOGS}, {sql.CURRENT_DIMENSIONS}, {sql.daily_active("page_logs", "users", "provinces")}
 SELECT * FROM daily_active
 """
 
@@ -135,13 +93,7 @@ def raw_changes_to_order_wide(
 
 
 RAW_CHANGES_TO_ORDER_WIDE_SQL = f"""
-WITH {_CURRENT_DIMENSIONS},
-new_headers AS (
-    SELECT seq, arrived_at, {sql.HEADER_MEMBERS} FROM facts
-    WHERE destination = 'DWD_ORDER_INFO_I' AND id IS NOT NULL),
-new_lines AS (
-    SELECT seq, arrived_at, {sql.LINE_MEMBERS} FROM facts
-    WHERE destination = 'DWD_ORDER_DETAIL_I' AND id IS NOT NULL),
+WITH {sql.CURRENT_DIMENSIONS}, {sql.INSERTED_ORDERS},
 {sql.order_wide("new_headers", "new_lines", "users", "provinces")}
 SELECT * FROM wide
 """
@@ -160,9 +112,5 @@ def live_warehouse_serving(
         return poll_until_drained(warehouse.dashboard, queries, day, item_name)
 
 
-def _stored_dimensions(data_dir: str) -> Dimensions:
-    return Dimensions(input_path(data_dir, "user_info"), input_path(data_dir, "base_province"))
-
-
 def _warehouse(spark: SparkSession, data_dir: str, workspace: str | None) -> Warehouse:
     return Warehouse(spark, WarehouseInputs.in_folder(data_dir), *job_locations(spark, workspace))
