@@ -24,7 +24,9 @@ ODD_TEXTS = [
 
 
 def documents(spark, texts, lang="en", source="web"):
-    return spark.createDataFrame([(n, text, lang, source) for n, text in enumerate(texts)], DOCUMENTS)
+    return spark.createDataFrame(
+        [(n, text, lang, source) for n, text in enumerate(texts)], DOCUMENTS
+    )
 
 
 def in_order(rows, *columns):
@@ -35,7 +37,9 @@ def in_order(rows, *columns):
 
 def prose(seed, words):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def ascii_lower(text):

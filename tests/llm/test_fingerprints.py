@@ -13,10 +13,12 @@ SKETCHES = BottomK(size=512, width=3)
 
 
 def estimates(spark, pairs):
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "doc_id long, a string, b string")
+    rows = spark.createDataFrame(
+        [(n, *pair) for n, pair in enumerate(pairs)], "doc_id long, a string, b string"
+    )
     rows = SKETCHES.sketch(SKETCHES.sketch(rows, "a", "a"), "b", "b")
-    found = SKETCHES.resemblance("a", "b"), SKETCHES.containment("a", "b"), SKETCHES.distinct_count("a")
-    return list(map(tuple, in_order(rows, *found)))
+    shares = SKETCHES.resemblance("a", "b"), SKETCHES.containment("a", "b")
+    return list(map(tuple, in_order(rows, *shares, SKETCHES.distinct_count("a"))))
 
 
 def exact(a, b):
@@ -26,7 +28,12 @@ def exact(a, b):
 
 def overlapping(words):
     shared, own, other = (prose(seed, words) for seed in range(3))
-    return [(shared, shared), (shared, other), (shared, f"{shared} {other}"), (f"{own} {shared}", f"{shared} {other}")]
+    return [
+        (shared, shared),
+        (shared, other),
+        (shared, f"{shared} {other}"),
+        (f"{own} {shared}", f"{shared} {other}"),
+    ]
 
 
 def test_small_sets_are_compared_exactly(spark):
@@ -55,7 +62,9 @@ def test_a_text_sketched_in_parts_has_the_sketch_of_the_whole(text, characters):
 
 def test_the_sketches_of_chapters_merge_into_that_of_the_book(spark):
     books = {"long": prose(1, 30_000), None: prose(2, 50), "blank": ""}
-    parts = [(name, part) for name, text in books.items() for part in overlapping_parts(text, 3, 200)]
+    parts = [
+        (name, part) for name, text in books.items() for part in overlapping_parts(text, 3, 200)
+    ]
     sketched = SKETCHES.sketch(spark.createDataFrame(parts * 2, "hash string, text string"))
     merged = dict(SKETCHES.merge_by(sketched, ["hash"]).collect())
     assert merged == {name: SKETCHES.of_text(text).tolist() for name, text in books.items()}
@@ -65,5 +74,7 @@ def test_odd_texts_repeated_rows_a_clashing_column_and_no_rows(spark):
     corpus = documents(spark, ODD_TEXTS, None, None).withColumn("sketch", F.lit("x"))
     prints = in_order(SKETCHES.sketch(corpus.union(corpus)), as_text("sketch"))
     assert prints[0::2] == prints[1::2]
-    assert [len(text) for text in prints[0::2]] == [16 * len(shingles(text, 3)) for text in ODD_TEXTS]
+    assert [len(text) for text in prints[0::2]] == [
+        16 * len(shingles(text, 3)) for text in ODD_TEXTS
+    ]
     assert SKETCHES.merge_by(SKETCHES.sketch(corpus.limit(0)), ["source"]).collect() == []

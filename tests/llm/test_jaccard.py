@@ -22,7 +22,9 @@ def tangled_texts():
         words = text.split()
         for _ in range(times):
             at = chance.randrange(len(words))
-            words[at : at + chance.randrange(2)] = [f"w{chance.randrange(40)}"] * chance.randrange(2)
+            words[
+                at : at + chance.randrange(2)
+            ] = [f"w{chance.randrange(40)}"] * chance.randrange(2)
         return " ".join(words)
 
     chain = [prose(2, 120)]
@@ -55,7 +57,13 @@ def check_groups(spark, texts, join):
         low, high = sorted([heads[a], heads[b]])
         heads = [low if head == high else head for head in heads]
     expected = [
-        (n, len(found), heads[n], sum(n in pair for pair in links), sets.index(found) if found else n)
+        (
+            n,
+            len(found),
+            heads[n],
+            sum(n in pair for pair in links),
+            sets.index(found) if found else n,
+        )
         for n, found in enumerate(sets)
     ]
     assert tuples(join.groups(documents(spark, texts))) == expected
@@ -85,7 +93,9 @@ def test_every_link_between_different_sets_is_listed_once(spark):
 def test_very_long_texts_are_compared_whole(spark):
     start, rest = prose(1, 40_000), prose(2, 160_000)
     texts = [f"{start} {rest}", f"{start} {prose(3, 160_000)}", f"new {rest}"]
-    assert in_order(JaccardJoin(threshold=0.75).groups(documents(spark, texts)), "component_id") == [0, 1, 0]
+    assert in_order(
+        JaccardJoin(threshold=0.75).groups(documents(spark, texts)), "component_id"
+    ) == [0, 1, 0]
 
 
 def test_one_row_of_each_group_stays_despite_nulls_repeats_and_clashing_columns(spark):

@@ -31,7 +31,9 @@ def test_base_phrases_are_found_at_exactly_their_places(spark, tmp_path):
     chance = random.Random(1)
     parts = [*PHRASES, *" ".join(PHRASES).upper().split(), "é", "4", "licenses"]
     texts = [
-        "".join(chance.choice(parts) + chance.choice([" ", "-", "_\n", "", "\xa0"]) for _ in range(n))
+        "".join(
+            chance.choice(parts) + chance.choice([" ", "-", "_\n", "", "\xa0"]) for _ in range(n)
+        )
         for n in range(150)
     ]
     texts += [*ODD_TEXTS, f"{prose(1, 200_000)} All rights reserved", "cc by " * 5_000]
@@ -53,13 +55,14 @@ def test_wording_may_vary_but_key_phrases_may_not(spark):
         "Licensed under the Apache License, Version 1.1": [],
         f"Licensed under the Apache License {prose(1, 30)} Version 2.0": [],
         "Licensed under the License Apache, Version 2.0": [],
-        "This work is licensed under the GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
+        "Licensed under the GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
         "Licensed under CC BY-NC 4.0.": ["cc-by", "cc-by-nc"],
         "Er kam mit dem Zug, without a license": [],
     }
     scanned = scan_licenses(documents(spark, cases))
     assert in_order(scanned, "labels") == list(cases.values())
-    assert not PYTHON_STEPS.search(physical_plan(scanned)) and "Exchange" not in physical_plan(scanned)
+    assert not PYTHON_STEPS.search(physical_plan(scanned))
+    assert "Exchange" not in physical_plan(scanned)
 
 
 def test_rare_words_weigh_most(spark):

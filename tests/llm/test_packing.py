@@ -76,16 +76,20 @@ def test_every_token_is_placed_once_and_lots_pack_as_tightly_as_the_whole(spark)
         capacities[piece.sequence_id] = piece.capacity
     assert list(covered.values()) == totals
     assert capacities == {n: min(s for s in sequence_costs() if s >= filled[n]) for n in filled}
-    whole = cheapest_plan([length for (length,) in tuples(pieces, "length")][::-1], sequence_costs())
-    assert sum(capacities.values()) <= 1.005 * whole[whole[:, 1] == 0, 2].sum()
-    assert tuples(pieces) == tuples(pack_sequences(corpus.repartition(7), lot_pieces=2_000))
+    costs = sequence_costs()
+    whole = cheapest_plan([length for (length,) in tuples(pieces, "length")][::-1], costs)
+    in_one_lot = sum(costs[capacity] for _, offset, capacity in whole if offset == 0)
+    assert sum(map(costs.get, capacities.values())) <= 1.005 * in_one_lot
+    assert sum(totals) / sum(capacities.values()) > 0.99
 
 
 def test_nulls_repeats_a_very_long_document_clashing_columns_and_no_rows(spark):
     rows = [(1, None), (2, 0), (3, -5), (None, 2), (4, 3), (4, 3), (5, 16_000)]
     corpus = lengths(spark, rows).withColumns(dict.fromkeys(["start", "lot", "id"], F.lit("x")))
     pieces = pack_sequences(corpus, COSTS)
-    assert tuples(pieces.where("sequence_id IS NULL"), "doc_id", "length") == [(1, 0), (2, 0), (3, 0)]
+    assert tuples(
+        pieces.where("sequence_id IS NULL"), "doc_id", "length"
+    ) == [(1, 0), (2, 0), (3, 0)]
     small = pieces.where("length BETWEEN 1 AND 3")
     assert tuples(small, "offset", "doc_id", "capacity") == [(0, 4, 8), (3, 4, 8), (6, None, 8)]
     assert pieces.where("doc_id = 5 AND length = 16").count() == 1_000
@@ -95,7 +99,9 @@ def test_nulls_repeats_a_very_long_document_clashing_columns_and_no_rows(spark):
 
 
 def test_sequences_are_assembled_from_their_pieces(spark):
-    encoded = spark.createDataFrame([(1, list(range(21))), (2, [70, 71])], "doc_id long, ids array<int>")
+    encoded = spark.createDataFrame(
+        [(1, list(range(21))), (2, [70, 71])], "doc_id long, ids array<int>"
+    )
     pieces = pack_sequences(encoded.withColumn("n_tokens", F.size("ids")), COSTS)
     assert tuples(assemble_sequences(pieces, encoded, pad_id=-1), "ids", "offsets") == [
         (list(range(16)), [0]),

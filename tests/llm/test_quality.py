@@ -24,7 +24,9 @@ def brute_force(text):
     lines = [line for line in (text or "").split("\n") if re.search(WORD, line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(windows)
-    repeated = len({at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)})
+    repeated = len(
+        {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -49,7 +51,9 @@ def test_counts_equal_brute_force(spark):
 def test_sketches_are_accurate_and_merge_without_loss(spark):
     chance = random.Random(2)
     values = [0.0] * 300 + [chance.lognormvariate(0, 3) for _ in range(2_000)]
-    rows = spark.createDataFrame([(n % 3, v) for n, v in enumerate([*values, None])], "part int, v double")
+    rows = spark.createDataFrame(
+        [(n % 3, v) for n, v in enumerate([*values, None])], "part int, v double"
+    )
     ranks = {"low": 0.1, "middle": 0.5, "high": 0.99}
     (merged,) = quantiles.quantiles(quantiles.sketch(rows, ["part"], "v"), [], ranks).collect()
     assert merged == quantiles.quantiles(quantiles.sketch(rows, [], "v"), [], ranks).first()
@@ -62,7 +66,11 @@ def test_sketches_are_accurate_and_merge_without_loss(spark):
 def test_each_group_has_its_own_normal_and_small_ones_borrow(spark, monkeypatch, broadcast_groups):
     monkeypatch.setattr(quality, "BROADCAST_GROUPS", broadcast_groups)
     usual = [(prose(n, 80), "en", "web") for n in range(200)]
-    usual += [(table(n), lang, source) for n in range(20) for lang, source in [("en", "prices"), (None, None)]]
+    usual += [
+        (table(n), lang, source)
+        for n in range(20)
+        for lang, source in [("en", "prices"), (None, None)]
+    ]
     probes = {
         ("en", "web"): False,
         ("en", "prices"): True,

@@ -1,4 +1,4 @@
-"""Sharding: shares follow weights, movement stays within changed subtrees, and slots have no gaps."""
+"""Shares follow weights, movement stays within changed subtrees, and slots have no gaps."""
 
 import zlib
 from collections import Counter, defaultdict
@@ -33,7 +33,9 @@ def test_shares_follow_the_weights_at_every_level(spark):
     weights = [1, 3, 0, 2, 0.5, 0.5, 1, 2]
     topology = Topology([replace(shard, weight=w) for shard, w in zip(EVEN.shards, weights)])
     counts = Counter(dict(spark.range(KEYS).groupBy(topology.shard_of("id")).count().collect()))
-    assert [counts[n] / KEYS for n in range(8)] == pytest.approx([w / 10 for w in weights], abs=0.01)
+    assert [counts[n] / KEYS for n in range(8)] == pytest.approx(
+        [w / 10 for w in weights], abs=0.01
+    )
     assert counts[2] == 0
 
 
@@ -83,7 +85,9 @@ def test_impossible_topologies_are_refused():
 def test_each_written_file_holds_consecutive_slots(spark, tmp_path):
     assigned = assign_shards(spark.range(500).toDF("doc_id"), Topology.even(2))
     write_shards(assigned, f"{tmp_path}/shards", rows_per_file=40)
-    files = [pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("shards/*/*.parquet")]
+    files = [
+        pq.read_table(path)["slot"].to_pylist() for path in tmp_path.glob("shards/*/*.parquet")
+    ]
     assert sum(map(len, files)) == 500
     assert all(slots == list(range(slots[0], slots[-1] + 1)) for slots in files)
 
@@ -93,5 +97,7 @@ def test_the_manifest_digests_whole_texts(spark, tmp_path):
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     raw = [(text or "").encode() for text in texts]
     found = in_order(document_shards(spark, str(tmp_path)))
-    assert [(row.size, row.text_crc32) for row in found] == [(len(b) + 1, zlib.crc32(b)) for b in raw]
+    assert [
+        (row.size, row.text_crc32) for row in found
+    ] == [(len(b) + 1, zlib.crc32(b)) for b in raw]
     assert all(row.grown_shard in (row.shard, 8) for row in found)

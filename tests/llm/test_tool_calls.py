@@ -95,7 +95,9 @@ def test_every_broken_link_is_named_and_nothing_is_dropped(spark):
 
 
 def test_equal_arguments_are_spelled_alike(spark):
-    spellings = ['{"b": [1.50, {"z":null, "a":"\\u00e9"}], "a": 2.0}', '{"a":2,"b":[1.5,{"a":"é","z":null}]}']
+    spellings = [
+        '{"b": [1.50, {"z":null, "a":"\\u00e9"}], "a": 2.0}', '{"a":2,"b":[1.5,{"a":"é","z":null}]}'
+    ]
     messages = [asks(0, call("c", arguments=text), conv=n) for n, text in enumerate(spellings)]
     linked = link(spark, *messages, asks(0, call("c", arguments="{oops"), conv=2))
     frame = '{{"role":"assistant","tool_calls":[{{"arguments":{},"id":"c","name":"any"}}]}}'
@@ -117,7 +119,9 @@ def test_arguments_against_their_schema(spark):
         ],
         "[]": ["wrong_type $"],
         "null": ["wrong_type $"],
-        **dict.fromkeys([None, "", "{", '{"seats":1} x', '{"seats":1}]', "{},{}"], ["malformed_arguments"]),
+        **dict.fromkeys(
+            [None, "", "{", '{"seats":1} x', '{"seats":1}]', "{},{}"], ["malformed_arguments"]
+        ),
     }
     rows = spark.createDataFrame([(text,) for text in cases], "text string")
     found = {
@@ -149,6 +153,8 @@ def test_nulls_ties_repeats_long_texts_and_no_rows(spark):
 
 
 def test_a_log_without_tool_columns_is_formatted_as_it_is(spark):
-    turns = spark.createDataFrame([("k", 0, "user", "hi")], "conv_id string, turn int, role string, text string")
+    turns = spark.createDataFrame(
+        [("k", 0, "user", "hi")], "conv_id string, turn int, role string, text string"
+    )
     (transcript,) = transcripts(link_tool_calls(turns, ArgumentSchemas({}))).collect()
     assert transcript.json == '{"messages":[{"content":"hi","role":"user"}]}'

@@ -1,4 +1,4 @@
-"""Restoring disguised text and scoring it. The insults and their disguises are made up for the tests."""
+"""Restoring disguised text and scoring it. The disguised insults are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,7 +59,9 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_found(model):
 
 
 def test_odd_texts_repeated_rows_clashing_columns_and_no_rows(spark, model):
-    odd = documents(spark, [*ODD_TEXTS, TEXTS[0]]).withColumns({"score": F.lit("x"), "_score": F.lit(9)})
+    odd = documents(spark, [*ODD_TEXTS, TEXTS[0]]).withColumns(
+        {"score": F.lit("x"), "_score": F.lit(9)}
+    )
     scores = in_order(score_toxicity(odd, model), "score")
     assert scores[0] == scores[1] and all(0 <= score < TOXIC_FROM for score in scores[:-1])
     twice = odd.union(odd)
@@ -80,16 +82,22 @@ def test_examples_that_are_all_toxic_or_empty_still_give_a_model(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     scored = toxicity_scores(spark, str(data_root / "sf0.1")).where("held_out")
-    judged = scored.join(spark.read.parquet(str(data_root / "sf0.1/labels.parquet")), "doc_id").toPandas()
+    judged = scored.join(
+        spark.read.parquet(str(data_root / "sf0.1/labels.parquet")), "doc_id"
+    ).toPandas()
     assert judged.predicted[judged.toxic == 1].mean() > 0.9
     assert judged.predicted[judged.toxic == 0].mean() < 0.01
 
 
 def test_held_out_labels_language_and_source_change_no_score(spark, tmp_path):
     marks = labels(spark, [int(n < 80) for n in range(len(TEXTS))])
-    flipped = marks.withColumn("toxic", F.when(is_held_out(), 1 - marks.toxic).otherwise(marks.toxic))
+    flipped = marks.withColumn(
+        "toxic", F.when(is_held_out(), 1 - marks.toxic).otherwise(marks.toxic)
+    )
     for name, known in {"true": marks, "flipped": flipped}.items():
         documents(spark, TEXTS, name, name).write.parquet(f"{tmp_path}/{name}/documents.parquet")
         known.write.parquet(f"{tmp_path}/{name}/labels.parquet")
-    true, other = (tuples(toxicity_scores(spark, f"{tmp_path}/{name}")) for name in ("true", "flipped"))
+    true, other = (
+        tuples(toxicity_scores(spark, f"{tmp_path}/{name}")) for name in ("true", "flipped")
+    )
     assert true == other

@@ -89,7 +89,9 @@ def _part(rule: Column, path: Column, value: Column) -> Column:
         )
 
     kind = let(F.schema_of_variant(value), json_type)
-    return F.struct(rule.alias("rule"), path.alias("path"), value.alias("value"), kind.alias("type"))
+    return F.struct(
+        rule.alias("rule"), path.alias("path"), value.alias("value"), kind.alias("type")
+    )
 
 
 def _members(part: Column) -> Column:
@@ -135,7 +137,9 @@ def _broken(part: Column, rule: Column) -> Column:
         | outside(F.array_size(_elements(part)), "minItems", "maxItems"),
         "pattern_mismatch": ~F.regexp_like(text, rule["pattern"]),
     }
-    failed = [F.when(test, F.concat(F.lit(f"{name} "), part["path"])) for name, test in checks.items()]
+    failed = [
+        F.when(test, F.concat(F.lit(f"{name} "), part["path"])) for name, test in checks.items()
+    ]
     absent = F.array_except(rule["required"], F.map_keys(_members(part)))
     missing = F.transform(absent, lambda name: F.format_string("missing %s.%s", part["path"], name))
     return F.concat(F.array_compact(F.array(*failed)), F.coalesce(missing, F.array()))

@@ -5,8 +5,8 @@ longest first, into the open sequence that they fill most tightly. When none has
 with the least cost per token that holds the piece is opened. In the end each sequence shrinks to
 the cheapest length that holds its contents. Only a document beyond the greatest length is cut.
 
-The cheapest length per token is wasted on pieces that fill it badly. So each length is tried in turn
-as the shortest that may be opened, and the plan with the least total cost is kept.
+The cheapest length per token is wasted on pieces that fill it badly. So each length is tried in
+turn as the shortest that may be opened, and the plan with the least total cost is kept.
 """
 
 from __future__ import annotations

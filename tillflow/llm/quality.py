@@ -226,7 +226,9 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda key, at: F.struct(key.alias("hash"), at.alias("start")))
+        placed = F.transform(
+            windows, lambda key, at: F.struct(key.alias("hash"), at.alias("start"))
+        )
         any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
         found = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(any_repeat, found).otherwise(0)

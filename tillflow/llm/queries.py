@@ -1,6 +1,7 @@
 """Ready-made queries: each applies one operator to the whole corpus in a data folder.
 
-The folder holds `documents.parquet` (doc_id, text, lang, source) and `labels.parquet` (doc_id, toxic).
+The folder holds `documents.parquet` (doc_id, text, lang, source) and `labels.parquet` (doc_id,
+toxic).
 """
 
 from __future__ import annotations
@@ -123,7 +124,8 @@ def similarity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 SIMILARITY_GROUPS_SQL = r"""
     WITH RECURSIVE worded AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents),
     placed AS (

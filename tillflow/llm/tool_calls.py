@@ -33,13 +33,13 @@ _CALL_KEY = ["conversation", "id"]
 
 
 def link_tool_calls(messages: DataFrame, schemas: ArgumentSchemas) -> DataFrame:
-    """One row per distinct message: `conv_id`, `position` from 0, `role`, `n_calls`, `issues`, `json`.
+    """Per distinct message: `conv_id`, `position` from 0, `role`, `n_calls`, `issues` and `json`.
 
     Nothing is dropped; what is wrong is named in `issues`. An id belongs to the first call that has
     it, and is answered by the first result that names it. Other results stay at their own turn.
 
-    A repeated row counts once. Messages of the same turn are ordered by a hash of their content, and
-    a null turn comes first. A null `conv_id` is a conversation like any other. Null and missing
+    A repeated row counts once. Messages of the same turn are ordered by a hash of their content,
+    and a null turn comes first. A null `conv_id` is a conversation like any other. Null and missing
     columns are left out of the JSON, texts are kept whole, and extra columns are ignored. No rows
     give no rows.
     """
@@ -81,7 +81,7 @@ def transcripts(linked: DataFrame, part_messages: int = PART_MESSAGES) -> DataFr
 
 
 def _logged(messages: DataFrame) -> DataFrame:
-    """Messages under their keys, which are structs so that nulls in them join, with sorted `calls`."""
+    """Messages with sorted `calls`, under keys that are structs so that nulls in them join."""
     content = StructType.fromDDL(MESSAGE)
     rows = conform(messages, StructType([messages.schema["conv_id"], *content]))
     digest = F.unhex(F.md5(F.to_json(F.struct(*content.names))))
@@ -153,7 +153,9 @@ def _findings(outline: DataFrame) -> DataFrame:
 
 def _positions(notes: DataFrame) -> DataFrame:
     """Add `position`. A linked result takes the place of the message with its call."""
-    order = {"anchor": F.coalesce("call.place", "place"), "step": F.coalesce("call.step", F.lit(-1))}
+    order = {
+        "anchor": F.coalesce("call.place", "place"), "step": F.coalesce("call.step", F.lit(-1))
+    }
     anchored = materialize(notes.withColumns(order))
     timeline = Timeline(anchored, ["conversation"], list(order))
     counted = timeline.scan(anchored, count=running_sum(F.lit(1)))

@@ -60,14 +60,16 @@ class ToxicityModel:
         max_examples: int = MAX_EXAMPLES,
         max_cues: int = MAX_CUES,
     ) -> ToxicityModel:
-        """Learn characters from all documents, and cues from those that `labels.toxic` marks 0 or 1.
+        """Learn characters from all documents, and cues from those whose `toxic` is 0 or 1.
 
         The examples are the `max_examples` labels with the lowest hash of their id. Null labels are
         ignored, and copies of an example count once. Without a toxic example, every score is 0.
         """
         characters = CharacterModel.fit(documents, text)
         known = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int"))
-        chosen = known.where("toxic IN (0, 1)").orderBy(F.xxhash64("id"), "toxic").limit(max_examples)
+        chosen = known.where("toxic IN (0, 1)").orderBy(
+            F.xxhash64("id"), "toxic"
+        ).limit(max_examples)
         texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
         restored = deobfuscate(texts.join(F.broadcast(chosen), "id"), characters)
 
