@@ -24,7 +24,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or the thresholds of their language and source."""
+    """Drop documents that fail the base rules or the thresholds of their language and source."""
     return keep_good(docs)
 
 
