@@ -28,7 +28,9 @@ def by_library(name, texts):
 @pytest.mark.parametrize("entries", [3, 10_000])
 def test_counts_equal_the_librarys_whatever_the_table_holds(spark, name, entries):
     chance = random.Random(1)
-    parts = [*" ".join(ODD_TEXTS[1:]).split(" "), *"  \n\t'.sA1", "\N{COMBINING DIAERESIS}"]
+    parts = [
+        *" ".join(ODD_TEXTS[1:]).split(" "), *"  \n\t'.sA1", "T\N{COMBINING DIAERESIS}", ",", "!"
+    ]
     mixed = ["".join(chance.choices(parts, k=n % 40)) for n in range(600)]
     texts = [*ODD_TEXTS, *mixed, prose(1, 100_000), "ab" * 20_000]
     corpus, path = documents(spark, texts), tokenizer_file(name)
@@ -39,16 +41,18 @@ def test_counts_equal_the_librarys_whatever_the_table_holds(spark, name, entries
 
 
 def test_the_table_holds_the_most_frequent_pre_tokens(spark):
-    corpus = documents(spark, ["common common common usual, usual, rare"])
+    corpus = documents(spark, ["Common common. COMMON b2 b2 rare"])
     table = frequent_lengths(corpus, tokenizer_file(COUNTING_VOCABULARY), entries=2)
-    assert table.look_up(hash_words([b"common", b"usual,", b"rare"])).tolist() == [1, 2, -1]
+    assert table.look_up(hash_words([b"common", b"b2", b"rare"])).tolist() == [1, 2, -1]
 
 
 def test_the_table_never_gives_a_wrong_length():
     keys = np.random.default_rng(1).integers(0, 2**64, 8_192, np.uint64)
     lengths = np.arange(4_096, dtype=np.int16)
     found = LengthTable(keys[:4_096], lengths).look_up(keys)
-    assert ((found[:4_096] == lengths) | (found[:4_096] == -1)).all() and (found[4_096:] == -1).all()
+    assert (
+        (found[:4_096] == lengths) | (found[:4_096] == -1)
+    ).all() and (found[4_096:] == -1).all()
     assert (found[:4_096] >= 0).mean() > 0.85
 
 
@@ -74,4 +78,6 @@ def test_totals_of_the_sample_corpus(spark, data_root):
     texts = in_order(read_table(spark, sample), "text")
     counts = by_library(COUNTING_VOCABULARY, texts)
     found = in_order(token_totals(spark, sample), "n_bytes", "n_tokens", "over_limit")
-    assert list(map(tuple, found)) == [(len(t.encode()), n, n > 2048) for t, n in zip(texts, counts)]
+    assert list(map(tuple, found)) == [
+        (len(t.encode()), n, n > 2048) for t, n in zip(texts, counts)
+    ]

@@ -37,6 +37,10 @@ _ENCODED_AT_ONCE = 10_000
 
 # Before a lone space between two plain characters, no tokenizer that keeps spaces joins anything.
 _BEFORE_LONE_SPACE = re.compile(rb"(?<=[0-9A-Za-z,.;:!?])(?= [0-9A-Za-z])")
+_STOP_AFTER_LETTER = re.compile(rb"[.,!](?<=[a-z].)")
+
+# The first bytes of combining accents, which compose differently with a letter's two cases.
+_ACCENTS = (b"\xcc", b"\xcd")
 
 
 class PreTokenCounter:
@@ -46,23 +50,36 @@ class PreTokenCounter:
     """
 
     def __init__(self, vocabulary: bytes):
+        self._fragile = list(_ACCENTS)
         if vocabulary.lstrip(b" \t\r").startswith(b"{"):
             settings = json.loads(vocabulary) | {"truncation": None, "padding": None}
             encode = Tokenizer.from_str(json.dumps(settings)).encode_batch_fast
             self._encode = lambda texts: encode(texts, add_special_tokens=False)
+            self._fragile += [
+                token["content"].encode().lower() for token in settings["added_tokens"]
+            ]
         else:
             encode = SentencePieceProcessor(model_proto=vocabulary).encode
             self._encode = lambda texts: encode(texts, num_threads=1)
         alone, *spaced = self._lengths(["a", *(f"a{blank}a {blank}" for blank in " \t\n\v\f\r")])
         self._drops_blanks = all(length == 2 * alone for length in spaced)
+        written, plain = (
+            getattr(ids, "ids", ids) for ids in self._encode(["Ab,C.d!", "ab ,c .d !"])
+        )
+        self._folds_words = written == plain
         self._anchor = alone
         self._recent: dict[bytes, int] = {}
         self._older: dict[bytes, int] = {}
 
     def cut(self, text: str | None) -> list[bytes]:
-        """A text's pre-tokens. Punctuation stays with its word, to be split when it is encoded."""
+        """A text's pre-tokens. Where a cut is in doubt, it is left to be made in encoding."""
         raw = (text or "").encode()
-        return raw.split() if self._drops_blanks else _BEFORE_LONE_SPACE.split(b"\0" + raw)
+        if not self._drops_blanks:
+            return _BEFORE_LONE_SPACE.split(b"\0" + raw)
+        folded = raw.lower()
+        if self._folds_words and not any(mark in folded for mark in self._fragile):
+            return _STOP_AFTER_LETTER.sub(rb" \g<0>", folded).split()
+        return raw.split()
 
     def encode(self, pre_tokens: Sequence[bytes]) -> list[int]:
         """The number of tokens in each pre-token."""
@@ -86,7 +103,9 @@ class PreTokenCounter:
 
     def _lengths(self, texts: Sequence[str]) -> list[int]:
         starts = range(0, len(texts), _ENCODED_AT_ONCE)
-        return [len(ids) for at in starts for ids in self._encode(texts[at : at + _ENCODED_AT_ONCE])]
+        return [
+            len(ids) for at in starts for ids in self._encode(texts[at : at + _ENCODED_AT_ONCE])
+        ]
 
 
 class LengthTable:
