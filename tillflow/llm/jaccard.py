@@ -1,14 +1,15 @@
 """An exact Jaccard self-join on word shingles, by vertical partitioning (after Rong et al., 2017).
 
-All shingles have one global order, that of their hashes, and ranges of it are fragments. The overlap
-of two sets is the sum of their overlaps in each fragment.
+All shingles have one global order, that of their hashes, and ranges of it are fragments. The
+overlap of two sets is the sum of their overlaps in each fragment.
 
 1. Copies collapse into one set.
 2. The leading fragment is counted over the whole corpus. A set that has too many shingles to itself
    there can link with nothing. That settles most sets for a fraction of their shingles.
 3. The rest are dealt into tiles of bounded size, like sets together. Two tiles meet only with those
    of their sets whose rarest shingles occur in both, which is the lossless prefix filter.
-4. A meeting counts partial overlaps fragment by fragment, as matrix products, and sums them per pair.
+4. A meeting counts partial overlaps fragment by fragment, as matrix products, and sums them per
+   pair.
 
 Pairs never leave their task unless `similar_pairs` asks for them. Grouping needs only a spanning
 forest and each set's number of links, which are as small as the tiles.
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tillflow.cluster.scratch import materialize, materialize_steps
+from tillflow.cluster.scratch import materialize, materialize_steps, shuffles_released
 from tillflow.cluster.workers import prepare_workers
 from tillflow.functions.columns import fresh_name
 from tillflow.llm.text import shingle_set
@@ -115,7 +116,8 @@ class JaccardJoin:
         return F.expr(f"(size * {above} + {below - 1}) div {below}")
 
     def _grouped(self, documents: DataFrame) -> DataFrame:
-        return materialize_steps(documents.sparkSession, lambda: self._label_rows(documents))
+        with shuffles_released(documents.sparkSession):
+            return materialize_steps(documents.sparkSession, lambda: self._label_rows(documents))
 
     def _label_rows(self, documents: DataFrame) -> DataFrame:
         profiles = self._profiles(documents)
@@ -150,7 +152,7 @@ class JaccardJoin:
         return materialize(profiled.select("row", "profile.*"))
 
     def _classes(self, profiles: DataFrame) -> DataFrame:
-        """One numbered `set` per digest, with its `first` row, `copies`, and whether it `may_link`."""
+        """A numbered `set` per digest, with its `first` row, its `copies` and `may_link`."""
         owner = F.xxhash64("digest").alias("owner")
         private = (
             profiles.select(owner, F.explode("leading").alias("shingle"))
@@ -204,7 +206,9 @@ class JaccardJoin:
         is too large for a tile is salted over several.
         """
         postings = sets.select("set", "size", F.explode("shingles").alias("shingle"))
-        holders = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set").alias("kin"))
+        holders = postings.groupBy("shingle").agg(
+            F.count("*").alias("n"), F.min("set").alias("kin")
+        )
         by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"]
         length = (F.size("shared") - self._least_overlap() + 1).cast("int")
         prefixes = materialize(
@@ -221,7 +225,7 @@ class JaccardJoin:
         return placed.select("set", tile.alias("tile"), "prefix")
 
     def _components(self, meetings: GroupedData, classes: DataFrame) -> DataFrame:
-        """Per linked `set`, the documents that are its `partners` and its component's `head` row."""
+        """Per linked `set`, how many documents are its `partners`, and its `head` row."""
         ratio = self._ratio
 
         def forest(meeting: pa.Table) -> pa.Table:
