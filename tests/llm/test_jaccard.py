@@ -15,16 +15,15 @@ from tillflow.llm.queries import SIMILARITY_GROUPS_SQL, similarity_groups
 
 
 def tangled_texts():
-    """Copies, a large family of near copies, a drifting chain, a common passage and exact ties."""
+    """Copies, a family of near copies, a drifting chain, twins, a common passage and exact ties."""
     chance = random.Random(1)
 
     def edited(text, times):
         words = text.split()
         for _ in range(times):
             at = chance.randrange(len(words))
-            words[
-                at : at + chance.randrange(2)
-            ] = [f"w{chance.randrange(40)}"] * chance.randrange(2)
+            inserted = [f"w{chance.randrange(40)}"] * chance.randrange(2)
+            words[at : at + chance.randrange(2)] = inserted
         return " ".join(words)
 
     chain = [prose(2, 120)]
@@ -36,6 +35,9 @@ def tangled_texts():
         *[prose(3, 30), prose(3, 30).upper().replace(" ", "\n")] * 40,
         *(edited(prose(4, 90), chance.randrange(5)) for _ in range(90)),
         *chain,
+        *(f"{prose(6, 60)} stamp{n % 9}" for n in range(12)),
+        *(f"{prose(seed, 40)} a{n} b{n} c{n}" for seed in (7, 8) for n in range(4)),
+        prose(8, 40),
         *(f"{prose(5, 50)} {prose(100 + n, chance.randrange(25))}" for n in range(60)),
         *(" ".join(counting[:end]) for end in (83, 84, 91, 92, 102, 104)),
         *(prose(200 + n, n) for n in range(30)),
@@ -78,6 +80,19 @@ def test_tiny_tiles_and_split_hot_keys_change_nothing(spark, as_if_huge):
     check_groups(spark, tangled_texts(), JaccardJoin(3, 0.9, tile_sets=7))
 
 
+def test_pages_that_differ_by_a_stamp_are_grouped_without_comparing_them(spark, monkeypatch):
+    entrants, meetings = [], JaccardJoin._meetings
+
+    def watched(join, sets, prefixes):
+        entrants.append(prefixes.count())
+        return meetings(join, sets, prefixes)
+
+    monkeypatch.setattr(JaccardJoin, "_meetings", watched)
+    pages = spark.range(20_000).selectExpr("id AS doc_id", f"'{prose(1, 40)} ' || id AS text")
+    groups = JaccardJoin().groups(pages).groupBy("component_id", "n_links").count()
+    assert tuples(groups) == [(0, 19_999, 20_000)] and entrants == [1]
+
+
 def test_every_link_between_different_sets_is_listed_once(spark):
     texts = tangled_texts()
     sets = [shingles(text, 5) for text in texts]
@@ -93,9 +108,8 @@ def test_every_link_between_different_sets_is_listed_once(spark):
 def test_very_long_texts_are_compared_whole(spark):
     start, rest = prose(1, 40_000), prose(2, 160_000)
     texts = [f"{start} {rest}", f"{start} {prose(3, 160_000)}", f"new {rest}"]
-    assert in_order(
-        JaccardJoin(threshold=0.75).groups(documents(spark, texts)), "component_id"
-    ) == [0, 1, 0]
+    groups = JaccardJoin(threshold=0.75).groups(documents(spark, texts))
+    assert in_order(groups, "component_id") == [0, 1, 0]
 
 
 def test_one_row_of_each_group_stays_despite_nulls_repeats_and_clashing_columns(spark):

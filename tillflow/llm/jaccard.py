@@ -6,10 +6,11 @@ overlap of two sets is the sum of their overlaps in each fragment.
 1. Copies collapse into one set.
 2. The leading fragment is counted over the whole corpus. A set that has too many shingles to itself
    there can link with nothing. That settles most sets for a fraction of their shingles.
-3. The rest are dealt into tiles of bounded size, like sets together. Two tiles meet only with those
+3. Twins, sets of one size that differ only in shingles that no other set has, overlap alike with
+   everything. One stands in for all, as for the countless pages that differ by a timestamp.
+4. The rest are dealt into tiles of bounded size, like sets together. Two tiles meet only with those
    of their sets whose rarest shingles occur in both, which is the lossless prefix filter.
-4. A meeting counts partial overlaps fragment by fragment, as matrix products, and sums them per
-   pair.
+5. A meeting counts partial overlaps in each fragment, by matrix products, and sums them per pair.
 
 Pairs never leave their task unless `similar_pairs` asks for them. Grouping needs only a spanning
 forest and each set's number of links, which are as small as the tiles.
@@ -42,6 +43,8 @@ LEADING_MARGIN = 0.12
 LEAST_FRAGMENTS = 4
 FRAGMENT_CELLS = 1 << 21
 
+Numbers = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -98,7 +101,8 @@ class JaccardJoin:
             return pa.table({"a": ids.take(left), "b": ids.take(right), "jaccard": jaccard})
 
         kind = documents.schema[self.id_column].dataType.simpleString()
-        meetings = self._meetings(documents, self._classes(self._profiles(documents)))
+        sets = self._whole_sets(documents, self._classes(self._profiles(documents)))
+        meetings = self._meetings(sets, self._prefixes(sets))
         found = meetings.applyInArrow(pairs, f"a {kind}, b {kind}, jaccard double")
         ends = F.sort_array(F.array("a", "b"))
         return found.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard")
@@ -122,11 +126,12 @@ class JaccardJoin:
     def _label_rows(self, documents: DataFrame) -> DataFrame:
         profiles = self._profiles(documents)
         classes = self._classes(profiles)
-        linked = self._components(self._meetings(documents, classes), classes)
-        related = classes.join(linked, "set", "left").where(
-            "size > 0 AND (copies > 1 OR head IS NOT NULL)"
+        linked = self._components(self._whole_sets(documents, classes), classes)
+        related = materialize(
+            classes.join(linked, "set", "left")
+            .where("size > 0 AND (copies > 1 OR head IS NOT NULL)")
+            .select("digest", "first", "copies", "head", "partners")
         )
-        related = materialize(related.select("digest", "first", "copies", "head", "partners"))
         rows = spread_join(profiles.select("row", "digest", "size"), related, ["digest"], "left")
         return rows.selectExpr(
             "row",
@@ -172,19 +177,6 @@ class JaccardJoin:
             .drop("owner", "private")
         )
 
-    def _meetings(self, documents: DataFrame, classes: DataFrame) -> GroupedData:
-        """The sets that may link, with their `shingles` and `tile`, grouped by pair of tiles."""
-        sets = self._whole_sets(documents, classes)
-        entries = self._tiles(sets).select("set", "tile", F.explode("prefix").alias("shingle"))
-        hosts = entries.groupBy("shingle", F.col("tile").alias("host")).count()
-        visits = (
-            spread_join(entries, hosts, ["shingle"])
-            .where("host != tile OR count > 1")
-            .selectExpr("set", "tile", "least(tile, host) AS low", "greatest(tile, host) AS high")
-            .distinct()
-        )
-        return visits.join(sets, "set").groupBy("low", "high")
-
     def _whole_sets(self, documents: DataFrame, classes: DataFrame) -> DataFrame:
         width = self.width
 
@@ -199,33 +191,86 @@ class JaccardJoin:
             chosen.select("set", "row.id", "size", "copies", shingles("text").alias("shingles"))
         )
 
-    def _tiles(self, sets: DataFrame) -> DataFrame:
-        """Each set's `tile`, and its `prefix`: enough of its rarest shingles to meet any partner's.
+    def _prefixes(self, sets: DataFrame) -> DataFrame:
+        """Each set's `prefix`: enough of its rarest shared shingles to meet any partner's.
 
-        A set's family is named after the set that first holds most of its shingles. A family that
-        is too large for a tile is salted over several.
+        Twins have the same `likeness`. A `family` is named after the set that first holds most of
+        its members' shingles.
         """
-        postings = sets.select("set", "size", F.explode("shingles").alias("shingle"))
+        postings = sets.select("set", "size", "copies", F.explode("shingles").alias("shingle"))
         holders = postings.groupBy("shingle").agg(
             F.count("*").alias("n"), F.min("set").alias("kin")
         )
         by_rarity = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"]
         length = (F.size("shared") - self._least_overlap() + 1).cast("int")
-        prefixes = materialize(
+        likeness = F.struct(
+            "size",
+            F.size("shared").cast("long").alias("overlap"),
+            F.xxhash64("shared").alias("hash"),
+            F.xxhash64("size", "shared").alias("other_hash"),
+        )
+        return materialize(
             spread_join(postings, holders.where("n > 1"), ["shingle"])
-            .groupBy("set", "size")
+            .groupBy("set", "size", "copies")
             .agg(by_rarity.alias("shared"), F.mode("kin", deterministic=True).alias("family"))
             .where(length > 0)
-            .select("set", "size", "family", F.slice("shared", 1, length).alias("prefix"))
+            .withColumns({"prefix": F.slice("shared", 1, length), "likeness": likeness})
+            .drop("shared")
         )
+
+    def _meetings(self, sets: DataFrame, prefixes: DataFrame) -> GroupedData:
+        """The sets that have a prefix, with their `tile`, grouped by pair of tiles.
+
+        A family that is too large for one tile is salted over several.
+        """
         load = F.greatest(F.count("*") / self.tile_sets, F.sum("size") / self.tile_shingles)
         families = prefixes.groupBy("family").agg(F.ceil(load).alias("tiles"))
         tile = F.xxhash64("family", F.pmod(F.xxhash64("set"), F.coalesce("tiles", F.lit(1))))
         placed = spread_join(prefixes, materialize(families.where("tiles > 1")), ["family"], "left")
-        return placed.select("set", tile.alias("tile"), "prefix")
+        entries = placed.select(
+            "set", "copies", tile.alias("tile"), F.explode("prefix").alias("shingle")
+        )
+        hosts = entries.groupBy("shingle", F.col("tile").alias("host")).count()
+        return (
+            spread_join(entries, hosts, ["shingle"])
+            .where("host != tile OR count > 1")
+            .withColumns({"low": F.least("tile", "host"), "high": F.greatest("tile", "host")})
+            .select("set", "copies", "tile", "low", "high")
+            .distinct()
+            .join(sets.drop("copies"), "set")
+            .groupBy("low", "high")
+        )
 
-    def _components(self, meetings: GroupedData, classes: DataFrame) -> DataFrame:
+    def _components(self, sets: DataFrame, classes: DataFrame) -> DataFrame:
         """Per linked `set`, how many documents are its `partners`, and its `head` row."""
+        prefixes = self._prefixes(sets)
+        stand_ins = materialize(
+            prefixes.groupBy("likeness", "size", "family", "prefix").agg(
+                F.min("set").alias("set"), F.sum("copies").alias("copies")
+            )
+        )
+        forest = self._forest(self._meetings(sets, stand_ins))
+        components = connected_components(forest.selectExpr("set AS a", "root AS b"))
+        reached = (
+            stand_ins.selectExpr("set", "likeness", "copies AS twins")
+            .join(forest.groupBy("set").agg(F.sum("partners").alias("beyond")), "set", "left")
+            .join(components.withColumnRenamed("node", "set"), "set", "left")
+            .selectExpr("likeness", "twins", "beyond", "coalesce(component, set) AS component")
+        )
+        overlap = F.col("likeness.overlap")
+        twins_link = _are_linked(overlap, 2 * F.col("size") - overlap, self._ratio)
+        among_twins = F.when(twins_link, F.col("twins") - F.col("copies")).otherwise(0)
+        linked = materialize(
+            spread_join(prefixes.drop("prefix"), reached, ["likeness"])
+            .select("set", "component", (F.zeroifnull("beyond") + among_twins).alias("partners"))
+            .where("partners > 0")
+            .join(classes.select("set", "first"), "set")
+        )
+        heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+        return spread_join(linked, heads, ["component"]).select("set", "partners", "head")
+
+    def _forest(self, meetings: GroupedData) -> DataFrame:
+        """Per meeting and linked `set`, a `root` that it reaches and its `partners` there."""
         ratio = self._ratio
 
         def forest(meeting: pa.Table) -> pa.Table:
@@ -236,16 +281,11 @@ class JaccardJoin:
             roots = sets[lowest_connected(ends, len(sets))]
             return pa.table({"set": sets, "root": roots, "partners": partners}).filter(partners > 0)
 
-        found = materialize(meetings.applyInArrow(forest, "set long, root long, partners long"))
-        components = connected_components(found.selectExpr("set AS a", "root AS b"))
-        linked = materialize(
-            found.groupBy("set")
-            .agg(F.sum("partners").alias("partners"))
-            .join(components.withColumnRenamed("node", "set"), "set")
-            .join(classes.select("set", "first"), "set")
-        )
-        heads = linked.groupBy("component").agg(F.min("first").alias("head"))
-        return spread_join(linked, heads, ["component"]).select("set", "partners", "head")
+        return materialize(meetings.applyInArrow(forest, "set long, root long, partners long"))
+
+
+def _are_linked(overlap: Numbers, union: Numbers, ratio: Fraction) -> Numbers:
+    return overlap * ratio.denominator >= union * ratio.numerator
 
 
 def _links(meeting: pa.Table, ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -257,7 +297,7 @@ def _links(meeting: pa.Table, ratio: Fraction) -> tuple[np.ndarray, np.ndarray]:
     for held in _fragments(meeting["shingles"].combine_chunks()):
         overlaps += (held[left] @ held[right].T).astype(np.int64)
     unions = sizes[left, None] + sizes[right] - overlaps
-    linked = overlaps * ratio.denominator >= unions * ratio.numerator
+    linked = _are_linked(overlaps, unions, ratio)
     rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
     return np.stack([left[rows], right[columns]]), overlaps[rows, columns] / unions[rows, columns]
 
