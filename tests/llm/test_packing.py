@@ -87,9 +87,8 @@ def test_nulls_repeats_a_very_long_document_clashing_columns_and_no_rows(spark):
     rows = [(1, None), (2, 0), (3, -5), (None, 2), (4, 3), (4, 3), (5, 16_000)]
     corpus = lengths(spark, rows).withColumns(dict.fromkeys(["start", "lot", "id"], F.lit("x")))
     pieces = pack_sequences(corpus, COSTS)
-    assert tuples(
-        pieces.where("sequence_id IS NULL"), "doc_id", "length"
-    ) == [(1, 0), (2, 0), (3, 0)]
+    unplaced = pieces.where("sequence_id IS NULL")
+    assert tuples(unplaced, "doc_id", "length") == [(1, 0), (2, 0), (3, 0)]
     small = pieces.where("length BETWEEN 1 AND 3")
     assert tuples(small, "offset", "doc_id", "capacity") == [(0, 4, 8), (3, 4, 8), (6, None, 8)]
     assert pieces.where("doc_id = 5 AND length = 16").count() == 1_000

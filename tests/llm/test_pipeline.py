@@ -15,13 +15,10 @@ COPIES = {600: CLEAN[0], 601: f"{CLEAN[1]} one more", 602: CLEAN[2].title()}
 
 def write_corpus(spark, folder, rows, labels):
     extra = dict.fromkeys(["score", "kept", "component_id", "n_tokens"], F.lit("mine"))
-    corpus = spark.createDataFrame(
-        [(*row, None, None) for row in rows], DOCUMENTS
-    ).withColumns(extra)
-    corpus.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(
-        labels, "doc_id long, toxic int"
-    ).write.parquet(f"{folder}/labels.parquet")
+    corpus = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENTS)
+    corpus.withColumns(extra).write.parquet(f"{folder}/documents.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, toxic int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

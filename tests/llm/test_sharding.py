@@ -6,7 +6,6 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, PYTHON_STEPS, documents, in_order
 from tests.support import physical_plan, tuples
@@ -97,7 +96,6 @@ def test_the_manifest_digests_whole_texts(spark, tmp_path):
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     raw = [(text or "").encode() for text in texts]
     found = in_order(document_shards(spark, str(tmp_path)))
-    assert [
-        (row.size, row.text_crc32) for row in found
-    ] == [(len(b) + 1, zlib.crc32(b)) for b in raw]
+    expected = [(len(content) + 1, zlib.crc32(content)) for content in raw]
+    assert [(row.size, row.text_crc32) for row in found] == expected
     assert all(row.grown_shard in (row.shard, 8) for row in found)

@@ -50,9 +50,8 @@ def test_the_table_never_gives_a_wrong_length():
     keys = np.random.default_rng(1).integers(0, 2**64, 8_192, np.uint64)
     lengths = np.arange(4_096, dtype=np.int16)
     found = LengthTable(keys[:4_096], lengths).look_up(keys)
-    assert (
-        (found[:4_096] == lengths) | (found[:4_096] == -1)
-    ).all() and (found[4_096:] == -1).all()
+    assert ((found[:4_096] == lengths) | (found[:4_096] == -1)).all()
+    assert (found[4_096:] == -1).all()
     assert (found[:4_096] >= 0).mean() > 0.85
 
 

@@ -82,9 +82,8 @@ def test_examples_that_are_all_toxic_or_empty_still_give_a_model(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     scored = toxicity_scores(spark, str(data_root / "sf0.1")).where("held_out")
-    judged = scored.join(
-        spark.read.parquet(str(data_root / "sf0.1/labels.parquet")), "doc_id"
-    ).toPandas()
+    truth = spark.read.parquet(str(data_root / "sf0.1/labels.parquet"))
+    judged = scored.join(truth, "doc_id").toPandas()
     assert judged.predicted[judged.toxic == 1].mean() > 0.9
     assert judged.predicted[judged.toxic == 0].mean() < 0.01
 

@@ -67,9 +67,8 @@ class ToxicityModel:
         """
         characters = CharacterModel.fit(documents, text)
         known = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int"))
-        chosen = known.where("toxic IN (0, 1)").orderBy(
-            F.xxhash64("id"), "toxic"
-        ).limit(max_examples)
+        shuffled = known.where("toxic IN (0, 1)").orderBy(F.xxhash64("id"), "toxic")
+        chosen = shuffled.limit(max_examples)
         texts = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
         restored = deobfuscate(texts.join(F.broadcast(chosen), "id"), characters)
 
