@@ -80,9 +80,8 @@ def test_neither_a_batch_nor_a_request_shuffles_the_day(spark, tmp_path):
     assert shuffled(dashboard.active_devices(DAY)) < 200
     assert shuffled(dashboard.spend(DAY, "mug", "gender")) < 50
     assert shuffled(dashboard.order_lines(DAY, "mug").rows) <= 2
-    assert tuples(
-        dashboard.active_devices(DAY), "hr", "dau_today"
-    )[7:9] == [("07", 1), ("08", STORED - 1)]
+    hours = tuples(dashboard.active_devices(DAY), "hr", "dau_today")
+    assert hours[7:9] == [("07", 1), ("08", STORED - 1)]
     assert tuples(dashboard.spend(DAY, "mug", "gender"), "value") == [(STORED - 1,)]
 
 

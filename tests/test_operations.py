@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, change, frame, millis, time_text, tuples
+from tests.support import at, change, millis, time_text, tuples
 from tillflow.cli import main, message_sink
 from tillflow.cluster.folders import Folder
 from tillflow.plans import operations
@@ -102,9 +102,8 @@ def test_repairs_are_applied_once_even_if_the_replay_stops_halfway(spark, shop,
     shop.send(
         "quarantine_repairs", *repairs, repair("db_changes", 1, old), repair("db_changes", 2, named)
     )
-    warehouse = Warehouse(
-        spark, WarehouseInputs.in_folder(shop.data_dir), *shop.locations
-    ).catch_up()
+    inputs = WarehouseInputs.in_folder(shop.data_dir)
+    warehouse = Warehouse(spark, inputs, *shop.locations).catch_up()
     split, routing = warehouse.log_split, warehouse.routing
 
     def replay():
@@ -166,9 +165,8 @@ def test_a_later_run_erases_the_rows_and_names_the_files_left_to_delete(spark, s
     assert tuples(job.result(), "user_id") == [(None,), (None,), ("07",), ("8",)]
     assert not erasure["complete"] and erasure["still_to_delete"] == compaction["safe_to_delete"]
     left = [Path(folder) for folder in erasure["still_to_delete"]]
-    assert [
-        folder.parent.name for folder in left if folder.exists()
-    ] == ["dt=2025-03-01", "dt=2025-03-02"]
+    dates = [folder.parent.name for folder in left if folder.exists()]
+    assert dates == ["dt=2025-03-01", "dt=2025-03-02"]
 
 
 def test_messages_from_the_command_line(spark, shop, tmp_path):
@@ -205,9 +203,8 @@ def test_an_add_lapses_by_time_alone_and_late_records_correct_it(spark, shop):
         return change("order_info", id=9, user_id=user, create_time=time_text())
 
     act("cart_add", 0)
-    assert outcome_after(
-        change("cart", arrived_at=at(hours=24, microseconds=-1))
-    ) == [("open", None)]
+    just_before = at(hours=24, microseconds=-1)
+    assert outcome_after(change("cart", arrived_at=just_before)) == [("open", None)]
     assert outcome_after(change("cart", arrived_at=at(hours=24))) == [("abandoned", None)]
     act("cart_remove", 1)
     line = change("order_detail", id=1, order_id=9, sku_id=5, create_time=time_text(hours=24))

@@ -94,9 +94,8 @@ def test_objects_are_passed_on_with_every_digit(spark):
     )
     expected = [json.loads(text, parse_float=Decimal) for text in objects]
     for rows, name in (changes.parse_changes(records), "data"), (logs.parse_logs(records), "err"):
-        assert [
-            json.loads(text, parse_float=Decimal) for _, text in tuples(rows, "seq", name)
-        ] == expected
+        passed_on = tuples(rows, "seq", name)
+        assert [json.loads(text, parse_float=Decimal) for _, text in passed_on] == expected
 
 
 def test_one_bad_field_never_spoils_a_decoded_row(spark):

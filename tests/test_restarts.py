@@ -59,7 +59,7 @@ class Outage:
         own = sorted(path for path in list(self.folders) if path.startswith(f"{root}/"))
         failing = own[parity::2] or own
         self.failing.update(failing)
-        with pytest.raises(StreamingQueryException, match="made-up outage"):
+        with pytest.raises((StreamingQueryException, OSError), match="made-up outage"):
             run()
         self.failing.difference_update(failing)
 
@@ -68,14 +68,13 @@ class Outage:
 def with_crashes(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("restarts")
     with pytest.MonkeyPatch.context() as monkeypatch, settings(spark, AS_IF_HUGE):
-        catch_up = StreamJob.catch_up
+        outage, catch_up = Outage(monkeypatch), StreamJob.catch_up
 
         def after_compaction(job):
-            compact(job.tables())
+            compact(table for table in job.tables() if table.folder.path not in outage.failing)
             return catch_up(job)
 
         monkeypatch.setattr(StreamJob, "catch_up", after_compaction)
-        outage = Outage(monkeypatch)
         return side_by_side(request, lambda name: check(spark, name, root / name, outage))
 
 

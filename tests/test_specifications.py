@@ -4,6 +4,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     AS_IF_HUGE,
@@ -33,7 +34,16 @@ def check(spark, name, data_dir):
 
 @pytest.fixture(scope="module")
 def on_sample(request, spark, data_root):
-    return side_by_side(request, lambda name: check(spark, name, data_root / "sf0.01"))
+    """Here the plans of all that a query writes on its way are checked too."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments):
+        assert not SLOW_OPERATORS.search(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+        return side_by_side(request, lambda name: check(spark, name, data_root / "sf0.01"))
 
 
 @pytest.fixture(scope="module")

@@ -91,20 +91,21 @@ def test_a_batch_writes_only_its_own_rows(keyed, rows, tmp_path):
 
 def test_compaction_keeps_the_rows_a_replays_view_and_a_reader_that_has_begun(keyed, rows):
     keyed.upsert(rows((MONDAY, 0, 0, None), (TUESDAY, 9, 0, None)), 0)
-    begun, untouched = keyed.read([MONDAY]), keyed.read([TUESDAY]).inputFiles()
+    begun = keyed.read([MONDAY])
     for batch_id in range(1, 5):
         keyed.upsert(rows((MONDAY, batch_id % 3, batch_id, None)), batch_id)
+    keyed.upsert(rows((TUESDAY, 9, 5, None)), 5)
     upkeep.compact([keyed])
+    assert tuples(begun, "id", "seq") == [(0, 0)]
+    upkeep.remove_superseded([keyed])
     monday = keyed.read([MONDAY])
     assert tuples(monday, "id", "seq") == [(0, 3), (1, 4), (2, 2)]
     assert len(monday.inputFiles()) == 1 and "Exchange" not in physical_plan(monday)
-    assert keyed.read([TUESDAY]).inputFiles() == untouched
-    assert tuples(keyed.read([MONDAY], before=4), "id", "seq") == [(0, 3), (1, 1), (2, 2)]
-    assert tuples(begun, "id", "seq") == [(0, 0)]
+    assert tuples(keyed.read([TUESDAY], before=5), "id", "seq") == [(9, 0)]
 
-    keyed.upsert(rows(), 5, replacing=monday)
-    upkeep.compact([keyed])
-    assert tuples(keyed.read(), "id") == [(9,)]
+    keyed.upsert(rows(), 6, replacing=monday)
+    keyed.rewrite()
+    assert tuples(keyed.read(), "id", "seq") == [(9, 5)]
 
 
 def test_only_folders_of_the_same_run_are_removed(spark, rows, tmp_path):
@@ -123,11 +124,12 @@ def test_tables_are_kept_compact_while_they_are_written(plain, rows, monkeypatch
     with upkeep.kept_compact([plain], every_seconds=0.1):
         for batch_id in range(8):
             plain.append(rows((MONDAY, batch_id, 0, None)), batch_id)
+        plain.append(rows((TUESDAY, 8, 0, None)), 8)
         deadline = time.monotonic() + 60
         while len(plain.folder.names(f"dt={MONDAY}")) > 1 and time.monotonic() < deadline:
             time.sleep(0.1)
     assert len(plain.folder.names(f"dt={MONDAY}")) == 1
-    assert tuples(plain.read(), "id") == [(number,) for number in range(8)]
+    assert tuples(plain.read(), "id") == [(number,) for number in range(9)]
 
 
 def test_reading_in_place_shuffles_only_contested_keys(keyed, rows, monkeypatch):

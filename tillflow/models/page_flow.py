@@ -45,20 +45,12 @@ def payment_chances(views: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFra
     hubs = HotKeys(crossing, ["next"])
 
     goals = pages.where(F.col("page.page_id") == PAYMENT_PAGE)
-    inflow, chances = goals.selectExpr(
-        "state", "1D AS inflow"
-    ), goals.selectExpr("state", "0D AS chance")
+    inflow = goals.selectExpr("state", "1D AS inflow")
+    chances = goals.selectExpr("state", "0D AS chance")
     while not inflow.isEmpty():
-        active = inner.join(inflow.select("state.block").distinct(), "block", "left_semi")
-        equations = active.unionByName(inflow.select("state.*", "inflow"), allowMissingColumns=True)
-        solved = equations.select("block.*", "*").drop("block").groupBy("channel", "number")
-        gains = materialize(
-            solved.applyInPandas(_solve, "channel string, number long, place long, gain double")
-            .selectExpr("struct(struct(channel, number) AS block, place) AS state", "gain")
-        )
-        chances = materialize(
-            chances.union(gains).groupBy("state").agg(F.expr("sum(chance) AS chance"))
-        )
+        gains = materialize(_gains(inner, inflow))
+        so_far = chances.union(gains).groupBy("state")
+        chances = materialize(so_far.agg(F.sum("chance").alias("chance")))
         inflow = materialize(
             spread_join(crossing, gains.withColumnRenamed("state", "next"), ["next"], hot=hubs)
             .groupBy("state")
@@ -103,6 +95,18 @@ def _links(moves: DataFrame, pages: DataFrame) -> DataFrame:
     return placed.selectExpr("state", "next", "moves / views AS share")
 
 
+def _gains(inner: DataFrame, inflow: DataFrame) -> DataFrame:
+    """The `gain` in chance of each `state`, from solving the blocks that have an inflow."""
+    active = inner.join(inflow.select("state.block").distinct(), "block", "left_semi")
+    equations = active.unionByName(inflow.select("state.*", "inflow"), allowMissingColumns=True)
+    return (
+        equations.select("block.*", "place", "next_place", "share", "inflow")
+        .groupBy("channel", "number")
+        .applyInPandas(_solve, "channel string, number long, place long, gain double")
+        .selectExpr("struct(struct(channel, number) AS block, place) AS state", "gain")
+    )
+
+
 def _solve(block: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """The chance that an inflow adds to those of a block's pages that can reach it."""
     links, inflows = rows.dropna(subset="share"), rows.dropna(subset="inflow")

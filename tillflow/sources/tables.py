@@ -125,9 +125,10 @@ class Table:
         partitions: Collection | None = None,
         change: Step = lambda rows: rows,
         least_batches: int = 1,
+        before: int | None = None,
     ) -> None:
-        """Write partitions anew as one folder each, optionally changed. Streams need not stop."""
-        listing = self._current(partitions)
+        """Write partitions anew as one folder each, optionally changed and up to a batch."""
+        listing = self._current(partitions, before)
         listing = {place: found for place, found in listing.items() if len(found) >= least_batches}
 
         def successor(place: str) -> Batch:

@@ -21,10 +21,13 @@ PERSONAL_COLUMNS = ("user_id", "user_gender", "user_age")
 
 
 def compact(tables: Iterable[Table], least_batches: int = 2) -> None:
-    """Rewrite the partitions that have gathered many batches as one folder of plain rows each."""
+    """Rewrite the partitions that have gathered many batches as one folder of plain rows each.
+
+    A table's last batch is left apart, because its job may yet have to replay it.
+    """
     for table in tables:
         if not table.topic:
-            table.rewrite(least_batches=least_batches)
+            table.rewrite(least_batches=least_batches, before=max(0, table.last_batch_id))
 
 
 def remove_superseded(tables: Iterable[Table]) -> list[str]:
@@ -67,6 +70,8 @@ def erase_users(tables: Sequence[Table], closed: DataFrame) -> list[str]:
     No row is removed, so counts and revenue stay as they are. Only partitions in which some stored
     version names such an account are rewritten, and a run that stops halfway can be run again.
 
+    The tables' jobs should have stopped between batches.
+
     The old files are removed if this run wrote them. Those of earlier runs are returned instead:
     nothing reads them any more, but the erasure is complete only once the operator deletes them.
     """

@@ -73,9 +73,8 @@ class ActiveDeviceCounter(StreamJob):
         batch = self.cached(batch)
         span = self.clock.advance(batch, batch_id)
         behind = F.unix_micros("arrived_at") + 1000 * self.memory_ms < span.start
-        reason = F.when(
-            ~F.col("remembered"), "date_not_remembered"
-        ).when(behind, "behind_the_topic")
+        forgotten = ~F.col("remembered")
+        reason = F.when(forgotten, "date_not_remembered").when(behind, "behind_the_topic")
         counted = batch.where(F.col("is_first") & reason.isNull())
         refused = batch.where(~F.col("is_first") & reason.isNotNull()).drop("is_first")
         self.write(
