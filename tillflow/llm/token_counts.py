@@ -33,7 +33,8 @@ TABLE_DOCUMENTS = 10_000
 CACHE_ENTRIES = 500_000
 SHORT_BYTES = 64
 
-_ENCODED_AT_ONCE = 10_000
+_CHARACTERS_AT_ONCE = 500_000
+_ENCODED_AT_ONCE = 2_000
 
 # Before a lone space between two plain characters, no tokenizer that keeps spaces joins anything.
 _BEFORE_LONE_SPACE = re.compile(rb"(?<=[0-9A-Za-z,.;:!?])(?= [0-9A-Za-z])")
@@ -138,6 +139,17 @@ def _worker_counter(vocabulary: bytes) -> PreTokenCounter:
     return PreTokenCounter(vocabulary)
 
 
+def _counts(texts: Iterable[str], frequent: LengthTable, counter: PreTokenCounter) -> np.ndarray:
+    """The tokens of each text, from the table and, for what it misses, from the worker's cache."""
+    per_text = [counter.cut(whole) for whole in texts]
+    pre_tokens = list(chain.from_iterable(per_text))
+    lengths = frequent.look_up(hash_words(pre_tokens))
+    missed = np.flatnonzero(lengths < 0)
+    lengths[missed] = list(counter.recall([pre_tokens[at] for at in missed.tolist()]))
+    ends = np.cumsum([0, *map(len, per_text)])
+    return np.diff(np.append(0, np.cumsum(lengths))[ends])
+
+
 def frequent_lengths(
     documents: DataFrame,
     vocabulary_path: str,
@@ -190,12 +202,8 @@ def count_tokens(
     def token_count(texts: pd.Series) -> pd.Series:
         vocabulary, frequent = shared.value
         counter = _worker_counter(vocabulary)
-        per_text = [counter.cut(whole) for whole in texts]
-        pre_tokens = list(chain.from_iterable(per_text))
-        lengths = frequent.look_up(hash_words(pre_tokens))
-        missed = np.flatnonzero(lengths < 0)
-        lengths[missed] = list(counter.recall([pre_tokens[at] for at in missed.tolist()]))
-        ends = np.cumsum([0, *map(len, per_text)])
-        return pd.Series(np.diff(np.concatenate([[0], np.cumsum(lengths)])[ends]))
+        texts = texts.fillna("")
+        lots = texts.groupby(texts.map(len).cumsum() // _CHARACTERS_AT_ONCE)
+        return pd.Series(np.concatenate([_counts(lot, frequent, counter) for _, lot in lots]))
 
     return documents.withColumn("n_tokens", token_count(text))
