@@ -94,7 +94,8 @@ def page_rank(
     flows = materialize(_flows(nodes, links, size, damping))
     small, hubs = fits_broadcast(flows), HotKeys(flows, ["vertex"])
 
-    held = nodes.limit(1).select(F.lit(_EVEN_SHARE).alias("vertex"), F.lit(1 / size).alias("held"))
+    at_first = F.lit(_EVEN_SHARE).alias("vertex"), F.lit(1 / size).alias("held")
+    held = materialize(nodes.limit(1).select(*at_first))
     for step in range(1, iterations + 1):
         if small:
             sent = held.join(F.broadcast(flows), "vertex")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.cluster.folders import Folder, literal_glob
-from tillflow.functions.columns import conform
+from tillflow.functions.columns import no_rows
 from tillflow.functions.times import text_date
 from tillflow.operators.ranking import latest_per_id
 from tillflow.schemas import DATE, ORDER_DETAIL, ORDER_INFO, extended
@@ -55,5 +55,5 @@ def in_batches(records: DataFrame, count: int) -> list[DataFrame]:
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not Folder(spark, path).names():
-        return conform(spark.range(0).drop("id"), schema).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(literal_glob(path))

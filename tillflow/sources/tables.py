@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.cluster.folders import Folder, literal_glob
-from tillflow.functions.columns import ColumnOrName, conform
+from tillflow.functions.columns import ColumnOrName, conform, no_rows
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.skew import null_safe_join
 from tillflow.schemas import FLAG, TEXT, extended
@@ -172,7 +172,7 @@ class Table:
         schema = extended(self._stored_schema, batch=TEXT)
         paths = [self.folder / f"{place}{batch}" for place in listing for batch in listing[place]]
         if not paths:
-            return conform(self.spark.range(0).drop("id"), schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*map(literal_glob, paths))
 
