@@ -33,6 +33,7 @@ MAX_CUES = 1_000
 
 _STEM_LETTERS = range(3, 9)
 _LONGEST_CUE = 40
+_LEAST_ODDS_RATIO = 2
 _TYPICAL_CHARACTERS = 2_000
 _SPARSITY = 0.5
 _SWEEPS = 100
@@ -147,7 +148,7 @@ def _likely_cues(examples: DataFrame, toxic_share: float, count: int) -> list[st
         .withColumn("cue", F.explode(F.array_distinct(F.array(*stems))))
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-        .where(toxic > seen * toxic_share)
+        .where(toxic * (1 - toxic_share) > _LEAST_ODDS_RATIO * (seen - toxic) * toxic_share)
         .orderBy(ratio.desc(), F.desc("cue"))
         .limit(count)
         .collect()
