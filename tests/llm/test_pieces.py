@@ -11,8 +11,9 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tokenizer_file
 from tillflow.llm.piece_model import Kind, PieceModel
-from tillflow.llm.pieces import PieceCodec, Transducer
+from tillflow.llm.pieces import PieceCodec
 from tillflow.llm.queries import PIECE_MODEL, encoded_documents, read_table
+from tillflow.llm.transducer import Transducer
 
 EXAMPLES = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 TEXTS = st.text() | st.text(" ▁\naeinst-=.0é手")
@@ -31,7 +32,8 @@ def write_model(path, pieces):
     """A unigram model with hand-picked pieces and the library's standard normaliser."""
 
     def varint(number):
-        return bytes([number]) if number < 128 else bytes([128 | number % 128]) + varint(number >> 7)
+        rest, low = divmod(number, 128)
+        return bytes([128 | low]) + varint(rest) if rest else bytes([low])
 
     def field(number, content):
         return varint(number << 3 | 2) + varint(len(content)) + content
@@ -41,7 +43,10 @@ def write_model(path, pieces):
         for text, score, kind in [("<unk>", 0, Kind.UNKNOWN), *pieces]
     ]
     rules = SentencePieceNormalizer(
-        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
     )
     path.write_bytes(b"".join(listed) + field(3, rules.serialized_normalizer_spec()))
     return str(path)
@@ -60,7 +65,7 @@ def unigram(tmp_path_factory):
 @given(text=TEXTS)
 def test_the_shortest_path_is_what_merging_gives(bpe, text):
     transducer, library = bpe
-    ids = transducer.encode(text)
+    (ids,) = transducer.encode([text])
     assert ids.tolist() == library.encode(text)
     assert transducer.decode(ids) == text.replace("▁", " ")
 
@@ -71,14 +76,14 @@ def test_any_pieces_decode_and_encode_again_as_in_the_library(bpe, ids):
     transducer, library = bpe
     text = transducer.decode(ids)
     assert text == library.decode(ids)
-    assert transducer.encode(text).tolist() == library.encode(text)
+    assert transducer.encode([text])[0].tolist() == library.encode(text)
 
 
 @EXAMPLES
 @given(text=TEXTS | st.sampled_from(ODD_TEXTS[1:]))
 def test_a_unigram_model_with_a_normaliser_and_no_byte_fallback(unigram, text):
     transducer, library = unigram
-    ids, expected = transducer.encode(text), library.encode(text)
+    (ids,), expected = transducer.encode([text]), library.encode(text)
     # The same pieces in another order weigh the same, and rounding picks between such paths.
     assert sorted(ids) == sorted(expected)
     assert transducer.decode(ids) == library.decode(expected)
@@ -101,7 +106,9 @@ def test_odd_and_long_texts_repeated_rows_clashing_columns_and_no_rows(spark, bp
 
 
 def test_null_and_foreign_ids_decode(spark):
-    lists = spark.createDataFrame(enumerate([None, [], [None, -1, 99_999]]), "doc_id long, ids array<int>")
+    lists = spark.createDataFrame(
+        enumerate([None, [], [None, -1, 99_999]]), "doc_id long, ids array<int>"
+    )
     decoded = PieceCodec(spark, tokenizer_file(PIECE_MODEL)).decode(lists)
     assert in_order(decoded, "decoded") == ["", "", " ⁇ " * 3]
 

@@ -1,27 +1,9 @@
-"""SentencePiece encoding as the shortest path through a weighted finite-state transducer.
-
-A model compiles to a cascade of three machines, which is composed with each text on demand:
-
-- the normaliser, which is deterministic and rewrites the longest matching sequence;
-- the lexicon, a trie of pieces in a loop, with arcs that fall back to bytes for other characters;
-- for a BPE model, an acceptor of the pairs of pieces that its merges leave side by side.
-
-Weights are tropical: they add along a path, and the least total wins. A unigram model's weights are
-its negative log chances. A BPE model's scores are only ranks, and the cheapest path by rank is not
-what merging gives. But a sequence is the result of merging exactly if each adjacent pair is
-(Berglund and van der Merwe, 2023), so the acceptor leaves one path of finite weight: the right one.
-"""
+"""SentencePiece encoding and decoding of whole columns. `transducer` explains the method."""
 
 from __future__ import annotations
 
-import math
-import re
-import sys
-from functools import lru_cache
-from itertools import pairwise
 from uuid import uuid4
 
-import numpy as np
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -29,133 +11,8 @@ from pyspark.sql import functions as F
 
 from tillflow.cluster.workers import prepare_workers
 from tillflow.functions.columns import with_fields
-from tillflow.llm.piece_model import Kind, PieceModel
-from tillflow.llm.text import code_points
-
-# What a worker remembers: the paths of short stretches of text, and the acceptor's transitions.
-CACHED_PATHS = 1 << 19
-CACHED_PAIRS = 1 << 18
-_SHORT_STRETCH = 48
-
-_FALLBACK_PENALTY = 10.0
-_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
-
-
-class Transducer:
-    """A model's compiled cascade, from text to ids, and its inverse."""
-
-    def __init__(self, model: PieceModel):
-        self._model = model
-        numbered = list(enumerate(model.pieces))
-        self._weights = {p.text: -p.score for p in model.pieces if p.kind == Kind.NORMAL}
-        self._outputs = {p.text: [n] for n, p in numbered if p.kind == Kind.NORMAL}
-        self._byte_ids = {int(p.text[1:-1], 16): n for n, p in numbered if p.kind == Kind.BYTE}
-        self._unknown = next(n for n, p in numbered if p.kind == Kind.UNKNOWN)
-        self._fallback_weight = max(self._weights.values(), default=0) + _FALLBACK_PENALTY
-        self._inner_states = {piece[:n] for piece in self._weights for n in range(1, len(piece))}
-
-        surfaces = {ids[0]: piece.encode() for piece, ids in self._outputs.items()}
-        surfaces |= {number: bytes([byte]) for byte, number in self._byte_ids.items()}
-        surfaces[self._unknown] = model.unknown_surface
-        self._surfaces = np.array([surfaces.get(n, b"") for n, _ in numbered], dtype=object)
-
-        # Between characters that no piece has side by side, all paths meet, so a text can be cut.
-        pairs = {pair for piece in self._weights for pair in pairwise(map(ord, piece))}
-        alphabet = sorted({code for pair in pairs for code in pair})
-        self._letters = np.zeros(sys.maxunicode + 1, np.int32)
-        self._letters[alphabet] = range(1, len(alphabet) + 1)
-        self._apart = np.ones((len(alphabet) + 1,) * 2, bool)
-        self._apart[*self._letters[np.array(list(pairs), int).reshape(-1, 2).T]] = False
-
-        followers = re.escape("".join({char for old in model.rewrites for char in old[1:]}))
-        self._clusters = re.compile(f"(?s)(.[{followers}]+)" if followers else "(?!)")
-        self._replacements = {ord(old): new for old, new in model.rewrites.items() if len(old) == 1}
-        self._longest_rewrite = max(map(len, model.rewrites), default=1)
-        self._known_path = lru_cache(CACHED_PATHS)(self._shortest_path)
-        self._may_follow = lru_cache(CACHED_PAIRS)(self._survives_merging)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids along the shortest path for a text."""
-        text = self._normalise(text or "")
-        letters = self._letters[code_points(text)]
-        cuts = np.flatnonzero(self._apart[letters[:-1], letters[1:]]) + 1
-        short, long = self._known_path, self._shortest_path
-        paths = [
-            (short if end - start <= _SHORT_STRETCH else long)(text[start:end])
-            for start, end in pairwise([0, *cuts.tolist(), len(text)])
-        ]
-        ids = np.frombuffer(b"".join(paths), np.int32)
-        unknown = ids == self._unknown
-        return np.delete(ids, np.flatnonzero(unknown[:-1] & unknown[1:]))
-
-    def decode(self, ids: np.ndarray | None) -> str:
-        """The text that ids spell."""
-        ids = np.asarray([] if ids is None else ids)
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown).astype(np.intp)
-        spelled = b"".join(self._surfaces[ids].tolist())
-        try:
-            text = spelled.decode()
-        except UnicodeDecodeError:
-            text = spelled.decode(errors="surrogateescape").translate(_BROKEN_BYTES)
-        opens_with_mark = self._model.dummy_prefix and not np.any(ids[:1] == self._unknown)
-        return text.removeprefix(" ") if opens_with_mark else text
-
-    def _normalise(self, text: str) -> str:
-        if self._model.rewrites:
-            parts = self._clusters.split(text)
-            parts[0::2] = [part.translate(self._replacements) for part in parts[0::2]]
-            parts[1::2] = map(self._rewrite_longest, parts[1::2])
-            text = "".join(parts)
-        if self._model.trim_spaces:
-            text = re.sub("  +", " ", text).lstrip(" ").rstrip(" ▁")
-        return (f" {text}" if text and self._model.dummy_prefix else text).replace("▁", " ")
-
-    def _rewrite_longest(self, cluster: str) -> str:
-        rewrites, start, parts = self._model.rewrites, 0, []
-        while start < len(cluster):
-            heads = (cluster[start : start + n] for n in range(self._longest_rewrite, 1, -1))
-            head = next((head for head in heads if head in rewrites), cluster[start])
-            parts.append(rewrites.get(head, head))
-            start += len(head)
-        return "".join(parts)
-
-    def _shortest_path(self, text: str) -> bytes:
-        """Relax the arcs of the composition in order of position, which is topological."""
-        weights, inner_states, size = self._weights, self._inner_states, len(text)
-        may_follow, free = self._may_follow, not self._model.is_bpe
-        distance, arrived_by = [0.0] + [math.inf] * size, [""] * (size + 1)
-        for start in range(size):
-            so_far, last = distance[start], arrived_by[start]
-            piece, end = text[start], start + 1
-            weight = weights.get(piece, self._fallback_weight)
-            while True:
-                if so_far + weight < distance[end] and (free or may_follow(last, piece)):
-                    distance[end], arrived_by[end] = so_far + weight, piece
-                if end == size or piece not in inner_states:
-                    break
-                piece, end = piece + text[end], end + 1
-                weight = weights.get(piece, math.inf)
-        ids = []
-        while size:
-            piece = arrived_by[size]
-            ids += self._outputs.get(piece) or reversed(self._fall_back(piece))
-            size -= len(piece)
-        return np.array(ids[::-1], np.int32).tobytes()
-
-    def _fall_back(self, char: str) -> list[int]:
-        return [self._byte_ids.get(byte, self._unknown) for byte in char.encode()]
-
-    def _survives_merging(self, left: str, right: str) -> bool:
-        """Whether the acceptor has a transition: merging both pieces' characters gives them back."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [self._weights.get(first + second, math.inf) for first, second in pairwise(parts)]
-            if min(ranks) == math.inf:
-                break
-            at = ranks.index(min(ranks))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
-
+from tillflow.llm.piece_model import PieceModel
+from tillflow.llm.transducer import Transducer
 
 _compiled: dict[str, Transducer] = {}
 
@@ -179,7 +36,7 @@ class PieceCodec:
 
         @F.pandas_udf("array<int>")
         def encode_pieces(texts: pd.Series) -> pd.Series:
-            return pd.Series(list(map(self._transducer().encode, texts)), dtype=object)
+            return pd.Series(self._transducer().encode(texts), dtype=object)
 
         return documents.withColumn("ids", encode_pieces(text))
 
@@ -198,13 +55,13 @@ class PieceCodec:
         @F.pandas_udf("ids array<int>, decoded string")
         def there_and_back(texts: pd.Series) -> pd.DataFrame:
             transducer = self._transducer()
-            ids = pd.Series(list(map(transducer.encode, texts)), dtype=object)
+            ids = pd.Series(transducer.encode(texts), dtype=object)
             return pd.DataFrame({"ids": ids, "decoded": list(map(transducer.decode, ids))})
 
         return with_fields(documents, there_and_back(text))
 
     def _transducer(self) -> Transducer:
-        """The worker's transducer. It outlives a task, so that what it remembers serves the next."""
+        """The worker's transducer. It outlives a task, so what it remembers serves the next."""
         if self._name not in _compiled:
             _compiled.clear()
             _compiled[self._name] = Transducer(self._model.value)
