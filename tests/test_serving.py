@@ -10,6 +10,7 @@ from tillflow.cli import main, topic
 from tillflow.functions.labels import AGE_BANDS
 from tillflow.plans.warehouse import RAW_LOGS_TO_DAILY_ACTIVES_SQL, live_warehouse_serving
 from tillflow.reports.audience import backfill_first_visits, first_visit_history
+from tillflow.serving import dashboard as dashboard_module
 from tillflow.serving.dashboard import Dashboard
 from tillflow.sources.topics import FileTopic, KafkaTopic
 from tillflow.streaming.daily_active import daily_active_table
@@ -58,7 +59,11 @@ def test_spend_by_gender_and_by_age(dashboard):
     assert dashboard.spend(DAY, "?!", "gender").isEmpty()
 
 
-def test_pages_are_disjoint_and_keep_their_total_past_the_end(dashboard):
+@pytest.mark.parametrize("shallow_lines", [10_000, 0])
+def test_pages_are_disjoint_and_keep_their_total_past_the_end(
+    dashboard, monkeypatch, shallow_lines
+):
+    monkeypatch.setattr(dashboard_module, "SHALLOW_LINES", shallow_lines)
     pages = [dashboard.order_lines(DAY, "widget", number, page_size=3) for number in (1, 2, 10**12)]
     assert [page.total for page in pages] == [4, 4, 4]
     listed = [[row.detail_id for row in page.rows.collect()] for page in pages]
@@ -76,7 +81,7 @@ def test_a_date_without_data_is_not_an_error(dashboard):
 def test_bad_requests_are_refused(dashboard):
     with pytest.raises(ValueError, match="breakdown"):
         dashboard.spend(DAY, "widget", "province")
-    for page_no, page_size in ((0, 20), (1, 0)):
+    for page_no, page_size in ((0, 20), (1, 0), (1, 10**9)):
         with pytest.raises(ValueError, match="at least 1"):
             dashboard.order_lines(DAY, "widget", page_no, page_size)
 

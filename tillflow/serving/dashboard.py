@@ -20,7 +20,7 @@ LARGEST_PAGE = 1_000
 
 # A page that ends beyond this many lines is found by numbering them, so that no task holds them
 # all.
-_SHALLOW_LINES = 10_000
+SHALLOW_LINES = 10_000
 
 
 class Page(NamedTuple):
@@ -77,7 +77,7 @@ class Dashboard:
         total, skipped = found.count(), (page_no - 1) * page_size
         if skipped >= total:
             page = found.limit(0)
-        elif skipped + page_size <= _SHALLOW_LINES:
+        elif skipped + page_size <= SHALLOW_LINES:
             page = found.orderBy(answers.listing_order()).offset(skipped).limit(page_size)
         else:
             page = _from_oldest(found, total - skipped - page_size + 1, total - skipped)
