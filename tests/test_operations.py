@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,11 +30,12 @@ def places(shop):
 
 
 def interrupted(monkeypatch, action, folder):
-    """Run an action that fails just after it has published its first folder in a table."""
-    publish = Folder.publish
+    """Run an action that fails once it has published a single folder in a table."""
+    publish, attempts = Folder.publish, count()
 
     def unreliable(self, staged, name):
-        publish(self, staged, name)
+        if self.path != folder.path or next(attempts) == 0:
+            publish(self, staged, name)
         if self.path == folder.path:
             raise OSError("made-up outage")
 

@@ -1,5 +1,7 @@
 """A job's result doesn't depend on how its input is batched, or on crashes in between."""
 
+from zlib import crc32
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -47,8 +49,8 @@ class Outage:
 
         def unreliable(folder, staged, name):
             self.folders.add(folder.path)
-            # A table with partitions gets as far as its first, and so is left half written.
-            if folder.path not in self.failing or "/" in name:
+            # A table with partitions gets some of them, and so is left half written.
+            if folder.path not in self.failing or ("/" in name and crc32(name.encode()) % 2):
                 publish(folder, staged, name)
             if folder.path in self.failing:
                 raise OSError("made-up outage")

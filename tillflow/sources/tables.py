@@ -10,6 +10,7 @@ As for Spark's own checkpoints, the file system must rename folders atomically.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -29,6 +30,7 @@ from tillflow.sources.pruning import narrowed, partitions_of
 # Up to this many keys with several versions are broadcast, to spare all other rows a shuffle.
 MAX_CONTESTED_KEYS = 100_000
 
+_RENAMES_AT_ONCE = 8
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -198,12 +200,16 @@ class Table:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, self.sort_by)
         staging = f"_staging-{uuid4().hex}"
+
+        def move(place: str) -> None:
+            self.folder.publish(f"{staging}/{place}", f"{place}{batch_in(place)}")
+
         try:
             rows.write.partitionBy(*self.partition_by).parquet(self.folder / staging)
             written = self.folder.matches(f"{staging}/{self._levels()}")
             places = {f"{path}/".removeprefix(f"{staging}/") for path in written}
-            for place in sorted({*places, *even_if_empty}):
-                self.folder.publish(f"{staging}/{place}", f"{place}{batch_in(place)}")
+            with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+                list(pool.map(move, {*places, *even_if_empty}))
         finally:
             self.folder.remove(staging)
 
