@@ -100,3 +100,26 @@ def test_versions_are_reduced_before_they_are_shuffled(events):
     plan = physical_plan(latest_per_id(events.withColumnRenamed("key", "id")))
     below_shuffle = plan[plan.index("Exchange") :]
     assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "timestamp_micros(1741000000000000 + id)",
+        "CAST(timestamp_micros(1741000000000000 + id) AS TIMESTAMP_NTZ)",
+        "named_struct('turn', nullif(id, 0), 'digest', unhex(md5(string(id))))",
+        "element_at(array(NULL, '', '\"é\\\\'), int(id) + 1)",
+    ],
+)
+def test_pinned_rows_keep_their_keys_exactly(spark, key):
+    few = spark.range(3).selectExpr(f"{key} AS key", "id")
+    pinned = skew.Pinned(few, ["key"])
+    assert pinned.rows.orderBy("id").collect() == few.orderBy("id").collect()
+
+
+def test_hot_keys_that_are_no_valid_text_repeat_no_row(spark, as_if_huge):
+    # These keys are broken UTF-8, made up for the test.
+    many = spark.range(100).selectExpr("CAST(unhex(hex(254 + id % 2)) AS STRING) AS key", "id")
+    few = many.where("id < 2").withColumnRenamed("id", "parity")
+    joined = spread_join(many, few, ["key"])
+    assert tuples(joined, "id", "parity") == [(n, n % 2) for n in range(100)]

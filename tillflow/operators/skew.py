@@ -8,13 +8,14 @@ in every case. They sample only to decide how to spread rows; no result depends
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillflow.cluster.scratch import materialize
 from tillflow.cluster.sizes import fits_broadcast
@@ -33,6 +34,31 @@ SAMPLE_SEED = 1
 # A tile of a many-to-many join compares about this many pairs for each row that a piece may have.
 PAIRS_PER_PIECE_ROW = 160
 
+_WHOLE_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+class Pinned:
+    """A bounded number of rows, one per key, computed once so that retried tasks agree on them.
+
+    `rows` has them as a literal in the plan, and `records` as the dictionaries of their JSON.
+    """
+
+    def __init__(self, few: DataFrame, keys: Sequence[str]):
+        self._few, self._keys = few, list(keys)
+        spelled = few.select(F.to_json(F.struct("*"), _WHOLE_TIMES)).collect()
+        self._json = "[" + ",".join(text for (text,) in spelled) + "]"
+        self.records: list[dict] = json.loads(self._json)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows. Keys that JSON spells alike, as it does broken UTF-8, are there only once."""
+        literal = F.from_json(F.lit(self._json), ArrayType(self._few.schema), _WHOLE_TIMES)
+        one_row = self._few.sparkSession.range(1, numPartitions=1)
+        return one_row.select(F.inline(literal)).dropDuplicates(self._keys)
+
 
 class HotKeys:
     """The keys that hold at least two pieces' worth of rows. They are looked for on first use."""
@@ -46,24 +72,24 @@ class HotKeys:
     @property
     def found(self) -> bool:
         """Whether any key is hot."""
-        return self._sizes.num_rows > 0
+        return bool(self._sizes.records)
 
     @cached_property
     def piece_rows(self) -> int:
         """The number of rows that one piece of a hot key should have."""
-        hot_rows = sum(self._sizes["_rows"].to_pylist())
+        hot_rows = sum(key["_rows"] for key in self._sizes.records)
         return max(self._least_piece_rows, hot_rows // MAX_PIECES)
 
     @cached_property
     def pieces(self) -> DataFrame:
         """One row per hot key, with `_pieces`, the number of pieces to cut it into."""
-        sizes = self.rows.sparkSession.createDataFrame(self._sizes)
-        return sizes.select(*self.keys, F.ceil(F.col("_rows") / self.piece_rows).alias("_pieces"))
+        pieces = F.ceil(F.col("_rows") / self.piece_rows)
+        return self._sizes.rows.select(*self.keys, pieces.alias("_pieces"))
 
     @cached_property
-    def _sizes(self) -> pa.Table:
+    def _sizes(self) -> Pinned:
         rate = sample_rate(self._least_piece_rows)
-        return (
+        largest = (
             self.rows.select(*self.keys)
             .sample(rate, SAMPLE_SEED)
             .groupBy(*self.keys)
@@ -71,8 +97,8 @@ class HotKeys:
             .where(F.col("_rows") >= 2 * self._least_piece_rows)
             .orderBy(F.desc("_rows"))
             .limit(MAX_HOT_KEYS)
-            .toArrow()
         )
+        return Pinned(largest, self.keys)
 
 
 def sample_rate(piece_rows: int) -> float:

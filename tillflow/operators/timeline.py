@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName, column, evaluated_once
-from tillflow.operators.skew import SAMPLE_SEED, HotKeys, null_safe_join, sample_rate
+from tillflow.operators.skew import SAMPLE_SEED, HotKeys, Pinned, null_safe_join, sample_rate
 
 _HOT = "_hot"
 _PIECE = "_piece"
@@ -121,11 +121,11 @@ class Timeline:
             .where(F.col("_number") % round(rate * hot.piece_rows) == 0)
             .groupBy(*self.keys)
             .agg(F.sort_array(F.collect_set(F.struct(*self.order))).alias("_cuts"))
-            .toArrow()
         )
-        if cuts.num_rows:
-            self._cuts = hot.rows.sparkSession.createDataFrame(cuts)
-            self._most_cuts = max(len(key_cuts) for key_cuts in cuts["_cuts"])
+        pinned = Pinned(cuts, self.keys)
+        if pinned.records:
+            self._cuts = pinned.rows
+            self._most_cuts = max(len(key["_cuts"]) for key in pinned.records)
 
     def _split(self, rows: DataFrame) -> DataFrame:
         """Number each row's piece by a binary search among its key's cuts."""
