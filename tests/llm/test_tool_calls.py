@@ -43,9 +43,10 @@ def says(turn, text, conv=1):
     return conv, turn, "user", text, None, None
 
 
-def link(spark, *messages):
+def link(spark, *messages, **options):
     logged = spark.createDataFrame(list(messages), f"conv_id long, {MESSAGE}")
-    return link_tool_calls(logged.withColumns({"place": F.lit("extra"), "json": F.lit(0)}), SCHEMAS)
+    clashing = {"place": F.lit("extra"), "json": F.lit(0), "part": F.lit(7), "copies": F.lit("x")}
+    return link_tool_calls(logged.withColumns(clashing), SCHEMAS, **options)
 
 
 def parsed(linked):
@@ -136,13 +137,41 @@ def test_arguments_against_their_schema(spark):
 
 def test_a_huge_conversation_is_ordered_in_pieces_and_gathered_in_parts(spark, as_if_huge):
     calls = [asks(2 * n, call(f"c{n}", "c0") if n else call("c0")) for n in range(60)]
-    linked = link(spark, *calls, *(result(500 - n, f"c{n}") for n in range(60)))
-    parts = transcripts(linked, part_messages=50).orderBy("part").collect()
+    results = [result(500 - n, f"c{n}") for n in range(60)]
+    linked = link(spark, *calls, *results, part_messages=50)
+    parts = transcripts(linked).orderBy("part").collect()
     assert [(part.n_messages, part.issues) for part in parts] == [(50, []), (50, []), (20, [])]
     whole = [message for part in parts for message in json.loads(part.json)["messages"]]
     assert [message["tool_call_id"] for message in whole[1::2]] == [f"c{n}" for n in range(60)]
 
 
+def test_short_long_and_much_repeated_conversations_side_by_side(spark):
+    texts = {1: "ab", 2: "cdefghi", None: "jklm", 3: "nop"}
+    turns = [says(n, text, conv) for conv, each in texts.items() for n, text in enumerate(each)]
+    linked = link(spark, *turns, says(0, "a"), *[says(0, "z", 4)] * 20, part_messages=3)
+    found = {
+        (conv, part): "".join(each["content"] for each in json.loads(text)["messages"])
+        for conv, part, text in transcripts(linked).select("conv_id", "part", "json").collect()
+    }
+    assert found == {
+        (1, 0): "ab",
+        (2, 0): "cde",
+        (2, 1): "fgh",
+        (2, 2): "i",
+        (None, 0): "jkl",
+        (None, 1): "m",
+        (3, 0): "nop",
+        (4, 0): "z",
+    }
+
+
+def test_the_texts_of_short_conversations_are_shuffled_once(spark):
+    gathered = transcripts(link(spark, says(0, "go"), asks(1, call("a")), result(2, "a")))
+    assert [row.n_messages for row in gathered.collect()] == [3]
+    final_plan = physical_plan(gathered).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1
+
+
 def test_nulls_ties_repeats_long_texts_and_no_rows(spark):
     long = 'say "it"\n' * 100_000
     messages = [(None,) * 6, says(1, "", None), says(1, long, None), says(1, "", None)]

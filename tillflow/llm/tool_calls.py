@@ -5,7 +5,8 @@ and results are hash-joined by conversation and id, and put into a topological o
 other messages follow their turns, a call follows those that it depends on, and results follow the
 message that called for them, in the order of its calls.
 
-Linking and ordering work on an outline without the texts. No step gathers a whole conversation.
+Linking and ordering work on an outline without the texts. A text is then shuffled straight to the
+part of the transcript that it belongs to. No step gathers more of a conversation than one part.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.cluster.scratch import materialize
+from tillflow.cluster.scratch import materialize, materialize_steps, shuffles_released
+from tillflow.cluster.sizes import fits_broadcast
 from tillflow.functions.columns import conform, evaluated_once, let, union_all
 from tillflow.functions.payloads import json_value
 from tillflow.llm.argument_schemas import ArgumentSchemas
@@ -30,11 +32,15 @@ PART_MESSAGES = 1_000
 
 _MESSAGE_KEY = ["conversation", "place"]
 _CALL_KEY = ["conversation", "id"]
+_PART_KEY = ["conv_id", "part"]
 
 
-def link_tool_calls(messages: DataFrame, schemas: ArgumentSchemas) -> DataFrame:
-    """Per distinct message: `conv_id`, `position` from 0, `role`, `n_calls`, `issues` and `json`.
+def link_tool_calls(
+    messages: DataFrame, schemas: ArgumentSchemas, part_messages: int = PART_MESSAGES
+) -> DataFrame:
+    """Per distinct message: `conv_id`, `part`, `position`, `role`, `n_calls`, `issues` and `json`.
 
+    Positions count from 0 through a conversation, and every `part_messages` of them are one part.
     Nothing is dropped; what is wrong is named in `issues`. An id belongs to the first call that has
     it, and is answered by the first result that names it. Other results stay at their own turn.
 
@@ -43,20 +49,20 @@ def link_tool_calls(messages: DataFrame, schemas: ArgumentSchemas) -> DataFrame:
     columns are left out of the JSON, texts are kept whole, and extra columns are ignored. No rows
     give no rows.
     """
-    logged = _logged(messages)
-    calls = F.transform("calls", lambda call: call.dropFields("arguments"))
-    outline = materialize(logged.withColumn("calls", calls).drop("text").distinct())
-    notes = _positions(outline.select(*_MESSAGE_KEY).join(_findings(outline), _MESSAGE_KEY, "left"))
+    if part_messages < 1:
+        raise ValueError("a part must hold at least one message")
+    spark, logged = messages.sparkSession, _logged(messages)
+    with shuffles_released(spark):
+        notes = materialize_steps(spark, lambda: _notes(logged, part_messages))
 
     def with_value(call: Column) -> Column:
         return call.withField("value", json_value(call["arguments"]))
 
     return (
-        logged.join(notes, _MESSAGE_KEY)
-        .dropDuplicates(_MESSAGE_KEY)
+        _paired_in_parts(_with_part(logged, notes, part_messages), notes)
         .withColumn("calls", evaluated_once(F.transform("calls", with_value)))
         .select(
-            "conversation.conv_id",
+            *_PART_KEY,
             "position",
             "role",
             F.size("calls").alias("n_calls"),
@@ -66,13 +72,13 @@ def link_tool_calls(messages: DataFrame, schemas: ArgumentSchemas) -> DataFrame:
     )
 
 
-def transcripts(linked: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
+def transcripts(linked: DataFrame) -> DataFrame:
     """Gather linked messages into `{"messages": [...]}`, with their distinct `issues`.
 
-    A conversation of more than `part_messages` goes on in further rows, numbered by `part`.
+    There is one row per `conv_id` and `part`. Right after `link_tool_calls`, it needs no shuffle.
     """
     ordered = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    return linked.groupBy("conv_id", F.floor(F.col("position") / part_messages).alias("part")).agg(
+    return linked.groupBy(*_PART_KEY).agg(
         F.count("*").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("issues")))).alias("issues"),
@@ -118,6 +124,15 @@ def _in_dependency_order(calls: Column) -> Column:
     return F.aggregate(calls, F.array().cast("array<int>"), release, arranged)
 
 
+def _notes(logged: DataFrame, part_messages: int) -> DataFrame:
+    """Per distinct message: its number of `copies`, its findings, its `position` and its `part`."""
+    calls = F.transform("calls", lambda call: call.dropFields("arguments"))
+    bare = logged.withColumn("calls", calls).drop("text")
+    outline = materialize(bare.groupBy(*bare.columns).agg(F.count("*").alias("copies")))
+    found = outline.select(*_MESSAGE_KEY, "copies").join(_findings(outline), _MESSAGE_KEY, "left")
+    return _positions(found).withColumn("part", F.floor(F.col("position") / part_messages))
+
+
 def _findings(outline: DataFrame) -> DataFrame:
     """Per message, what only the rest of its conversation can tell.
 
@@ -162,6 +177,45 @@ def _positions(notes: DataFrame) -> DataFrame:
     return counted.select(*notes.columns, (F.col("count") - 1).alias("position"))
 
 
+def _with_part(logged: DataFrame, notes: DataFrame, part_messages: int) -> DataFrame:
+    """Add each message's `part`.
+
+    A conversation whose rows fit in one part needs no look-up. The others first lose their repeated
+    rows on the map side, and so do all if the long ones are too many to broadcast.
+    """
+    later = notes.where("part > 0").select(*_MESSAGE_KEY, "part")
+
+    def looked_up(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(_MESSAGE_KEY).join(later, _MESSAGE_KEY, "left")
+
+    sizes = notes.groupBy("conversation").agg(F.sum("copies").alias("rows"))
+    long = materialize(sizes.where(F.col("rows") > part_messages).select("conversation"))
+    if not fits_broadcast(long):
+        return looked_up(logged).fillna({"part": 0})
+    of_short = logged.join(F.broadcast(long), "conversation", "left_anti")
+    of_long = logged.join(F.broadcast(long), "conversation", "left_semi")
+    return union_all([of_short, looked_up(of_long)]).fillna({"part": 0})
+
+
+def _paired_in_parts(logged: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each distinct message beside its note, partitioned by part.
+
+    A join would partition by message instead, and the transcripts would shuffle the texts again.
+    """
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        rest = F.struct(*rows.drop(*_MESSAGE_KEY, "part").columns)
+        return rows.select("conversation.conv_id", "part", "place", rest.alias(name))
+
+    return (
+        union_all([keyed(logged, "message"), keyed(notes, "note")])
+        .repartition(*_PART_KEY)
+        .groupBy(*_PART_KEY, "place")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("message", "note")))
+        .select(*_PART_KEY, "message.*", "note.*")
+    )
+
+
 def _issues(schemas: ArgumentSchemas) -> Column:
     def among(steps: str, step: Column) -> Column:
         return F.array_contains(steps, step).eqNullSafe(True)
