@@ -80,6 +80,15 @@ def test_examples_that_are_all_toxic_or_empty_still_give_a_model(spark):
     assert fitted.scores(["anything"])[0] > TOXIC_FROM
 
 
+def test_an_id_with_many_texts_cannot_enlarge_the_sample(spark):
+    one_id = documents(spark, TEXTS[:80]).withColumn("doc_id", F.lit(0))
+    bounded, whole = (
+        ToxicityModel.fit(one_id, labels(spark, [1]), max_examples=most) for most in (2, 80)
+    )
+    # With toxic examples only, the bias grows with their number.
+    assert 0 < bounded.bias < whole.bias - 1
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     scored = toxicity_scores(spark, str(data_root / "sf0.1")).where("held_out")
     truth = spark.read.parquet(str(data_root / "sf0.1/labels.parquet"))

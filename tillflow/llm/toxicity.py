@@ -64,7 +64,8 @@ class ToxicityModel:
         """Learn characters from all documents, and cues from those whose `toxic` is 0 or 1.
 
         The examples are the `max_examples` labels with the lowest hash of their id. Null labels are
-        ignored, and copies of an example count once. Without a toxic example, every score is 0.
+        ignored, and copies of an example count once. Where ids repeat with other texts, the weights
+        are still fitted on `max_examples` texts at most. Without a toxic example, every score is 0.
         """
         characters = CharacterModel.fit(documents, text)
         known = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int"))
@@ -84,7 +85,7 @@ class ToxicityModel:
             if not toxic_share:
                 return cls(characters, {}, 0.0, -math.inf)
             cues = _likely_cues(examples, toxic_share, max_cues)
-            *weights, length_weight, bias = _fit_weights(examples, cues)
+            *weights, length_weight, bias = _fit_weights(examples, cues, max_examples)
         in_use = {cue: weight for cue, weight in zip(cues, weights) if weight}
         return cls(characters, in_use, length_weight, bias)
 
@@ -157,7 +158,7 @@ def _likely_cues(examples: DataFrame, toxic_share: float, count: int) -> list[st
     return [row.cue for row in best if (row.cue, row.toxic) not in implied]
 
 
-def _fit_weights(examples: DataFrame, cues: Sequence[str]) -> list[float]:
+def _fit_weights(examples: DataFrame, cues: Sequence[str], max_examples: int) -> list[float]:
     """Logistic regression by coordinate descent: a weight per cue, then the length's and the bias.
 
     Cue weights are not negative and bear an L1 penalty. A word that merely keeps company with an
@@ -172,8 +173,8 @@ def _fit_weights(examples: DataFrame, cues: Sequence[str]) -> list[float]:
         return pd.DataFrame(rows, columns=["cue", "n", "length"])
 
     described = examples.select("toxic", F.xxhash64("words").alias("order"), features("words"))
-    table = described.toDF("toxic", "order", "of").select("toxic", "order", "of.*").toArrow()
-    table = table.sort_by([("order", "ascending"), ("toxic", "ascending")])
+    described = described.toDF("toxic", "order", "of").select("toxic", "order", "of.*")
+    table = described.orderBy("order", "toxic").limit(max_examples).toArrow()
     held, counts = table["cue"].combine_chunks(), table["n"].combine_chunks()
     by_cue = np.argsort(held.flatten(), kind="stable")
     ends = np.cumsum(np.bincount(held.flatten(), minlength=len(cues)))
