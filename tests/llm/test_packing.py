@@ -106,3 +106,11 @@ def test_sequences_are_assembled_from_their_pieces(spark):
         (list(range(16)), [0]),
         ([16, 17, 18, 19, 20, 70, 71, -1], [0, 5]),
     ]
+
+
+def test_a_much_repeated_row_is_spread_evenly_over_the_lots(spark):
+    rows = spark.createDataFrame([(None, 700)] * 995, "doc_id long, n_tokens long")
+    placed = pack_sequences(rows, lot_pieces=100).collect()
+    lots = [piece.sequence_id >> 32 for piece in placed]
+    assert sorted(map(lots.count, set(lots))) == [99] * 5 + [100] * 5
+    assert len({(piece.sequence_id, piece.offset) for piece in placed}) == 995

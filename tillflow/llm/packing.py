@@ -110,7 +110,8 @@ def pack_sequences(
 
     def pack_lot(key: tuple[pa.Scalar, ...], lot: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("id", "ascending"), ("start", "ascending")]
-        lot = lot.drop_columns("lot").sort_by(order)
+        lot = lot.take(np.repeat(np.arange(lot.num_rows), lot["copies"].to_numpy()))
+        lot = lot.drop_columns(["lot", "copies"]).sort_by(order)
         places = cheapest_plan(lot["length"].to_pylist(), costs)
         places[:, 0] += key[0].as_py() << 32
         return pa.table([*lot.columns, *places.T], [*lot.column_names, *_PLACEMENT])
@@ -118,8 +119,7 @@ def pack_sequences(
     lots = max(1, math.ceil(count / lot_pieces))
     placement = StructType.fromDDL(", ".join(f"`{name}` long" for name in _PLACEMENT))
     packed = (
-        pieces.where("length > 0")
-        .withColumn("lot", F.pmod(F.xxhash64("id", "start", "length"), F.lit(lots)))
+        _dealt(pieces.where("length > 0"), lots)
         .groupBy("lot")
         .applyInArrow(pack_lot, StructType([*pieces.schema, *placement]))
     )
@@ -153,3 +153,22 @@ def assemble_sequences(
             F.col("parts.offset").alias("offsets"),
         )
     )
+
+
+def _dealt(pieces: DataFrame, lots: int) -> DataFrame:
+    """Each distinct piece with its `lot` and its number of `copies` there.
+
+    Equal pieces, as of repeated rows or null ids, go to one lot after another, so none is swamped.
+    """
+    home = F.pmod(F.xxhash64(*pieces.columns), F.lit(lots))
+    steps = F.sequence(F.lit(0), F.least("count", F.lit(lots)) - 1)
+    return (
+        pieces.groupBy(*pieces.columns)
+        .count()
+        .withColumn("step", F.explode(steps))
+        .select(
+            *pieces.columns,
+            ((home + F.col("step")) % lots).alias("lot"),
+            F.expr(f"(count - step + {lots - 1}) div {lots}").alias("copies"),
+        )
+    )
