@@ -1,13 +1,12 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the
-cluster's shared folder and read back, so a lost executor costs only part of one stage.
+cluster's shared folder and read back, so a lost executor costs only part of one stage. It is removed
+once the next stage's result is written, so copies of the corpus don't pile up.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.cluster.scratch import materialize_steps
@@ -48,7 +47,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir)
+        _, stage = STAGES[stages - 1]
+        return materialize_steps(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
