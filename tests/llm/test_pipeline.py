@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, in_order, prose
+from tillflow.cluster.folders import Folder
+from tillflow.cluster.scratch import shared_folder
 from tillflow.llm.queries import read_table, training_lengths
 
 CLEAN = {n: prose(n, 150) for n in range(200)} | {200: prose(200, 60_000)}
@@ -37,5 +39,21 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_packed(spark, tmp_path
     assert in_order(placed) == in_order(training_lengths(docs))
 
 
+def test_a_stage_finds_only_its_predecessors_table_in_the_shared_folder(
+    spark, tmp_path, monkeypatch
+):
+    shared, tables = Folder(spark, shared_folder(spark)), []
+    earlier = set(shared.names())
+
+    def without_first(spark, docs, folder):
+        tables.append(len(set(shared.names()) - earlier))
+        return docs.where(F.col("doc_id") >= len(tables))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("without_first", without_first)] * 4)
+    packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, enumerate("abcdef"), []))
+    assert in_order(packed, "text") == ["e", "f"]
+    assert tables == [0, 1, 1, 1] and len(set(shared.names()) - earlier) == 1
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
