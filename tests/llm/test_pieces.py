@@ -2,6 +2,7 @@
 
 import random
 import struct
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -17,6 +18,10 @@ from tillflow.llm.transducer import Transducer
 
 EXAMPLES = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 TEXTS = st.text() | st.text(" ▁\naeinst-=.0é手")
+MARKUP = ["<x>", "<x><x>", "x><", "▁<pre>", "tseni", "ﬁ½", "\n\n", "🎁"]
+MARKED_TEXTS = st.lists(
+    st.sampled_from([*MARKUP, "<pre>", " "]) | st.text(" <x>aeinstﬁ\n\u0301", max_size=4)
+).map("".join)
 
 
 def both(path):
@@ -28,37 +33,58 @@ def bpe():
     return both(tokenizer_file(PIECE_MODEL))
 
 
-def write_model(path, pieces):
-    """A unigram model with hand-picked pieces and the library's standard normaliser."""
+def varint(number):
+    rest, low = divmod(number, 128)
+    return bytes([128 | low]) + varint(rest) if rest else bytes([low])
+
 
-    def varint(number):
-        rest, low = divmod(number, 128)
-        return bytes([128 | low]) + varint(rest) if rest else bytes([low])
+def field(number, content):
+    return varint(number << 3 | 2) + varint(len(content)) + content
 
-    def field(number, content):
-        return varint(number << 3 | 2) + varint(len(content)) + content
 
-    listed = [
+def piece_fields(pieces):
+    return b"".join(
         field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
-        for text, score, kind in [("<unk>", 0, Kind.UNKNOWN), *pieces]
-    ]
+        for text, score, kind in pieces
+    )
+
+
+def write_model(path, pieces):
+    """A unigram model with hand-picked pieces and the library's standard normaliser."""
+    listed = piece_fields([("<unk>", 0, Kind.UNKNOWN), *pieces])
     rules = SentencePieceNormalizer(
         rule_name="nmt_nfkc",
         add_dummy_prefix=True,
         escape_whitespaces=True,
         remove_extra_whitespaces=True,
     )
-    path.write_bytes(b"".join(listed) + field(3, rules.serialized_normalizer_spec()))
+    path.write_bytes(listed + field(3, rules.serialized_normalizer_spec()))
     return str(path)
 
 
 @pytest.fixture(scope="module")
-def unigram(tmp_path_factory):
+def unigram_file(tmp_path_factory):
     chance = random.Random(1)
     spelled = {"".join(chance.choices("aeinst", k=chance.randint(1, 4))) for _ in range(300)}
     texts = sorted({"▁", "é", "f", "0.", *spelled, *(f"▁{text}" for text in spelled)})
     pieces = [(text, -chance.uniform(1, 12), Kind.NORMAL) for text in texts]
-    return both(write_model(tmp_path_factory.mktemp("pieces") / "unigram.model", pieces))
+    return write_model(tmp_path_factory.mktemp("pieces") / "unigram.model", pieces)
+
+
+@pytest.fixture(scope="module")
+def unigram(unigram_file):
+    return both(unigram_file)
+
+
+@pytest.fixture(scope="module")
+def with_markup(tmp_path_factory, unigram_file):
+    added = piece_fields((text, 0, Kind.USER_DEFINED) for text in MARKUP)
+    models = {}
+    for name, plain in {"bpe": tokenizer_file(PIECE_MODEL), "unigram": unigram_file}.items():
+        path = tmp_path_factory.mktemp("markup") / f"{name}.model"
+        path.write_bytes(Path(plain).read_bytes() + added)
+        models[name] = both(str(path))
+    return models
 
 
 @EXAMPLES
@@ -89,9 +115,35 @@ def test_a_unigram_model_with_a_normaliser_and_no_byte_fallback(unigram, text):
     assert transducer.decode(ids) == library.decode(expected)
 
 
-def test_a_model_that_cannot_be_followed_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="user-defined"):
-        PieceModel.read(write_model(tmp_path / "own.model", [("<x>", 0, Kind.USER_DEFINED)]))
+@EXAMPLES
+@given(texts=st.lists(MARKED_TEXTS, min_size=1, max_size=3))
+def test_user_defined_pieces_are_never_merged_or_split(with_markup, texts):
+    transducer, library = with_markup["bpe"]
+    for text, ids in zip(texts, transducer.encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text)
+        assert transducer.decode(ids) == library.decode(ids.tolist())
+
+
+@EXAMPLES
+@given(text=MARKED_TEXTS)
+def test_user_defined_pieces_escape_the_normaliser_and_are_rewarded(with_markup, text):
+    transducer, library = with_markup["unigram"]
+    (ids,), expected = transducer.encode([text]), library.encode(text)
+    assert sorted(ids) == sorted(expected)
+    assert transducer.decode(ids) == library.decode(expected)
+
+
+@pytest.mark.parametrize(
+    ("text", "kind", "reason"),
+    [
+        ("ab", Kind.UNUSED, "unused"),
+        ("a b", Kind.USER_DEFINED, "unmarked spaces"),
+        ("\N{COMBINING ACUTE ACCENT}b", Kind.USER_DEFINED, "combining"),
+    ],
+)
+def test_a_model_that_cannot_be_followed_is_refused(tmp_path, text, kind, reason):
+    with pytest.raises(ValueError, match=reason):
+        Transducer(PieceModel.read(write_model(tmp_path / "own.model", [(text, 0, kind)])))
 
 
 def test_odd_and_long_texts_repeated_rows_clashing_columns_and_no_rows(spark, bpe):

@@ -51,20 +51,26 @@ class PieceModel:
     trim_spaces: bool
     unknown_surface: bytes
 
+    @property
+    def user_defined(self) -> dict[str, int]:
+        """The ids, by text, of the pieces that the model's maker prescribed, such as markup."""
+        return {p.text: n for n, p in enumerate(self.pieces) if p.kind == Kind.USER_DEFINED}
+
     @classmethod
     def read(cls, path: str) -> PieceModel:
         """Read a unigram or BPE model. One that could not be encoded exactly is refused."""
         fields = list(_fields(read_vocabulary(path)))
         sections = dict(fields)
         trainer, normaliser = (dict(_fields(sections.get(n, b""))) for n in (_TRAINER, _NORMALISER))
-        pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECES]
+        listed = [dict(_fields(value)) for number, value in fields if number == _PIECES]
+        pieces = list(map(_piece, listed))
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE):
             raise ValueError("only unigram and BPE models are supported")
         if trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, True):
             raise ValueError("only models that mark the space before a word are supported")
-        if any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces):
-            raise ValueError("user-defined and unused pieces are not supported")
+        if any(piece.get(_KIND) == Kind.UNUSED or b" " in piece[_TEXT] for piece in listed):
+            raise ValueError("unused pieces and pieces with unmarked spaces are not supported")
         mapped = normaliser.get(_CHARACTER_MAP)
         return cls(
             pieces,

@@ -11,6 +11,9 @@ its negative log chances. A BPE model's scores are only ranks, and the cheapest
 what merging gives. But a sequence is the result of merging exactly if each adjacent pair is
 (Berglund and van der Merwe, 2023), so the acceptor leaves one path of finite weight: the right one.
 
+User-defined pieces pass the normaliser unchanged. A unigram model rewards their arcs. A BPE model
+takes the longest at each place, from the left, and merges nothing with it.
+
 Between two characters that no piece has side by side, all paths meet. Texts are cut there, and the
 distinct stretches of a batch are composed and searched together, in arrays.
 """
@@ -35,6 +38,9 @@ CACHED_PAIRS = 1 << 21
 STRETCHES_AT_ONCE = 20_000
 
 _FALLBACK_PENALTY = 10.0
+_USER_REWARD_PER_BYTE = 0.1
+_SPELLED = (Kind.NORMAL, Kind.USER_DEFINED)
+_NOTHING = re.compile(r"\A(?!)")
 _STRETCH_END = b"\xff" * 4
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -51,17 +57,25 @@ class Normaliser:
         self._clusters = re.compile(f"(?s)(.[{followers}]+)" if followers else "(?!)")
         self._replacements = {ord(old): new for old, new in model.rewrites.items() if len(old) == 1}
         self._longest = max(map(len, model.rewrites), default=1)
+        self._kept = _longest_of(piece.replace(" ", "▁") for piece in model.user_defined)
+        if any(self._clusters.match(f"a{piece}") for piece in model.user_defined):
+            raise ValueError("a user-defined piece must not begin with a combining character")
 
     def __call__(self, text: str) -> str:
         if self._model.rewrites:
-            parts = self._clusters.split(text)
-            parts[0::2] = [part.translate(self._replacements) for part in parts[0::2]]
-            parts[1::2] = map(self._rewrite, parts[1::2])
+            parts = self._kept.split(text)
+            parts[0::2] = map(self._rewrite_all, parts[0::2])
             text = "".join(parts)
         if self._model.trim_spaces:
             text = re.sub("  +", " ", text).lstrip(" ").rstrip(" ▁")
         return (f" {text}" if text and self._model.dummy_prefix else text).replace("▁", " ")
 
+    def _rewrite_all(self, text: str) -> str:
+        parts = self._clusters.split(text)
+        parts[0::2] = [part.translate(self._replacements) for part in parts[0::2]]
+        parts[1::2] = map(self._rewrite, parts[1::2])
+        return "".join(parts)
+
     def _rewrite(self, cluster: str) -> str:
         rewrites, start, parts = self._model.rewrites, 0, []
         while start < len(cluster):
@@ -76,13 +90,17 @@ class Lexicon:
     """The trie of a model's pieces. A state is a prefix, and a step a state and a character."""
 
     def __init__(self, model: PieceModel):
-        ids = {p.text: n for n, p in enumerate(model.pieces) if p.kind == Kind.NORMAL}
+        ids = {p.text: n for n, p in enumerate(model.pieces) if p.kind in _SPELLED}
         states = pd.Index(sorted({piece[:n] for piece in ids for n in range(len(piece) + 1)}))
         parents = states.get_indexer([state[:-1] for state in states[1:]])
         self._steps = pd.Index([-1, *(parents << 32 | [ord(state[-1]) for state in states[1:]])])
         self._labels = np.array([ids.get(state, -1) for state in states] + [-1])
         weights = [-piece.score for piece in model.pieces]
         self._weights = np.array([*weights, max(weights) + _FALLBACK_PENALTY])
+        for piece, label in model.user_defined.items():
+            reward = _USER_REWARD_PER_BYTE * (len(piece.encode()) - 1)
+            self._weights[label] = -1 if model.is_bpe else -reward
+        self._frozen = _longest_of(model.user_defined) if model.is_bpe else _NOTHING
 
         pairs = {pair for piece in ids for pair in pairwise(map(ord, piece))}
         alphabet = sorted({code for pair in pairs for code in pair})
@@ -91,10 +109,14 @@ class Lexicon:
         self._apart = np.ones((len(alphabet) + 1,) * 2, bool)
         self._apart[*self._letters[np.array(list(pairs), int).reshape(-1, 2).T]] = False
 
-    def cuts(self, codes: np.ndarray) -> np.ndarray:
+    def cuts(self, text: str, codes: np.ndarray) -> np.ndarray:
         """The places after a text's first character that no arc passes over."""
-        letters = np.append(self._letters[codes], 0)
-        return 1 + np.flatnonzero(self._apart[letters[:-1], letters[1:]])
+        letters = np.pad(self._letters[codes], 1)
+        apart = self._apart[letters[:-1], letters[1:]]
+        for piece in self._frozen.finditer(text):
+            apart[piece.start() : piece.end()] = False
+            apart[list(piece.span())] = True
+        return 1 + np.flatnonzero(apart[1:])
 
     def compose(self, codes: np.ndarray) -> np.ndarray:
         """The arcs over some characters, as rows of sources, targets and labels."""
@@ -120,6 +142,7 @@ class PairAcceptor:
     def __init__(self, model: PieceModel):
         self._texts = {n: piece.text for n, piece in enumerate(model.pieces)} | {_NO_LABEL: ""}
         self._ranks = {p.text: -p.score for p in model.pieces if p.kind == Kind.NORMAL}
+        self._frozen = set(model.user_defined.values())
         self._known = np.full(CACHED_PAIRS, np.iinfo(np.int64).max)
         self._allowed = np.zeros(CACHED_PAIRS, bool)
 
@@ -138,6 +161,8 @@ class PairAcceptor:
         return allowed
 
     def _survives_merging(self, *labels: int) -> bool:
+        if not self._frozen.isdisjoint(labels):
+            return labels[0] == _NO_LABEL
         pieces = [self._texts[label] if label >= 0 else chr(~label) for label in labels]
         parts = list("".join(pieces))
         while ranks := [self._ranks.get("".join(pair), math.inf) for pair in pairwise(parts)]:
@@ -159,7 +184,7 @@ class Transducer:
         numbered = list(enumerate(model.pieces))
         self._byte_ids = {int(p.text[1:-1], 16): n for n, p in numbered if p.kind == Kind.BYTE}
         self._unknown = next(n for n, p in numbered if p.kind == Kind.UNKNOWN)
-        surfaces = {n: p.text.encode() for n, p in numbered if p.kind == Kind.NORMAL}
+        surfaces = {n: p.text.encode() for n, p in numbered if p.kind in _SPELLED}
         surfaces |= {number: bytes([byte]) for byte, number in self._byte_ids.items()}
         surfaces[self._unknown] = model.unknown_surface
         self._surfaces = np.array([surfaces.get(n, b"") for n, _ in numbered], dtype=object)
@@ -167,9 +192,12 @@ class Transducer:
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids along the shortest path for each text."""
-        codes = [code_points(self._normalise(text or "")) for text in texts]
-        starts = np.cumsum([0, *map(len, codes)])
-        cuts = [start + self._lexicon.cuts(text) for start, text in zip(starts, codes)]
+        codes, cuts, start = [], [], 0
+        for text in texts:
+            text = self._normalise(text or "")
+            codes.append(code_points(text))
+            cuts.append(start + self._lexicon.cuts(text, codes[-1]))
+            start += len(text)
         offsets = 4 * np.concatenate([[0], *cuts])
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(b"".join(codes))]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
@@ -187,8 +215,13 @@ class Transducer:
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown).astype(np.intp)
         kinds = self._kinds[ids]
         text = "".join(map(self._spell, np.split(ids, np.flatnonzero(kinds == Kind.CONTROL))))
-        opens_with_piece = Kind.NORMAL in kinds[kinds != Kind.CONTROL][:1]
-        return text.removeprefix(" ") if self._model.dummy_prefix and opens_with_piece else text
+        model = self._model
+        for opening in (model.pieces[n] for n in ids[kinds != Kind.CONTROL]):
+            if opening.kind in _SPELLED and (model.dummy_prefix or model.trim_spaces):
+                text = text.removeprefix(" ")
+            if not model.trim_spaces or opening.text != " ":
+                break
+        return text
 
     def _spell(self, ids: np.ndarray) -> str:
         spelled = b"".join(self._surfaces[ids].tolist())
@@ -240,3 +273,9 @@ class Transducer:
     def _fuse_unknown(self, ids: np.ndarray) -> np.ndarray:
         unknown = ids == self._unknown
         return np.delete(ids, np.flatnonzero(unknown[:-1] & unknown[1:]))
+
+
+def _longest_of(pieces: Iterable[str]) -> re.Pattern:
+    """A pattern that captures the longest of the pieces at a place."""
+    choices = "|".join(map(re.escape, sorted(pieces, key=len, reverse=True)))
+    return re.compile(f"({choices})") if choices else _NOTHING
