@@ -96,6 +96,16 @@ def test_filtering_keeps_repeated_rows_null_ids_and_clashing_columns(spark):
     assert keep_good(corpus.limit(0)).collect() == judge_quality(corpus.limit(0)).collect() == []
 
 
+def test_filtering_measures_no_text_again_and_keeps_columns_of_any_name(spark):
+    texts = documents(spark, [prose(1, 50), "short"])
+    odd = ["1 AS twin", "'b' AS twin", "NULL AS `no type`", "map('k', 1) AS `a.b`", "2 AS _0"]
+    corpus = texts.selectExpr("*", *odd)
+    kept = keep_good(corpus)
+    assert kept.dtypes == corpus.dtypes
+    assert kept.collect() == corpus.where("doc_id = 0").collect()
+    assert "regexp_extract_all" not in physical_plan(kept)
+
+
 def test_a_corpus_too_small_for_thresholds_has_only_the_base_rules(spark):
     assert in_order(judge_quality(documents(spark, [table(1), "short"])), "kept") == [True, False]
 

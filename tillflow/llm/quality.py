@@ -191,11 +191,16 @@ def judge_quality(
 def keep_good(documents: DataFrame, policy: Policy = Policy(), text: str = "text") -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns as they were.
 
-    The texts are measured twice, once to fit and once to filter, rather than shuffled once.
+    The rows are stored beside their counts, which costs far less than measuring them a second time
+    and needs no shuffle. Fitting then reads only the counts.
     """
-    measured = measure(documents.select(F.struct("*").alias("_row"), *policy.groups, text), text)
+    # Parquet needs distinct names, so the columns are stored under their positions.
+    numbered = documents.toDF(*(f"_{at}" for at in range(len(documents.columns)))).schema
+    rows = documents.select(F.struct("*").cast(numbered).alias("_row"), *policy.groups, text)
+    measured = materialize(measure(rows, text).drop(text))
     thresholds = fit_thresholds(sketch_signals(measured, policy), policy)
-    return apply_thresholds(measured.drop(text), thresholds, policy).where("kept").select("_row.*")
+    kept = apply_thresholds(measured, thresholds, policy).where("kept")
+    return kept.select("_row.*").toDF(*documents.columns)
 
 
 def _group(policy: Policy) -> Column:
